@@ -98,9 +98,10 @@ def rebuild_main_table(
     """
     set_aside_captures(collection.captures, output)
     decoded = set_aside_uploads(decode_uploads(current_uploads(uploads)), output)
+    past = past_postings.dropDuplicates(list(SIGHTING))
     origins = [
         _aligned(sheet_rows, "sheet", "sheet_date", [], ["sheet_id", "row_no"]),
-        _aligned(past_postings, "past", "run_date", ["keyword"], ["first_seen"]),
+        _aligned(past, "past", "run_date", ["keyword"], ["first_seen"]),
         _aligned(document_records(decoded), "file", "run_date", ["folder", "keyword"], ["idx"]),
         _aligned(postings_of(collection.loads()), "capture", "run_date", ["keyword"], ["first_seen"]),
     ]
