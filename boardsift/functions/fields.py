@@ -31,12 +31,14 @@ def criterion(criteria: Column | str, position: Column | int) -> Column:
 
 def description_lines(blocks: Column | str) -> Column:
     """One (is_list, text) per block other than <br>, without newlines at the ends of the text."""
-    return F.transform(
-        F.filter(blocks, lambda block: ~block["tag"].eqNullSafe("br")),
-        lambda block: F.struct(
-            block["tag"].isin(*LIST_TAGS).alias("is_list"), strip(block["text"], "\n").alias("text")
-        ),
-    )
+
+    def line(block: Column) -> Column:
+        # Stripping walks the whole text, so it is left out where there is nothing to strip.
+        text = block["text"]
+        text = F.when(text.startswith("\n") | text.endswith("\n"), strip(text, "\n")).otherwise(text)
+        return F.struct(block["tag"].isin(*LIST_TAGS).alias("is_list"), text.alias("text"))
+
+    return F.transform(F.filter(blocks, lambda block: ~block["tag"].eqNullSafe("br")), line)
 
 
 def flattened(lines: Column) -> Column:

@@ -1,16 +1,17 @@
 """Pull a few raw strings out of HTML. Every rule about their meaning is a Spark expression.
 
-Markup is read tolerantly and in linear time. Tag names ignore case, void tags never open, an end
-tag closes everything up to its nearest open match or else is ignored, and nothing else closes an
-element before the page ends. An element's text leaves out comments, scripts and styles.
+Markup is read tolerantly. Tag names ignore case, void tags never open, an end tag closes
+everything up to its nearest open match or else is ignored, and nothing else closes an element
+before the page ends. An element's text leaves out comments, scripts and styles.
 """
 
 import re
 import sys
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from functools import cached_property
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,22 +23,27 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The HTML elements that have no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# HTML's void elements, and the two whose content is code. Each is a single piece of markup.
+_CHILDLESS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr script style".split()
+)
 
+# Every branch may end with the page, so cut-off markup never causes backtracking.
 _MARKUP = re.compile(
-    r"""<(?:
-        ( (script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+ )                 # tag name
-        ( (?: [^>=]++ | =\s*+ (?:"[^"]*+"?|'[^']*+'?|[^\s>]*+) )*+ )    # attributes
-        (>?)                                                            # missing if cut off
-        (?(2) .*? (?=</\2[\s/>]|\Z) )                                   # code is not markup
-      | !-- .*? (?:-->|\Z)                                              # comment
-      | [!?/] [^>]*+ >?                                                 # declaration
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""(<(?:
+        / [^>]*+ >?                                                                 # end tag
+      | [sS] (?i: cript(?=[\s/>]) .*? (?:</script(?=[\s/>])[^>]*+>?|\Z)
+                | tyle(?=[\s/>]) .*? (?:</style(?=[\s/>])[^>]*+>?|\Z) )
+      | [a-zA-Z] [^>=]*+ (?: > | (?: =\s*+ (?:"[^"]*+"?|'[^']*+'?|[^\s>]*+) [^>=]*+ )*+ >? )
+      | !-- .*? (?:-->|\Z)                                                          # comment
+      | [!?] [^>]*+ >?                                                              # declaration
+    ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_NAME = re.compile(r"<(/?[a-zA-Z][^\s/>]*)", re.ASCII)
+_ATTRIBUTE = re.compile(
+    r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|>.+""", re.ASCII | re.DOTALL
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_HUGE_CHARACTER_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 class Selector(NamedTuple):
@@ -51,139 +57,180 @@ class Selector(NamedTuple):
     tag: str | None = None
 
     def widened(self) -> "Selector":
+        """The selector that asks only for this one's leading class."""
         return Selector(self.classes.split()[0], self.tag)
 
 
 def _decode(text: str) -> str:
-    return unescape(_HUGE_CHARACTER_NUMBER.sub("�", text)) if "&" in text else text
-
-
-class _Elements:
-    """A page as flat lists. An element is the index of its start tag; text i precedes tag i."""
-
-    def __init__(self, html: str):
-        step = _MARKUP.groups + 1
-        pieces = _MARKUP.split(html)
-        if pieces[-2:-1] == [""]:
-            del pieces[-step:]
-        self.texts = pieces[0::step]
-        self.tags = [name and name.lower() for name in pieces[1::step]]
-        self.attributes = pieces[3::step]
-
-    def named(self, name: str) -> Iterator[int]:
-        return (element for element, tag in enumerate(self.tags) if tag == name)
-
-    def selected(self, selector: Selector) -> Iterator[int]:
-        wanted = selector.classes.split()
-        for element, attributes in enumerate(self.attributes):
-            if attributes and wanted[0] in attributes:
-                tag, classes = self.tags[element], self.classes(element)
-                tag_fits = tag == selector.tag if selector.tag else tag[0] != "/"
-                if tag_fits and (wanted == classes if len(wanted) > 1 else wanted[0] in classes):
-                    yield element
-
-    def attribute(self, element: int, name: str) -> str | None:
-        for found, *value in reversed(_ATTRIBUTE.findall(self.attributes[element])):
-            if found.lower() == name:
-                return _decode("".join(value))
-        return None
-
-    def classes(self, element: int) -> list[str]:
-        return (self.attribute(element, "class") or "").split()
-
-    def text(self, element: int | None) -> str | None:
-        if element is None:
-            return None
-        return "".join(map(_decode, self.texts[element + 1 : self.ends[element] + 1]))
-
-    def children(self, parent: int) -> Iterator[tuple[str | None, str]]:
-        """The tag name and text of each direct child; bare text and comments have no name."""
-        index, end = parent + 1, self.ends[parent]
-        while index <= end:
-            if self.texts[index]:
-                yield None, _decode(self.texts[index])
-            if index < end and not (self.tags[index] or "").startswith("/"):
-                yield self.tags[index], self.text(index)
-                index = self.ends[index]
-            index += 1
+    try:
+        return unescape(text) if "&" in text else text
+    except ValueError:
+        # Python refuses to read a character number of thousands of digits.
+        return unescape(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
+def _attribute(start_tag: str, name: str) -> str | None:
+    for found, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(start_tag)):
+        if found.lower() == name:
+            return _decode(double_quoted or single_quoted or bare)
+    return None
+
+
+def _classes(start_tag: str) -> list[str]:
+    return (_attribute(start_tag, "class") or "").split()
+
+
+class _Tag:
+    """A piece of markup. End tags are named like "/p"; comments have no name."""
+
+    __slots__ = ("markup", "name", "is_end", "closer", "is_description", "is_criterion")
+
+    def __init__(self, markup: str):
+        found = _NAME.match(markup)
+        self.markup, self.name = markup, found and found[1].lower()
+        self.is_end = found and markup[1] == "/"
+        opens = found and not self.is_end and self.name not in _CHILDLESS
+        self.closer = f"/{self.name}" if opens else None
+        self.is_description = self.is_criterion = False
+
+    def fits(self, wanted: list[str], name: str | None) -> bool:
+        if self.is_end or not self.name or name not in (None, self.name):
+            return False
+        classes = _classes(self.markup)
+        return wanted == classes if len(wanted) > 1 else wanted[0] in classes
 
-    @cached_property
-    def ends(self) -> list[int]:
-        """For each element, the index of the tag that closes it."""
-        tags = self.tags
-        ends = [len(tags)] * len(tags)
-        stack, n_open = [], defaultdict(int)
-        for index, tag in enumerate(tags):
-            if tag is None or tag in VOID_TAGS:
-                ends[index] = index
-            elif tag[0] != "/":
-                stack.append(index)
-                n_open[tag] += 1
-            elif depth := n_open[name := tag[1:]]:
-                while n_open[name] == depth:
-                    element = stack.pop()
-                    ends[element] = index
-                    n_open[tags[element]] -= 1
-        return ends
+
+class KnownTags(dict):
+    """The pages of one board repeat the same few tags, so each is taken apart only once."""
+
+    def __init__(self, description: Selector, criterion: Selector):
+        self._description = description.classes.split(), description.tag
+        self._criterion = criterion.classes.split(), criterion.tag
+
+    def __missing__(self, markup: str) -> _Tag:
+        tag = self[markup] = _Tag(markup)
+        if self._description[0][0] in markup or self._criterion[0][0] in markup:
+            tag.is_description = tag.fits(*self._description)
+            tag.is_criterion = tag.fits(*self._criterion)
+        return tag
 
 
 class Page:
-    """One page, with a method for each of its parts."""
+    """One page, with a method for each of its parts.
 
-    def __init__(self, html: str, description: Selector, criterion: Selector):
-        self._html, self._description, self._criterion = html, description, criterion
+    An element is the index of its start tag. Text i is what comes before tag i.
+    """
 
-    @cached_property
-    def _elements(self) -> _Elements:
-        return _Elements(self._html)
+    def __init__(self, html: str, known: KnownTags):
+        pieces = _MARKUP.split(html + " ")
+        if pieces[-1]:
+            pieces[-1] = pieces[-1][:-1]
+        else:
+            # The added space was swallowed by markup that the page's end cut off.
+            del pieces[-2:]
+        self._texts = pieces[0::2]
+        self._tags = list(map(known.__getitem__, pieces[1::2]))
+        self._names = list(map(attrgetter("name"), self._tags))
 
     def title(self) -> str | None:
-        """The text of the first <title>. A plain title is found without building elements."""
-        markup = _MARKUP.finditer(self._html)
-        start = next((tag for tag in markup if (tag[1] or "").lower() == "title"), None)
-        end = next(markup, None)
-        if end and end[0] == "</title>":
-            return _decode(self._html[start.end() : end.start()])
-        return self._elements.text(next(self._elements.named("title"), None))
+        """The text of the first <title>."""
+        return self._text(self._names.index("title")) if "title" in self._names else None
 
     def h1(self) -> str | None:
         """The text of the first <h1>."""
-        return self._elements.text(next(self._elements.named("h1"), None))
+        return self._text(self._names.index("h1")) if "h1" in self._names else None
 
     def hrefs(self) -> list[str]:
         """The href of every <a> that has one."""
-        hrefs = (self._elements.attribute(a, "href") for a in self._elements.named("a"))
+        hrefs = (_attribute(tag.markup, "href") for tag in self._tags if tag.name == "a")
         return [href for href in hrefs if href is not None]
 
     def criteria(self) -> list[str]:
         """The text of every criterion."""
-        return [self._elements.text(span) for span in self._elements.selected(self._criterion)]
+        return [self._text(at) for at, tag in enumerate(self._tags) if tag.is_criterion]
 
     def labels(self) -> list[str | None]:
         """For every criterion, the text of the last <h3> that starts before it."""
-        criteria, labels, heading = set(self._elements.selected(self._criterion)), [], None
-        for element, tag in enumerate(self._elements.tags):
-            if element in criteria:
-                labels.append(self._elements.text(heading))
-            if tag == "h3":
+        labels, heading = [], None
+        for element, tag in enumerate(self._tags):
+            if tag.is_criterion:
+                labels.append(None if heading is None else self._text(heading))
+            if tag.name == "h3":
                 heading = element
         return labels
 
     def blocks(self) -> list[tuple[str | None, str]] | None:
-        """The direct children of the description; None if the page has no description."""
-        description = next(self._elements.selected(self._description), None)
-        return None if description is None else list(self._elements.children(description))
+        """The name and text of each direct child of the description; None without a description."""
+        parent = next((at for at, tag in enumerate(self._tags) if tag.is_description), None)
+        if parent is None:
+            return None
+        blocks, at, end = [], parent + 1, self._end(parent)
+        while at <= end:
+            if self._texts[at]:
+                blocks.append((None, _decode(self._texts[at])))
+            if at < end and not self._tags[at].is_end:
+                child, at = at, self._end(at)
+                blocks.append((self._names[child], self._text(child, at)))
+            at += 1
+        return blocks
 
     def description_classes(self) -> list[str]:
         """The class list of every element that the description selector picks."""
-        return self._class_lists(self._description)
+        return [" ".join(_classes(tag.markup)) for tag in self._tags if tag.is_description]
 
     def criterion_classes(self) -> list[str]:
         """The class list of every element that the criterion selector picks."""
-        return self._class_lists(self._criterion)
+        return [" ".join(_classes(tag.markup)) for tag in self._tags if tag.is_criterion]
+
+    def body(self) -> tuple[list[str], str]:
+        """The distinct element names, and the texts set apart by spaces, outside any <title>."""
+        names, texts = self._names.copy(), self._texts.copy()
+        while "title" in names:
+            start = names.index("title")
+            end = self._end(start) + 1
+            names[start:end], texts[start + 1 : end] = [None] * (end - start), [""] * (end - start - 1)
+        return sorted(name for name in set(names) if name and name[0] != "/"), " ".join(texts)
+
+    def _text(self, element: int, end: int | None = None) -> str:
+        texts = self._texts[element + 1 : (end or self._end(element)) + 1]
+        text = "".join(texts)
+        return "".join(map(_decode, texts)) if "&" in text else text
+
+    def _end(self, element: int) -> int:
+        """The tag that closes `element`. Only ill-nested content needs the rest of the page."""
+        closers = []
+        for at in range(element, len(self._tags)):
+            tag = self._tags[at]
+            if tag.closer:
+                closers.append(tag.closer)
+            elif tag.is_end and tag.name != closers.pop():
+                return self._all_ends.get(element, len(self._tags))
+            if not closers:
+                return at
+        return len(self._tags)
+
+    @cached_property
+    def _all_ends(self) -> dict[int, int]:
+        ends, stack, n_open = {}, [], Counter()
+        for at, tag in enumerate(self._tags):
+            if tag.closer:
+                stack.append(at)
+                n_open[tag.closer] += 1
+            elif depth := n_open[tag.name]:
+                while n_open[tag.name] == depth:
+                    ends[stack[-1]] = at
+                    n_open[self._tags[stack.pop()].closer] -= 1
+        return ends
 
-    def _class_lists(self, selector: Selector) -> list[str]:
-        return [" ".join(self._elements.classes(at)) for at in self._elements.selected(selector)]
+
+def _title(html: str, known: KnownTags) -> str | None:
+    """`Page.title`, without reading on once a title of plain text has been closed."""
+    markup = _MARKUP.finditer(html)
+    start = next((found for found in markup if known[found[1]].name == "title"), None)
+    end = next(markup, None)
+    if end and end[1] == "</title>":
+        return _decode(html[start.end() : end.start()])
+    return start and Page(html, known).title()
 
 
 _TEXTS = pa.list_(pa.string())
@@ -196,23 +243,31 @@ PART_TYPES = {
     "blocks": pa.list_(pa.struct([("tag", pa.string()), ("text", pa.string())])),
     "description_classes": _TEXTS,
     "criterion_classes": _TEXTS,
+    "body": pa.struct([("names", _TEXTS), ("text", pa.string())]),
 }
 
 
+def page_parts(html: str, parts: Sequence[str], known: KnownTags) -> tuple:
+    """The named parts of one page."""
+    if len(parts) == 1 and parts[0] == "title":
+        return (_title(html, known),)
+    page = Page(html, known)
+    return tuple([getattr(page, part)() for part in parts])
+
+
 def read_page(
     html: Column, parts: Sequence[str], description: Selector, criterion: Selector
 ) -> Column:
     """A struct of the named parts of each page (see `Page`); its fields are null for null html."""
-    struct = pa.struct([(part, PART_TYPES[part]) for part in parts])
-
-    def parts_of(source: bytes | None) -> tuple:
-        if source is None:
-            return (None,) * len(parts)
-        page = Page(source.decode(errors="replace"), description, criterion)
-        return tuple(getattr(page, part)() for part in parts)
+    struct, absent = pa.struct([(part, PART_TYPES[part]) for part in parts]), (None,) * len(parts)
 
     @F.arrow_udf(from_arrow_type(struct))
-    def page_parts(sources: pa.Array) -> pa.Array:
-        return pa.array([parts_of(source.as_py()) for source in sources], struct)
-
-    return page_parts(html.cast("binary"))
+    def read_pages(sources: pa.Array) -> pa.Array:
+        known = KnownTags(description, criterion)
+        pages = [
+            absent if source is None else page_parts(source.decode(errors="replace"), parts, known)
+            for source in sources.to_numpy(zero_copy_only=False)
+        ]
+        return pa.array(pages, struct)
+
+    return read_pages(html.cast("binary"))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardsift.learning.training import ModelStore, fold, hashed_tokens, in_fold, posting_tokens
+from boardsift.learning.training import ModelStore, fold, in_fold, posting_tokens, with_features
 from boardsift.operators.history import dated_postings, last_day
 from boardsift.session import materialize
 
@@ -38,23 +38,23 @@ def predict_job_function(records: DataFrame, output: str) -> DataFrame:
 
 def classify(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add `predicted` and `confidence` to any rows with `job_title` and `descriptions`."""
+    return _score(with_features(postings, posting_tokens()), model).drop("features")
+
+
+def _score(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         unknown = {"predicted": "string", "confidence": "double"}
         return postings.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
     confidence = F.array_max(vector_to_array("probability"))
-    scored = model.transform(postings.withColumn("tokens", posting_tokens()))
+    scored = model.transform(postings)
     return scored.select(*postings.columns, "predicted", confidence.alias("confidence"))
 
 
 def _learn_from_text(records: DataFrame, actual: Column, store: ModelStore) -> DataFrame:
     is_recent = F.datediff(last_day(records), "first_date") < TEST_DAYS
     postings = materialize(
-        dated_postings(records).select(
-            "job_id",
-            fold(actual, is_recent).alias("fold"),
-            actual.alias("actual"),
-            "job_title",
-            "descriptions",
+        with_features(dated_postings(records), posting_tokens()).select(
+            "job_id", fold(actual, is_recent).alias("fold"), actual.alias("actual"), "features"
         )
     )
     train = in_fold(postings, "train")
@@ -62,15 +62,14 @@ def _learn_from_text(records: DataFrame, actual: Column, store: ModelStore) -> D
     model = None
     if classes := [row.actual for row in commonest.collect()]:
         label = F.array_position(F.lit(classes), F.col("actual")) - 1
-        examples = train.where(label >= 0).select(posting_tokens().alias("tokens"), label.alias("label"))
+        examples = train.where(label >= 0).select("features", label.alias("label"))
         stages = [
-            hashed_tokens(bits=14),
             LogisticRegression(regParam=1e-3, standardization=False, maxIter=25, tol=1e-3),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
         ]
         model = store.train(stages, examples)
 
-    scored = materialize(classify(postings, model).drop("job_title", "descriptions"))
+    scored = materialize(_score(postings, model).drop("features"))
     answers = {"accuracy": F.col("predicted"), "baseline": F.lit(classes[0] if classes else None)}
     store.record(
         in_fold(scored, "test").agg(

@@ -1,10 +1,10 @@
 """Predict on a posting's first day whether it will soon be gone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.functions.text import lower, squeeze
-from boardsift.learning.training import ModelStore, distinct_words, learn_chance, tagged
+from boardsift.learning.training import ModelStore, distinct_words, learn_chance, tagged, with_features
 from boardsift.operators.history import first_day, identified, last_day, online_spans
 from boardsift.operators.ordering import keep_first
 from boardsift.schemas import CRITERIA_FIELDS, SIGHTING
@@ -15,32 +15,34 @@ EARLY_DAYS = 5
 SETTLED_AGE, TEST_AGE = 8, 21
 
 
+def record_tokens() -> Column:
+    """What one record says: its company, criteria, weekday and the words of its title."""
+    facts = (
+        F.concat_ws(":", F.lit(name), lower(squeeze(name))) for name in ("company", *CRITERIA_FIELDS)
+    )
+    weekday = F.concat(F.lit("weekday:"), F.weekday("run_date"))
+    return F.concat(F.array(*facts, weekday), tagged("title", distinct_words("job_title")))
+
+
 def predict_early_close(records: DataFrame, output: str) -> DataFrame:
     """Per job id: its fold, whether it `closed_early`, and the `probability` of that.
 
     Only an id's first record is used as input. Ids seen on the first day have no known start and
     are left out.
     """
-    facts = (
-        F.concat_ws(":", F.lit(name), lower(squeeze(name))) for name in ("company", *CRITERIA_FIELDS)
-    )
-    tokens = F.concat(
-        F.array(*facts, F.concat(F.lit("weekday:"), F.weekday("run_date"))),
-        tagged("title", distinct_words("job_title")),
-    )
     age = F.datediff(last_day(records), "first_date")
     is_settled = age >= SETTLED_AGE
     postings = (
-        keep_first(identified(records), ["job_id"], SIGHTING)
+        with_features(keep_first(identified(records), ["job_id"], SIGHTING), record_tokens())
         .join(online_spans(records), "job_id")
         .where(F.col("first_date") > first_day(records))
         .select(
             "job_id",
             F.when(~is_settled, "pending").when(age <= TEST_AGE, "test").otherwise("train").alias("fold"),
             F.when(is_settled, F.datediff("last_date", "first_date") < EARLY_DAYS).alias("closed_early"),
-            tokens.alias("tokens"),
+            "features",
         )
     )
     store = ModelStore(records.sparkSession, output, "early_close")
-    scored = learn_chance(postings, "closed_early", store, regularization=3e-3)
+    scored = learn_chance(postings, "closed_early", store, regParam=3e-3)
     return scored.withColumnRenamed("chance", "probability")

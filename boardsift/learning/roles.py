@@ -2,16 +2,11 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import IDF, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardsift.learning.training import (
-    ModelStore,
-    distinct_words,
-    hashed_tokens,
-    posting_tokens,
-)
+from boardsift.learning.training import ModelStore, distinct_words, posting_tokens, with_features
 from boardsift.operators.history import latest_postings
 from boardsift.operators.joins import look_up
 from boardsift.operators.ordering import top_rows
@@ -24,25 +19,36 @@ TELLING_WORDS = 10
 
 
 def role_clusters(records: DataFrame, output: str, n_clusters: int = 16, seed: int = 0) -> DataFrame:
-    """Per posting: its stated job function and its `cluster_id`, by k-means on TF-IDF vectors.
+    """Per posting: its stated job function and its `cluster_id`, by spherical k-means on TF-IDF.
 
     The table `role_clusters` gets each cluster's size and most telling words.
     """
     spark = records.sparkSession
     postings = materialize(
-        latest_postings(records).select("job_id", "industry1", "job_title", "descriptions")
+        with_features(latest_postings(records), posting_tokens()).select(
+            "job_id", "industry1", "job_title", "descriptions", "features"
+        )
     )
     store, model = ModelStore(spark, output, "roles"), None
     if n_postings := postings.count():
+        min_postings = max(2, int(MIN_WORD_SHARE * n_postings))
         stages = [
-            hashed_tokens(bits=14),
-            IDF(minDocFreq=max(2, int(MIN_WORD_SHARE * n_postings)), inputCol="features", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="direction"),
-            KMeans(k=n_clusters, seed=seed, maxIter=15, featuresCol="direction", predictionCol="cluster_id"),
+            IDF(minDocFreq=min_postings, inputCol="features", outputCol="weighted"),
+            # An angle needs a vector other than zero, even for a text without a useful word.
+            SQLTransformer(statement="SELECT *, 0.001D AS anchor FROM __THIS__"),
+            VectorAssembler(inputCols=["weighted", "anchor"], outputCol="direction"),
+            KMeans(
+                k=n_clusters,
+                distanceMeasure="cosine",
+                seed=seed,
+                maxIter=15,
+                featuresCol="direction",
+                predictionCol="cluster_id",
+            ),
         ]
-        model = store.train(stages, postings.select(posting_tokens().alias("tokens")))
+        model = store.train(stages, postings.select("features"))
 
-    assigned = materialize(assign_roles(postings, model))
+    assigned = materialize(_assign(postings, model))
     StoredTable(spark, f"{output}/role_clusters").overwrite(_describe(assigned, n_postings))
     store.record(_purity(assigned))
     return assigned.select("job_id", "industry1", "cluster_id")
@@ -50,10 +56,12 @@ def role_clusters(records: DataFrame, output: str, n_clusters: int = 16, seed: i
 
 def assign_roles(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add `cluster_id` to any rows with `job_title` and `descriptions`."""
-    if model is None:
-        return postings.withColumn("cluster_id", F.lit(0))
-    assigned = model.transform(postings.withColumn("tokens", posting_tokens()))
-    return assigned.select(*postings.columns, "cluster_id")
+    return _assign(with_features(postings, posting_tokens()), model)
+
+
+def _assign(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
+    assigned = model.transform(postings) if model else postings.withColumn("cluster_id", F.lit(0))
+    return assigned.select(*postings.drop("features").columns, "cluster_id")
 
 
 def _describe(assigned: DataFrame, n_postings: int) -> DataFrame:

@@ -1,23 +1,28 @@
 """Learn what sign-in walls look like, to catch those whose title the board's profile lacks."""
 
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.board import DEFAULT_BOARD, Board
-from boardsift.functions.text import lower
-from boardsift.learning.training import ModelStore, fold, in_fold, learn_chance
+from boardsift.learning.training import (
+    N_FEATURES,
+    ModelStore,
+    distinct_words,
+    fold,
+    in_fold,
+    learn_chance,
+    tagged,
+    with_features,
+)
 from boardsift.operators.history import last_day
 from boardsift.operators.pages import is_valid, read_loads
 from boardsift.sources.stored import StoredTable
 
-# Comments, scripts, styles and titles. Matching them in one pass keeps one from hiding another.
-_UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\z)"
 
-
-def _page_tokens(html: Column) -> Column:
-    """The distinct words of a page's text and markup. The title, which gives the label, is gone."""
-    body = lower(F.regexp_replace(html, _UNSEEN, ""))
-    return F.array_distinct(F.regexp_extract_all(body, F.lit(r"\p{L}+"), 0))
+def page_tokens() -> Column:
+    """The kinds of element on a parsed page and the words it shows. The title has no part in them."""
+    return F.concat(tagged("tag", F.col("body.names")), distinct_words("body.text"))
 
 
 def detect_unknown_walls(captures: DataFrame, output: str, board: Board = DEFAULT_BOARD) -> DataFrame:
@@ -29,16 +34,18 @@ def detect_unknown_walls(captures: DataFrame, output: str, board: Board = DEFAUL
     """
     spark = captures.sparkSession
     details = captures.where(is_valid() & (F.col("kind") == "detail"))
-    loads = read_loads(
-        details.withColumn("tokens", _page_tokens(F.col("html"))), board, detail_parts=("title", "blocks")
-    )
-    is_wall = F.when(F.col("blocked"), True).when(F.col("blocks").isNotNull(), False)
+    loads = read_loads(details, board, detail_parts=("title", "description_classes", "body"))
+    is_wall = F.when(F.col("blocked"), True).when(F.size("description_classes") > 0, False)
     pages = (
-        loads.select("capture_id", "run_date", "title", is_wall.alias("is_wall"), "tokens")
+        with_features(loads, page_tokens())
+        .select("capture_id", "run_date", "title", is_wall.alias("is_wall"), "features")
         .dropDuplicates(["capture_id"])
         .withColumn("fold", fold(F.col("is_wall"), F.col("run_date") == last_day(details)))
     )
-    scored = learn_chance(pages, "is_wall", ModelStore(spark, output, "walls"), regularization=1e-2)
+    # Only what a page has may speak for a wall. If what it lacks could, every error page would.
+    at_least_zero = Matrices.sparse(1, N_FEATURES, [0] * (N_FEATURES + 1), [], [])
+    store = ModelStore(spark, output, "walls")
+    scored = learn_chance(pages, "is_wall", store, regParam=1e-2, lowerBoundsOnCoefficients=at_least_zero)
 
     suspects = in_fold(scored, "unlabelled").where(F.col("chance") > 0.5)
     StoredTable(spark, f"{output}/suspect_titles").overwrite(

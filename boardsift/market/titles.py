@@ -51,16 +51,19 @@ def frequent_job_titles(records: DataFrame, min_share: float = 0.005) -> DataFra
 
 
 def _main_part(title: Column) -> Column:
-    """A title without brackets, symbols, and whatever follows a dash, comma or spaced slash."""
+    """A title without brackets, symbols, and whatever follows a dash or a comma."""
     plain = F.regexp_replace(title, r"\([^()]*\)|\[[^\[\]]*\]|（[^（）]*）|[\p{So}\p{Cf}\x{FE0F}\h]", " ")
     trimmed = F.regexp_replace(squeeze(plain), r"\A[-–—|/,: ]+", "")
-    return F.regexp_replace(trimmed, r"(?s)(?: [-–—|/@](?: |\z)| ?[,:]).*", "")
+    # In "VP, Sales" the role is what follows the comma.
+    joined = F.regexp_replace(trimmed, rf"(?i)\A({_PREFIXES})(?:[,:]| [-–—]) ", "$1 ")
+    return F.regexp_replace(joined, r"(?s)(?: [-–—|@](?: |\z)| ?[,:]).*", "")
 
 
 def _role(main_part: Column) -> Column:
-    """The main part of a title without its grade, unless the grade is all there is."""
-    graded = rf"(?i)\A(?:(?:{_PREFIXES}) ){{1,3}}|(?: (?:{_SUFFIXES}|team)){{1,3}}\z"
-    return F.nullif(F.regexp_replace(main_part, graded, ""), F.lit(""))
+    """The first role in the main part of a title, without its grade unless that is all there is."""
+    first_role = F.substring_index(main_part, " / ", 1)
+    grade = rf"(?i)\A(?:(?:{_PREFIXES}) ){{1,3}}|(?: (?:{_SUFFIXES}|team)){{1,3}}\z"
+    return F.nullif(F.regexp_replace(first_role, grade, ""), F.lit(""))
 
 
 def _seniority(main_part: Column) -> Column:

@@ -5,7 +5,6 @@ can be repeated, or started over after a stop.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
@@ -13,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.board import DEFAULT_BOARD, Board
-from boardsift.operators.extraction import extract_facts, extract_postings, linked_pages, postings_of
+from boardsift.operators.extraction import (
+    extract_facts,
+    extract_job_id,
+    extract_postings,
+    linked_pages,
+    postings_of,
+)
 from boardsift.operators.links import collect_links, join_details, number_links, only_listed
 from boardsift.operators.metrics import expected_runs, extraction_issues, failed_fetches, run_summary
 from boardsift.operators.novelty import fetch_queue, new_postings
@@ -24,43 +29,40 @@ from boardsift.session import materialize
 from boardsift.sources.documents import write_run_documents
 from boardsift.sources.files import write_small_files
 from boardsift.sources.runs import write_per_run, write_runs
-from boardsift.sources.stored import StoredTable, read_stored
+from boardsift.sources.stored import StoredTable
 from boardsift.sources.tables import on_dates
 
 
-@dataclass(frozen=True)
 class Collection:
-    """The captures that a job works on, and the dates and runs whose results it replaces."""
+    """The captures that a job works on, and the `days` and `runs` whose results it replaces.
 
-    searches: DataFrame
-    captures: DataFrame
-    days: DataFrame
-    runs: DataFrame
-    board: Board
+    With `run_dates`, those are the listed keywords on these dates, whether captured or not.
+    Without, they are the listed runs that have any capture. `keywords` narrows either.
+    """
 
-    @classmethod
-    def of(
-        cls,
+    def __init__(
+        self,
         searches: DataFrame,
         captures: DataFrame,
         run_dates: Sequence[date] | None = None,
         keywords: Sequence[str] | None = None,
         board: Board = DEFAULT_BOARD,
-    ) -> "Collection":
-        """Select runs. Without `run_dates`, these are the listed runs that have any capture."""
-        if keywords is not None:
-            wanted = F.col("keyword").isin(list(keywords))
-            searches, captures = searches.where(wanted), captures.where(wanted)
+    ):
+        has_date = F.lit(True) if run_dates is None else F.col("run_date").isin(list(run_dates))
+        has_keyword = F.lit(True) if keywords is None else F.col("keyword").isin(list(keywords))
+        self.board, self.searches = board, searches.where(has_keyword)
+        self.captures = captures.where(has_date & has_keyword)
+        self.unselected = only_listed(captures.where(~(has_date & has_keyword)), searches)
         if run_dates is None:
-            runs = only_listed(captures.select(*RUN).dropna().distinct(), searches)
-            return cls(searches, captures, captures.select("run_date").dropna(), runs, board)
-        days = captures.sparkSession.createDataFrame(
-            pa.table({"run_date": pa.array(run_dates, pa.date32())})
-        )
-        return cls(searches, on_dates(captures, run_dates), days, expected_runs(searches, days), board)
+            self.days = captures.select("run_date").dropna()
+            self.runs = only_listed(captures.select(*RUN).dropna().distinct(), self.searches)
+        else:
+            days = pa.table({"run_date": pa.array(run_dates, pa.date32())})
+            self.days = captures.sparkSession.createDataFrame(days)
+            self.runs = expected_runs(self.searches, self.days)
 
     def loads(self, detail_parts: Sequence[str] = DETAIL_PARTS) -> DataFrame:
-        """The loads of the listed keywords."""
+        """The loads of the selected runs."""
         listed = only_listed(self.captures, self.searches)
         return read_loads(listed, self.board, detail_parts=detail_parts)
 
@@ -113,16 +115,16 @@ def list_new_postings(
 ) -> StoredTable:
     """Store in `new_postings` what each run found that had not been seen on an earlier date.
 
-    Seen is what the `history` tables hold, and what earlier dates have added to the list.
+    Seen is what the `history` tables hold and what any captured run found, selected or not. To
+    spare reading old captures, pass only the new ones and put the stored postings in `history`.
     """
-    spark, path = collection.captures.sparkSession, f"{output}/new_postings"
-    if StoredTable(spark, path).exists():
-        other_runs = read_stored(spark, path).join(collection.runs, list(RUN), "left_anti")
-        history = [*history, other_runs]
+    unselected = read_loads(collection.unselected, collection.board, detail_parts=TITLE_ONLY)
     shown = ("job_id", "company", "job_title")
     postings = extract_facts(linked_pages(collection.loads(("title", "h1", "criteria"))))
-    listed = new_postings(materialize(postings.select(*RUN_LINK, *shown)), *history)
-    return write_per_run(listed.select(*RUN_LINK, "list_no", *shown), path, collection.runs, ["list_no"])
+    current = materialize(postings.select(*RUN_LINK, *shown))
+    new = new_postings(current, extract_job_id(linked_pages(unselected)), *history)
+    listed = new.select(*RUN_LINK, "list_no", *shown)
+    return write_per_run(listed, f"{output}/new_postings", collection.runs, ["list_no"])
 
 
 def queue_missing_pages(collection: Collection, output: str) -> StoredTable:

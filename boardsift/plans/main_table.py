@@ -44,20 +44,22 @@ def main_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/main", key=["ad_key"])
 
 
-def merge_batch(
-    records: DataFrame, output: str, batch: str = "", order: Sequence[str] = SIGHTING
-) -> None:
-    """Merge records into the stored table `main`, which also tracks each one's `last_date`.
+def merge_batch(records: DataFrame, output: str, batch: str = "") -> None:
+    """Merge stored records into the table `main`. A named `batch` that is already in is skipped."""
+    merge_earliest(records, main_table(records.sparkSession, output), SIGHTING, batch)
 
-    Batches may come in any order and more than once: a sighting that is earlier by `order`
-    replaces the stored one. A named `batch` that is already merged is skipped.
+
+def merge_earliest(records: DataFrame, table: StoredTable, order: Sequence[str], batch: str) -> None:
+    """Keep in `table` each advertisement's first record by `order`, and its `last_date`.
+
+    Batches may come in any order and more than once: an earlier sighting replaces the stored one.
     """
 
     def combine(rows: DataFrame) -> DataFrame:
         return _earliest(rows, order, POSTING_FIELDS, F.max("last_date").alias("last_date"))
 
     sightings = _keyed(records).withColumn("last_date", F.col("run_date"))
-    main_table(records.sparkSession, output).merge(combine(sightings), combine, batch)
+    table.merge(combine(sightings), combine, batch)
 
 
 def merge_sheets(sheet_rows: DataFrame, output: str) -> StoredTable:

@@ -13,7 +13,7 @@ from boardsift.sources.tables import Tables, dates_in
 
 
 def _everything(tables: Tables) -> Collection:
-    return Collection.of(tables.searches, tables.captures)
+    return Collection(tables.searches, tables.captures)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def daily_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "postings")
     daily.store_postings(_everything(tables), output)
     latest = sorted(dates_in(tables.captures))[-1:]
-    daily.store_postings(Collection.of(tables.searches, tables.captures, latest), output)
+    daily.store_postings(Collection(tables.searches, tables.captures, latest), output)
     return read_runs(spark, f"{output}/postings")
 
 

@@ -1,6 +1,6 @@
 """Clean, sorted reports, one per run, from captured pages or from stored documents.
 
-`output` gets the table `report`, in row order, and the table `cleaning_counts`.
+Beside each table of reports, a table of the same name plus `_counts` says what cleaning removed.
 """
 
 from collections.abc import Sequence
@@ -22,20 +22,21 @@ from boardsift.sources.stored import StoredTable
 def report_captures(
     collection: Collection, output: str, remove_nulls: bool = True, remove_duplicates: bool = True
 ) -> StoredTable:
-    """Store the report of each run in `collection`."""
+    """Store the report of each run of `collection` in `run_reports`."""
     postings = materialize(postings_of(collection.loads()))
     switches = (remove_nulls, remove_duplicates)
-    return _write_reports(postings, collection.runs, RUN, LINK_ORDER, switches, output)
+    return _write_reports(postings, collection.runs, RUN, LINK_ORDER, switches, f"{output}/run_reports")
 
 
 def report_documents(
     uploads: DataFrame, output: str, remove_nulls: bool = True, remove_duplicates: bool = True
 ) -> StoredTable:
-    """Store the report of each current document, and quarantine misnamed and corrupt ones."""
+    """Store the report of each current document in `document_reports`; quarantine the unusable ones."""
     decoded = set_aside_uploads(decode_uploads(current_uploads(uploads)), output)
     documents = decoded.select(*DOCUMENT).dropna()
     switches = (remove_nulls, remove_duplicates)
-    return _write_reports(document_records(decoded), documents, DOCUMENT, ["idx"], switches, output)
+    path = f"{output}/document_reports"
+    return _write_reports(document_records(decoded), documents, DOCUMENT, ["idx"], switches, path)
 
 
 def _write_reports(
@@ -44,9 +45,9 @@ def _write_reports(
     scope: Sequence[str],
     order: Sequence[str],
     switches: tuple[bool, bool],
-    output: str,
+    path: str,
 ) -> StoredTable:
     counts = cleaning_counts(postings, [switches], scope, order)
-    write_per_run(counts, f"{output}/cleaning_counts", replaced, key=scope)
+    write_per_run(counts, f"{path}_counts", replaced, key=scope)
     report = clean_postings(postings, *switches, scope=scope, order=order, within=scope)
-    return write_per_run(report, f"{output}/report", replaced, ["row_no"], key=scope)
+    return write_per_run(report, path, replaced, ["row_no"], key=scope)

@@ -7,8 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from boardsift.schemas import TABLES
+from boardsift.sources.stored import StoredTable, read_stored
 
 RAW_LINE = "raw_line"
 
@@ -41,13 +43,24 @@ def scan_captures(spark: SparkSession, path: str, file_format: str = "parquet")
 
 
 class Tables:
-    """A folder that holds each input table as `<name>.parquet`."""
+    """The input tables, each read from `<folder>/<name>.parquet` unless `paths` names its place.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    Such a place holds a table that a job stored, JSON lines (if it ends in .json or .jsonl), or
+    Parquet files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, **paths: str):
+        self.spark, self._folder, self._paths = spark, folder, paths
 
     def _read(self, name: str) -> DataFrame:
-        return load_table(self._spark.read, f"{self._folder}/{name}.parquet", name)
+        if (path := self._paths.get(name)) is None:
+            if self._folder is None:
+                raise ValueError(f"No place was given for the input table {name}.")
+            return load_table(self.spark.read, f"{self._folder}/{name}.parquet", name)
+        if StoredTable(self.spark, path).exists():
+            return read_stored(self.spark, path).select(StructType.fromDDL(TABLES[name]).names)
+        file_format = "json" if path.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
+        return load_table(self.spark.read, path, name, file_format)
 
     @cached_property
     def searches(self) -> DataFrame:

@@ -1,23 +1,29 @@
 """Merge result documents into the main table as they are uploaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from boardsift.operators.documents import decode_uploads, document_records
-from boardsift.plans.main_table import merge_batch
+from boardsift.plans.main_table import merge_earliest
 from boardsift.plans.quarantine import set_aside_uploads
 from boardsift.schemas import RUN
+from boardsift.sources.stored import StoredTable
 from boardsift.streaming.feed import Feed
 
 
+def live_main_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `stream_main_table` maintains."""
+    return StoredTable(spark, f"{output}/live_main", key=["ad_key"])
+
+
 def stream_main_table(feed: Feed, output: str) -> list[StreamingQuery]:
-    """Upsert each delivery of uploads into `main`, and quarantine misnamed and corrupt ones.
+    """Upsert each delivery of uploads into `live_main`, and quarantine misnamed and corrupt ones.
 
     Every sound upload counts, even one that is replaced later: what it saw was online.
     """
 
     def merge(uploads: DataFrame, batch: str) -> None:
         records = document_records(set_aside_uploads(decode_uploads(uploads), output), "upload_id")
-        merge_batch(records, output, batch, order=(*RUN, "upload_id", "idx"))
+        merge_earliest(records, live_main_table(feed.spark, output), (*RUN, "upload_id", "idx"), batch)
 
     return [feed.for_each_batch(feed.read("run_files"), "main", merge)]
