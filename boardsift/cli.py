@@ -84,7 +84,8 @@ _OPTIONS = {
     "folder": dict(help="folder that holds the input tables as <table>.parquet"),
 }
 _JOB = "--data --input --output"
-_RUNS = f"{_JOB} --dates --keywords --board"
+_DAYS = f"{_JOB} --dates --board"
+_RUNS = f"{_DAYS} --keywords"
 _MERGE = f"{_JOB} --dates --batch"
 _STREAM = "--source --format --checkpoint --max-files --every --output"
 
@@ -136,7 +137,7 @@ def _ingest(tables: Tables, args: Namespace) -> None:
     ingest.ingest_captures(load_table(tables.spark.read, args.source, "captures", args.format), args.output)
 
 
-@_command(_RUNS)
+@_command(_DAYS)
 def _daily_run(tables: Tables, args: Namespace) -> None:
     """Publish one JSON document per run, with what failed and a summary message."""
     daily.publish_documents(_collection(tables, args), tables.run_log, args.output)
@@ -148,7 +149,7 @@ def _store_postings(tables: Tables, args: Namespace) -> None:
     daily.store_postings(_collection(tables, args), args.output, args.format)
 
 
-@_command(_RUNS)
+@_command(_DAYS)
 def _summarize(tables: Tables, args: Namespace) -> None:
     """Write only the summary message of each date."""
     daily.summarize(_collection(tables, args), tables.run_log, args.output)

@@ -20,8 +20,9 @@ def top_hiring_companies(records: DataFrame, count: int = 10) -> DataFrame:
     market = ["week_start", "keyword"]
     companies = materialize(
         records.dropna(subset=["company", "descriptions"])
-        .groupBy(week_start("run_date").alias("week_start"), "keyword", "company", "job_id", advertisement_key())
-        .agg({})
+        .withColumn("week_start", week_start("run_date"))
+        .select(*market, "company", "job_id", advertisement_key())
+        .distinct()
         .groupBy(*market, "company")
         .agg(F.count_distinct("ad_key").alias("n_ads"), F.count_distinct("job_id").alias("n_ids"))
     )

@@ -7,8 +7,9 @@ next few. Nothing is cut off, and every reported similarity is computed from the
 """
 
 from functools import reduce
+from itertools import chain, repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardsift.functions.sets import jaccard, minhash_bands
@@ -21,8 +22,9 @@ from boardsift.session import materialize
 MIN_SIMILARITY = 0.8
 # Texts of similarity 0.8 share a bucket 99.7% of the time, and texts of 0.3 do so 0.2% of the time.
 BANDS, BAND_ROWS = 32, 8
-# How many texts of a bucket are tried at a time. It grows fourfold from the first to the last.
-FIRST_TRIES, MOST_TRIES = 4, 256
+# How many texts of a bucket are tried in each pass. The last number repeats until all are done.
+TRIES = (8, 16, 16, 64, 256)
+PASSES_BEFORE_SPLIT = 2
 
 
 def reworded_reposts(records: DataFrame) -> DataFrame:
@@ -54,38 +56,70 @@ def reworded_reposts(records: DataFrame) -> DataFrame:
 
 
 def _find_originals(texts: DataFrame) -> DataFrame:
-    """Per text: a similar `original` that precedes it, or else the earliest similar text."""
+    """Per text: a similar `original` that precedes it, or else the earliest similar text.
+
+    In each of its buckets a text is both a *seeker* of an original and an *offer* to the others.
+    """
     bands = texts.withColumn("band", F.explode(minhash_bands("words", BANDS, BAND_ROWS)))
     members = bands.select(F.xxhash64("company", "band").alias("bucket"), "text", "before")
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    seekers = offers = materialize(look_up(members, shared, ["bucket"], "left_semi"))
-
-    findings, tries = [], FIRST_TRIES
-    while True:
-        tried = F.col("place") <= tries
-        fronts = (
-            top_rows(offers, ["bucket"], ["text"], tries + 1, "place")
-            .groupBy("bucket")
-            .agg(
-                F.collect_list(F.when(tried, F.col("text"))).alias("front"),
-                F.max(F.when(~tried, F.col("text"))).alias("next"),
-            )
-        )
-        facing = materialize(look_up(seekers.select("bucket", "text", "before"), fronts, ["bucket"]))
-        found = materialize(_compare(facing.withColumn("original", F.explode("front")), texts))
-        findings.append(found)
+    seekers = materialize(look_up(members, shared, ["bucket"], "left_semi"))
+    offers = seekers.drop("before")
 
-        satisfied = found.where(F.col("original") < F.col("text"))
-        seekers = materialize(
-            facing.where(F.col("next") < F.col("before")).drop("front").join(satisfied, "text", "left_anti")
-        )
-        if seekers.isEmpty():
-            return keep_first(reduce(DataFrame.union, findings), ["text"], ["original"])
-        open_buckets = seekers.select("bucket", "next").distinct()
-        offers = materialize(
-            look_up(offers, open_buckets, ["bucket"]).where(F.col("text") >= F.col("next")).drop("next")
+    findings = []
+    for pass_no, tries in enumerate(chain(TRIES, repeat(TRIES[-1]))):
+        if pass_no == PASSES_BEFORE_SPLIT:
+            seekers, offers = _split_by_rare_words(seekers, offers, texts)
+        facing = materialize(look_up(seekers, _fronts(offers, tries), ["bucket"]))
+        findings.append(materialize(_compare(facing.withColumn("original", F.explode("front")), texts)))
+
+        satisfied = findings[-1].where(F.col("original") < F.col("text"))
+        waiting = facing.where(F.col("next") < F.col("before")).join(satisfied, "text", "left_anti")
+        if waiting.isEmpty():
+            break
+        untried = look_up(offers, waiting.select("bucket", "next").distinct(), ["bucket"])
+        offers = materialize(untried.where(F.col("text") >= F.col("next")).drop("next"))
+        seekers = waiting.drop("front", "next")
+    return keep_first(reduce(DataFrame.union, findings), ["text"], ["original"])
+
+
+def _fronts(offers: DataFrame, tries: int) -> DataFrame:
+    """Per bucket: its earliest `tries` offers as `front`, and the `next` one if there are more."""
+    tried = F.col("place") <= tries
+    return (
+        top_rows(offers, ["bucket"], ["text"], tries + 1, "place")
+        .groupBy("bucket")
+        .agg(
+            F.collect_list(F.when(tried, F.col("text"))).alias("front"),
+            F.max(F.when(~tried, F.col("text"))).alias("next"),
         )
-        tries = min(4 * tries, MOST_TRIES)
+    )
+
+
+def _split_by_rare_words(seekers: DataFrame, offers: DataFrame, texts: DataFrame) -> list[DataFrame]:
+    """Divide crowded buckets, which texts made from one template fill, without losing a match.
+
+    With words ordered from the rarest, two similar texts share a word that is in about the first
+    fifth of the longer and the first ninth of the shorter (prefix filtering, after Xiao et al.,
+    "Efficient similarity joins for near duplicate detection", 2008).
+    """
+    involved = texts.join(seekers.select("text").union(offers.select("text")), "text", "left_semi")
+    uses = involved.select("text", "company", F.size("words").alias("size"), F.explode("words").alias("word"))
+    n_rarer = F.row_number().over(Window.partitionBy("text").orderBy("count", "word")) - 1
+    size, rest = F.col("size"), F.col("size") - F.col("n_rarer")
+    rare_words = materialize(
+        look_up(uses, uses.groupBy("company", "word").count(), ["company", "word"])
+        .withColumn("n_rarer", n_rarer)
+        .where((F.col("count") > 1) & (rest / size >= MIN_SIMILARITY))
+        .select("text", "word", (rest / (size + F.col("n_rarer")) >= MIN_SIMILARITY).alias("fits_shorter"))
+        .withColumn("longer", F.explode(F.lit(["seeker", "offer"])))
+    )
+    return [
+        members.join(rare_words.where((F.col("longer") == role) | F.col("fits_shorter")), "text")
+        .withColumn("bucket", F.xxhash64("bucket", "word", "longer"))
+        .select(members.columns)
+        for role, members in (("seeker", seekers), ("offer", offers))
+    ]
 
 
 def _compare(candidates: DataFrame, texts: DataFrame) -> DataFrame:

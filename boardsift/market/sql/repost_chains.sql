@@ -1,15 +1,19 @@
 -- uses: described_records
 WITH RECURSIVE shown AS (
-    SELECT DISTINCT job_id, advertisement FROM described_records
+    SELECT DISTINCT job_id, dense_rank() OVER (ORDER BY advertisement) AS ad FROM described_records
 ), links AS (
-    SELECT DISTINCT a.job_id, b.job_id AS other_id FROM shown AS a JOIN shown AS b USING (advertisement)
+    SELECT DISTINCT a.ad, b.ad AS other FROM shown AS a JOIN shown AS b USING (job_id)
 ), reach AS (
     SELECT * FROM links
     UNION
-    SELECT reach.job_id, links.other_id FROM reach JOIN links ON links.job_id = reach.other_id
+    SELECT reach.ad, links.other FROM reach JOIN links ON links.ad = reach.other
+), members AS (
+    SELECT job_id, min(other) AS chain FROM shown JOIN reach USING (ad) GROUP BY job_id
+), chains AS (
+    SELECT
+        chain, first(job_id ORDER BY run_date, job_id) AS chain_id, count(DISTINCT job_id) AS chain_size,
+        min(run_date) AS chain_first_date, max(run_date) AS chain_last_date
+    FROM members JOIN described_records USING (job_id)
+    GROUP BY chain
 )
-SELECT
-    reach.job_id, first(other_id ORDER BY run_date, other_id) AS chain_id, count(DISTINCT other_id) AS chain_size,
-    min(run_date) AS chain_first_date, max(run_date) AS chain_last_date
-FROM reach JOIN described_records ON described_records.job_id = other_id
-GROUP BY reach.job_id
+SELECT * EXCLUDE (chain) FROM members JOIN chains USING (chain)

@@ -136,7 +136,7 @@ def stale_documents(uploads: DataFrame) -> DataFrame:
     That happens when a search fails and the links of the search before are saved again. The
     `likely_keyword` is that of the sound document of the same folder and date with most in common.
     """
-    links = F.array_distinct(F.array_compact(F.map_values("entries")["link"]))
+    links = F.sort_array(F.array_distinct(F.array_compact(F.map_values("entries")["link"])))
     own_links = F.filter("links", lambda link: F.contains(link, slug("keyword")))
     documents = materialize(
         decode_uploads(current_uploads(uploads))
@@ -144,18 +144,21 @@ def stale_documents(uploads: DataFrame) -> DataFrame:
         .select(*DOCUMENT, links.alias("links"))
         .withColumn("n_links", F.size("links").cast("bigint"))
         .withColumn("n_own", F.size(own_links).cast("bigint"))
+        .withColumn("content", F.sha2(F.to_json(F.struct("folder", "run_date", "links")), 256))
     )
     is_stale = 2 * F.col("n_own") < F.col("n_links")
+    # Copies, however many, are compared once: as the one with the lowest keyword.
     stale_links, sound_links = (
-        documents.where(side).select(*DOCUMENT, F.explode("links").alias("link"))
+        keep_first(documents.where(side), ["content"], ["keyword"]).withColumn("link", F.explode("links"))
         for side in (is_stale, ~is_stale)
     )
+    place = ["folder", "run_date", "link"]
     shared = (
-        sound_links.withColumnRenamed("keyword", "likely_keyword")
-        .join(stale_links, ["folder", "run_date", "link"])
-        .groupBy(*DOCUMENT, "likely_keyword")
+        stale_links.select(*place, "content")
+        .join(sound_links.select(*place, F.col("keyword").alias("likely_keyword")), place)
+        .groupBy("content", "likely_keyword")
         .agg(F.count("*").alias("n_shared"))
     )
-    likely = keep_first(shared, DOCUMENT, [F.desc("n_shared"), "likely_keyword"])
-    stale = documents.where(is_stale).drop("links")
-    return stale.join(likely, list(DOCUMENT), "left").fillna(0, "n_shared")
+    likely = keep_first(shared, ["content"], [F.desc("n_shared"), "likely_keyword"])
+    stale = look_up(documents.where(is_stale), likely, ["content"], "left")
+    return stale.drop("content", "links").fillna(0, "n_shared")

@@ -28,3 +28,14 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     table = materialize(table)
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
     return F.broadcast(table) if (size or 0) <= max_bytes else table
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that agree with some row of `keys` in all of its columns.
+
+    The columns are joined as one struct. Were they joined singly, a following step that groups by
+    them would inherit the join's partitions, and a hot key would reach it whole and uncombined.
+    """
+    key = F.struct(*keys.columns)
+    wanted = broadcast_if_small(keys.distinct().select(key.alias("_wanted")))
+    return rows.join(wanted, key == F.col("_wanted"), "left_semi")

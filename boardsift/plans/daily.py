@@ -73,7 +73,7 @@ def publish_documents(collection: Collection, run_log: DataFrame, output: str) -
     - `documents`: one JSON document per run,
     - `failed_fetches` and `extraction_issues`: the pages and page elements that are missing,
     - `rejected_captures`: the invalid captures,
-    - `messages`: a summary of each finished date, written last.
+    - `messages`: a summary of each finished date over the selected keywords, written last.
     """
     set_aside_captures(collection.captures, output)
     loads = materialize(collection.loads())

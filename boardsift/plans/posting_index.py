@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardsift.operators.history import identified
+from boardsift.operators.ordering import keep_last
 from boardsift.schemas import SIGHTING
 from boardsift.sources.stored import StoredTable
 
@@ -15,22 +16,35 @@ def _index_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/posting_index", key=["job_id"])
 
 
-def _current_record() -> Column:
-    """The last record with a description, or else the last, so a blank page wipes nothing."""
-    rank = F.struct(F.col("descriptions").isNotNull(), *_RECORD)
-    return F.max_by(F.struct(*SIGHTING, *INDEXED_FIELDS), rank).alias("current")
+def _rank() -> list[Column]:
+    """The current record is the last with a description, so that a blank page wipes nothing."""
+    return [F.col("descriptions").isNotNull(), *map(F.col, _RECORD)]
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    """Merge the rows of each id, of which there is at most one per date and one stored."""
-    per_date = F.aggregate(
-        F.collect_list("sightings_on"),
-        F.create_map().cast("map<date, bigint>"),
-        lambda left, right: F.map_zip_with(left, right, lambda _, a, b: F.greatest(a, b)),
+def _summarize(records: DataFrame) -> DataFrame:
+    """Per job id: its number of sightings on each date, and its current record."""
+    per_date = F.map_from_entries(F.collect_list(F.struct("run_date", "count")))
+    sightings = (
+        records.select("job_id", *_RECORD)
+        .distinct()
+        .groupBy("job_id", "run_date")
+        .count()
+        .groupBy("job_id")
+        .agg(per_date.alias("sightings_on"))
     )
+    current = keep_last(records.select("job_id", *SIGHTING, *INDEXED_FIELDS), ["job_id"], _rank())
+    return sightings.join(current, "job_id")
+
+
+def _combine(summaries: DataFrame) -> DataFrame:
+    """Merge each id's new summary with its stored one."""
+    per_date = F.map_zip_with(
+        F.first("sightings_on"), F.last("sightings_on"), lambda _, a, b: F.greatest(a, b)
+    )
+    current = F.max_by(F.struct(*SIGHTING, *INDEXED_FIELDS), F.struct(*_rank()))
     return (
-        rows.groupBy("job_id")
-        .agg(_current_record(), per_date.alias("sightings_on"))
+        summaries.groupBy("job_id")
+        .agg(per_date.alias("sightings_on"), current.alias("current"))
         .select("job_id", "sightings_on", "current.*")
     )
 
@@ -44,15 +58,7 @@ def upsert_batch(records: DataFrame, output: str, batch: str = "") -> None:
     spark = records.sparkSession
     unidentified = records.where(F.col("job_id").isNull()).dropDuplicates(_RECORD)
     StoredTable(spark, f"{output}/unidentified", key=_RECORD).replace(unidentified, batch=batch)
-
-    daily = (
-        identified(records)
-        .dropDuplicates(_RECORD)
-        .groupBy("job_id", F.col("run_date").alias("day"))
-        .agg(_current_record(), F.count("*").alias("sightings"))
-        .select("job_id", F.create_map("day", "sightings").alias("sightings_on"), "current.*")
-    )
-    _index_table(spark, output).merge(_combine(daily), _combine, batch)
+    _index_table(spark, output).merge(_summarize(identified(records)), _combine, batch)
 
 
 def read_posting_index(spark: SparkSession, output: str) -> DataFrame:

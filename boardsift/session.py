@@ -13,6 +13,8 @@ SETTINGS = {
     # Pages compress about tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Batches and micro-batches repeat more generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardsift.board import DEFAULT_BOARD, Board
 from boardsift.functions.times import millis_between, minute_number
-from boardsift.operators.joins import look_up
+from boardsift.operators.joins import having_keys, look_up
 from boardsift.operators.links import posting_link
 from boardsift.operators.pages import TITLE_ONLY, got_through, read_loads
 from boardsift.schemas import RUN, RUN_LINK
@@ -33,8 +33,7 @@ def stream_link_loads(
         events = StoredTable(feed.spark, f"{output}/link_events", partition_by=["run_date"])
         loads = read_loads(captures, board, detail_parts=TITLE_ONLY)
         arrived = events.read_commit(events.append(link_events(loads), batch))
-        touched = arrived.select(*RUN_LINK).distinct()
-        known = look_up(on_dates(events.read(), dates_in(arrived)), touched, RUN_LINK, "left_semi")
+        known = having_keys(on_dates(events.read(), dates_in(arrived)), arrived.select(*RUN_LINK))
         link_loads(feed.spark, output).replace(match_loads(known, wait_minutes), batch=batch)
 
     return [feed.for_each_batch(feed.read("captures"), "link_loads", update)]

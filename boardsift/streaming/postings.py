@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardsift.board import DEFAULT_BOARD, Board
 from boardsift.operators.extraction import extract_postings
-from boardsift.operators.joins import look_up
+from boardsift.operators.joins import having_keys
 from boardsift.operators.links import (
     collect_links,
     explode_links,
@@ -17,6 +17,7 @@ from boardsift.operators.links import (
 from boardsift.operators.pages import got_through, read_loads, usable_details
 from boardsift.plans.quarantine import set_aside_captures
 from boardsift.schemas import POSTING_FIELDS, RUN, RUN_LINK, SIGHTING
+from boardsift.session import materialize
 from boardsift.sources.stored import StoredTable
 from boardsift.sources.tables import dates_in, on_dates
 from boardsift.streaming.feed import Feed
@@ -43,9 +44,8 @@ def stream_postings(
         arrived = pages.read_commit(pages.append(loads, batch))
         known = on_dates(pages.read(), dates_in(arrived))
 
-        affected = _affected_links(arrived, known)
-        addresses = affected.withColumnRenamed("link", "url")
-        details = usable_details(look_up(known, addresses, addresses.columns, "left_semi"))
+        affected = materialize(_affected_links(arrived, known))
+        details = usable_details(having_keys(known, affected.withColumnRenamed("link", "url")))
         postings = extract_postings(join_details(collect_links(known), details))
         table = live_postings(feed.spark, output)
         table.replace(postings.select(*SIGHTING, *POSTING_FIELDS), cleared=affected, batch=batch)
@@ -59,7 +59,6 @@ def _affected_links(arrived: DataFrame, known: DataFrame) -> DataFrame:
     The other versions count because a new one may displace them, and their links with them.
     """
     is_search, address = F.col("kind") == "search", [*RUN, "url"]
-    reloaded = arrived.where(is_search).select(address).distinct()
-    versions = look_up(known.where(is_search), reloaded, address, "left_semi")
+    versions = having_keys(known.where(is_search), arrived.where(is_search).select(address))
     links = posting_anchors(explode_links(versions)).select(*RUN_LINK)
     return links.union(arrived.where(~is_search).select(address)).distinct()

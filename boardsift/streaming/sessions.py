@@ -43,10 +43,11 @@ def stream_load_sessions(
     )
 
     def update(changed: DataFrame, _: str) -> None:
-        table = StoredTable(feed.spark, f"{output}/load_slots", key=[*RUN, "slot"])
-        if days := dates_in(table.read_commit(table.replace(changed))):
-            sessions = _sessions(on_dates(table.read(), days), gap_minutes)
-            load_sessions(feed.spark, output).replace(sessions)
+        counted = StoredTable(feed.spark, f"{output}/load_slots", key=[*RUN, "slot"])
+        days = dates_in(counted.read_commit(counted.replace(changed)))
+        sessions = load_sessions(feed.spark, output)
+        if days or not sessions.exists():
+            sessions.replace(_sessions(on_dates(counted.read(), days), gap_minutes))
 
     return [feed.for_each_batch(slots, "load_sessions", update, output_mode="update")]
 
