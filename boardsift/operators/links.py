@@ -81,8 +81,12 @@ def number_links(links: DataFrame) -> DataFrame:
 
 
 def join_details(links: DataFrame, details: DataFrame) -> DataFrame:
-    """Pair each link with its run's usable detail page; links without one drop out."""
-    return links.join(details, list(RUN_LINK))
+    """Pair each link with its run's usable detail page; links without one drop out.
+
+    Both sides grow with the data and already come partitioned by run and link, so merging them
+    takes no further shuffle. The hint keeps a low size estimate from broadcasting either.
+    """
+    return links.join(details.hint("merge"), list(RUN_LINK))
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:

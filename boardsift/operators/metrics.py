@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from boardsift.functions.links import job_id
 from boardsift.functions.times import clock_text
 from boardsift.operators.history import collection_days
-from boardsift.operators.links import matches_keyword, posting_link
+from boardsift.operators.links import join_details, matches_keyword, posting_link
 from boardsift.operators.ordering import keep_last
-from boardsift.operators.pages import got_through
+from boardsift.operators.pages import got_through, usable_details
 from boardsift.schemas import RUN, RUN_LINK
 
 # The message that closes a day's run: postings retrieved, start time and end time.
@@ -71,16 +71,17 @@ def failed_fetches(runs: DataFrame, links: DataFrame, loads: DataFrame) -> DataF
     )
 
 
-def extraction_issues(pages: DataFrame) -> DataFrame:
-    """One row per numbered, linked page and missing element. An empty element is no issue."""
+def extraction_issues(links: DataFrame, loads: DataFrame) -> DataFrame:
+    """One row per numbered link and element that its page lacks. An empty element is no issue."""
     sources = {
-        "job_id": job_id("link"),
+        "job_id": job_id("url"),
         "company": F.col("title"),
         "job_title": F.col("h1"),
         "description": F.col("blocks"),
     }
-    issues = F.array(*(F.when(source.isNull(), issue) for issue, source in sources.items()))
-    return pages.select(*RUN_LINK, F.explode(F.array_compact(issues)).alias("issue"), "idx")
+    missing = F.array(*(F.when(source.isNull(), issue) for issue, source in sources.items()))
+    details = usable_details(loads.withColumn("issues", F.array_compact(missing)))
+    return join_details(links, details).select(*RUN_LINK, F.explode("issues").alias("issue"), "idx")
 
 
 def run_summary(postings: DataFrame, days: DataFrame, run_log: DataFrame) -> DataFrame:

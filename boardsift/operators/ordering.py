@@ -43,7 +43,12 @@ def number_rows(
         rows.orderBy(*within, *order).withColumns(
             {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
-    ).withColumn("_slice", F.struct(*within, "_task"))
+    )
+    if ordered.rdd.getNumPartitions() <= 1:
+        # The sort found so few rows that it left them in one slice, and nothing has to be shifted.
+        first = F.min("_position").over(Window.partitionBy(*within)) if within else F.lit(0)
+        return ordered.coalesce(1).select(*rows.columns, (F.col("_position") - first + start).alias(name))
+
     so_far = Window.partitionBy(*within).orderBy("_task")
     shifts = (
         ordered.groupBy(*within, "_task")
@@ -53,7 +58,8 @@ def number_rows(
             (F.sum("_size").over(so_far) - F.col("_end") + (start - 1)).alias("_shift"),
         )
     )
-    return ordered.join(broadcast_if_small(shifts), "_slice").select(
+    sliced = ordered.withColumn("_slice", F.struct(*within, "_task"))
+    return sliced.join(broadcast_if_small(shifts), "_slice").select(
         *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
     )
 

@@ -77,8 +77,7 @@ def extraction_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per posting page and element that could not be found on it."""
     tables = Tables(spark, data_dir)
     loads = pages.read_loads(links.only_listed(tables.captures, tables.searches))
-    numbered = links.number_links(links.collect_links(loads))
-    return metrics.extraction_issues(links.join_details(numbered, pages.usable_details(loads)))
+    return metrics.extraction_issues(links.number_links(links.collect_links(loads)), loads)
 
 
 def web_page_outline(spark: SparkSession, data_dir: str) -> DataFrame:

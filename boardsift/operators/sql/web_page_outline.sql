@@ -15,7 +15,9 @@ WITH visible AS (
     ) AS found
     FROM visible
 ), linked AS (
-    SELECT *, [split_part(href, '?', 1) FOR href IN found[3] IF NOT contains(split_part(href, '?', 1), 'login')] AS links
+    SELECT
+        *,
+        [split_part(href, '?', 1) FOR href IN found[3] IF NOT contains(split_part(href, '?', 1), 'login')] AS links
     FROM parts
 )
 SELECT

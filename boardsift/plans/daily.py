@@ -83,7 +83,8 @@ def publish_documents(collection: Collection, run_log: DataFrame, output: str) -
 
     requested = expected_runs(collection.searches, collection.days)
     write_per_run(failed_fetches(requested, links, loads), f"{output}/failed_fetches", requested)
-    write_per_run(extraction_issues(pages), f"{output}/extraction_issues", collection.runs, ["idx"])
+    issues = extraction_issues(links, loads)
+    write_per_run(issues, f"{output}/extraction_issues", collection.runs, ["idx"])
     _write_messages(run_summary(pages, collection.days, run_log), output)
 
 

@@ -1,7 +1,9 @@
 WITH parsed AS (
     SELECT
         *, split_part(object_key, '/job-run-', 1) AS folder,
-        regexp_extract(object_key[length(folder) + 1:], '(?s)^/job-run-([0-9]{8})-(.+)\.json$', ['day', 'keyword']) AS name,
+        regexp_extract(
+            object_key[length(folder) + 1:], '(?s)^/job-run-([0-9]{8})-(.+)\.json$', ['day', 'keyword']
+        ) AS name,
         try_strptime(name['day'], '%Y%m%d')::DATE AS run_date,
         if(json_valid(body), body, '"unreadable"') AS document
     FROM run_files

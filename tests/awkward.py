@@ -83,7 +83,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def some_upload() -> dict:
         records = {idx: some_record() for idx in chance.sample(range(12), pick([1, 2, 5]))}
-        entries = {idx: {name: row[name] for name in POSTING_FIELDS if row.get(name) is not None} for idx, row in records.items()}
+        entries = {
+            idx: {name: row[name] for name in POSTING_FIELDS if row.get(name) is not None}
+            for idx, row in records.items()
+        }
         body = json.dumps(entries, default=str)
         key = f"{pick(['_a', 'a:b/c', ''])}/job-run-{pick([20240309, 20240310, 20240231])}-{pick(KEYWORDS)}.json"
         return upload(pick([body] * 6 + [body[:-1], "null", "{}", ""]), key, at=pick([0, 1, 300_000]))
@@ -93,7 +96,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     return {
         "searches": [{"keyword": keyword, "pages": 0} for keyword in KEYWORDS],
-        "watch_terms": [{"term": term, "topic": pick(["skill", None])} for term in ("", "a.b", "ab", "b\n", "•", "cook")],
+        "watch_terms": [
+            {"term": term, "topic": pick(["skill", None])} for term in ("", "a.b", "ab", "b\n", "•", "cook")
+        ],
         "captures": repeated([some_capture() for _ in range(450)]),
         "past_postings": repeated([some_record() for _ in range(500)]),
         "run_files": [some_upload() for _ in range(80)],

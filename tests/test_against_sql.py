@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, row by row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from boardsift.catalog import QUERIES
@@ -9,6 +11,19 @@ from tests.support import assert_matches_sql
 STATEMENTS = sql_statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, mixed_tables):
+    """The selected comparisons, run a few at a time: on small tables Spark mostly waits for plans."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, mixed_tables), STATEMENTS[name], mixed_tables)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_sql(spark, mixed_tables, name):
-    assert_matches_sql(QUERIES[name](spark, mixed_tables), STATEMENTS[name], mixed_tables)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

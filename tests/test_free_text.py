@@ -37,10 +37,11 @@ def test_items_that_run_together_are_split_and_read(spark):
 
 def test_sections_alternatives_and_texts_without_headings(spark):
     sections = "Requirements:\n- Knowledge of tax or audit\nNice to have\n- Familiar with knives and pans\n"
+    prose = "Needs 4 years of experience with ovens.\n"
     found = demands(
         spark,
         record("1", descriptions=sections),
-        record("2", descriptions="Needs 4 years of experience with ovens.\n", experience="•Needs 4 years of experience with ovens.\n"),
+        record("2", descriptions=prose, experience=f"•{prose}"),
         record("3", descriptions="\n"),
     )
     assert rows(found, "job_id", "skill", "is_alternative", "is_optional") == [
@@ -76,7 +77,8 @@ def test_titles_lose_grade_team_and_place(spark):
         "": (None, None),
     }
     records = [record(title, job_title=title, company=title) for title in [*expected, None]]
-    found = rows(standard_job_titles(table(spark, "past_postings", records)), "job_title", "standard_title", "seniority")
+    titles = standard_job_titles(table(spark, "past_postings", records))
+    found = rows(titles, "job_title", "standard_title", "seniority")
     assert {title: tuple(reading) for title, *reading in found} == expected
 
 

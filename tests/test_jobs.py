@@ -84,7 +84,11 @@ def test_rerun_replaces_its_runs_even_with_nothing(spark, output, file_format):
 
 
 def test_report_file_is_in_row_order_with_its_counts(spark, output):
-    extras = [search("/cook-again", "/cook-blank", page_seq=1), detail("/cook-again", posting_html("A")), detail("/cook-blank", "")]
+    extras = [
+        search("/cook-again", "/cook-blank", page_seq=1),
+        detail("/cook-again", posting_html("A")),
+        detail("/cook-blank", ""),
+    ]
     stored = report_captures(collection(spark, [*run("C", "A", "B"), *extras]), output)
     files = sorted(Path(stored.path).rglob("*.parquet"))
     assert [name for file in files for name in pq.read_table(file)["company"].to_pylist()] == ["A", "B", "C"]
@@ -153,7 +157,8 @@ def test_merging_sheets_again_adds_no_rows(spark, output):
 def test_index_ignores_overlaps_and_blank_pages(spark, output):
     known, blank, nameless = record("1", 1, company="Known"), record("1", 2, descriptions=None), record(None, 1)
     late = record("1", 1, keyword="baker")
-    for batch in ([blank, known, known, nameless], [record("1"), record("01", descriptions=None)], [known, late, nameless]):
+    earlier = [record("1"), record("01", descriptions=None)]
+    for batch in ([blank, known, known, nameless], earlier, [known, late, nameless]):
         upsert_batch(table(spark, "past_postings", batch), output)
     assert rows(read_posting_index(spark, output), "job_id", "first_date", "last_date", "sightings", "company") == [
         ("01", DAY, DAY, 1, "Acme"), ("1", DAY, day(2), 4, "Known"),

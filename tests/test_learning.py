@@ -68,7 +68,9 @@ def test_early_closing_is_foreseen(spark, data_root, output):
 
 
 def test_early_closing_folds_by_age_and_is_even_without_both_outcomes(spark, output):
-    spans = {"unknown start": (0, 30), "train": (8, 12), "old test": (9, 14), "young test": (22, 22), "pending": (23, 23)}
+    spans = {
+        "unknown start": (0, 30), "train": (8, 12), "old test": (9, 14), "young test": (22, 22), "pending": (23, 23),
+    }
     records = [record(job_id, on_day, company=None) for job_id, span in spans.items() for on_day in span]
     assert rows(predict_early_close(table(spark, "past_postings", records), output)) == [
         ("old test", "test", False, 0.5), ("pending", "pending", None, 0.5),
@@ -103,7 +105,8 @@ def test_forecast_learns_weekdays_and_never_sees_the_last_week(spark, output):
         return 5 if on_day > 27 else 20 if day(on_day).weekday() == 6 else 100
 
     records = [record(str(n), on_day) for on_day in range(35) if on_day != 30 for n in range(volume(on_day))]
-    forecasts = forecast_keyword_volume(table(spark, "past_postings", [*records, record("1", 34, keyword="new")]), output)
+    records.append(record("1", 34, keyword="new"))
+    forecasts = forecast_keyword_volume(table(spark, "past_postings", records), output)
     assert rows(forecasts, "keyword", "on_date", "actual") == [
         ("cook", day(n), 5 if n < 35 and n != 30 else None) for n in range(28, 42)
     ]

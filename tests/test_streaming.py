@@ -113,7 +113,8 @@ def test_one_alert_per_keyword_and_new_id(spark, deliver, output):
 
 
 def test_spell_closes_on_the_third_day_without_a_sighting(spark, deliver, output):
-    deliver(stream_closed_postings, "past_postings", [record("gone"), record("gone"), record("kept"), record("open", 2)])
+    first = [record("gone"), record("gone"), record("kept"), record("open", 2)]
+    deliver(stream_closed_postings, "past_postings", first)
     deliver(stream_closed_postings, "past_postings", [record("kept", 3)])
     assert values(spark.read.parquet(f"{output}/closings"), "job_id") == ["gone"]
     deliver(stream_closed_postings, "past_postings", [record("gone", 4), record("open", 5), record(None, 7)])
