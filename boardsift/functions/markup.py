@@ -184,12 +184,15 @@ class Page:
 
     def body(self) -> tuple[list[str], str]:
         """The distinct element names, and the texts set apart by spaces, outside any <title>."""
-        names, texts = self._names.copy(), self._texts.copy()
-        while "title" in names:
-            start = names.index("title")
-            end = self._end(start) + 1
-            names[start:end], texts[start + 1 : end] = [None] * (end - start), [""] * (end - start - 1)
-        return sorted(name for name in set(names) if name and name[0] != "/"), " ".join(texts)
+        names, texts, at = set(), [self._texts[0]], 0
+        while at < len(self._tags):
+            if self._names[at] == "title":
+                at = self._end(at)
+            else:
+                names.add(self._names[at])
+            at += 1
+            texts += self._texts[at : at + 1]
+        return sorted(name for name in names if name and name[0] != "/"), " ".join(texts)
 
     def _text(self, element: int, end: int | None = None) -> str:
         texts = self._texts[element + 1 : (end or self._end(element)) + 1]

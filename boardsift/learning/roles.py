@@ -3,18 +3,20 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardsift.learning.training import ModelStore, distinct_words, posting_tokens, with_features
+from boardsift.functions.text import lower
+from boardsift.functions.titles import main_part, role_of
+from boardsift.learning.training import ModelStore, posting_tokens, with_features
 from boardsift.operators.history import latest_postings
 from boardsift.operators.joins import look_up
 from boardsift.operators.ordering import top_rows
 from boardsift.session import materialize
 from boardsift.sources.stored import StoredTable
 
-# A word in a smaller share of the postings is a name or a number, and says nothing about the role.
-MIN_WORD_SHARE = 0.005
+# A word is typical of a role if at least two, and this share, of the role's postings use it.
+TYPICAL_SHARE = 0.15
 TELLING_WORDS = 10
 
 
@@ -24,31 +26,21 @@ def role_clusters(records: DataFrame, output: str, n_clusters: int = 16, seed: i
     The table `role_clusters` gets each cluster's size and most telling words.
     """
     spark = records.sparkSession
+    role = lower(role_of(main_part(F.col("job_title"))))
     postings = materialize(
-        with_features(latest_postings(records), posting_tokens()).select(
-            "job_id", "industry1", "job_title", "descriptions", "features"
+        latest_postings(records).select(
+            "job_id", "industry1", role.alias("role"), posting_tokens().alias("words")
         )
     )
     store, model = ModelStore(spark, output, "roles"), None
     if n_postings := postings.count():
-        min_postings = max(2, int(MIN_WORD_SHARE * n_postings))
-        stages = [
-            IDF(minDocFreq=min_postings, inputCol="features", outputCol="weighted"),
-            # An angle needs a vector other than zero, even for a text without a useful word.
-            SQLTransformer(statement="SELECT *, 0.001D AS anchor FROM __THIS__"),
-            VectorAssembler(inputCols=["weighted", "anchor"], outputCol="direction"),
-            KMeans(
-                k=n_clusters,
-                distanceMeasure="cosine",
-                seed=seed,
-                maxIter=15,
-                featuresCol="direction",
-                predictionCol="cluster_id",
-            ),
-        ]
-        model = store.train(stages, postings.select("features"))
-
-    assigned = materialize(_assign(postings, model))
+        examples = materialize(_typical_postings(postings))
+        if examples.count() <= n_clusters:
+            # Titles that tell so few roles apart are of no help, and each text stands for itself.
+            examples = postings.select("words", F.lit(1).alias("weight"))
+        model = store.train(_stages(n_clusters, seed), with_features(examples, F.col("words")))
+
+    assigned = materialize(_assign(with_features(postings, F.col("words")), model))
     StoredTable(spark, f"{output}/role_clusters").overwrite(_describe(assigned, n_postings))
     store.record(_purity(assigned))
     return assigned.select("job_id", "industry1", "cluster_id")
@@ -64,20 +56,54 @@ def _assign(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
     return assigned.select(*postings.drop("features").columns, "cluster_id")
 
 
+def _typical_postings(postings: DataFrame) -> DataFrame:
+    """Per recurring role: its typical `words`, and its number of postings as `weight`.
+
+    Learning from these keeps boilerplate that a few postings of every role share from forming
+    clusters of its own, and leaves k-means far fewer rows to go over again and again.
+    """
+    sizes = postings.groupBy("role").agg(F.count("*").alias("weight"))
+    uses = postings.select("role", F.explode("words").alias("word")).groupBy("role", "word").count()
+    return (
+        look_up(uses.where(F.col("count") > 1), sizes, ["role"])
+        .where(F.col("count") >= TYPICAL_SHARE * F.col("weight"))
+        .groupBy("role", "weight")
+        .agg(F.collect_list("word").alias("words"))
+    )
+
+
+def _stages(n_clusters: int, seed: int) -> list:
+    return [
+        IDF(inputCol="features", outputCol="weighted"),
+        # An angle needs a vector other than zero, even for a text without a useful word.
+        SQLTransformer(statement="SELECT *, 0.001D AS anchor FROM __THIS__"),
+        VectorAssembler(inputCols=["weighted", "anchor"], outputCol="direction"),
+        KMeans(
+            k=n_clusters,
+            distanceMeasure="cosine",
+            seed=seed,
+            featuresCol="direction",
+            weightCol="weight",
+            predictionCol="cluster_id",
+        ),
+    ]
+
+
 def _describe(assigned: DataFrame, n_postings: int) -> DataFrame:
     """Per cluster: its size, and the words whose share in it most exceeds their share overall."""
+    # One row per cluster, so it can be broadcast.
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("n_postings"))
-    words = F.explode(distinct_words(F.concat_ws(" ", "job_title", "descriptions")))
     counts = (
-        assigned.select("cluster_id", words.alias("word"))
+        assigned.select("cluster_id", F.explode("words").alias("word"))
         .groupBy("cluster_id", "word")
         .count()
+        .groupBy("cluster_id", F.substring_index("word", ":", -1).alias("word"))
+        .agg(F.max("count").alias("count"))
         .withColumn("overall", F.sum("count").over(Window.partitionBy("word")) / max(n_postings, 1))
     )
-    excess = F.col("count") / F.col("n_postings") - F.col("overall")
-    telling = top_rows(
-        look_up(counts, sizes, ["cluster_id"]), ["cluster_id"], [excess.desc(), "word"], TELLING_WORDS, "place"
-    )
+    by_excess = [(F.col("count") / F.col("n_postings") - F.col("overall")).desc(), "word"]
+    sized = counts.join(F.broadcast(sizes), "cluster_id")
+    telling = top_rows(sized, ["cluster_id"], by_excess, TELLING_WORDS, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return sizes.join(telling.groupBy("cluster_id").agg(in_order.alias("words")), "cluster_id", "left")
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.functions.text import lower, squeeze
+from boardsift.functions.titles import main_part, role_of, seniority_of
 from boardsift.operators.joins import look_up
 from boardsift.operators.ordering import keep_first
 from boardsift.session import materialize
@@ -12,18 +13,6 @@ from boardsift.session import materialize
 TRACKED_TITLES = 12_000
 SUMMARIES = 256
 
-# The words for each grade that come before a role, and those that come after it.
-GRADES = {
-    "executive": ("chief|vp of|vp|vice president of|vice president", None),
-    "director": ("head of|director of", "director"),
-    "lead": ("lead|principal", "lead"),
-    "senior": (r"senior|sr\.?|snr\.?", "iii|iv"),
-    "associate": ("associate", "ii"),
-    "junior": (r"junior|jr\.?|graduate|trainee|entry[- ]level", "i|trainee"),
-    "intern": ("intern", "intern|internship"),
-}
-_PREFIXES = "|".join(before for before, _ in GRADES.values())
-_SUFFIXES = "|".join(after for _, after in GRADES.values() if after)
 # A role with more words than this is found only as a whole title.
 MAX_ROLE_WORDS = 4
 
@@ -50,31 +39,6 @@ def frequent_job_titles(records: DataFrame, min_share: float = 0.005) -> DataFra
     )
 
 
-def _main_part(title: Column) -> Column:
-    """A title without brackets, symbols, and whatever follows a dash or a comma."""
-    plain = F.regexp_replace(title, r"\([^()]*\)|\[[^\[\]]*\]|（[^（）]*）|[\p{So}\p{Cf}\x{FE0F}\h]", " ")
-    trimmed = F.regexp_replace(squeeze(plain), r"\A[-–—|/,: ]+", "")
-    # In "VP, Sales" the role is what follows the comma.
-    joined = F.regexp_replace(trimmed, rf"(?i)\A({_PREFIXES})(?:[,:]| [-–—]) ", "$1 ")
-    return F.regexp_replace(joined, r"(?s)(?: [-–—|@](?: |\z)| ?[,:]).*", "")
-
-
-def _role(main_part: Column) -> Column:
-    """The first role in the main part of a title, without its grade unless that is all there is."""
-    first_role = F.substring_index(main_part, " / ", 1)
-    grade = rf"(?i)\A(?:(?:{_PREFIXES}) ){{1,3}}|(?: (?:{_SUFFIXES}|team)){{1,3}}\z"
-    return F.nullif(F.regexp_replace(first_role, grade, ""), F.lit(""))
-
-
-def _seniority(main_part: Column) -> Column:
-    def marks(before: str, after: str | None) -> str:
-        return rf"(?i)\A(?:{before}) " + (rf"| (?:{after})\z" if after else "")
-
-    return F.coalesce(
-        *(F.when(main_part.rlike(marks(*words)), grade) for grade, words in GRADES.items())
-    )
-
-
 def _phrases(role: Column) -> Column:
     """The role itself, and each stretch of two to `MAX_ROLE_WORDS` words in it."""
     stretches = (
@@ -98,9 +62,9 @@ def standard_job_titles(
         records.dropna(subset="job_title")
         .groupBy("job_title", "company")
         .agg(F.count_distinct(F.coalesce("job_id", "link")).alias("n_postings"))
-        .withColumn("main_part", _main_part(F.col("job_title")))
-        .withColumn("spelling", _role(F.col("main_part")))
-        .withColumns({"role": lower("spelling"), "seniority": _seniority(F.col("main_part"))})
+        .withColumn("main_part", main_part(F.col("job_title")))
+        .withColumn("spelling", role_of(F.col("main_part")))
+        .withColumns({"role": lower("spelling"), "seniority": seniority_of(F.col("main_part"))})
     )
     postings = F.sum("n_postings").alias("n_postings")
     spellings = usages.groupBy("role", F.col("spelling").alias("standard_title")).agg(postings)

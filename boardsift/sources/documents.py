@@ -10,7 +10,7 @@ from boardsift.operators.documents import (
     record_fields,
     to_run_documents,
 )
-from boardsift.sources.files import LINES_PER_PART, read_text_files, write_large_files
+from boardsift.sources.files import LINES_PER_PART, read_lines, read_whole_files, write_large_files
 
 # One entry per line keeps a document plain JSON and still lets many tasks read it.
 _FRAME = (b"{\n", b",\n", b"\n}\n")
@@ -37,7 +37,7 @@ def read_written_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     `field_names` lists the record's keys as the file holds them.
     """
-    lines = read_text_files(spark, folder, whole=False).where(F.col("text").startswith('"'))
+    lines = read_lines(spark, folder).where(F.col("text").startswith('"'))
     entry = F.from_json(
         F.concat(F.lit("{"), F.rtrim("text", F.lit(",")), F.lit("}")),
         "map<string, map<string, string>>",
@@ -53,7 +53,7 @@ def read_written_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below `folder` as an upload, keyed by its relative path and dated by its change."""
-    return read_text_files(spark, folder, whole=True).select(
+    return read_whole_files(spark, folder).select(
         F.xxhash64("name", "modified_at").alias("upload_id"),
         F.col("name").alias("object_key"),
         F.col("modified_at").cast("timestamp_ntz").alias("uploaded_at"),

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
             # Tests are too short for the optimising compiler of the JVM to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows whether anything shifts zoneless timestamps.

@@ -98,6 +98,7 @@ def test_loading_a_tree_twice_adds_nothing(spark, tmp_path, output):
     files = {
         f"a/{NAME}": '{"0": {"link": "x"},\n "7": {}}', "a/job-run-20240310-ui/ux.json": '{"1": {"link": "y"}}',
         f"b/{NAME}": "null", f"c/{NAME}": "", f"d/{NAME}": '{"0": {', "notes.txt": "", "a/.hidden": "",
+        "old.gz": "not packed",
     }
     for name, body in files.items():
         (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -107,6 +108,7 @@ def test_loading_a_tree_twice_adds_nothing(spark, tmp_path, output):
     assert rows(records, "keyword", "idx", "link") == [("cook", 0, "x"), ("cook", 7, None), ("ui/ux", 1, "y")]
     assert rows(upload_quarantine(spark, output).read(), "object_key", "reason", "body") == [
         (f"c/{NAME}", "corrupt", ""), (f"d/{NAME}", "corrupt", '{"0": {'), ("notes.txt", "bad_name", ""),
+        ("old.gz", "bad_name", "not packed"),
     ]
 
 
