@@ -28,7 +28,7 @@ from boardsift.schemas import TABLES
 from boardsift.session import build_session
 from boardsift.sources.documents import scan_uploads
 from boardsift.sources.stored import StoredTable, read_stored
-from boardsift.sources.tables import Tables, load_table, on_dates
+from boardsift.sources.tables import Tables, on_dates, scan_captures
 from boardsift.streaming import alerts, link_loads, postings, sessions, wall_rates
 from boardsift.streaming.feed import Feed
 from boardsift.streaming.uploads import stream_main_table
@@ -134,7 +134,7 @@ def _present(rows: DataFrame, args: Namespace) -> None:
 @_command("--source --format --output")
 def _ingest(tables: Tables, args: Namespace) -> None:
     """Load delivered capture files into the capture table and a quarantine."""
-    ingest.ingest_captures(load_table(tables.spark.read, args.source, "captures", args.format), args.output)
+    ingest.ingest_captures(scan_captures(tables.spark, args.source, args.format), args.output)
 
 
 @_command(_DAYS)

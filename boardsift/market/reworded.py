@@ -124,7 +124,8 @@ def _split_by_rare_words(seekers: DataFrame, offers: DataFrame, texts: DataFrame
 
 def _compare(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Per text: the earliest of its candidates for an `original` that is similar enough."""
-    own = texts.select("text", "company", "words")
+    # Lists of words are far larger than Spark estimates, and must not be broadcast.
+    own = texts.select("text", "company", "words").hint("merge")
     similar = (
         candidates.where((F.col("original") != F.col("text")) & (F.col("original") < F.col("before")))
         .select("text", "original")

@@ -23,8 +23,8 @@ def unique_link_counts(links: DataFrame) -> DataFrame:
 def link_funnel(search_pages: DataFrame) -> DataFrame:
     """Per run: its pages, its anchors, those that pass each link filter, and the links left."""
     anchors = search_pages.select(*RUN, F.posexplode_outer("hrefs").alias("anchor_no", "href"))
-    judged = anchors.withColumns({"matching": matches_keyword(), "link": posting_link()})
-    return judged.groupBy(*RUN).agg(
+    filtered = anchors.withColumns({"matching": matches_keyword(), "link": posting_link()})
+    return filtered.groupBy(*RUN).agg(
         F.count_if(F.coalesce("anchor_no", F.lit(0)) == 0).alias("n_pages"),
         F.count("href").alias("n_anchors"),
         F.count_if("matching").alias("n_matching"),

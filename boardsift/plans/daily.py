@@ -30,7 +30,6 @@ from boardsift.sources.documents import write_run_documents
 from boardsift.sources.files import write_small_files
 from boardsift.sources.runs import write_per_run, write_runs
 from boardsift.sources.stored import StoredTable
-from boardsift.sources.tables import on_dates
 
 
 class Collection:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardsift.schemas import RUN
+from boardsift.session import configured
 from boardsift.sources.stored import StoredTable, read_stored
 
 _FOLDER = "search"
@@ -28,7 +29,9 @@ def write_runs(
     """
     folders = ["run_date", _FOLDER]
     table = StoredTable(postings.sparkSession, path, RUN, folders, ["first_seen"], file_format)
-    table.replace(postings.withColumn(_FOLDER, _folder_name()).hint("rebalance", *folders), runs)
+    # Small runs cost by the file, not by the byte, so they must not all be merged into one task.
+    with configured(table.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+        table.replace(postings.withColumn(_FOLDER, _folder_name()).hint("rebalance", *folders), runs)
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:

@@ -31,15 +31,15 @@ def load_table(
     return rows.withColumns({name: F.when(readable, F.col(name)) for name in rows.columns[:-1]})
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, row_id: str) -> DataFrame:
     """Deal a small scan out to all cores before costly work on each row. Large scans stay put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, row_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def scan_captures(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Captured pages from Parquet or JSON-lines files, ready to be parsed."""
-    return spread(load_table(spark.read, path, "captures", file_format))
+    return spread(load_table(spark.read, path, "captures", file_format), "capture_id")
 
 
 class Tables:
@@ -70,7 +70,7 @@ class Tables:
     @cached_property
     def captures(self) -> DataFrame:
         """Every page that the collector loaded."""
-        return spread(self._read("captures"))
+        return spread(self._read("captures"), "capture_id")
 
     @cached_property
     def run_log(self) -> DataFrame:
@@ -85,7 +85,7 @@ class Tables:
     @cached_property
     def run_files(self) -> DataFrame:
         """Every upload of a JSON result document."""
-        return spread(self._read("run_files"))
+        return spread(self._read("run_files"), "object_key")
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
@@ -100,7 +100,7 @@ class Tables:
     @cached_property
     def pages(self) -> DataFrame:
         """Web pages of other sites."""
-        return spread(self._read("pages"))
+        return spread(self._read("pages"), "page_id")
 
 
 def on_dates(rows: DataFrame, run_dates: Sequence[date] | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The models are judged on held-back rows, with measures that the tests compute themselves."""
+"""The models are measured on held-back rows, with figures that the tests compute themselves."""
 
 from collections import Counter, defaultdict
 

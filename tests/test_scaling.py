@@ -1,7 +1,6 @@
 """The building blocks for hot keys, and the plan shapes that the jobs rely on at scale."""
 
 import random
-from contextlib import contextmanager
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,23 +9,13 @@ from boardsift.catalog import QUERIES
 from boardsift.operators.components import label_components
 from boardsift.operators.joins import broadcast_if_small, look_up
 from boardsift.operators.ordering import keep_last, number_rows, running_total
+from boardsift.session import configured
 from tests.support import final_plan, rows
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@contextmanager
-def configured(spark, settings: dict):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def skewed(spark, size: int = 6000):
     """Rows of which half have the null `key`, with a `value` in no particular order."""
     key = F.when(F.col("id") % 2 == 1, F.col("id") % 50)

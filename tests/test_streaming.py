@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from boardsift.plans.quarantine import capture_quarantine, upload_quarantine
+from boardsift.session import configured
 from boardsift.sources.stored import StoredTable, read_stored
 from boardsift.streaming.alerts import stream_closed_postings, stream_new_posting_alerts
 from boardsift.streaming.feed import Feed
@@ -45,7 +46,9 @@ def deliver(spark, tmp_path, output):
         for query in job(feed, output=output, **inputs):
             query.awaitTermination()
 
-    return run
+    # Every partition of the state writes files of its own in every micro-batch.
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield run
 
 
 @pytest.fixture
