@@ -183,7 +183,7 @@ class Page:
         return [" ".join(_classes(tag.markup)) for tag in self._tags if tag.is_criterion]
 
     def body(self) -> tuple[list[str], str]:
-        """The distinct element names, and the texts set apart by spaces, outside any <title>."""
+        """The distinct element names, and the distinct words set apart by spaces, outside any <title>."""
         names, texts, at = set(), [self._texts[0]], 0
         while at < len(self._tags):
             if self._names[at] == "title":
@@ -192,7 +192,8 @@ class Page:
                 names.add(self._names[at])
             at += 1
             texts += self._texts[at : at + 1]
-        return sorted(name for name in names if name and name[0] != "/"), " ".join(texts)
+        words = dict.fromkeys(" ".join(texts).split())
+        return sorted(name for name in names if name and name[0] != "/"), " ".join(words)
 
     def _text(self, element: int, end: int | None = None) -> str:
         texts = self._texts[element + 1 : (end or self._end(element)) + 1]

@@ -5,16 +5,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.board import DEFAULT_BOARD, Board
-from boardsift.learning.training import (
-    N_FEATURES,
-    ModelStore,
-    distinct_words,
-    fold,
-    in_fold,
-    learn_chance,
-    tagged,
-    with_features,
-)
+from boardsift.functions.text import lower
+from boardsift.learning.training import N_FEATURES, ModelStore, fold, in_fold, learn_chance, tagged, with_features
 from boardsift.operators.history import last_day
 from boardsift.operators.pages import is_valid, read_loads
 from boardsift.sources.stored import StoredTable
@@ -22,7 +14,7 @@ from boardsift.sources.stored import StoredTable
 
 def page_tokens() -> Column:
     """The kinds of element on a parsed page and the words it shows. The title has no part in them."""
-    return F.concat(tagged("tag", F.col("body.names")), distinct_words("body.text"))
+    return F.concat(tagged("tag", F.col("body.names")), F.split(lower("body.text"), " "))
 
 
 def detect_unknown_walls(captures: DataFrame, output: str, board: Board = DEFAULT_BOARD) -> DataFrame:

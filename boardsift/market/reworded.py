@@ -31,7 +31,7 @@ def reworded_reposts(records: DataFrame) -> DataFrame:
     """Each posting that has an earlier one of its company with other but similar words."""
     postings = materialize(
         dated_postings(records)
-        .dropna(subset="company")
+        .where(F.col("company").isNotNull() & F.col("descriptions").rlike(r"[\p{L}\p{Nd}]"))
         .select(
             F.struct("first_date", "job_id").alias("posting"),
             digest("company", "descriptions").alias("text_key"),
@@ -44,8 +44,9 @@ def reworded_reposts(records: DataFrame) -> DataFrame:
         postings.groupBy("text_key", "company", "descriptions")
         .agg(F.min("posting").alias("text"), F.max("posting").alias("before"))
         .withColumn("words", F.array_distinct(words("descriptions")))
+        .withColumn("bands", minhash_bands("words", BANDS, BAND_ROWS))
         .drop("descriptions")
-    ).where(F.size("words") > 0)
+    )
 
     originals = _find_originals(texts).join(texts.select("text", "text_key"), "text")
     return (
@@ -60,7 +61,7 @@ def _find_originals(texts: DataFrame) -> DataFrame:
 
     In each of its buckets a text is both a *seeker* of an original and an *offer* to the others.
     """
-    bands = texts.withColumn("band", F.explode(minhash_bands("words", BANDS, BAND_ROWS)))
+    bands = texts.withColumn("band", F.explode("bands"))
     members = bands.select(F.xxhash64("company", "band").alias("bucket"), "text", "before")
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     seekers = materialize(look_up(members, shared, ["bucket"], "left_semi"))

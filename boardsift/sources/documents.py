@@ -38,16 +38,13 @@ def read_written_documents(spark: SparkSession, folder: str) -> DataFrame:
     `field_names` lists the record's keys as the file holds them.
     """
     lines = read_lines(spark, folder).where(F.col("text").startswith('"'))
-    entry = F.from_json(
-        F.concat(F.lit("{"), F.rtrim("text", F.lit(",")), F.lit("}")),
-        "map<string, map<string, string>>",
-        {"mode": "FAILFAST"},
-    )
-    return lines.select("name", F.explode(entry)).select(
+    # A line is `"<idx>": {record}`, and the JSON reader stops before the comma that may follow.
+    record = F.from_json(F.substr("text", F.instr("text", "{")), "map<string, string>", {"mode": "FAILFAST"})
+    return lines.withColumn("record", record).select(
         F.col("name").alias("file_name"),
-        F.col("key").cast("bigint").alias("idx"),
-        F.array_join(F.map_keys("value"), ",").alias("field_names"),
-        *record_fields(F.col("value")),
+        F.regexp_extract("text", "[0-9]+", 0).cast("bigint").alias("idx"),
+        F.array_join(F.map_keys("record"), ",").alias("field_names"),
+        *record_fields(F.col("record")),
     )
 
 
