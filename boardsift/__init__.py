@@ -1,3 +1 @@
 """Spark jobs that turn captured job-board pages into clean tables of job postings."""
-
-__version__ = "0.1.0"

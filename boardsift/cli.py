@@ -328,7 +328,7 @@ def _compact(tables: Tables, args: Namespace) -> None:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in `spark` or in a new session."""
     parser = argparse.ArgumentParser(prog="boardsift", description=__doc__)
-    parser.set_defaults(data=None, input=[])
+    parser.set_defaults(data=None, input=[], keywords=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)

@@ -4,8 +4,8 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardsift.operators import cleaning, extraction, links, metrics, pages
-from boardsift.schemas import CRITERIA_FIELDS, RUN, RUN_LINK, SNIPPET_FIELDS
+from boardsift.operators import cleaning, extraction, links, metrics, pages, realignment
+from boardsift.schemas import CRITERIA_FIELDS, RUN, RUN_LINK, SIGHTING, SNIPPET_FIELDS
 from boardsift.sources.tables import Tables
 
 
@@ -94,3 +94,9 @@ def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, what cleaning removes under each setting of its two switches."""
     switches = list(product((True, False), repeat=2))
     return cleaning.cleaning_counts(Tables(spark, data_dir).past_postings, switches)
+
+
+def realign_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored record's criteria, moved back to their fields where a missing one shifted them."""
+    records = Tables(spark, data_dir).past_postings.select(*SIGHTING, *CRITERIA_FIELDS)
+    return realignment.realign_criteria(records.distinct())

@@ -10,7 +10,9 @@ WITH visible AS (
             coalesce(regexp_extract_all(html, '(?i)<a\s[^>]*href="([^"]*)"[^>]*>', 1), [])
         ],
         lambda texts: list_transform(
-            texts, lambda raw: regexp_replace(raw, '<[^>]*>', '', 'g').replace('&quot;', '"').replace('&amp;', '&')
+            texts,
+            lambda raw: regexp_replace(raw, '<[^>]*>', '', 'g')
+                .replace('&quot;', '"').regexp_replace('&amp;?', '&', 'g')
         )
     ) AS found
     FROM visible

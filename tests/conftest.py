@@ -10,7 +10,8 @@ from tests.awkward import given_and_awkward
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             # Tests are too short for the optimising compiler of the JVM to pay off.

@@ -2,9 +2,12 @@ from itertools import product
 
 import pytest
 
+from boardsift.catalog import QUERIES
 from boardsift.functions.text import digest
 from boardsift.operators.cleaning import clean_postings, cleaning_counts, drop_reposts
+from boardsift.operators.realignment import realign_criteria
 from boardsift.plans.main_table import merge_runs
+from boardsift.schemas import CRITERIA_FIELDS, RUN_LINK
 from tests.support import record, rows, table, values
 
 BLANK = {"company": None, "job_title": None, "descriptions": None}
@@ -53,3 +56,28 @@ def test_merging_aligns_columns_by_name(spark):
 def test_digest_tells_nulls_blanks_and_boundaries_apart(spark):
     pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("-", "a"), ("1:a", ""), (None, None), ("", "")]
     assert spark.createDataFrame(pairs, "a STRING, b STRING").select(digest("a", "b")).distinct().count() == len(pairs)
+
+
+def test_shifted_criteria_return_to_their_fields(spark):
+    cases = {
+        ("Junior", "Part-time", "Food", "Inns"): ("Junior", "Part-time", "Food", "Inns", False),
+        ("Part-time", "Food", "Inns", None): (None, "Part-time", "Food", "Inns", True),
+        ("Junior", "Inns", None, None): ("Junior", None, None, "Inns", True),
+        ("Food", "unheard of", None, None): (None, None, "Food", "unheard of", True),
+        ("Junior", "Part-time", None, None): ("Junior", "Part-time", None, None, False),
+        ("", None, None, None): ("", None, None, None, False),
+        (None, "Inns", None, None): (None, "Inns", None, None, False),
+        (None, None, None, None): (None, None, None, None, False),
+    }
+    records = [record(str(n), **dict(zip(CRITERIA_FIELDS, stored))) for n, stored in enumerate(cases)]
+    found = rows(realign_criteria(table(spark, "past_postings", records)), "job_id", *CRITERIA_FIELDS, "was_shifted")
+    assert [row[1:] for row in found] == list(cases.values())
+
+
+def test_realigned_criteria_agree_with_labels_that_were_not_seen(spark, data_root):
+    folder, columns = str(data_root / "sf0.01"), [*RUN_LINK, *CRITERIA_FIELDS]
+    repaired = set(rows(realign_criteria(QUERIES["extract_criteria"](spark, folder)), *columns))
+    labelled = rows(QUERIES["criteria_by_label"](spark, folder), "is_shifted", *columns)
+    for is_shifted, least_share in ((True, 0.9), (False, 0.999)):
+        agreeing = [row[1:] in repaired for row in labelled if row[0] == is_shifted]
+        assert sum(agreeing) >= least_share * len(agreeing) > 0

@@ -1,19 +1,34 @@
 import csv
 import json
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pytest
 
+from boardsift import cli
 from boardsift.cli import _COMMANDS, main
 from boardsift.sources.stored import read_stored
 from tests.support import DAY, detail, posting_html, search, values, write_tables
 
 
-@pytest.mark.parametrize("command", _COMMANDS)
-def test_every_command_explains_itself(command, capsys):
-    with pytest.raises(SystemExit, match="0"):
-        main([command, "--help"])
-    assert f"boardsift {command}" in capsys.readouterr().out
+# Everything that a command hands its work to.
+WORKERS = """
+    Tables StoredTable read_stored scan_captures on_dates current_records backfill daily ingest main_table
+    posting_index reports uploads versions distinct_counts walls alerts link_loads postings sessions wall_rates
+    stream_main_table
+""".split()
+NEEDED = {"--output": "--output o", "--source": "--source s", "--table": "--table t", "--checkpoint": "--checkpoint c"}
+
+
+@pytest.mark.parametrize("command", [name for name in _COMMANDS if name != "query"])
+def test_command_calls_its_job_with_fitting_arguments(command, monkeypatch):
+    workers = {name: create_autospec(getattr(cli, name)) for name in WORKERS}
+    workers["Tables"].return_value.spark = None
+    for name, worker in workers.items():
+        monkeypatch.setattr(cli, name, worker)
+    options = " ".join((NEEDED | {"model": "walls"}).get(option, "") for option in _COMMANDS[command][1].split())
+    main([command, *options.split()], spark=object())
+    assert any(worker.mock_calls for name, worker in workers.items() if name != "Tables")
 
 
 def test_one_job_feeds_the_next(spark, tmp_path, capsys):
@@ -23,6 +38,7 @@ def test_one_job_feeds_the_next(spark, tmp_path, capsys):
     for line in (
         f"ingest --source {data}/captures.parquet --output {out}",
         f"store-postings --data {data} --input captures={out}/captures --dates {DAY} --output {out}",
+        f"daily-run --data {data} --output {out}",
         f"merge-runs --input past_postings={out}/postings --output {out}",
         f"export-documents --input past_postings={out}/postings --output {out}/tree/site",
         f"report-documents --documents {out}/tree --keep-reposts --output {out}",
@@ -32,7 +48,8 @@ def test_one_job_feeds_the_next(spark, tmp_path, capsys):
     ):
         main(line.split(), spark)
     assert values(read_stored(spark, f"{out}/main"), "link") == ["/cook-1"]
-    assert json.loads((out / "tree/site/job-run-20240310-cook.json").read_text())["0"]["link"] == "/cook-1"
+    for folder in ("documents", "tree/site"):
+        assert json.loads((out / folder / "job-run-20240310-cook.json").read_text())["0"]["link"] == "/cook-1"
     with next(Path(out, "sheet").glob("*.csv")).open(newline="") as sheet:
         assert [(row["company"], row["descriptions"]) for row in csv.DictReader(sheet)] == [(' "A", B', "Soup\n")]
     assert "jobs.example.com" in capsys.readouterr().out

@@ -4,12 +4,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from boardsift.operators.documents import current_records, decode_uploads, index_records
 from boardsift.plans.quarantine import upload_quarantine
 from boardsift.plans.uploads import apply_uploads, export_documents, load_documents, read_run_results
 from boardsift.schemas import POSTING_FIELDS, RUN
+from boardsift.sources import files
 from boardsift.sources.documents import read_run_documents, read_written_documents, write_run_documents
 from tests.support import DAY, record, rows, table, upload, values
 
@@ -94,13 +96,29 @@ def test_failed_export_leaves_the_old_document_whole(spark, output):
     assert {file.name: file.read_text() for file in Path(output).iterdir()} == {NAME: before}
 
 
+def test_tasks_that_die_while_writing_lose_and_double_nothing(spark, output, monkeypatch):
+    read_rows = files._rows
+
+    def dying(batches):
+        for number, row in enumerate(read_rows(batches)):
+            if number == 5 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield row
+
+    monkeypatch.setattr(files, "_rows", dying)
+    records = table(spark, "past_postings", [record(str(n), keyword=f"k{n % 9}") for n in range(144)])
+    assert write_run_documents(index_records(records), output, entries_per_task=4) == 9
+    assert [len(json.loads(file.read_text())) for file in Path(output).iterdir()] == [16] * 9
+    assert rows(read_written_documents(spark, output), "job_id") == rows(records, "job_id")
+
+
 def test_loading_a_tree_twice_adds_nothing(spark, tmp_path, output):
-    files = {
+    bodies = {
         f"a/{NAME}": '{"0": {"link": "x"},\n "7": {}}', "a/job-run-20240310-ui/ux.json": '{"1": {"link": "y"}}',
         f"b/{NAME}": "null", f"c/{NAME}": "", f"d/{NAME}": '{"0": {', "notes.txt": "", "a/.hidden": "",
         "old.gz": "not packed",
     }
-    for name, body in files.items():
+    for name, body in bodies.items():
         (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "tree" / name).write_text(body)
     for _ in range(2):

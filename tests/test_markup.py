@@ -20,6 +20,7 @@ def read(html: str, part: str, description=Selector("d e"), criterion=Selector("
         ("<title>A &amp; B</title><title>C</title>", "A & B"),
         ("<TITLE lang=en> x </TITLE >", " x "),
         ("<title></title>", ""),
+        ("<title>&am &amp</title>", "&am &"),
         ("<title>a<b>c</b></title>", "ac"),
         ("<head><title>open</head>after", "open"),
         ("<title>cut off", "cut off"),

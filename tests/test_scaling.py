@@ -6,8 +6,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from boardsift.catalog import QUERIES
+from boardsift.operators import joins
 from boardsift.operators.components import label_components
-from boardsift.operators.joins import broadcast_if_small, look_up
+from boardsift.operators.joins import broadcast_if_small, having_keys, look_up
 from boardsift.operators.ordering import keep_last, number_rows, running_total
 from boardsift.session import configured
 from tests.support import final_plan, rows
@@ -55,6 +56,15 @@ def test_look_up_lets_spark_split_a_hot_key(spark):
         assert "skew=true" in final_plan(look_up(hot, hot.groupBy("key").count(), ["key"]))
 
 
+def test_hot_key_is_still_thinned_after_a_join_with_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "broadcast_if_small", lambda table: table)
+    with configured(spark, NO_BROADCAST):
+        wanted = having_keys(skewed(spark), skewed(spark, 4).select("key"))
+        plan = final_plan(keep_last(wanted, ["key"], ["id"]))
+    assert rows(wanted.select("key").distinct()) == [(None,), (1,), (3,)]
+    assert "row_number(), 1, Partial" in plan.partition("SortMergeJoin")[0] and "SortMergeJoin" in plan
+
+
 def test_only_a_measured_small_table_is_broadcast(spark):
     with configured(spark, NO_BROADCAST):
         small, large = (
