@@ -20,9 +20,15 @@ def search_requests(searches: DataFrame, board: Board = DEFAULT_BOARD) -> DataFr
     )
 
 
-def only_listed(rows: DataFrame, searches: DataFrame) -> DataFrame:
-    """The rows whose keyword is on the search list, case included."""
-    return rows.join(searches.select("keyword"), "keyword", "left_semi").select(rows.columns)
+def only_listed(rows: DataFrame, searches: DataFrame, max_inlined: int = 1000) -> DataFrame:
+    """The rows whose keyword is on the search list, case included.
+
+    A short list becomes a filter, which reaches the scan. Only a long one takes a join.
+    """
+    keywords = searches.select("keyword")
+    if len(listed := keywords.take(max_inlined + 1)) <= max_inlined:
+        return rows.where(F.col("keyword").isin([row.keyword for row in listed]))
+    return rows.join(keywords, "keyword", "left_semi").select(rows.columns)
 
 
 def explode_links(search_pages: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The jobs that follow an evening's collecting: from captured pages to stored results.
 
-Each takes optional `run_dates` and replaces only the runs that it was asked for, so any of them
-can be repeated, or started over after a stop.
+Each takes a `Collection` and replaces only the runs selected in it, so any of them can be repeated,
+or started over after a stop.
 """
 
 from collections.abc import Sequence
@@ -49,12 +49,13 @@ class Collection:
     ):
         has_date = F.lit(True) if run_dates is None else F.col("run_date").isin(list(run_dates))
         has_keyword = F.lit(True) if keywords is None else F.col("keyword").isin(list(keywords))
+        is_selected, listed = has_date & has_keyword, only_listed(captures, searches)
         self.board, self.searches = board, searches.where(has_keyword)
-        self.captures = captures.where(has_date & has_keyword)
-        self.unselected = only_listed(captures.where(~(has_date & has_keyword)), searches)
+        self.captures = captures.where(is_selected)
+        self._selected, self.unselected = listed.where(is_selected), listed.where(~is_selected)
         if run_dates is None:
             self.days = captures.select("run_date").dropna()
-            self.runs = only_listed(captures.select(*RUN).dropna().distinct(), self.searches)
+            self.runs = self._selected.select(*RUN).dropna().distinct()
         else:
             days = pa.table({"run_date": pa.array(run_dates, pa.date32())})
             self.days = captures.sparkSession.createDataFrame(days)
@@ -62,8 +63,7 @@ class Collection:
 
     def loads(self, detail_parts: Sequence[str] = DETAIL_PARTS) -> DataFrame:
         """The loads of the selected runs."""
-        listed = only_listed(self.captures, self.searches)
-        return read_loads(listed, self.board, detail_parts=detail_parts)
+        return read_loads(self._selected, self.board, detail_parts=detail_parts)
 
 
 def publish_documents(collection: Collection, run_log: DataFrame, output: str) -> None:

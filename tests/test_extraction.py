@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from boardsift.board import Board
 from boardsift.operators.extraction import extract_postings, raw_postings
-from boardsift.operators.links import collect_links, number_links, outline_pages, search_requests
+from boardsift.operators.links import collect_links, number_links, only_listed, outline_pages, search_requests
 from boardsift.operators.metrics import expected_runs, failed_fetches, run_summary
 from boardsift.operators.novelty import fetch_queue, new_postings
 from boardsift.operators.pages import (
@@ -46,6 +46,12 @@ def test_only_spaces_are_escaped_in_a_search(spark):
     assert rows(requests, "slug", "url") == [("c++--r&d/ingénieur-", "/find?q=c++%20%20r&d/ingénieur%20&start=0")]
 
 
+def test_short_and_long_search_lists_select_the_same_rows(spark):
+    captures = table(spark, "captures", [detail(word, keyword=word) for word in ("cook", "Cook", "", "cook ")])
+    for max_inlined in (2, 1):
+        assert rows(only_listed(captures, searches(spark, "cook", ""), max_inlined), "url") == [("",), ("cook",)]
+
+
 def test_first_fault_is_the_reason(spark):
     captures = [
         detail("a", None, kind="Detail", attempt=-1),
