@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardsift.sources.paths import SharedPath
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -62,11 +64,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new, unused folder inside the shared folder. It goes when the application ends."""
+    own = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    SharedPath(spark, own).make_temporary_folder()
+    return f"{own}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that each reader of wide rows takes only what it needs."""
+    path = scratch_folder(rows.sparkSession, "staged")
+    # Small row groups keep the writer's buffers small and let several tasks share one file.
+    writer = rows.write.option("parquet.block.size", 16 * 1024 * 1024)
+    writer.parquet(path, partitionBy=partition_by, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -27,6 +27,13 @@ class SharedPath:
         """Create this folder if it does not exist."""
         self._files.mkdirs(self._path)
 
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._path):
+            raise FileExistsError(self.uri)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)
