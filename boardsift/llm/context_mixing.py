@@ -21,7 +21,7 @@ from boardsift.llm.batches import bytes_of, mix, offsets_of, owners_of, ranges
 ORDERS = (2, 4, 6)
 PREDICTORS = len(ORDERS) + 1
 SEGMENT_BYTES = 1024
-MIXER_RATE, MAP_RATE = 0.006, 0.004
+MIXER_RATE, MAP_RATE = 0.02, 0.01
 LOGIT_SCALE = 12
 GATES, CONFIDENCE_LEVELS = 4, 4
 
