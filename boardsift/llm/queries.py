@@ -19,9 +19,9 @@ from boardsift.llm.top_k import integer_terms, search_top_k
 # What `top_inner_products` returns, by brute force in DuckDB.
 TOP_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS weights
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS weights
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT asked.vec_id AS query_id, stored.vec_id, list_dot_product(asked.weights, stored.weights)::BIGINT AS score
     FROM vectors AS asked JOIN vectors AS stored ON asked.vec_id <> stored.vec_id

@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boardsift.llm.spans import let
+from boardsift.functions.arrays import let
 
 # The classes of symbols in each encoding, largest first. Encodings are listed from the smallest up.
 ENCODINGS = {
@@ -37,22 +37,22 @@ def infer_encoding(token: Column) -> Column:
 
 def randomness(token: Column, encoding: Column) -> Column:
     """The p-value of the whole battery, by Simes's rule, which allows for the tests being related."""
-    alphabet = encoding["alphabet"]
-    values = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1)
+    return let(
+        F.array_sort(let(encoding, lambda bound: _battery(token, bound["alphabet"], bound["classes"]))),
+        lambda found: F.array_min(F.transform(found, lambda p, rank: p * F.size(found) / (rank + 1))),
+    )
+
 
-    def battery(bound: Column) -> Column:
-        size, class_sizes = F.length(alphabet), F.transform(encoding["classes"], lambda own: F.length(own))
+def _battery(token: Column, alphabet: Column, classes: Column) -> Column:
+    def p_values(values: Column) -> Column:
         return F.array(
             _symbol_uniformity(token, alphabet),
-            _class_uniformity(token, encoding["classes"], size),
-            _runs(F.transform(bound, lambda value: value < class_sizes[0])),
-            _serial_correlation(bound, size),
+            _class_uniformity(token, classes, F.length(alphabet)),
+            _runs(F.transform(values, lambda value: value < F.octet_length(classes[0]))),
+            _serial_correlation(values, F.length(alphabet)),
         )
 
-    return let(
-        F.array_sort(let(values, battery)),
-        lambda found: F.array_min(F.transform(found, lambda p, rank: p * F.size(found) / (rank + 1))),
-    )
+    return let(F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1), p_values)
 
 
 def _total(values: Column) -> Column:

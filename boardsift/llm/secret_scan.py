@@ -8,9 +8,10 @@ let through, so these discoveries of structure are made at a controlled false-di
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardsift.functions.arrays import let
 from boardsift.llm.frames import unused_name, whole_text
 from boardsift.llm.randomness import infer_encoding, randomness
-from boardsift.llm.spans import find_spans, let, mask_spans
+from boardsift.llm.spans import find_spans, mask_spans
 
 # The known shapes: a pattern, the group that is the secret, and the least length of that group.
 PATTERNS = {

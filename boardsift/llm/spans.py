@@ -5,10 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Inside array functions Spark would repeat it at each use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from boardsift.functions.arrays import let
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
