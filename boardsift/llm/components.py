@@ -1,5 +1,6 @@
 """Connected components: union-find inside each task, and contraction between tasks."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,7 +55,8 @@ class UnionFind:
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for edges in batches:
+    if own := list(batches):
+        edges = pa.concat_batches(own)
         sets = UnionFind(np.concatenate([edges["node"].to_numpy(), edges["root"].to_numpy()]))
         sets.union(np.arange(len(edges)), np.arange(len(edges)) + len(edges))
         roots = sets.roots()
@@ -68,22 +70,24 @@ def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("merged_into", "component")).select(rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """`node` and `component` for each end of `edges` (see `EDGES`). A component is named by a member.
 
-    In each pass, tasks reduce their batches of edges to stars. A node that got several roots links
-    them, and these links are the next, smaller graph. The passes grow with the logarithm of the
-    longest chain. No task holds more than a batch, and a hot node has at most one root per batch.
+    In each pass, the edges are dealt out evenly and each task reduces its own to stars. A node that got
+    several roots links them, and these links are the next, smaller graph, which needs fewer tasks. The
+    passes grow with the logarithm of the longest chain, and a hot node has at most one root per task.
     """
-    passes = []
-    edges = edges.where(F.col("node") != F.col("root"))
-    while not passes or not edges.isEmpty():
-        stars = edges.distinct().mapInArrow(_local_roots, "node BIGINT, lot BIGINT, root BIGINT")
+    edges = materialize(edges.where(F.col("node") != F.col("root")))
+    passes, count = [], edges.count()
+    while count or not passes:
+        tasks = max(1, math.ceil(count / edges_per_task))
+        stars = edges.repartition(tasks).mapInArrow(_local_roots, "node BIGINT, lot BIGINT, root BIGINT")
         roots = F.sort_array(F.collect_set(F.struct("lot", "root")))["root"]
-        found = materialize(stars.groupBy("node").agg(roots.alias("roots")))
+        found = materialize(stars.groupBy("node").agg(roots.alias("roots")).coalesce(tasks))
         passes.append(found.select("node", F.col("roots")[0].alias("component")))
         others = F.slice("roots", 2, F.size("roots"))
         edges = found.select(F.explode(others).alias("node"), F.col("roots")[0].alias("root"))
+        count = edges.count()
 
     labels = passes.pop()
     while passes:

@@ -8,7 +8,6 @@ from boardsift.llm.batches import GOLDEN, mix, offsets_of
 from boardsift.llm.components import connected_components
 from boardsift.llm.near_dedup import NearCopyRule, drop_near_copies, group_near_copies
 from boardsift.llm.superminhash import signatures
-from boardsift.session import configured
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_untouched,
@@ -103,9 +102,8 @@ def test_empty_table(spark):
     assert rows(group_near_copies(corpus(spark, []))) == []
 
 
-def test_components_join_up_across_batches(spark):
+def test_components_join_up_across_tasks(spark):
     links = [(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(1001, 1100)] + [(5000, 5000)]
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 40}):
-        labels = rows(connected_components(spark.createDataFrame(links, "node BIGINT, root BIGINT")))
+    labels = rows(connected_components(spark.createDataFrame(links, "node BIGINT, root BIGINT"), edges_per_task=50))
     groups = {frozenset(node for node, own in labels if own == label) for _, label in labels}
     assert groups == {frozenset(range(301)), frozenset(range(1000, 1100))}
