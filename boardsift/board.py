@@ -29,6 +29,8 @@ class Board:
     criterion_labels: tuple[str, ...] = (
         "Seniority level", "Employment type", "Job function", "Industries",
     )
+    # The subject of the mail that closes a day's run, which is also the message's last line.
+    mail_subject: str = "ExampleJobs Summary"
 
     def widened(self) -> "Board":
         """The same board with selectors that ask only for their leading class."""

@@ -21,6 +21,7 @@ from boardsift.plans import (
     main_table,
     posting_index,
     reports,
+    retirement,
     uploads,
     versions,
 )
@@ -65,6 +66,14 @@ _OPTIONS = {
     "--output": dict(required=True, help="folder for the results"),
     "--source": dict(required=True, help="folder of delivered files"),
     "--documents": dict(help="read a tree of JSON documents instead of the table run_files"),
+    "--installation": dict(help="the documents are the flat folder of a daily run, whose installation this names"),
+    "--escaped-names": dict(action="store_true", help="the tree of documents was written by boardsift"),
+    "--store": dict(required=True, help="address of a store that the session's Hadoop settings reach"),
+    "--prefix": dict(default="results/daily", help="where in the store the documents go"),
+    "--history": dict(required=True, help="path of the stored table of past records"),
+    "--keep-days": dict(type=int, default=3, help="keep the pages of runs up to this much older than the newest"),
+    "--rows-per-sheet": dict(type=int, default=500),
+    "--grace-days": dict(type=int, default=0, help="wait this much longer for late records"),
     "--table": dict(required=True, help="path of a stored table"),
     "--format": dict(choices=["parquet", "json"], default="parquet"),
     "--dates": dict(type=date.fromisoformat, nargs="+", help="only these run dates"),
@@ -86,6 +95,8 @@ _OPTIONS = {
 _JOB = "--data --input --output"
 _DAYS = f"{_JOB} --dates --board"
 _RUNS = f"{_DAYS} --keywords"
+_NAMING = "--installation --escaped-names"
+_DOCUMENTS = f"--documents {_NAMING}"
 _MERGE = f"{_JOB} --dates --batch"
 _STREAM = "--source --format --checkpoint --max-files --every --output"
 
@@ -108,7 +119,9 @@ def _collection(tables: Tables, args: Namespace) -> daily.Collection:
 
 
 def _uploads(tables: Tables, args: Namespace) -> DataFrame:
-    return scan_uploads(tables.spark, args.documents) if args.documents else tables.run_files
+    if not args.documents:
+        return tables.run_files
+    return scan_uploads(tables.spark, args.documents, args.escaped_names, args.installation)
 
 
 def _records(tables: Tables, args: Namespace) -> DataFrame:
@@ -162,7 +175,7 @@ def _report_captures(tables: Tables, args: Namespace) -> None:
     reports.report_captures(collection, args.output, not args.keep_empty, not args.keep_reposts)
 
 
-@_command(f"{_RUNS} --documents")
+@_command(f"{_RUNS} {_DOCUMENTS}")
 def _new_postings(tables: Tables, args: Namespace) -> None:
     """List what each run found that had never been seen before."""
     history = [tables.past_postings, current_records(_uploads(tables, args))]
@@ -183,27 +196,28 @@ def _backfill(tables: Tables, args: Namespace) -> None:
     print(f"Updated {updated.count()} postings.")
 
 
-@_command(f"{_JOB} --documents")
+@_command(f"{_JOB} {_DOCUMENTS}")
 def _audit_documents(tables: Tables, args: Namespace) -> None:
     """Check every uploaded result document."""
     verdicts = uploads.audit_documents(_uploads(tables, args), args.output)
     StoredTable(tables.spark, f"{args.output}/upload_audit").overwrite(verdicts)
 
 
-@_command("--source --output")
+@_command(f"--source {_NAMING} --output")
 def _load_documents(tables: Tables, args: Namespace) -> None:
     """Read a tree of JSON result documents into a table of records."""
-    uploads.load_documents(tables.spark, args.source, args.output)
+    naming = {"escaped": args.escaped_names, "installation": args.installation}
+    uploads.load_documents(tables.spark, args.source, args.output, **naming)
 
 
-@_command(f"{_JOB} --documents --keep-empty --keep-reposts")
+@_command(f"{_JOB} {_DOCUMENTS} --keep-empty --keep-reposts")
 def _report_documents(tables: Tables, args: Namespace) -> None:
     """Make a clean, sorted report of each result document."""
     documents = _uploads(tables, args)
     reports.report_documents(documents, args.output, not args.keep_empty, not args.keep_reposts)
 
 
-@_command(f"{_JOB} --documents")
+@_command(f"{_JOB} {_DOCUMENTS}")
 def _apply_uploads(tables: Tables, args: Namespace) -> None:
     """Let each sound upload replace its run in the table of run results."""
     uploads.apply_uploads(_uploads(tables, args), args.output)
@@ -215,6 +229,26 @@ def _export_documents(tables: Tables, args: Namespace) -> None:
     print(f"Wrote {uploads.export_documents(_records(tables, args), args.output)} documents.")
 
 
+@_command(f"{_JOB} {_DOCUMENTS} --store --prefix")
+def _upload_documents(tables: Tables, args: Namespace) -> None:
+    """Put the sound result documents under a prefix of a store."""
+    print(f"Put {uploads.put_documents(_uploads(tables, args), args.store, args.prefix, args.output)} documents.")
+
+
+@_command("--table --output --rows-per-sheet")
+def _export_sheets(tables: Tables, args: Namespace) -> None:
+    """Publish a main table as sorted CSV sheets, and print their folder."""
+    print(main_table.export_sheets(read_stored(tables.spark, args.table), args.output, args.rows_per_sheet))
+
+
+@_command("--data --input --table --history --keep-days --board")
+def _retire_captures(tables: Tables, args: Namespace) -> None:
+    """Move old runs from a capture table into the history, and print the folders no longer needed."""
+    pages, history = (StoredTable.open(tables.spark, path) for path in (args.table, args.history))
+    retirement.retire_captures(pages, history, tables.searches, args.keep_days, args.board)
+    print(*pages.unused_folders(), sep="\n")
+
+
 @_command(_MERGE)
 def _merge_runs(tables: Tables, args: Namespace) -> None:
     """Merge stored records into the main table of advertisements."""
@@ -239,7 +273,7 @@ def _merge_sheets(tables: Tables, args: Namespace) -> None:
     main_table.merge_sheets(tables.sheet_rows, args.output)
 
 
-@_command(f"{_JOB} --documents --board")
+@_command(f"{_JOB} {_DOCUMENTS} --board")
 def _rebuild_main_table(tables: Tables, args: Namespace) -> None:
     """Build the table of advertisements anew from all four generations of results."""
     collection = daily.Collection(tables.searches, tables.captures, board=args.board)
@@ -283,10 +317,10 @@ def _stream_alerts(tables: Tables, args: Namespace) -> None:
     _follow(alerts.stream_new_posting_alerts, tables, args, history=history, board=args.board)
 
 
-@_command(_STREAM)
+@_command(f"{_STREAM} --grace-days")
 def _stream_closings(tables: Tables, args: Namespace) -> None:
     """Report a posting as closed once no search has shown it for three days."""
-    _follow(alerts.stream_closed_postings, tables, args)
+    _follow(alerts.stream_closed_postings, tables, args, grace_days=args.grace_days)
 
 
 @_command(f"{_STREAM} --board")
@@ -325,6 +359,12 @@ def _compact(tables: Tables, args: Namespace) -> None:
     print(*StoredTable.open(tables.spark, args.table).compact(), sep="\n")
 
 
+@_command("--table")
+def _unused(tables: Tables, args: Namespace) -> None:
+    """Print the folders that a stored table no longer needs. Run it while no job writes to the table."""
+    print(*StoredTable.open(tables.spark, args.table).unused_folders(), sep="\n")
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in `spark` or in a new session."""
     parser = argparse.ArgumentParser(prog="boardsift", description=__doc__)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardsift.functions.arrays import let
 from boardsift.functions.fields import advertisement_key, is_empty
 from boardsift.operators.ordering import keep_first, number_rows
 from boardsift.schemas import ADVERTISEMENT_FIELDS, ESSENTIAL_FIELDS, REPORT_FIELDS, RUN, SIGHTING
@@ -93,16 +94,64 @@ def cleaning_counts(
 
     def outcome(remove_nulls: bool, remove_duplicates: bool) -> Column:
         n_empty = F.col("empty_records") if remove_nulls else F.lit(0).cast("bigint")
-        remaining = F.col("n_raw") - n_empty
         distinct = F.col("filled_ads" if remove_nulls else "all_ads")
-        n_left = distinct if remove_duplicates else remaining
-        return F.struct(
-            F.lit(remove_nulls).alias("remove_nulls"),
-            F.lit(remove_duplicates).alias("remove_duplicates"),
-            "n_raw",
-            n_empty.alias("n_empty"),
-            (remaining - n_left).alias("n_reposts"),
-            n_left.alias("n_left"),
-        )
+        n_left = distinct if remove_duplicates else F.col("n_raw") - n_empty
+        return _outcome(remove_nulls, remove_duplicates, F.col("n_raw"), n_empty, n_left)
 
     return totals.select(*scope, F.inline(F.array(*(outcome(*pair) for pair in switches))))
+
+
+def _outcome(remove_nulls: bool, remove_duplicates: bool, n_raw: Column, n_empty: Column, n_left: Column) -> Column:
+    counts = {"n_raw": n_raw, "n_empty": n_empty, "n_reposts": n_raw - n_empty - n_left, "n_left": n_left}
+    return F.struct(
+        F.lit(remove_nulls).alias("remove_nulls"),
+        F.lit(remove_duplicates).alias("remove_duplicates"),
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
+    )
+
+
+def clean_and_count(
+    postings: DataFrame, order: Sequence[str], remove_nulls: bool = True, remove_duplicates: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Each run's report and its `cleaning_counts`, from one search for reposts. No record may come twice."""
+    if remove_duplicates:
+        first = F.min_by(F.struct(*postings.drop(*RUN).columns), F.struct(*order))
+        grouped = postings.groupBy(*RUN, advertisement_key()).agg(first.alias("first"), F.count("*").alias("n_records"))
+        kept = grouped.select(*RUN, "first.*", "n_records")
+    else:
+        kept = postings.withColumn("n_records", F.lit(1))
+    # Empty rows are numbered last, so that they can still be counted and leave no gaps.
+    dropped = is_empty() & F.lit(remove_nulls)
+    numbered = number_rows(kept, "row_no", [dropped, *_report_order(order)], RUN)
+    n_empty = F.sum(F.when(dropped, F.col("n_records")).otherwise(0))
+    outcome = _outcome(remove_nulls, remove_duplicates, F.sum("n_records"), n_empty, F.count_if(~dropped))
+    counts = numbered.groupBy(*RUN).agg(outcome.alias("outcome")).select(*RUN, "outcome.*")
+    return select_report(numbered.where(~dropped), *RUN, "row_no"), counts
+
+
+def clean_entries(entries: Column, remove_nulls: bool = True, remove_duplicates: bool = True) -> Column:
+    """Clean one document's map from index to record: its `report` as (`idx`, `record`) in order, and its `counts`."""
+
+    def sortable(entry: Column) -> Column:
+        record = entry["value"]
+        order = (part for name in SORT_FIELDS for part in (record[name].isNull(), record[name]))
+        return F.struct(F.struct(*order).alias("order"), entry["key"].cast("bigint").alias("idx"), record.alias("record"))
+
+    def is_wanted(row: Column) -> Column:
+        return F.coalesce(*(row["record"][name] for name in ESSENTIAL_FIELDS)).isNotNull() | F.lit(not remove_nulls)
+
+    def keyed(row: Column) -> Column:
+        return F.struct(F.array(*(row["record"][name] for name in ADVERTISEMENT_FIELDS)).alias("ad"), row.alias("row"))
+
+    def firsts(by_ad: Column) -> Column:
+        return F.filter(by_ad, lambda own, at: ~own["ad"].eqNullSafe(F.get(by_ad, at - 1)["ad"]))["row"]
+
+    def cleaned(filled: Column) -> Column:
+        n_raw = F.size(entries)
+        left = let(F.sort_array(F.transform(filled, keyed)), firsts) if remove_duplicates else filled
+        return let(F.sort_array(left), lambda report: F.struct(
+            report.alias("report"),
+            _outcome(remove_nulls, remove_duplicates, n_raw, n_raw - F.size(filled), F.size(report)).alias("counts"),
+        ))
+
+    return let(F.filter(F.transform(F.map_entries(entries), sortable), is_wanted), cleaned)

@@ -1,8 +1,9 @@
 """What a run found, missed and could not read, as tables instead of log lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardsift.board import DEFAULT_BOARD
 from boardsift.functions.links import job_id
 from boardsift.functions.times import clock_text
 from boardsift.operators.history import collection_days
@@ -11,8 +12,8 @@ from boardsift.operators.ordering import keep_last
 from boardsift.operators.pages import got_through, usable_details
 from boardsift.schemas import RUN, RUN_LINK
 
-# The message that closes a day's run: postings retrieved, start time and end time.
-SUMMARY_FORMAT = "Completed run with total of %s jobs retrieved\nStart time: %s\nEnd time: %s"
+# The message that closes a day's run: postings retrieved, start time, end time and mail subject.
+SUMMARY_FORMAT = "Completed run with total of %s jobs retrieved\nStart time: %s\nEnd time: %s\n\n%s"
 
 
 def unique_link_counts(links: DataFrame) -> DataFrame:
@@ -71,20 +72,26 @@ def failed_fetches(runs: DataFrame, links: DataFrame, loads: DataFrame) -> DataF
     )
 
 
-def extraction_issues(links: DataFrame, loads: DataFrame) -> DataFrame:
-    """One row per numbered link and element that its page lacks. An empty element is no issue."""
+def missing_elements() -> Column:
+    """The names of the elements that the parsed page behind a `link` lacks. An empty one is not missing."""
     sources = {
-        "job_id": job_id("url"),
+        "job_id": job_id("link"),
         "company": F.col("title"),
         "job_title": F.col("h1"),
         "description": F.col("blocks"),
     }
-    missing = F.array(*(F.when(source.isNull(), issue) for issue, source in sources.items()))
-    details = usable_details(loads.withColumn("issues", F.array_compact(missing)))
-    return join_details(links, details).select(*RUN_LINK, F.explode("issues").alias("issue"), "idx")
+    return F.array_compact(F.array(*(F.when(source.isNull(), issue) for issue, source in sources.items())))
+
+
+def extraction_issues(links: DataFrame, loads: DataFrame) -> DataFrame:
+    """One row per numbered link and element that its page lacks."""
+    judged = loads.withColumn("link", F.col("url")).withColumn("issues", missing_elements()).drop("link")
+    return join_details(links, usable_details(judged)).select(*RUN_LINK, F.explode("issues").alias("issue"), "idx")
 
 
-def run_summary(postings: DataFrame, days: DataFrame, run_log: DataFrame) -> DataFrame:
+def run_summary(
+    postings: DataFrame, days: DataFrame, run_log: DataFrame, subject: str = DEFAULT_BOARD.mail_subject
+) -> DataFrame:
     """For each distinct `run_date` in `days`: raw postings, start and end time, and the message.
 
     The day's last start counts. A day that has none, or whose run crashed, has no message.
@@ -101,7 +108,7 @@ def run_summary(postings: DataFrame, days: DataFrame, run_log: DataFrame) -> Dat
         clock_text(F.col("started_at")).alias("start_time"),
         clock_text(F.col("ended_at")).alias("end_time"),
     )
-    message = F.format_string(SUMMARY_FORMAT, "jobs_retrieved", "start_time", "end_time")
+    message = F.format_string(SUMMARY_FORMAT, "jobs_retrieved", "start_time", "end_time", F.lit(subject))
     return retrieved.join(times, "run_date", "left").withColumn(
         "message", F.when(F.col("end_time").isNotNull(), message)
     )

@@ -44,11 +44,6 @@ def number_rows(
             {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-    if ordered.rdd.getNumPartitions() <= 1:
-        # The sort found so few rows that it left them in one slice, and nothing has to be shifted.
-        first = F.min("_position").over(Window.partitionBy(*within)) if within else F.lit(0)
-        return ordered.coalesce(1).select(*rows.columns, (F.col("_position") - first + start).alias(name))
-
     so_far = Window.partitionBy(*within).orderBy("_task")
     shifts = (
         ordered.groupBy(*within, "_task")
@@ -59,7 +54,8 @@ def number_rows(
         )
     )
     sliced = ordered.withColumn("_slice", F.struct(*within, "_task"))
-    return sliced.join(broadcast_if_small(shifts), "_slice").select(
+    # Without groups there is one shift per task, so nothing has to be measured.
+    return sliced.join(broadcast_if_small(shifts) if within else F.broadcast(shifts), "_slice").select(
         *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
     )
 

@@ -6,12 +6,14 @@ or started over after a stop.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.board import DEFAULT_BOARD, Board
+from boardsift.operators.documents import document_name
 from boardsift.operators.extraction import (
     extract_facts,
     extract_job_id,
@@ -20,14 +22,14 @@ from boardsift.operators.extraction import (
     postings_of,
 )
 from boardsift.operators.links import collect_links, join_details, number_links, only_listed
-from boardsift.operators.metrics import expected_runs, extraction_issues, failed_fetches, run_summary
+from boardsift.operators.metrics import expected_runs, failed_fetches, missing_elements, run_summary
 from boardsift.operators.novelty import fetch_queue, new_postings
 from boardsift.operators.pages import DETAIL_PARTS, TITLE_ONLY, read_loads, usable_details
 from boardsift.plans.quarantine import set_aside_captures
-from boardsift.schemas import RUN, RUN_LINK
-from boardsift.session import materialize
+from boardsift.schemas import POSTING_FIELDS, RUN, RUN_LINK
+from boardsift.session import materialize, side_by_side, stage
 from boardsift.sources.documents import write_run_documents
-from boardsift.sources.files import write_small_files
+from boardsift.sources.files import withdraw_files, write_texts
 from boardsift.sources.runs import write_per_run, write_runs
 from boardsift.sources.stored import StoredTable
 
@@ -72,36 +74,43 @@ def publish_documents(collection: Collection, run_log: DataFrame, output: str) -
     - `documents`: one JSON document per run,
     - `failed_fetches` and `extraction_issues`: the pages and page elements that are missing,
     - `rejected_captures`: the invalid captures,
+    - `withdrawn_documents`: the earlier document of a run that now has no records,
     - `messages`: a summary of each finished date over the selected keywords, written last.
     """
-    set_aside_captures(collection.captures, output)
-    loads = materialize(collection.loads())
+    loads, _ = side_by_side(
+        partial(stage, collection.loads(), partition_by="kind"), partial(set_aside_captures, collection.captures, output)
+    )
     links = number_links(collect_links(loads))
-    pages = join_details(links, usable_details(loads))
-    write_run_documents(extract_postings(pages), f"{output}/documents", collection.runs)
+    pages = extract_postings(join_details(links, usable_details(loads)))
+    postings = stage(pages.select(*RUN, "idx", *POSTING_FIELDS, missing_elements().alias("issues")))
 
     requested = expected_runs(collection.searches, collection.days)
-    write_per_run(failed_fetches(requested, links, loads), f"{output}/failed_fetches", requested)
-    issues = extraction_issues(links, loads)
-    write_per_run(issues, f"{output}/extraction_issues", collection.runs, ["idx"])
-    _write_messages(run_summary(pages, collection.days, run_log), output)
+    issues = postings.select(*RUN_LINK, F.explode("issues").alias("issue"), "idx")
+    emptied = collection.runs.subtract(postings.select(*RUN).distinct()).select(document_name())
+    summary, *_ = side_by_side(
+        partial(materialize, run_summary(postings, collection.days, run_log, collection.board.mail_subject)),
+        partial(write_run_documents, postings, f"{output}/documents"),
+        partial(withdraw_files, emptied, f"{output}/documents", f"{output}/withdrawn_documents"),
+        partial(write_per_run, failed_fetches(requested, links, loads), f"{output}/failed_fetches", requested),
+        partial(write_per_run, issues, f"{output}/extraction_issues", collection.runs, ["idx"]),
+    )
+    _write_messages(summary, output)
 
 
 def summarize(collection: Collection, run_log: DataFrame, output: str) -> DataFrame:
     """Write only the `messages` of the daily run, and return the summary behind them."""
     pages = linked_pages(collection.loads(TITLE_ONLY))
-    summary = materialize(run_summary(pages, collection.days, run_log))
+    summary = materialize(run_summary(pages, collection.days, run_log, collection.board.mail_subject))
     _write_messages(summary, output)
     return summary
 
 
 def _write_messages(summary: DataFrame, output: str) -> None:
     messages = summary.where(F.col("message").isNotNull()).select(
-        F.lit(None).cast("string").alias("subfolder"),
         F.concat(F.col("run_date").cast("string"), F.lit(".txt")).alias("file_name"),
         F.col("message").alias("text"),
     )
-    write_small_files(messages, f"{output}/messages")
+    write_texts(messages, f"{output}/messages")
 
 
 def store_postings(collection: Collection, output: str, file_format: str = "parquet") -> None:

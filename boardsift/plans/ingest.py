@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from boardsift.operators.pages import is_valid
 from boardsift.plans.quarantine import capture_quarantine, set_aside_captures
+from boardsift.sources.runs import table_by_run
 from boardsift.sources.stored import StoredTable
-from boardsift.sources.tables import RAW_LINE, dates_in, on_dates
+from boardsift.sources.tables import RAW_LINE
 
 
 def capture_table(spark: SparkSession, output: str) -> StoredTable:
-    """The valid captures, divided by date and kind so that later jobs scan only what they need."""
-    return StoredTable(spark, f"{output}/captures", partition_by=["run_date", "kind"])
+    """The valid captures, divided by run so that jobs scan, and later retire, only the runs they need."""
+    return table_by_run(spark, f"{output}/captures", sort_by=["kind"])
 
 
 def ingest_captures(delivered: DataFrame, output: str) -> None:
@@ -23,8 +24,8 @@ def ingest_captures(delivered: DataFrame, output: str) -> None:
     table = capture_table(delivered.sparkSession, output)
     fresh = delivered.where(is_valid()).drop(RAW_LINE).dropDuplicates(["capture_id"])
     if table.exists():
-        # A repeat has the date of its original, so other dates need not be searched.
-        known = on_dates(table.read(), dates_in(delivered))
+        # A repeat has the run of its original, so other runs need not be searched.
+        known = table.read_around(delivered)
         fresh = fresh.join(known, "capture_id", "left_anti").select(fresh.columns)
     table.append(fresh)
 

@@ -13,6 +13,7 @@ from boardsift.operators.extraction import postings_of
 from boardsift.plans.daily import Collection
 from boardsift.plans.quarantine import set_aside_captures, set_aside_uploads
 from boardsift.schemas import POSTING_FIELDS, REPORT_FIELDS, SIGHTING
+from boardsift.sources.sheets import write_sheets
 from boardsift.sources.stored import StoredTable
 
 SHEET_ORDER = ("sheet_date", "sheet_id", "row_no")
@@ -41,7 +42,7 @@ def merge_runs(*postings: DataFrame) -> DataFrame:
 
 def main_table(spark: SparkSession, output: str) -> StoredTable:
     """The table that `merge_batch` maintains."""
-    return StoredTable(spark, f"{output}/main", key=["ad_key"])
+    return StoredTable.by_hash(spark, f"{output}/main", "ad_key")
 
 
 def merge_batch(records: DataFrame, output: str, batch: str = "") -> None:
@@ -62,6 +63,11 @@ def merge_earliest(records: DataFrame, table: StoredTable, order: Sequence[str],
     table.merge(combine(sightings), combine, batch)
 
 
+def export_sheets(advertisements: DataFrame, folder: str, rows_per_sheet: int = 500) -> str:
+    """Publish a main table, in report order, as CSV sheets that replace the last export; return their folder."""
+    return write_sheets(sort_postings(advertisements), folder, rows_per_sheet)
+
+
 def merge_sheets(sheet_rows: DataFrame, output: str) -> StoredTable:
     """Replace the table `sheets_main` by the sorted, distinct advertisements of all spreadsheets."""
     keyed = _keyed(sheet_rows)

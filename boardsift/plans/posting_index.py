@@ -13,7 +13,7 @@ _RECORD = [*SIGHTING, "link"]
 
 
 def _index_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/posting_index", key=["job_id"])
+    return StoredTable.by_hash(spark, f"{output}/posting_index", "job_id")
 
 
 def _rank() -> list[Column]:
@@ -21,13 +21,19 @@ def _rank() -> list[Column]:
     return [F.col("descriptions").isNotNull(), *map(F.col, _RECORD)]
 
 
-def _summarize(records: DataFrame) -> DataFrame:
-    """Per job id: its number of sightings on each date, and its current record."""
+def _all_sightings(records: DataFrame, output: str, batch: str) -> DataFrame:
+    """Note the records' sightings in `sightings`, each once, and return all that it has for their dates."""
+    table = StoredTable(records.sparkSession, f"{output}/sightings", _RECORD, ["run_date"])
+    fresh = records.select(*_RECORD, "job_id").distinct()
+    table.append(fresh.join(table.read_around(records), _RECORD, "left_anti") if table.exists() else fresh, batch)
+    return table.read_around(records)
+
+
+def _summarize(records: DataFrame, all_sightings: DataFrame) -> DataFrame:
+    """Per job id of `records`: its number of sightings on each date, and its current record."""
     per_date = F.map_from_entries(F.collect_list(F.struct("run_date", "count")))
     sightings = (
-        records.select("job_id", *_RECORD)
-        .distinct()
-        .groupBy("job_id", "run_date")
+        all_sightings.groupBy("job_id", "run_date")
         .count()
         .groupBy("job_id")
         .agg(per_date.alias("sightings_on"))
@@ -50,15 +56,16 @@ def _combine(summaries: DataFrame) -> DataFrame:
 
 
 def upsert_batch(records: DataFrame, output: str, batch: str = "") -> None:
-    """Upsert whole run dates into `posting_index`; records without an id go to `unidentified`.
+    """Upsert records into `posting_index`; those without an id go to `unidentified`.
 
-    Sightings are kept per date, and a date that comes again keeps its higher count. So batches
-    may come in any order, overlap, or be repeated once late rows have completed a date.
+    Sightings are kept per date, and each batch counts its dates anew. So batches may come in any
+    order, overlap, be repeated, or bring only part of a date.
     """
     spark = records.sparkSession
     unidentified = records.where(F.col("job_id").isNull()).dropDuplicates(_RECORD)
     StoredTable(spark, f"{output}/unidentified", key=_RECORD).replace(unidentified, batch=batch)
-    _index_table(spark, output).merge(_summarize(identified(records)), _combine, batch)
+    known = identified(records)
+    _index_table(spark, output).merge(_summarize(known, _all_sightings(known, output, batch)), _combine, batch)
 
 
 def read_posting_index(spark: SparkSession, output: str) -> DataFrame:

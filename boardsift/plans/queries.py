@@ -9,6 +9,7 @@ from boardsift.plans.daily import Collection
 from boardsift.session import scratch_folder
 from boardsift.sources.documents import read_written_documents
 from boardsift.sources.runs import read_runs
+from boardsift.sources.sheets import read_sheets
 from boardsift.sources.tables import Tables, dates_in
 
 
@@ -67,7 +68,14 @@ def report_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_from_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current result document as a clean, sorted report."""
     run_files = Tables(spark, data_dir).run_files
-    return reports.report_documents(run_files, scratch_folder(spark, "reports")).read()
+    return reports.report_documents(run_files, scratch_folder(spark, "reports")).read().drop("idx")
+
+
+def report_from_daily_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that the daily run has just published, as a clean, sorted report."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "daily-run")
+    daily.publish_documents(_everything(tables), tables.run_log, output)
+    return reports.report_folder(spark, f"{output}/documents", "home", output).read()
 
 
 def audit_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +90,13 @@ def export_run_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written_documents(spark, folder)
 
 
+def export_main_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main table, published as sorted CSV sheets of 500 rows and read back."""
+    folder = scratch_folder(spark, "main-sheets")
+    main_table.export_sheets(main_table.merge_runs(Tables(spark, data_dir).past_postings), folder)
+    return read_sheets(spark, folder)
+
+
 def merge_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spreadsheets as one sorted table in which each advertisement appears once."""
     sheet_rows = Tables(spark, data_dir).sheet_rows

@@ -3,18 +3,20 @@
 Beside each table of reports, a table of the same name plus `_counts` says what cleaning removed.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boardsift.operators.cleaning import clean_postings, cleaning_counts
-from boardsift.operators.documents import current_uploads, decode_uploads, document_records
+from boardsift.operators.cleaning import clean_and_count, clean_entries
+from boardsift.operators.documents import current_uploads, decode_uploads, record_fields
 from boardsift.operators.extraction import postings_of
 from boardsift.operators.links import LINK_ORDER
 from boardsift.plans.daily import Collection
 from boardsift.plans.quarantine import set_aside_uploads
-from boardsift.schemas import DOCUMENT, RUN
-from boardsift.session import materialize
+from boardsift.schemas import DOCUMENT, REPORT_FIELDS, RUN
+from boardsift.session import side_by_side
+from boardsift.sources.documents import scan_uploads
 from boardsift.sources.runs import write_per_run
 from boardsift.sources.stored import StoredTable
 
@@ -23,31 +25,37 @@ def report_captures(
     collection: Collection, output: str, remove_nulls: bool = True, remove_duplicates: bool = True
 ) -> StoredTable:
     """Store the report of each run of `collection` in `run_reports`."""
-    postings = materialize(postings_of(collection.loads()))
-    switches = (remove_nulls, remove_duplicates)
-    return _write_reports(postings, collection.runs, RUN, LINK_ORDER, switches, f"{output}/run_reports")
+    report, counts = clean_and_count(postings_of(collection.loads()), LINK_ORDER, remove_nulls, remove_duplicates)
+    return _write_reports(report, counts, collection.runs, RUN, f"{output}/run_reports")
 
 
 def report_documents(
     uploads: DataFrame, output: str, remove_nulls: bool = True, remove_duplicates: bool = True
 ) -> StoredTable:
-    """Store the report of each current document in `document_reports`; quarantine the unusable ones."""
-    decoded = set_aside_uploads(decode_uploads(current_uploads(uploads)), output)
-    documents = decoded.select(*DOCUMENT).dropna()
-    switches = (remove_nulls, remove_duplicates)
-    path = f"{output}/document_reports"
-    return _write_reports(document_records(decoded), documents, DOCUMENT, ["idx"], switches, path)
-
-
-def _write_reports(
-    postings: DataFrame,
-    replaced: DataFrame,
-    scope: Sequence[str],
-    order: Sequence[str],
-    switches: tuple[bool, bool],
-    path: str,
-) -> StoredTable:
-    counts = cleaning_counts(postings, [switches], scope, order)
-    write_per_run(counts, f"{path}_counts", replaced, key=scope)
-    report = clean_postings(postings, *switches, scope=scope, order=order, within=scope)
-    return write_per_run(report, path, replaced, ["row_no"], key=scope)
+    """Store the report of each current document in `document_reports`; quarantine the unusable ones.
+
+    A document is one row, so it is cleaned and sorted there, and no record is shuffled.
+    """
+    decoded = decode_uploads(current_uploads(uploads))
+    cleaned = decoded.withColumn("entries", clean_entries(F.col("entries"), remove_nulls, remove_duplicates))
+    documents = set_aside_uploads(cleaned, output).dropna(subset=list(DOCUMENT))
+    report = (
+        documents.select(*DOCUMENT, F.posexplode("entries.report"))
+        .select(*DOCUMENT, (F.col("pos") + 1).cast("bigint").alias("row_no"), "col.idx", *record_fields(F.col("col.record")))
+        .select(*DOCUMENT, "row_no", "idx", *REPORT_FIELDS)
+    )
+    counts = documents.where(F.col("status") == "ok").select(*DOCUMENT, "entries.counts.*")
+    return _write_reports(report, counts, documents, DOCUMENT, f"{output}/document_reports")
+
+
+def report_folder(spark: SparkSession, folder: str, installation: str, output: str, **switches: bool) -> StoredTable:
+    """`report_documents` for the flat folder of documents that the daily run of one `installation` wrote."""
+    return report_documents(scan_uploads(spark, folder, installation=installation), output, **switches)
+
+
+def _write_reports(report: DataFrame, counts: DataFrame, replaced: DataFrame, key: tuple, path: str) -> StoredTable:
+    stored, _ = side_by_side(
+        partial(write_per_run, report, path, replaced, ["row_no"], key),
+        partial(write_per_run, counts, f"{path}_counts", replaced, key=key),
+    )
+    return stored

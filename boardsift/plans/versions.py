@@ -10,7 +10,7 @@ from boardsift.sources.stored import StoredTable
 
 
 def _versions_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/posting_versions", key=["job_id"])
+    return StoredTable.by_hash(spark, f"{output}/posting_versions", "job_id")
 
 
 def _versions(states: DataFrame) -> DataFrame:

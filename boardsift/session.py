@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Pages compress about tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A stored table is read as a list of folders, and a job to list a few hundred costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Batches and micro-batches repeat more generated code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -47,6 +50,12 @@ def configured(spark: SparkSession, settings: dict) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def side_by_side(*jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs at the same time, so that one's last tasks leave no cores idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [running.result() for running in [pool.submit(job) for job in jobs]]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 

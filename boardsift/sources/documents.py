@@ -3,33 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardsift.operators.documents import (
-    decode_uploads,
-    document_name,
-    document_records,
-    record_fields,
-    to_run_documents,
-)
-from boardsift.sources.files import LINES_PER_PART, read_lines, read_whole_files, write_large_files
-
-# One entry per line keeps a document plain JSON and still lets many tasks read it.
-_FRAME = (b"{\n", b",\n", b"\n}\n")
-
-
-def write_run_documents(
-    postings: DataFrame,
-    folder: str,
-    runs: DataFrame | None = None,
-    entries_per_task: int = LINES_PER_PART,
-) -> int:
-    """Write numbered postings as one document per run, and count the documents.
-
-    A document replaces the one of the same name. One of `runs` that has no postings gets no
-    document; if it had one before, that is emptied.
+from boardsift.operators.documents import decode_uploads, document_records, record_fields, to_run_documents
+from boardsift.sources.files import write_lines
+from boardsift.sources.trees import read_lines, read_whole_files
+
+
+def write_run_documents(postings: DataFrame, folder: str) -> int:
+    """Write numbered postings as one document per run, in place of any of that name; count the documents.
+
+    One entry per line keeps a document plain JSON and still lets many tasks read it.
     """
-    lines = to_run_documents(postings).withColumnsRenamed({"idx": "position", "entry": "text"})
-    emptied = None if runs is None else runs.select(document_name())
-    return write_large_files(lines, folder, _FRAME, emptied, entries_per_task)
+    entries = to_run_documents(postings).withColumnsRenamed({"idx": "position", "entry": "text"})
+    return write_lines(entries, folder, frame=("{\n", ",", "\n}"))
 
 
 def read_written_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,16 +33,21 @@ def read_written_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder` as an upload, keyed by its relative path and dated by its change."""
-    return read_whole_files(spark, folder).select(
-        F.xxhash64("name", "modified_at").alias("upload_id"),
-        F.col("name").alias("object_key"),
+def scan_uploads(spark: SparkSession, folder: str, escaped: bool = False, installation: str | None = None) -> DataFrame:
+    """Every file below `folder` as an upload, keyed by its relative path and dated by its change.
+
+    A tree that this library wrote has `escaped` names. So has the flat folder of one daily run, whose
+    `installation` the caller names because no subfolder does.
+    """
+    key = F.concat_ws("/", F.lit(installation), "name")
+    return read_whole_files(spark, folder, escaped or installation is not None).select(
+        F.xxhash64(key, "modified_at").alias("upload_id"),
+        key.alias("object_key"),
         F.col("modified_at").cast("timestamp_ntz").alias("uploaded_at"),
-        F.col("text").alias("body"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def read_run_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the sound documents in a tree of `<installation>/<document>` files."""
-    return document_records(decode_uploads(scan_uploads(spark, folder)))
+def read_run_documents(spark: SparkSession, folder: str, escaped: bool = False, installation: str | None = None) -> DataFrame:
+    """One row per record of the sound documents that `scan_uploads` finds."""
+    return document_records(decode_uploads(scan_uploads(spark, folder, escaped, installation)))

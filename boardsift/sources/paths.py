@@ -1,7 +1,10 @@
 """Small file operations on any file system that Spark itself can reach."""
 
+import copy
 import uuid
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -9,39 +12,72 @@ class SharedPath:
     """A local, HDFS or object-store path, accessed with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._new_path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(self._settings)
+        self.is_mounted = self._files.getScheme() == "file"
+        if self.is_mounted:
+            # Otherwise a checksum file would follow each file around, and break once that is edited.
+            self._files = self._files.getRawFileSystem()
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        child = copy.copy(self)
+        child._path = self._new_path(self._path, f"./{name}")
+        return child
 
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded address."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists() or not len(entries := self._files.listStatus(self._path)):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # One call into the JVM fetches all paths as "{<folder>/a,<folder>/b}". Entry by entry takes several each.
+        jvm, folder = self._spark._jvm, entries[0].getPath().getParent().toString().rstrip("/")
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{folder}/")[1:]
+
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """The relative name, size and time of change (ms since 1970) of each file below this folder."""
+        for entry in self._files.listStatus(self._path):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                yield from ((f"{name}/{below}", *facts) for below, *facts in (self / name).walk())
+            else:
+                yield name, entry.getLen(), entry.getModificationTime()
 
     def make_folder(self) -> None:
         """Create this folder if it does not exist."""
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self.uri)
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+    def make_temporary_folder(self) -> "TemporaryFolder":
+        """Create this folder, which must be new. It goes when it is closed or the application ends."""
+        return TemporaryFolder(self)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small text file."""
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
@@ -50,5 +86,37 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._path) or not self._files.rename(draft, self._path):
+        if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Give this file another name in an existing folder, in place of any file that has that name."""
+        try:
+            if self._files.rename(self._path, target._path):
+                return
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+                raise
+        # HDFS and object stores replace a file only when they are told to.
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._files.getUri(), self._settings).rename(self._path, target._path, options)
+
+
+class TemporaryFolder:
+    """A folder that this object creates, and so may remove. Leaving a `with` block closes it."""
+
+    def __init__(self, path: SharedPath):
+        if path.exists():
+            raise FileExistsError(path.uri)
+        path.make_folder()
+        path._files.deleteOnExit(path._path)
+        self._own = path
+
+    def __enter__(self) -> SharedPath:
+        return self._own
+
+    def __exit__(self, *_) -> None:
+        self._own._files.delete(self._own._path, True)
+        self._own._files.cancelDeleteOnExit(self._own._path)

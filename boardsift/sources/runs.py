@@ -2,21 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from boardsift.schemas import RUN
-from boardsift.session import configured
 from boardsift.sources.stored import StoredTable, read_stored
 
-_FOLDER = "search"
-_READABLE_LENGTH = 60
 
-
-def _folder_name() -> Column:
-    """A keyword in a form that every file system keeps apart. The rows hold the keyword itself."""
-    readable = F.substring(F.regexp_replace("keyword", "[^A-Za-z0-9]+", "-"), 1, _READABLE_LENGTH)
-    return F.concat(readable, F.lit("-"), F.hex(F.crc32(F.col("keyword").cast("binary"))))
+def table_by_run(spark: SparkSession, path: str, key: Sequence[str] = RUN, **layout) -> StoredTable:
+    """A table with one folder per run, so that a run is read or replaced without touching any other."""
+    return StoredTable(spark, path, key, ["run_date"], spread_by="keyword", **layout)
 
 
 def write_runs(
@@ -25,18 +19,14 @@ def write_runs(
     """Store postings in one folder per run, replacing those runs and leaving all others.
 
     `runs` lists what was asked for, so that a run that came out empty loses its old rows too.
-    Rebalancing gives a small run one file and splits a large one over many tasks.
     """
-    folders = ["run_date", _FOLDER]
-    table = StoredTable(postings.sparkSession, path, RUN, folders, ["first_seen"], file_format)
-    # Small runs cost by the file, not by the byte, so they must not all be merged into one task.
-    with configured(table.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
-        table.replace(postings.withColumn(_FOLDER, _folder_name()).hint("rebalance", *folders), runs)
+    table = table_by_run(postings.sparkSession, path, sort_by=["first_seen"], file_format=file_format)
+    table.replace(postings, runs)
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """The postings that `write_runs` stored."""
-    return read_stored(spark, path).drop(_FOLDER)
+    return read_stored(spark, path)
 
 
 def write_per_run(

@@ -1,14 +1,16 @@
 """Output tables that change all at once or not at all, without a table-format library.
 
-Every write is an ordinary Spark write to a new folder, `rows/commit=<n>`, followed by one small
-file in `log/` that makes it count. A job that stops halfway leaves the last complete table
-readable, an update writes only what it changes, and no file is ever overwritten or deleted.
-A table has one writer at a time.
+Every write is an ordinary Spark write to a new folder, `rows/commit=<n>`, followed by one small file in
+`log/` that says which commits now make up each partition. A job that stops halfway leaves the last
+complete table readable, and no file is ever overwritten or deleted. A table has one writer at a time.
+
+An update writes only its own keys and reads only their partitions. A partition that has gathered
+several layers of updates merges the small ones by itself, so neither cost grows with the batches.
 """
 
 import json
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,162 +18,229 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardsift.operators.joins import look_up
-from boardsift.session import materialize
+from boardsift.session import configured, materialize
 from boardsift.sources.paths import SharedPath
 
+MAX_LAYERS = 4
+_FEW_KEYS = 200
+# What a stored row does: add itself, also replace older rows of its key, or only clear those.
+_ADD, _REPLACE, _CLEAR = range(3)
 
-class _Commit(NamedTuple):
-    number: int
-    action: str
-    batch: str
+# For each partition's folder, its layers from the oldest: a commit, and whether it may hide older rows.
+Layers = dict[str, list[tuple[int, bool]]]
 
 
+@dataclass
 class StoredTable:
     """A table under `path`, partitioned by `partition_by` and sorted by `sort_by` in each file.
 
-    `key` names the non-null columns by which rows are replaced; a key may have many rows.
-    A write may name its `batch`, and is skipped if the table already holds that batch.
+    `key` names the non-null columns by which rows are replaced; a key may have many rows, all in one
+    partition. `spread_by` divides partitions further: into one folder per value of that column or, if
+    `hashed`, into as many as the session that created the table had cores. A write may name its
+    `batch`, and is skipped if the table already holds that batch.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
-        self.spark, self.path, self.file_format = spark, path.rstrip("/"), file_format
-        self.key, self.partition_by, self.sort_by = list(key), list(partition_by), list(sort_by)
+    spark: SparkSession
+    path: str
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    spread_by: str | None = None
+    hashed: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
         """An existing table, with the layout that it was written in."""
-        table = cls(spark, path)
-        return cls(spark, path, **table._description(table._live_commits()[-1])["layout"])
+        return cls(spark, path, **cls(spark, path)._state(any_layout=True)["layout"])
+
+    @classmethod
+    def by_hash(cls, spark: SparkSession, path: str, key: str) -> "StoredTable":
+        """A table for upserts on one column that has no natural partitions."""
+        return cls(spark, path, [key], sort_by=[key], spread_by=key, hashed=True)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._commits())
+        return bool(self._log())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        first, *later = commits = self._live_commits()
-        schema = self._schema(commits[-1])
-        rows = self._scan("rows", commits, schema)
-        if replacing := [commit for commit in later if commit.action != "append"]:
-            keys = self._scan("rows", replacing, schema).select(*self.key, "commit")
-            if clearing := [commit for commit in later if commit.action == "clear"]:
-                keys = keys.union(self._scan("cleared", clearing, schema).select(keys.columns))
-            newest = keys.groupBy(self.key).agg(F.max("commit").alias("_newest"))
-            is_current = F.col("commit") >= F.coalesce("_newest", F.lit(first.number))
-            rows = look_up(rows, newest, self.key, "left").where(is_current)
-        return rows.select(schema.names)
+        state = self._state()
+        return self._rows(state, state["parts"])
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of only those partitions that `rows` would fall into."""
+        state = self._state()
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._levels))
+        touched = {name for (name,) in self._placed(rows, state).select(folder).distinct().collect()}
+        return self._rows(state, {part: own for part, own in state["parts"].items() if unquote(part) in touched})
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the key of one of `rows`, which is read several times."""
+        stored, keys = self.read_around(rows), rows.select(*self.key)
+        if len(self.key) == 1 and len(few := keys.take(_FEW_KEYS + 1)) <= _FEW_KEYS:
+            # As a filter, the keys reach the files' Bloom filters and page indexes.
+            return stored.where(F.col(self.key[0]).isin([value for (value,) in few]))
+        return stored.join(keys, list(self.key), "left_semi").select(stored.columns)
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows of one write, by the number that it returned."""
-        commit = next(commit for commit in self._commits() if commit.number == number)
-        schema = self._schema(commit)
-        return self._scan("rows", [commit], schema).select(schema.names)
+        return self._rows(self._state(), {part: [(number, False)] for part in self._parts_of(number)})
 
     def append(self, rows: DataFrame, batch: str = "") -> int:
         """Add `rows`."""
-        return self._commit("append", rows, batch)
+        return self._write(rows, _ADD, batch)
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None, batch: str = "") -> int:
         """Make `rows` the only rows of their keys. Keys in `cleared` lose their old rows too."""
-        if cleared is None or not self.exists():
-            return self._commit("replace", rows, batch)
-        return self._commit("clear", rows, batch, cleared)
+        return self._write(rows, _REPLACE, batch, cleared)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str = ""
-    ) -> int:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str = "") -> int:
         """Upsert: `combine` gets `rows` and the stored rows of their keys, and replaces both."""
         if self.exists() and not self._number_of(batch):
             rows = materialize(rows)
-            rows = combine(self.read().join(rows, self.key, "left_semi").unionByName(rows))
+            rows = combine(self.read_keys(rows).unionByName(rows))
         return self.replace(rows, batch=batch)
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, batch: str = "") -> int:
         """Make `rows` the whole table."""
-        return self._commit("overwrite", rows)
+        return self._write(rows, _ADD, batch, anew=True)
 
     def compact(self) -> list[str]:
-        """Rewrite the table as one commit, and list the folders that no new reader needs."""
-        rows, order = self.read(), self.partition_by + self.sort_by
-        number = self.overwrite(rows.orderBy(order) if order else rows.hint("rebalance"))
+        """Rewrite the table as one commit, spread for this session's cores, and list the `unused_folders`."""
+        rows, order = self.read(), [*self.partition_by, *self.sort_by]
+        self.overwrite(rows.orderBy(order) if order else rows.hint("rebalance"))
+        return self.unused_folders()
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no new reader needs, for whoever looks after the storage."""
+        used = {(number, part) for part, layers in self._state()["parts"].items() for number, _ in layers}
+        in_use = {number for number, _ in used}
         return [
-            f"{self.path}/{part}/{name}"
-            for part in ("rows", "cleared")
-            for name in sorted(self._child(part).names())
-            if name != f"commit={number}"
+            self._folder(number, part)
+            for number in sorted(self._numbers_taken())
+            for part in (self._parts_of(number) if number in in_use else [""])
+            if (number, part) not in used
         ]
 
-    def _commit(
-        self, action: str, rows: DataFrame, batch: str = "", cleared: DataFrame | None = None
-    ) -> int:
+    def _write(self, rows: DataFrame, change: int, batch: str, cleared: DataFrame | None = None, anew: bool = False) -> int:
         if number := self._number_of(batch):
             return number
-        if action != "overwrite" and (commits := self._commits()):
-            stored = self._schema(commits[-1])
-            if stored.simpleString() != rows.schema.simpleString():
-                raise ValueError(f"The table at {self.path} holds {stored.simpleString()}.")
-
+        if anew or not self.exists():
+            cores = self.spark.sparkContext.defaultParallelism
+            state = {"layout": self._layout(), "schema": rows.schema.jsonValue(), "buckets": cores, "parts": {}}
+        elif (held := StructType.fromJson((state := self._state())["schema"]).simpleString()) != rows.schema.simpleString():
+            raise ValueError(f"The table at {self.path} holds {held}.")
+
+        changes, parts = rows.withColumn("_change", F.lit(change)), state["parts"]
+        if cleared is not None and parts:
+            markers = cleared.select(*self.key).distinct().withColumn("_change", F.lit(_CLEAR))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        number = self._save(changes, state)
+        # Where a partition is one key, replacing it only moves its pointer.
+        whole = change == _REPLACE and not self.hashed and set(self.key) <= {*self.partition_by, self.spread_by}
+        for part in self._parts_of(number):
+            parts[part] = [*([] if whole else parts.get(part, [])), (number, change == _REPLACE)]
+        if self.key or self.spread_by:
+            self._merge_small_layers(state)
+        (self._root / f"log/{number:08d}-{quote(batch, safe='')}.json").create_text(json.dumps(state))
+        return number
+
+    def _merge_small_layers(self, state: dict) -> None:
+        """In each crowded partition, merge the newest layers back to one that outweighs them all."""
+        chosen: Layers = {}
+        for part, layers in state["parts"].items():
+            if len(layers) > MAX_LAYERS:
+                sizes = [SharedPath(self.spark, self._folder(number, part)).size() for number, _ in layers]
+                if light := [at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])]:
+                    chosen[part] = layers[light[0] :]
+        if chosen:
+            number = self._save(self._changes(state, chosen), state)
+            for part, layers in chosen.items():
+                state["parts"][part][-len(layers) :] = [(number, any(hides for _, hides in layers))]
+
+    def _save(self, changes: DataFrame, state: dict) -> int:
         # Folders of writes that never completed keep their numbers.
-        taken = [int(name.partition("=")[2]) for name in self._child("rows").names()]
-        commit = _Commit(max(taken, default=0) + 1, action, batch)
-        folder = f"commit={commit.number}"
+        number, rows = max(self._numbers_taken(), default=0) + 1, self._placed(changes, state)
+        if self.spread_by:
+            # This gives a small partition one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *self._levels)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(self.partition_by + self.sort_by)
-        rows.write.partitionBy(self.partition_by).save(f"{self.path}/rows/{folder}", self.file_format)
-        if cleared is not None:
-            keys = cleared.select(self.key).distinct()
-            keys.write.save(f"{self.path}/cleared/{folder}", self.file_format)
-        description = {"layout": self._layout(), "schema": rows.schema.jsonValue()}
-        self._log_file(commit).create_text(json.dumps(description))
-        return commit.number
-
-    def _scan(self, part: str, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        base = f"{self.path}/{part}"
-        folders = [f"{base}/commit={commit.number}" for commit in commits]
-        schema = StructType(list(schema)).add("commit", "integer")
-        return self.spark.read.load(folders, self.file_format, schema, basePath=base)
-
-    def _commits(self) -> list[_Commit]:
-        names = (name for name in self._child("log").names() if name.endswith(".json"))
-        parts = (name.removesuffix(".json").split("-", 2) for name in names)
-        return sorted(_Commit(int(number), action, unquote(batch)) for number, action, batch in parts)
-
-    def _live_commits(self) -> list[_Commit]:
-        if not (commits := self._commits()):
-            raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        overwrites = [at for at, commit in enumerate(commits) if commit.action == "overwrite"]
-        return commits[max(overwrites, default=0) :]
+            rows = rows.sortWithinPartitions(*self._levels, *self.sort_by)
+        writer = rows.write.partitionBy(self._levels).option("parquet.bloom.filter.adaptive.enabled", True)
+        if len(self.key) == 1:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{self.key[0]}", True)
+        # Small partitions cost by the file, not by the byte, so they must not all be merged into one task.
+        finer = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"} if self.spread_by else {}
+        with configured(rows.sparkSession, finer):
+            writer.save(self._folder(number), self.file_format)
+        return number
+
+    def _rows(self, state: dict, parts: Layers) -> DataFrame:
+        return self._changes(state, parts).where(F.col("_change") != _CLEAR).drop("_change")
+
+    def _changes(self, state: dict, parts: Layers) -> DataFrame:
+        """The stored rows that no later layer hides. Only partitions with such layers take a join."""
+        layered = {part: layers for part, layers in parts.items() if any(hides for _, hides in layers[1:])}
+        rows = self._scan(state, {part: layers for part, layers in parts.items() if part not in layered})
+        if layered:
+            upper = self._scan(state, {part: layers[1:] for part, layers in layered.items()})
+            newest = upper.where(F.col("_change") != _ADD).groupBy(*self.key).agg(F.max("commit").alias("_newest"))
+            joined = look_up(self._scan(state, layered), newest, self.key, "left")
+            rows = rows.union(joined.where(F.col("commit") >= F.coalesce("_newest", F.lit(0))).select(rows.columns))
+        return rows.drop("commit")
+
+    def _scan(self, state: dict, parts: Layers) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add("_change", "integer").add("commit", "integer")
+        folders = [self._folder(number, part) for part, layers in parts.items() for number, _ in layers]
+        return self.spark.read.load(folders, self.file_format, schema, basePath=f"{self.path}/rows").select(schema.names)
+
+    def _placed(self, rows: DataFrame, state: dict) -> DataFrame:
+        if not self.spread_by:
+            return rows
+        if self.hashed:
+            return rows.withColumn("part", F.pmod(F.xxhash64(self.spread_by), F.lit(state["buckets"])))
+        # A form of the value that every file system keeps apart. The rows hold the value itself.
+        readable = F.substring(F.regexp_replace(self.spread_by, "[^A-Za-z0-9]+", "-"), 1, 60)
+        return rows.withColumn("part", F.concat(readable, F.lit("_"), F.hex(F.xxhash64(self.spread_by))))
+
+    @property
+    def _levels(self) -> list[str]:
+        return [*self.partition_by, *(["part"] if self.spread_by else [])]
+
+    @property
+    def _root(self) -> SharedPath:
+        return SharedPath(self.spark, self.path)
+
+    def _folder(self, number: int, part: str = "") -> str:
+        return f"{self.path}/rows/commit={number}/{part}".rstrip("/")
+
+    def _parts_of(self, number: int) -> list[str]:
+        commit, parts = SharedPath(self.spark, self._folder(number)), [""]
+        for level in self._levels:
+            parts = [f"{part}/{name}" for part in parts for name in (commit / part).names() if name.startswith(f"{level}=")]
+        return [part.lstrip("/") for part in parts]
+
+    def _numbers_taken(self) -> list[int]:
+        return [int(name.partition("=")[2]) for name in (self._root / "rows").names()]
+
+    def _log(self) -> list[str]:
+        return sorted(name for name in (self._root / "log").names() if name.endswith(".json"))
 
     def _number_of(self, batch: str) -> int | None:
-        commits = self._commits() if batch else []
-        return next((commit.number for commit in commits if commit.batch == batch), None)
+        entries = (name.removesuffix(".json").partition("-") for name in (self._log() if batch else []))
+        return next((int(number) for number, _, name in entries if unquote(name) == batch), None)
 
     def _layout(self) -> dict:
-        return {name: getattr(self, name) for name in ("key", "partition_by", "sort_by", "file_format")}
+        return json.loads(json.dumps({name: value for name, value in vars(self).items() if name not in ("spark", "path")}))
 
-    def _description(self, commit: _Commit) -> dict:
-        return json.loads(self._log_file(commit).read_text())
-
-    def _schema(self, commit: _Commit) -> StructType:
-        description = self._description(commit)
-        if description["layout"] != self._layout():
-            raise ValueError(f"The table at {self.path} is laid out as {description['layout']}.")
-        return StructType.fromJson(description["schema"])
-
-    def _log_file(self, commit: _Commit) -> SharedPath:
-        batch = quote(commit.batch, safe="")
-        return self._child(f"log/{commit.number:08d}-{commit.action}-{batch}.json")
-
-    def _child(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/{name}")
+    def _state(self, any_layout: bool = False) -> dict:
+        if not (log := self._log()):
+            raise FileNotFoundError(f"No table has been stored at {self.path}.")
+        state = json.loads((self._root / f"log/{log[-1]}").read_text())
+        if not any_layout and state["layout"] != self._layout():
+            raise ValueError(f"The table at {self.path} is laid out as {state['layout']}.")
+        return state
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Announce postings when they first turn up and when they are gone."""
 
-from pyspark.sql import DataFrame
+from hashlib import sha256
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +10,9 @@ from boardsift.board import DEFAULT_BOARD, Board
 from boardsift.functions.times import as_instant
 from boardsift.operators.extraction import extract_company, extract_job_id, extract_job_title
 from boardsift.operators.pages import got_through, read_loads
+from boardsift.schemas import SIGHTING
+from boardsift.session import materialize
+from boardsift.sources.stored import StoredTable
 from boardsift.streaming.feed import Feed, thin_repeats
 
 
@@ -16,9 +21,12 @@ def stream_new_posting_alerts(
 ) -> list[StreamingQuery]:
     """Append to `alerts` one row per keyword and job id that the records in `history` lack.
 
-    An alert must never come twice, so the state keeps one small entry per pair for good.
+    The history's pairs are stored in `known_pairs`, and again only when its files change. They never
+    enter the stream's state. That has one small entry per alert, since none may come twice.
     """
-    pair = ["keyword", "job_id"]
+    pair, known = ["keyword", "job_id"], StoredTable(feed.spark, f"{output}/known_pairs")
+    version = sha256("\n".join(sorted(history.inputFiles())).encode()).hexdigest()
+    known.overwrite(history.select(pair).dropna().distinct(), batch=version)
     sightings = (
         read_loads(feed.read("captures"), board, detail_parts=("title", "h1"))
         .where((F.col("kind") == "detail") & got_through())
@@ -29,9 +37,13 @@ def stream_new_posting_alerts(
         .dropna(subset=["job_id", "job_title"])
         .select(*pair, "capture_id", "link", "company", "job_title")
     )
-    first = thin_repeats(sightings, pair).dropDuplicates(pair)
-    alerts = first.join(history.select(pair).distinct(), pair, "left_anti")
-    return [feed.append_to(alerts, output, "alerts")]
+    unknown = thin_repeats(sightings, pair).join(known.read(), pair, "left_anti")
+    return [feed.append_to(unknown.dropDuplicates(pair), output, "alerts")]
+
+
+def closings(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `stream_closed_postings` appends to."""
+    return StoredTable(spark, f"{output}/closings")
 
 
 def stream_closed_postings(
@@ -40,22 +52,32 @@ def stream_closed_postings(
     """Append to `closings` each spell of a posting that no search has shown for `absent_days`.
 
     A spell is a session window over run dates, and closes when the watermark reaches its end.
-    Records must come as whole dates in date order, or at most `grace_days` behind the newest.
+    The watermark stays `grace_days` behind the newest date. A record whose own window it has already
+    passed comes too late to count, and is listed in `late_records` instead.
     """
+    sightings = feed.read("past_postings").select("job_id", *SIGHTING)
     spells = (
-        feed.read("past_postings")
-        .select("job_id", "run_date", as_instant(F.col("run_date")).alias("seen_at"))
+        sightings.withColumn("seen_at", as_instant(F.col("run_date")))
         .withWatermark("seen_at", f"{grace_days} days")
         .groupBy("job_id", F.session_window("seen_at", f"{24 * absent_days} hours"))
         .agg(F.collect_set("run_date").alias("days"), F.count("job_id").alias("n_identified"))
     )
     # Records without an id still show that a day has passed. A filter on the id itself would be
     # moved ahead of the watermark; one on an aggregate stays here.
-    closings = spells.where(F.col("n_identified") > 0).select(
+    closed = spells.where(F.col("n_identified") > 0).select(
         "job_id",
         F.array_min("days").alias("first_date"),
         F.array_max("days").alias("last_date"),
         F.date_add(F.array_max("days"), absent_days).alias("closed_on"),
         F.size("days").cast("bigint").alias("days_seen"),
     )
-    return [feed.append_to(closings, output, "closings")]
+
+    def store(rows: DataFrame, batch: str) -> None:
+        is_late = as_instant(F.date_add("run_date", absent_days)) <= feed.watermark("closings", batch)
+        rows = materialize(rows.where(F.col("closed_on").isNotNull() | is_late))
+        if not (late := rows.where(is_late)).isEmpty():
+            StoredTable(feed.spark, f"{output}/late_records").append(late.select(sightings.columns), batch)
+        closings(feed.spark, output).append(rows.dropna(subset="closed_on").select(closed.columns), batch)
+
+    # Both kinds of rows pass through one query, so that the same watermark judges them.
+    return [feed.for_each_batch(closed.unionByName(sightings, allowMissingColumns=True), "closings", store)]

@@ -5,17 +5,15 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from boardsift.functions.times import as_instant
+from boardsift.session import materialize
 from boardsift.sources.paths import SharedPath
+from boardsift.sources.stored import StoredTable
 from boardsift.sources.tables import load_table
 
-# How far the deliveries may be out of `stored_at` order before `count_once` forgets a capture.
-ARRIVAL_HORIZON = "30 days"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -60,6 +58,16 @@ class Feed:
 
         return self._start(rows.writeStream.outputMode(output_mode).foreachBatch(labelled), name)
 
+    def watermark(self, name: str, batch: str) -> Column:
+        """The time up to which the query `name` ignores rows in the micro-batch with this label.
+
+        That is the watermark of the batch before, which Spark has noted in the checkpoint.
+        """
+        if not (number := int(batch.rpartition("-")[2])):
+            return F.timestamp_millis(F.lit(0))
+        noted = SharedPath(self.spark, f"{self.checkpoint}/{name}/offsets/{number - 1}").read_text()
+        return F.timestamp_millis(F.lit(json.loads(noted.splitlines()[1])["batchWatermarkMs"]))
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
@@ -82,19 +90,15 @@ def thin_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema)
 
 
-def count_once(captures: DataFrame, horizon: str | None = ARRIVAL_HORIZON) -> DataFrame:
-    """Let each capture through once, however often it is delivered.
+def first_deliveries(captures: DataFrame, path: str, batch: str) -> DataFrame:
+    """The captures of a micro-batch that no earlier one had, each once, however late they are.
 
-    The watermark follows arrival, not loading, so a capture that was slow to arrive is never
-    late. Only a row stored more than `horizon` before the newest is taken for a repeat unchecked.
-    That bounds the state; None remembers every id forever.
+    They are kept in a table at `path` and not in streaming state, which would have to forget some or
+    grow for ever. A repeat has the run date of its original, so only the batch's dates are searched.
     """
-    thinned = thin_repeats(captures, ["capture_id"])
-    if horizon is None:
-        return thinned.dropDuplicates(["capture_id"])
-    return (
-        thinned.withColumn("arrival", as_instant(F.col("stored_at")))
-        .withWatermark("arrival", horizon)
-        .dropDuplicates(["capture_id", "arrival"])
-        .drop("arrival")
-    )
+    seen = StoredTable(captures.sparkSession, path, ["capture_id"], ["run_date"])
+    fresh = captures.dropDuplicates(["capture_id"])
+    if seen.exists():
+        fresh = materialize(fresh)
+        fresh = fresh.join(seen.read_keys(fresh), "capture_id", "left_anti").select(captures.columns)
+    return seen.read_commit(seen.append(fresh, batch))

@@ -10,14 +10,15 @@ from boardsift.operators.joins import having_keys, look_up
 from boardsift.operators.links import posting_link
 from boardsift.operators.pages import TITLE_ONLY, got_through, read_loads
 from boardsift.schemas import RUN, RUN_LINK
+from boardsift.session import materialize
+from boardsift.sources.runs import table_by_run
 from boardsift.sources.stored import StoredTable
-from boardsift.sources.tables import dates_in, on_dates
 from boardsift.streaming.feed import Feed
 
 
 def link_loads(spark: SparkSession, output: str) -> StoredTable:
     """The table that `stream_link_loads` maintains."""
-    return StoredTable(spark, f"{output}/link_loads", key=["search_id", "link"])
+    return StoredTable(spark, f"{output}/link_loads", ["search_id", "link"], ["run_date"])
 
 
 def stream_link_loads(
@@ -26,14 +27,15 @@ def stream_link_loads(
     """Keep `link_loads` current: each link shown, and its first load within `wait_minutes`.
 
     Either side may arrive first, and arbitrarily late, which a watermarked join of two streams
-    would lose. So both are kept in `link_events`, and each delivery matches its own links anew.
+    would lose. So both are kept in `link_events`, and each delivery reads only its own runs there
+    and matches its own links anew.
     """
 
     def update(captures: DataFrame, batch: str) -> None:
-        events = StoredTable(feed.spark, f"{output}/link_events", partition_by=["run_date"])
-        loads = read_loads(captures, board, detail_parts=TITLE_ONLY)
-        arrived = events.read_commit(events.append(link_events(loads), batch))
-        known = having_keys(on_dates(events.read(), dates_in(arrived)), arrived.select(*RUN_LINK))
+        events = table_by_run(feed.spark, f"{output}/link_events")
+        arrived = materialize(link_events(read_loads(captures, board, detail_parts=TITLE_ONLY)))
+        events.append(arrived, batch)
+        known = having_keys(events.read_around(arrived), arrived.select(*RUN_LINK))
         link_loads(feed.spark, output).replace(match_loads(known, wait_minutes), batch=batch)
 
     return [feed.for_each_batch(feed.read("captures"), "link_loads", update)]
@@ -74,6 +76,7 @@ def match_loads(events: DataFrame, wait_minutes: int) -> DataFrame:
         .select(*moment, "next")
     )
     return look_up(events.where(shown).distinct(), next_loads, moment, "left").select(
+        "run_date",
         F.col("capture_id").alias("search_id"),
         "link",
         F.col("next.load_id").alias("detail_id"),

@@ -18,8 +18,8 @@ from boardsift.operators.pages import got_through, read_loads, usable_details
 from boardsift.plans.quarantine import set_aside_captures
 from boardsift.schemas import POSTING_FIELDS, RUN, RUN_LINK, SIGHTING
 from boardsift.session import materialize
+from boardsift.sources.runs import table_by_run
 from boardsift.sources.stored import StoredTable
-from boardsift.sources.tables import dates_in, on_dates
 from boardsift.streaming.feed import Feed
 
 
@@ -34,15 +34,16 @@ def stream_postings(
     """Update `live_postings` after each delivery of captures, and quarantine the invalid ones.
 
     No capture is too late, so parsed pages are kept in a table, `parsed_pages`, and not in
-    streaming state. Each page is parsed once, and a delivery rewrites only the links it affects.
+    streaming state. Each page is parsed once. A delivery reads only the pages of its own runs, and
+    rewrites only the links it affects.
     """
 
     def update(captures: DataFrame, batch: str) -> None:
         set_aside_captures(captures, output)
-        pages = StoredTable(feed.spark, f"{output}/parsed_pages", partition_by=["run_date", "kind"])
-        loads = read_loads(only_listed(captures, searches), board).where(got_through())
-        arrived = pages.read_commit(pages.append(loads, batch))
-        known = on_dates(pages.read(), dates_in(arrived))
+        pages = table_by_run(feed.spark, f"{output}/parsed_pages", sort_by=["kind"])
+        arrived = materialize(read_loads(only_listed(captures, searches), board).where(got_through()))
+        pages.append(arrived, batch)
+        known = pages.read_around(arrived)
 
         affected = materialize(_affected_links(arrived, known))
         details = usable_details(having_keys(known, affected.withColumnRenamed("link", "url")))

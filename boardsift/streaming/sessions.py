@@ -1,68 +1,60 @@
 """Follow each run's progress as sessions of loading, which show stalls and second starts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardsift.functions.times import minute_number
 from boardsift.schemas import RUN
 from boardsift.sources.stored import StoredTable
-from boardsift.sources.tables import dates_in, on_dates
-from boardsift.streaming.feed import ARRIVAL_HORIZON, Feed, count_once
+from boardsift.streaming.feed import Feed, first_deliveries
 
 _COUNTS = ("n_loads", "n_searches", "n_retries")
 
 
 def load_sessions(spark: SparkSession, output: str) -> StoredTable:
     """The table that `stream_load_sessions` maintains."""
-    return StoredTable(spark, f"{output}/load_sessions", key=RUN)
+    return StoredTable(spark, f"{output}/load_sessions", RUN, ["run_date"])
 
 
-def stream_load_sessions(
-    feed: Feed, output: str, gap_minutes: int = 5, horizon: str | None = ARRIVAL_HORIZON
-) -> list[StreamingQuery]:
+def stream_load_sessions(feed: Feed, output: str, gap_minutes: int = 5) -> list[StreamingQuery]:
     """Keep `load_sessions` current. A pause of more than `gap_minutes` starts a new session.
 
     The stream counts loads per time slot as long as the gap, so no session can end inside a slot
     and even the largest run comes down to a few hundred rows. Sessions are put together from
     those slots after each delivery, which lets a late capture join two of them.
     """
-    captures = feed.read("captures").select(
-        "capture_id", *RUN, "kind", "attempt", "captured_at", "stored_at"
-    )
-    slots = (
-        count_once(captures.dropna(), horizon)
-        .groupBy(*RUN, F.floor(minute_number(F.col("captured_at")) / gap_minutes).alias("slot"))
-        .agg(
-            F.min("captured_at").alias("first_load"),
-            F.max("captured_at").alias("last_load"),
-            F.count("*").alias("n_loads"),
-            F.count_if(F.col("kind") == "search").alias("n_searches"),
-            F.count_if(F.col("attempt") > 0).alias("n_retries"),
+
+    def by_slot(stretches: DataFrame) -> DataFrame:
+        return _joined_up(stretches.groupBy(*RUN, "slot"))
+
+    def update(captures: DataFrame, batch: str) -> None:
+        loads = first_deliveries(captures, f"{output}/session_captures", batch).select(
+            *RUN,
+            F.floor(minute_number(F.col("captured_at")) / gap_minutes).alias("slot"),
+            F.col("captured_at").alias("first_load"),
+            F.col("captured_at").alias("last_load"),
+            F.lit(1).alias("n_loads"),
+            (F.col("kind") == "search").cast("int").alias("n_searches"),
+            (F.col("attempt") > 0).cast("int").alias("n_retries"),
         )
-    )
+        slots = StoredTable(feed.spark, f"{output}/load_slots", [*RUN, "slot"], ["run_date"])
+        slots.merge(by_slot(loads), by_slot, batch)
+        touched = slots.read_around(loads).join(loads.select(*RUN).distinct(), list(RUN), "left_semi")
+        load_sessions(feed.spark, output).replace(_sessions(touched, gap_minutes), batch=batch)
+
+    captures = feed.read("captures").select("capture_id", *RUN, "kind", "attempt", "captured_at")
+    return [feed.for_each_batch(captures.dropna(), "load_sessions", update)]
 
-    def update(changed: DataFrame, _: str) -> None:
-        counted = StoredTable(feed.spark, f"{output}/load_slots", key=[*RUN, "slot"])
-        days = dates_in(counted.read_commit(counted.replace(changed)))
-        sessions = load_sessions(feed.spark, output)
-        if days or not sessions.exists():
-            sessions.replace(_sessions(on_dates(counted.read(), days), gap_minutes))
 
-    return [feed.for_each_batch(slots, "load_sessions", update, output_mode="update")]
+def _joined_up(stretches: GroupedData) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in _COUNTS)
+    return stretches.agg(F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"), *totals)
 
 
 def _sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:
     in_order = Window.partitionBy(*RUN).orderBy("slot")
     pause = F.col("first_load") - F.lag("last_load").over(in_order)
-    return (
-        slots.withColumn("resumed", pause > F.make_dt_interval(mins=F.lit(gap_minutes)))
-        .withColumn("session_no", F.count_if("resumed").over(in_order))
-        .groupBy(*RUN, "session_no")
-        .agg(
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-            *(F.sum(name).alias(name) for name in _COUNTS),
-        )
-        .drop("session_no")
-    )
+    resumed = slots.withColumn("resumed", pause > F.make_dt_interval(mins=F.lit(gap_minutes)))
+    numbered = resumed.withColumn("session_no", F.count_if("resumed").over(in_order))
+    return _joined_up(numbered.groupBy(*RUN, "session_no")).drop("session_no")

@@ -13,7 +13,7 @@ from boardsift.streaming.feed import Feed
 
 def live_main_table(spark: SparkSession, output: str) -> StoredTable:
     """The table that `stream_main_table` maintains."""
-    return StoredTable(spark, f"{output}/live_main", key=["ad_key"])
+    return StoredTable.by_hash(spark, f"{output}/live_main", "ad_key")
 
 
 def stream_main_table(feed: Feed, output: str) -> list[StreamingQuery]:

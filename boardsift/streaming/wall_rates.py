@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boardsift.board import DEFAULT_BOARD, Board
 from boardsift.operators.pages import is_valid, read_titles
 from boardsift.sources.stored import StoredTable
-from boardsift.streaming.feed import ARRIVAL_HORIZON, Feed, count_once
+from boardsift.streaming.feed import Feed, first_deliveries
 
 WINDOW, SLIDE = "30 minutes", "10 minutes"
 
@@ -18,11 +18,7 @@ def wall_rates(spark: SparkSession, output: str) -> StoredTable:
 
 
 def stream_wall_rates(
-    feed: Feed,
-    output: str,
-    board: Board = DEFAULT_BOARD,
-    late_hours: int = 6,
-    horizon: str | None = ARRIVAL_HORIZON,
+    feed: Feed, output: str, board: Board = DEFAULT_BOARD, late_hours: int = 6
 ) -> list[StreamingQuery]:
     """Keep `wall_rates` current per kind of page and sliding window of load time.
 
@@ -33,19 +29,21 @@ def stream_wall_rates(
     delay = F.col("stored_at") - F.col("captured_at")
     is_late = delay > F.make_dt_interval(hours=F.lit(late_hours))
 
-    loads = read_titles(captures.where(~is_late), board)
-    rates = (
-        count_once(loads.select("capture_id", "stored_at", "captured_at", "kind", "blocked"), horizon)
-        .groupBy(F.window("captured_at", WINDOW, SLIDE), "kind")
-        .agg(F.count("*").alias("n_loads"), F.count_if("blocked").alias("n_walls"))
-        .select(F.col("window.start").alias("window_start"), "kind", "n_loads", "n_walls")
-        .withColumn("wall_rate", F.col("n_walls") / F.col("n_loads"))
-    )
+    def added_up(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("window_start", "kind").agg(*(F.sum(name).alias(name) for name in ("n_loads", "n_walls")))
+        return totals.withColumn("wall_rate", F.col("n_walls") / F.col("n_loads"))
 
-    def upsert(changed: DataFrame, _: str) -> None:
-        wall_rates(feed.spark, output).replace(changed)
+    def update(loads: DataFrame, batch: str) -> None:
+        counts = first_deliveries(loads, f"{output}/counted_captures", batch).select(
+            F.window("captured_at", WINDOW, SLIDE)["start"].alias("window_start"),
+            "kind",
+            F.lit(1).alias("n_loads"),
+            F.col("blocked").cast("int").alias("n_walls"),
+        )
+        wall_rates(feed.spark, output).merge(added_up(counts), added_up, batch)
 
+    loads = read_titles(captures.where(~is_late), board).select("capture_id", "run_date", "captured_at", "kind", "blocked")
     return [
-        feed.for_each_batch(rates, "wall_rates", upsert, output_mode="update"),
+        feed.for_each_batch(loads, "wall_rates", update),
         feed.append_to(captures.where(is_late), output, "late_captures"),
     ]

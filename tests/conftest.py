@@ -1,10 +1,13 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
+from boardsift.catalog import QUERIES
 from boardsift.session import build_session
 from tests.awkward import given_and_awkward
+from tests.support import rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the input tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -44,3 +49,17 @@ def mixed_tables(data_root, tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "out put")
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> str:
+    """An address for `tmp_path` that resolves only through the session's Hadoop settings."""
+    name = f"store{uuid.uuid4().hex}"
+    spark.conf.set(f"fs.viewfs.mounttable.{name}.link./bucket", tmp_path.as_uri())
+    return f"viewfs://{name}/bucket"
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Run a ready-made query on the given rows of input tables, and return its rows in sorted order."""
+    return lambda name, **tables: rows(QUERIES[name](spark, write_tables(tmp_path_factory.mktemp("tables"), **tables)))

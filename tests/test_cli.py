@@ -14,10 +14,10 @@ from tests.support import DAY, detail, posting_html, search, values, write_table
 # Everything that a command hands its work to.
 WORKERS = """
     Tables StoredTable read_stored scan_captures on_dates current_records backfill daily ingest main_table
-    posting_index reports uploads versions distinct_counts walls alerts link_loads postings sessions wall_rates
+    posting_index reports retirement uploads versions distinct_counts walls alerts link_loads postings sessions wall_rates
     stream_main_table
 """.split()
-NEEDED = {"--output": "--output o", "--source": "--source s", "--table": "--table t", "--checkpoint": "--checkpoint c"}
+NEEDED = {option: f"{option} x" for option in ("--output", "--source", "--table", "--checkpoint", "--store", "--history")}
 
 
 @pytest.mark.parametrize("command", [name for name in _COMMANDS if name != "query"])
@@ -42,6 +42,8 @@ def test_one_job_feeds_the_next(spark, tmp_path, capsys):
         f"merge-runs --input past_postings={out}/postings --output {out}",
         f"export-documents --input past_postings={out}/postings --output {out}/tree/site",
         f"report-documents --documents {out}/tree --keep-reposts --output {out}",
+        f"report-documents --documents {out}/documents --installation site --output {out}",
+        f"export-sheets --table {out}/main --output {out}/sheets",
         f"compact --table {out}/document_reports",
         f"show --table {out}/document_reports --save {out}/sheet --save-as csv",
         f"query search_requests {data}",

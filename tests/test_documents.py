@@ -1,5 +1,6 @@
 """JSON result documents. The broken bodies and odd names in here are made up for the tests."""
 
+import hashlib
 import json
 from pathlib import Path
 
@@ -9,11 +10,20 @@ from pyspark.sql import functions as F
 
 from boardsift.operators.documents import current_records, decode_uploads, index_records
 from boardsift.plans.quarantine import upload_quarantine
-from boardsift.plans.uploads import apply_uploads, export_documents, load_documents, read_run_results
+from boardsift.plans.reports import report_documents
+from boardsift.plans.uploads import (
+    apply_uploads,
+    export_documents,
+    list_objects,
+    load_documents,
+    put_documents,
+    read_run_results,
+)
 from boardsift.schemas import POSTING_FIELDS, RUN
-from boardsift.sources import files
 from boardsift.sources.documents import read_run_documents, read_written_documents, write_run_documents
-from tests.support import DAY, record, rows, table, upload, values
+from boardsift.sources.paths import SharedPath
+from boardsift.sources.stored import StoredTable, read_stored
+from tests.support import DAY, final_plan, record, rows, table, upload, values
 
 NAME = "job-run-20240310-cook.json"
 ODD_KEYWORDS = ["ui/ux", "../up", "c++ & r#", "100% a%2Fb", "É 中:文?*", " a\\b\n", "x.gz", "[a]{b}"]
@@ -61,9 +71,17 @@ def test_record_values_are_decoded_leniently(spark):
     ]
 
 
-def test_document_is_plain_json_in_order_even_when_written_in_parts(spark, output):
+def test_numbers_keep_their_text(spark):
+    numbers = ["12345678.5", "3900000001.0", "1.10", "-0.0", "1e3", "2.50E-07", "123456789012345678901234567890"]
+    entries = (f'"{at}": {{"job_id": {number} , "company": "5, \\\\\\": 1.0}}"}}' for at, number in enumerate(numbers))
+    unsound = [upload(body, f"{at}/{NAME}") for at, body in enumerate(['{0: {}}', '{"0": {"link": 01}}', '{"0": {"link": 1.}}'])]
+    records = current_records(table(spark, "run_files", [upload(f"{{{', '.join(entries)}}}"), *unsound]))
+    assert rows(records, "idx", "job_id", "company") == [(at, number, '5, \\": 1.0}') for at, number in enumerate(numbers)]
+
+
+def test_document_is_plain_json_in_order(spark, output):
     records = table(spark, "past_postings", [record(str(n), level="", company=None) for n in range(25)])
-    assert write_run_documents(index_records(records), output, entries_per_task=4) == 1
+    assert write_run_documents(index_records(records), output) == 1
     assert [file.name for file in Path(output).iterdir()] == [NAME]
     document = json.loads(Path(output, NAME).read_text())
     assert [(idx, entry["job_id"]) for idx, entry in document.items()] == [(str(n), str(n)) for n in range(25)]
@@ -82,7 +100,7 @@ def test_any_keyword_and_text_survive_both_readers(spark, tmp_path):
     written = read_written_documents(spark, folder)
     assert values(written, "file_name") == sorted(f"job-run-20240310-{word}.json" for word in ODD_KEYWORDS)
     assert rows(written, *POSTING_FIELDS) == rows(records, *POSTING_FIELDS)
-    tree = read_run_documents(spark, str(Path(folder).parent))
+    tree = read_run_documents(spark, str(Path(folder).parent), escaped=True)
     assert rows(tree, *RUN, *POSTING_FIELDS) == rows(records, *RUN, *POSTING_FIELDS)
 
 
@@ -96,40 +114,73 @@ def test_failed_export_leaves_the_old_document_whole(spark, output):
     assert {file.name: file.read_text() for file in Path(output).iterdir()} == {NAME: before}
 
 
-def test_tasks_that_die_while_writing_lose_and_double_nothing(spark, output, monkeypatch):
-    read_rows = files._rows
-
+def test_tasks_that_die_lose_and_double_nothing(spark, output):
     def dying(batches):
-        for number, row in enumerate(read_rows(batches)):
-            if number == 5 and TaskContext.get().attemptNumber() == 0:
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
                 raise OSError("lost")
-            yield row
 
-    monkeypatch.setattr(files, "_rows", dying)
-    records = table(spark, "past_postings", [record(str(n), keyword=f"k{n % 9}") for n in range(144)])
-    assert write_run_documents(index_records(records), output, entries_per_task=4) == 9
+    records = index_records(table(spark, "past_postings", [record(str(n), keyword=f"k{n % 9}") for n in range(144)]))
+    assert write_run_documents(records.mapInArrow(dying, records.schema), output) == 9
     assert [len(json.loads(file.read_text())) for file in Path(output).iterdir()] == [16] * 9
     assert rows(read_written_documents(spark, output), "job_id") == rows(records, "job_id")
 
 
-def test_loading_a_tree_twice_adds_nothing(spark, tmp_path, output):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_tree_of_plain_files_loads_whole_and_only_once(spark, tmp_path, store, output, is_mounted):
+    sound = '{"1": {"link": "y"}}'
     bodies = {
-        f"a/{NAME}": '{"0": {"link": "x"},\n "7": {}}', "a/job-run-20240310-ui/ux.json": '{"1": {"link": "y"}}',
+        f"a/{NAME}": '{"0": {"link": "x"},\n "7": {}}', "a/job-run-20240310-ui/ux.json": sound, f"_x/{NAME}": sound,
+        "a/job-run-20240310-c#/.net.json": sound, "a/job-run-20240310-a%2Fb.json": sound,
         f"b/{NAME}": "null", f"c/{NAME}": "", f"d/{NAME}": '{"0": {', "notes.txt": "", "a/.hidden": "",
-        "old.gz": "not packed",
+        "old.gz": "not packed", f"_staging-{'0' * 32}/{NAME}": sound,
     }
     for name, body in bodies.items():
         (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "tree" / name).write_text(body)
     for _ in range(2):
-        records = load_documents(spark, str(tmp_path / "tree"), output).read()
-    assert rows(records, "keyword", "idx", "link") == [("cook", 0, "x"), ("cook", 7, None), ("ui/ux", 1, "y")]
+        records = load_documents(spark, f"{tmp_path if is_mounted else store}/tree", output).read()
+    assert rows(records, "folder", "keyword", "idx", "link") == [
+        ("_x", "cook", 1, "y"), ("a", "a%2Fb", 1, "y"), ("a", "c#/.net", 1, "y"), ("a", "cook", 0, "x"),
+        ("a", "cook", 7, None), ("a", "ui/ux", 1, "y"),
+    ]
     assert rows(upload_quarantine(spark, output).read(), "object_key", "reason", "body") == [
-        (f"c/{NAME}", "corrupt", ""), (f"d/{NAME}", "corrupt", '{"0": {'), ("notes.txt", "bad_name", ""),
-        ("old.gz", "bad_name", "not packed"),
+        ("a/.hidden", "bad_name", ""), (f"c/{NAME}", "corrupt", ""), (f"d/{NAME}", "corrupt", '{"0": {'),
+        ("notes.txt", "bad_name", ""), ("old.gz", "bad_name", "not packed"),
     ]
 
 
+def test_documents_are_cleaned_inside_their_rows(spark, output, monkeypatch):
+    plans, replace = [], StoredTable.replace
+    monkeypatch.setattr(StoredTable, "replace", lambda own, new, *rest: plans.append(final_plan(new)) or replace(own, new, *rest))
+    entries = {"10": {"company": "B"}, "2": {"company": "B"}, "3": {"link": "x"}, "4": {"level": ""}, "11": {"company": "A"}}
+    uploads = table(spark, "run_files", [upload(json.dumps(entries))])
+    for switches, order, counts in (((True, True), [11, 2, 4], (1, 1, 3)), ((False, False), [11, 2, 10, 4, 3], (0, 0, 5))):
+        stored = report_documents(uploads, output, *switches)
+        assert rows(stored.read(), "row_no", "idx") == list(enumerate(order, 1))
+        assert rows(read_stored(spark, f"{stored.path}_counts"), "n_empty", "n_reposts", "n_left") == [counts]
+    assert not any("Exchange" in plan for plan in plans)
+
+
+def test_uploads_reach_a_store_byte_for_byte_even_after_a_stop(spark, tmp_path, store, output, monkeypatch):
+    bodies = {f"a/job-run-20240310-{word}.json": '{"0": {"link": "é"}}' for word in [*ODD_KEYWORDS, "c#/.net", "x//y"]}
+    old = [*(upload(body, key) for key, body in bodies.items()), upload("{}", f"b/{NAME}"), upload("null\r\n", f"c/{NAME}")]
+    new = [upload(" null ", f"b/{NAME}", at=1), upload("{", f"c/{NAME}", at=1), upload("{}", "notes.txt")]
+    put_documents(table(spark, "run_files", old), store, "p/q", output)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(SharedPath, "move_to", lambda *_: 1 / 0)
+        put_documents(table(spark, "run_files", new), store, "p/q", output)
+    assert [put_documents(table(spark, "run_files", batch), store, "p/q", output) for batch in (new, old)] == [1, 0]
+
+    bodies |= {f"b/{NAME}": " null ", f"c/{NAME}": "null\r\n"}
+    assert rows(list_objects(spark, store, "p/q")) == sorted(
+        (f"p/q/{key}", len(body.encode()), hashlib.sha256(body.encode()).hexdigest()) for key, body in bodies.items()
+    )
+    assert (tmp_path / "p/q/a/job-run-20240310-ui/ux.json").exists()
+    assert values(upload_quarantine(spark, output).read(), "reason") == ["bad_name", "corrupt"]
+
+
 def test_sound_uploads_replace_their_run_and_old_batches_change_nothing(spark, output):
     old = [upload('{"0": {"link": "old"}, "1": {"link": "old"}}', f"{site}/{NAME}") for site in "abcd"]
     new = [

@@ -1,5 +1,6 @@
 """The batch jobs when they are repeated, restarted, or fed late and overlapping batches."""
 
+import csv
 import json
 from datetime import datetime
 from pathlib import Path
@@ -10,14 +11,16 @@ import pytest
 from boardsift.board import DEFAULT_BOARD
 from boardsift.plans import daily
 from boardsift.plans.backfill import backfill_postings
-from boardsift.plans.ingest import ingest_captures, ingest_receipt
-from boardsift.plans.main_table import main_table, merge_batch, merge_sheets
+from boardsift.plans.ingest import capture_table, ingest_captures, ingest_receipt
+from boardsift.plans.main_table import export_sheets, main_table, merge_batch, merge_sheets
 from boardsift.plans.posting_index import read_posting_index, upsert_batch
 from boardsift.plans.quarantine import capture_quarantine
-from boardsift.plans.reports import report_captures
+from boardsift.plans.reports import report_captures, report_folder
+from boardsift.plans.retirement import retire_captures
 from boardsift.plans.versions import merge_versions, read_versions
-from boardsift.sources.runs import read_runs
-from boardsift.sources.stored import read_stored
+from boardsift.sources.runs import read_runs, table_by_run
+from boardsift.sources.sheets import read_sheets
+from boardsift.sources.stored import StoredTable, read_stored
 from boardsift.sources.tables import scan_captures
 from tests.support import (
     DAY,
@@ -65,12 +68,52 @@ def test_daily_run_writes_everything_and_a_rerun_replaces_only_its_own(spark, ou
     assert [file.name for file in Path(output, "messages").iterdir()] == ["2024-03-10.txt"]
 
     daily.publish_documents(collection(spark, [search()], [DAY], listed=["cook", "baker"]), log, output)
-    assert {file.name: len(json.loads(file.read_text())) for file in documents.iterdir()} == {
-        "job-run-20240310-cook.json": 0, "job-run-20240311-cook.json": 1,
-    }
+    assert [file.name for file in documents.iterdir()] == ["job-run-20240311-cook.json"]
+    assert [file.name for file in Path(output, "withdrawn_documents").glob("*/*")] == ["job-run-20240310-cook.json"]
     assert rows(read_stored(spark, f"{output}/failed_fetches"), "keyword", "reason") == [("baker", "never_loaded")]
     assert read_stored(spark, f"{output}/extraction_issues").isEmpty()
-    assert "total of 0 jobs" in Path(output, "messages", "2024-03-10.txt").read_text()
+    assert Path(output, "messages", "2024-03-10.txt").read_text().split("\n") == [
+        "Completed run with total of 0 jobs retrieved", "Start time: 2024-03-10:2000", "End time: 2024-03-10:2130", "",
+        "ExampleJobs Summary",
+    ]
+
+
+def test_daily_documents_on_a_store_can_be_cleaned_where_they_lie(spark, store):
+    keywords = ["cook/1", "cook%2F1"]
+    links = {keyword: f"/{keyword.lower()}" for keyword in keywords}
+    captures = [page for word, link in links.items() for page in (search(link, keyword=word), detail(link, keyword=word))]
+    daily.publish_documents(collection(spark, captures, listed=keywords), table(spark, "run_log", []), store)
+    reports = report_folder(spark, f"{store}/documents", "home", store).read()
+    assert rows(reports, "folder", "keyword", "row_no", "link") == sorted(("home", word, 1, link) for word, link in links.items())
+
+
+def test_retiring_moves_old_runs_once_even_after_a_stop(spark, output, monkeypatch):
+    old = [*run("A", "B"), detail("/cook-invalid", None)]
+    pages, history = capture_table(spark, output), table_by_run(spark, f"{output}/history")
+    pages.append(table(spark, "captures", [*old, *run("C", keyword="unlisted"), *run("D", run_date=day(1)), search(run_date=day(4))]))
+    history.append(table(spark, "past_postings", [record("10000001", company="Held")]))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(StoredTable, "replace", lambda *_, **__: 1 / 0)
+        retire_captures(pages, history, searches(spark, "cook"))
+    assert pages.read().count() == 9
+
+    freed = sum(len(capture["html"] or "") for capture in old)
+    assert [values(retire_captures(pages, history, searches(spark, "cook")), "freed_bytes") for _ in range(2)] == [[freed], []]
+    assert values(history.read(), "company") == ["B", "Held"]
+    assert set(rows(pages.read(), "run_date", "keyword")) == {(DAY, "unlisted"), (day(1), "cook"), (day(4), "cook")}
+    assert any("commit=1/run_date=2024-03-10/part=cook" in folder for folder in pages.unused_folders())
+
+
+def test_sheets_keep_every_sign_and_a_new_export_replaces_the_old(spark, output):
+    texts = ['"a", b\r\nc\rd\n', " 007 \\", "é 🚀\x00", '""']
+    folder = export_sheets(table(spark, "past_postings", [record(text, level="") for text in texts]), output, rows_per_sheet=3)
+    assert rows(read_sheets(spark, output), "sheet_no", "row_no", "job_id", "level", "date_logged") == [
+        (at // 3 + 1, at % 3 + 1, text, None, DAY) for at, text in enumerate(texts)
+    ]
+    with Path(folder, "sheet-000001.csv").open(newline="", encoding="utf-8") as sheet:
+        assert [row["job_id"] for row in csv.DictReader(sheet)] == texts[:3]
+    export_sheets(table(spark, "past_postings", []), output)
+    assert rows(read_sheets(spark, output)) == []
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
@@ -158,7 +201,7 @@ def test_index_ignores_overlaps_and_blank_pages(spark, output):
     known, blank, nameless = record("1", 1, company="Known"), record("1", 2, descriptions=None), record(None, 1)
     late = record("1", 1, keyword="baker")
     earlier = [record("1"), record("01", descriptions=None)]
-    for batch in ([blank, known, known, nameless], earlier, [known, late, nameless]):
+    for batch in ([blank, known, known, nameless], earlier, [late, nameless], [known]):
         upsert_batch(table(spark, "past_postings", batch), output)
     assert rows(read_posting_index(spark, output), "job_id", "first_date", "last_date", "sightings", "company") == [
         ("01", DAY, DAY, 1, "Acme"), ("1", DAY, day(2), 4, "Known"),

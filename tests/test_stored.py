@@ -4,9 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from boardsift.session import shared_folder
-from boardsift.sources.stored import StoredTable, read_stored
-from tests.support import rows
+from boardsift.session import configured, shared_folder
+from boardsift.sources.stored import MAX_LAYERS, StoredTable, read_stored
+from tests.support import final_plan, rows
 
 
 def pairs(spark, *entries):
@@ -56,7 +56,7 @@ def test_table_works_without_the_folders_that_compaction_lists(spark, output):
     stored.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")), batch="first")
     stored.replace(pairs(spark, (1, "new")), cleared=pairs(spark, (2, "")))
     unused = stored.compact()
-    assert len(unused) == 3
+    assert [folder.rpartition("/")[2] for folder in unused] == ["commit=1", "commit=2"]
     for folder in unused:
         shutil.rmtree(folder)
     stored.replace(pairs(spark, (1, "replayed")), batch="first")
@@ -64,6 +64,46 @@ def test_table_works_without_the_folders_that_compaction_lists(spark, output):
     assert rows(stored.read()) == [(1, "new"), (3, "later")]
 
 
+def rows_scanned(frame) -> int:
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))
+
+
+def test_a_late_small_merge_reads_no_more_than_an_early_one(spark, output):
+    def counts(*bounds):
+        return spark.range(*bounds).select(F.col("id").alias("key"), F.lit(1).cast("long").alias("n"))
+
+    stored, scanned = StoredTable.by_hash(spark, output, "key"), []
+    stored.replace(counts(4000))
+    for batch in range(2, 31):
+        stored.merge(counts(0, 2), lambda both: both.groupBy("key").agg(F.sum("n").alias("n")))
+        if batch in (2, 30):
+            with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+                scanned.append(rows_scanned(stored.read_keys(counts(0, 2))))
+    assert scanned[1] <= scanned[0] + 4 * MAX_LAYERS
+    assert len(stored.read_keys(counts(0, 2)).inputFiles()) <= 2 * MAX_LAYERS
+    assert rows(stored.read()) == [(key, 30 if key < 2 else 1) for key in range(4000)]
+
+
+def test_merging_layers_keeps_what_was_added_replaced_and_cleared(spark, output):
+    stored = StoredTable(spark, output, key=["key"])
+    stored.replace(spark.range(1, 5000).select(F.col("id").cast("int").alias("key"), F.md5(F.col("id").cast("string")).alias("value")))
+    expected = rows(stored.read().where("key = 3"))
+    stored.replace(pairs(spark, (1, "new")), cleared=pairs(spark, (2, "")))
+    for number in range(MAX_LAYERS):
+        stored.append(pairs(spark, (3, f"more {number}")))
+    assert rows(stored.read().where("key <= 3")) == [(1, "new"), *expected, *((3, f"more {n}") for n in range(MAX_LAYERS))]
+    assert f"{output}/rows/commit=2" in stored.unused_folders() and f"{output}/rows/commit=1" not in stored.unused_folders()
+
+
+def test_a_table_whose_partitions_are_its_keys_is_read_without_a_join(spark, output):
+    stored = StoredTable(spark, output, key=["value"], spread_by="value")
+    stored.replace(pairs(spark, (1, "a/b"), (2, "a:b"), (3, "c")))
+    stored.replace(pairs(spark, (4, "a/b")), cleared=pairs(spark, (9, "c")))
+    assert rows(stored.read()) == [(2, "a:b"), (4, "a/b")] and "Join" not in final_plan(stored.read())
+
+
 def test_other_columns_or_another_layout_are_refused(spark, output):
     with pytest.raises(FileNotFoundError):
         read_stored(spark, output)

@@ -10,7 +10,7 @@ import pytest
 from boardsift.plans.quarantine import capture_quarantine, upload_quarantine
 from boardsift.session import configured
 from boardsift.sources.stored import StoredTable, read_stored
-from boardsift.streaming.alerts import stream_closed_postings, stream_new_posting_alerts
+from boardsift.streaming.alerts import closings, stream_closed_postings, stream_new_posting_alerts
 from boardsift.streaming.feed import Feed
 from boardsift.streaming.link_loads import link_loads, stream_link_loads
 from boardsift.streaming.postings import live_postings, stream_postings
@@ -119,13 +119,40 @@ def test_spell_closes_on_the_third_day_without_a_sighting(spark, deliver, output
     first = [record("gone"), record("gone"), record("kept"), record("open", 2)]
     deliver(stream_closed_postings, "past_postings", first)
     deliver(stream_closed_postings, "past_postings", [record("kept", 3)])
-    assert values(spark.read.parquet(f"{output}/closings"), "job_id") == ["gone"]
+    assert values(closings(spark, output).read(), "job_id") == ["gone"]
     deliver(stream_closed_postings, "past_postings", [record("gone", 4), record("open", 5), record(None, 7)])
-    assert rows(spark.read.parquet(f"{output}/closings")) == [
+    assert rows(closings(spark, output).read()) == [
         ("gone", day(0), day(0), day(3), 1), ("gone", day(4), day(4), day(7), 1), ("kept", day(0), day(3), day(6), 2),
     ]
 
 
+def test_a_late_record_is_counted_or_set_aside(spark, deliver, output):
+    deliver(stream_closed_postings, "past_postings", [record("punctual", 10)])
+    deliver(stream_closed_postings, "past_postings", [record(f"{late} days late", 10 - late) for late in (2, 3, 4)])
+    deliver(stream_closed_postings, "past_postings", [record(None, 20)])
+    assert values(closings(spark, output).read(), "job_id") == ["2 days late", "punctual"]
+    assert values(read_stored(spark, f"{output}/late_records"), "job_id") == ["3 days late", "4 days late"]
+
+
+@pytest.mark.parametrize("job, result, per_load", [(stream_load_sessions, load_sessions, 1), (stream_wall_rates, wall_rates, 3)])
+def test_a_wrong_clock_and_an_old_backlog_lose_no_capture(spark, deliver, output, job, result, per_load):
+    now, year_ahead = detail("now"), detail("ahead", captured_at=minute(600_000))
+    backlog = detail("old", run_date=day(-60), captured_at=minute(-60 * 1440))
+    for delivery in ([now, year_ahead], [detail("next")], [backlog, now]):
+        deliver(job, "captures", delivery)
+    assert sum(values(result(spark, output).read(), "n_loads")) == 4 * per_load
+
+
+@pytest.mark.parametrize("job", [stream_postings, stream_link_loads])
+def test_a_delivery_reads_only_its_own_run(spark, deliver, monkeypatch, job):
+    inputs = {"searches": searches(spark, "cook", "baker")} if job is stream_postings else {}
+    deliver(job, "captures", [search("/cook-1"), search("/baker-1", keyword="baker")], **inputs)
+    scanned, scan = [], StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda *args: scanned.extend(scan(*args).inputFiles()) or scan(*args))
+    deliver(job, "captures", [detail("/cook-1")], **inputs)
+    assert any("part=cook" in file for file in scanned) and not any("part=baker" in file for file in scanned)
+
+
 def test_wall_rates_count_repeats_once_and_set_late_captures_aside(spark, deliver, output):
     wall, clock_ahead = detail("wall", WALL), detail("ahead", captured_at=minute(9000), stored_at=minute(1))
     deliver(stream_wall_rates, "captures", [wall, wall, clock_ahead])
