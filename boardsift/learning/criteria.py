@@ -1,13 +1,18 @@
 """Learn a posting's level and job function from its text, to fill them in where they are missing."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardsift.learning.training import ModelStore, fold, in_fold, posting_tokens, with_features
+from boardsift.learning.training import (
+    ModelStore,
+    classifier,
+    fold,
+    in_fold,
+    most_likely,
+    posting_tokens,
+    with_features,
+)
 from boardsift.operators.history import dated_postings, last_day
 from boardsift.session import materialize
 
@@ -15,8 +20,6 @@ from boardsift.session import materialize
 LEVELS = ("Internship", "Entry level", "Associate", "Mid-Senior level", "Director", "Executive")
 # Postings that first appeared in this many last days are held back to measure a model.
 TEST_DAYS = 14
-# A model tells this many of the commonest values apart; the board itself offers far fewer.
-MAX_CLASSES = 100
 
 
 def predict_level(records: DataFrame, output: str) -> DataFrame:
@@ -38,16 +41,7 @@ def predict_job_function(records: DataFrame, output: str) -> DataFrame:
 
 def classify(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add `predicted` and `confidence` to any rows with `job_title` and `descriptions`."""
-    return _score(with_features(postings, posting_tokens()), model).drop("features")
-
-
-def _score(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
-    if model is None:
-        unknown = {"predicted": "string", "confidence": "double"}
-        return postings.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
-    confidence = F.array_max(vector_to_array("probability"))
-    scored = model.transform(postings)
-    return scored.select(*postings.columns, "predicted", confidence.alias("confidence"))
+    return most_likely(with_features(postings, posting_tokens()), model)
 
 
 def _learn_from_text(records: DataFrame, actual: Column, store: ModelStore) -> DataFrame:
@@ -57,20 +51,13 @@ def _learn_from_text(records: DataFrame, actual: Column, store: ModelStore) -> D
             "job_id", fold(actual, is_recent).alias("fold"), actual.alias("actual"), "features"
         )
     )
-    train = in_fold(postings, "train")
-    commonest = train.groupBy("actual").count().orderBy(F.desc("count"), "actual").limit(MAX_CLASSES)
-    model = None
-    if classes := [row.actual for row in commonest.collect()]:
-        label = F.array_position(F.lit(classes), F.col("actual")) - 1
-        examples = train.where(label >= 0).select("features", label.alias("label"))
-        stages = [
-            LogisticRegression(regParam=1e-3, standardization=False, maxIter=25, tol=1e-3),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
-        ]
-        model = store.train(stages, examples)
+    train, model, commonest = in_fold(postings, "train"), None, None
+    if not train.isEmpty():
+        model = store.train(classifier(train, "actual", regParam=1e-3, maxIter=25, tol=1e-3), train)
+        commonest = model.stages[0].labels[0]
 
-    scored = materialize(_score(postings, model).drop("features"))
-    answers = {"accuracy": F.col("predicted"), "baseline": F.lit(classes[0] if classes else None)}
+    scored = materialize(most_likely(postings, model))
+    answers = {"accuracy": F.col("predicted"), "baseline": F.lit(commonest)}
     store.record(
         in_fold(scored, "test").agg(
             F.count("*").alias("n_test"),

@@ -2,45 +2,33 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardsift.functions.text import lower
 from boardsift.functions.titles import main_part, role_of
-from boardsift.learning.training import ModelStore, posting_tokens, with_features
+from boardsift.learning.training import N_FEATURES, ModelStore, distinct_words, posting_tokens
 from boardsift.operators.history import latest_postings
-from boardsift.operators.joins import look_up
 from boardsift.operators.ordering import top_rows
 from boardsift.session import materialize
 from boardsift.sources.stored import StoredTable
 
-# A word is typical of a role if at least two, and this share, of the role's postings use it.
-TYPICAL_SHARE = 0.15
 TELLING_WORDS = 10
 
 
 def role_clusters(records: DataFrame, output: str, n_clusters: int = 16, seed: int = 0) -> DataFrame:
     """Per posting: its stated job function and its `cluster_id`, by spherical k-means on TF-IDF.
 
-    The table `role_clusters` gets each cluster's size and most telling words.
+    All postings are clustered. The role in the title weighs as much as the whole text, which keeps
+    boilerplate from forming clusters of its own. The table `role_clusters` gets each cluster's size
+    and most telling words.
     """
     spark = records.sparkSession
-    role = lower(role_of(main_part(F.col("job_title"))))
-    postings = materialize(
-        latest_postings(records).select(
-            "job_id", "industry1", role.alias("role"), posting_tokens().alias("words")
-        )
-    )
-    store, model = ModelStore(spark, output, "roles"), None
-    if n_postings := postings.count():
-        examples = materialize(_typical_postings(postings))
-        if examples.count() <= n_clusters:
-            # Titles that tell so few roles apart are of no help, and each text stands for itself.
-            examples = postings.select("words", F.lit(1).alias("weight"))
-        model = store.train(_stages(n_clusters, seed), with_features(examples, F.col("words")))
-
-    assigned = materialize(_assign(with_features(postings, F.col("words")), model))
+    postings = materialize(_with_words(latest_postings(records)).select("job_id", "industry1", "industry2", "role", "words"))
+    store, n_postings = ModelStore(spark, output, "roles"), postings.count()
+    model = store.train(_stages(n_clusters, seed), postings) if n_postings else None
+
+    assigned = materialize(_assign(postings, model))
     StoredTable(spark, f"{output}/role_clusters").overwrite(_describe(assigned, n_postings))
     store.record(_purity(assigned))
     return assigned.select("job_id", "industry1", "cluster_id")
@@ -48,42 +36,38 @@ def role_clusters(records: DataFrame, output: str, n_clusters: int = 16, seed: i
 
 def assign_roles(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add `cluster_id` to any rows with `job_title` and `descriptions`."""
-    return _assign(with_features(postings, posting_tokens()), model)
+    return _assign(_with_words(postings), model).select(*postings.columns, "cluster_id")
+
+
+def _with_words(postings: DataFrame) -> DataFrame:
+    return postings.withColumns({"role": distinct_words(role_of(main_part(F.col("job_title")))), "words": posting_tokens()})
 
 
 def _assign(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
     assigned = model.transform(postings) if model else postings.withColumn("cluster_id", F.lit(0))
-    return assigned.select(*postings.drop("features").columns, "cluster_id")
-
+    return assigned.select(*postings.columns, "cluster_id")
 
-def _typical_postings(postings: DataFrame) -> DataFrame:
-    """Per recurring role: its typical `words`, and its number of postings as `weight`.
 
-    Learning from these keeps boilerplate that a few postings of every role share from forming
-    clusters of its own, and leaves k-means far fewer rows to go over again and again.
-    """
-    sizes = postings.groupBy("role").agg(F.count("*").alias("weight"))
-    uses = postings.select("role", F.explode("words").alias("word")).groupBy("role", "word").count()
-    return (
-        look_up(uses.where(F.col("count") > 1), sizes, ["role"])
-        .where(F.col("count") >= TYPICAL_SHARE * F.col("weight"))
-        .groupBy("role", "weight")
-        .agg(F.collect_list("word").alias("words"))
-    )
+def _unit_vector(words: str) -> list:
+    return [
+        HashingTF(inputCol=words, outputCol=f"{words}_counts", numFeatures=N_FEATURES, binary=True),
+        IDF(inputCol=f"{words}_counts", outputCol=f"{words}_weights"),
+        Normalizer(inputCol=f"{words}_weights", outputCol=f"{words}_unit"),
+    ]
 
 
 def _stages(n_clusters: int, seed: int) -> list:
     return [
-        IDF(inputCol="features", outputCol="weighted"),
+        *_unit_vector("role"),
+        *_unit_vector("words"),
         # An angle needs a vector other than zero, even for a text without a useful word.
         SQLTransformer(statement="SELECT *, 0.001D AS anchor FROM __THIS__"),
-        VectorAssembler(inputCols=["weighted", "anchor"], outputCol="direction"),
+        VectorAssembler(inputCols=["role_unit", "words_unit", "anchor"], outputCol="direction"),
         KMeans(
             k=n_clusters,
             distanceMeasure="cosine",
             seed=seed,
             featuresCol="direction",
-            weightCol="weight",
             predictionCol="cluster_id",
         ),
     ]
@@ -109,9 +93,9 @@ def _describe(assigned: DataFrame, n_postings: int) -> DataFrame:
 
 
 def _purity(assigned: DataFrame) -> DataFrame:
-    """The share of postings with a job function that have their cluster's commonest one."""
+    """The share of postings with all four criteria that have their cluster's commonest job function."""
     return (
-        assigned.dropna(subset="industry1")
+        assigned.dropna(subset=["industry1", "industry2"])
         .groupBy("cluster_id", "industry1")
         .count()
         .groupBy("cluster_id")
