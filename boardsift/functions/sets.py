@@ -18,18 +18,19 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
-def minhash_bands(members: Column | str, bands: int, rows: int) -> Column:
-    """One key per band for a non-empty set. Two sets share a key with chance jaccard ** `rows`."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, rows), dtype=np.uint64) | 1
+def minhash_bands(members: Column | str, bands: Column | int, rows: Column | int) -> Column:
+    """One key per band for a set. Two non-empty sets share a band's key with chance jaccard ** `rows`."""
 
     @F.arrow_udf("array<bigint>")
-    def band_keys(sets: pa.Array) -> pa.Array:
-        hashes = sets.flatten().to_numpy().view(np.uint64)
-        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        keys = np.zeros((len(sets), bands), np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[:, band] += np.minimum.reduceat(hashes * multiplier, starts)
-        offsets = np.arange(0, keys.size + 1, bands, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
-
-    return band_keys(F.transform(members, lambda member: F.xxhash64(member)))
+    def band_keys(sets: pa.Array, all_bands: pa.Array, all_rows: pa.Array) -> pa.Array:
+        hashes = np.split(sets.flatten().to_numpy().view(np.uint64), np.cumsum(sets.value_lengths().to_numpy())[:-1])
+        shapes = list(zip(all_bands.to_pylist(), all_rows.to_pylist()))
+        most = max(own_bands * own_rows for own_bands, own_rows in shapes)
+        multipliers = np.random.default_rng(0).integers(2**64, size=most, dtype=np.uint64) | 1
+        keys = []
+        for own, shape in zip(hashes, shapes):
+            least = np.outer(own, multipliers[: shape[0] * shape[1]]).min(axis=0, initial=2**64 - 1)
+            keys.append(least.reshape(shape).sum(axis=1).view(np.int64))
+        return pa.array(keys, pa.list_(pa.int64()))
+
+    return band_keys(F.transform(members, lambda member: F.xxhash64(member)), F.lit(bands), F.lit(rows))

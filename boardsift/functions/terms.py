@@ -1,5 +1,6 @@
-"""Find which of many literal terms a text contains, in one pass over the text."""
+"""Find which of many literal terms a text contains."""
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -9,50 +10,44 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardsift.session import materialize
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_TERMS = 100_000
-
 
-def term_list(watch_terms: DataFrame) -> list[str]:
-    """The watched terms in code-point order. Every task gets them, so their number is checked."""
-    rows = watch_terms.select("term").orderBy("term").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"A watch list holds at most {MAX_TERMS} terms; split it into several.")
-    return [row.term for row in rows]
+def with_terms(rows: DataFrame, text: str, watch_terms: DataFrame, terms_per_pass: int = 100_000) -> DataFrame:
+    """Add `terms`: the watched terms that the column `text` contains, case included, in code-point order.
 
+    Every task gets the terms, so a long list is matched in several passes of about `terms_per_pass`.
+    """
+    passes = max(1, math.ceil(watch_terms.count() / terms_per_pass))
+    rows = rows.withColumn("terms", F.array().cast("array<string>"))
+    for number in range(passes):
+        some = watch_terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == number).select("term").toArrow()
+        found = _contained(text, some["term"].to_pylist())
+        rows = (materialize(rows) if number else rows).withColumn("terms", F.concat("terms", found))
+    return rows.withColumn("terms", F.sort_array("terms"))
 
-def term_numbers(text: Column | str, terms: Sequence[str]) -> Column:
-    """The ascending positions in `terms` of those that `text` contains, case included.
 
-    An Aho-Corasick automaton finds terms inside words and inside each other, at a cost that does
-    not grow with the number of terms.
-    """
-    everywhere = {number for number, term in enumerate(terms) if not term}
+def _contained(text: str, terms: Sequence[str]) -> Column:
+    """An Aho-Corasick automaton finds terms inside words and inside each other, in one pass over the text."""
+    everywhere = {""}.intersection(terms)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<string>")
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
-        for number, term in enumerate(terms):
-            automaton.add_word(term, number)
+        for term in terms:
+            automaton.add_word(term, term)
         automaton.make_automaton()
 
-        def found_in(value: str | None) -> list[int]:
+        def found_in(value: str | None) -> list[str]:
             if value is None:
                 return []
             hits = automaton.iter(value) if len(automaton) else ()
-            return sorted(everywhere.union(number for _, number in hits))
+            return list(everywhere.union(term for _, term in hits))
 
         for batch in batches:
-            yield pa.array([found_in(value) for value in batch.to_pylist()], pa.list_(pa.int32()))
+            yield pa.array([found_in(value) for value in batch.to_pylist()], pa.list_(pa.string()))
 
     return find_terms(text)
-
-
-def term_table(watch_terms: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The rows of `watch_terms` that are in `terms`, each with its position as `term_no`."""
-    numbered = pa.table(
-        {"term_no": pa.array(range(len(terms)), pa.int32()), "term": pa.array(terms, pa.string())}
-    )
-    return watch_terms.sparkSession.createDataFrame(numbered).join(watch_terms, "term")

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardsift.functions.terms import term_list, term_numbers, term_table
+from boardsift.functions.terms import with_terms
 from boardsift.functions.times import week_start
 from boardsift.operators.history import described, latest_postings
 from boardsift.operators.joins import look_up
@@ -39,38 +39,31 @@ def demand_cube(records: DataFrame) -> DataFrame:
 
 def term_demand_weekly(records: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """Per week and watched term: the share of postings that mention it, its rank and last share."""
-    terms = term_list(watch_terms)
-    # Every posting is given one term more, whose count is then the week's total.
-    any_term = F.lit(len(terms))
-    found = F.array_append(term_numbers("descriptions", terms), any_term)
+    # Every posting is given a null term too, whose count is then the week's total.
+    found = F.array_append("terms", F.lit(None).cast("string"))
     weeks = (
-        described(records)
-        .select(week_start("run_date").alias("week_start"), "job_id", F.explode(found).alias("term_no"))
-        .groupBy("week_start", "term_no")
+        with_terms(described(records).select("run_date", "job_id", "descriptions"), "descriptions", watch_terms)
+        .select(week_start("run_date").alias("week_start"), "job_id", F.explode(found).alias("term"))
+        .groupBy("week_start", "term")
         .agg(F.count_distinct("job_id").alias("n"))
-        .groupBy("week_start")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term_no", "n"))).alias("counts"))
+        .transform(materialize)
     )
-    n_postings = F.coalesce(F.try_element_at("counts", "term_no"), F.lit(0))
+    totals = weeks.where(F.col("term").isNull()).agg(F.collect_list(F.struct("week_start", F.col("n").alias("total"))))
+    n_postings = F.coalesce("n", F.lit(0))
     week_before = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     by_demand = Window.partitionBy("week_start").orderBy(F.desc("n_postings"))
     return (
-        weeks.withColumn("term_no", F.explode(F.sequence(F.lit(0), any_term)))
-        .join(term_table(watch_terms, terms), "term_no")
-        .select(
-            "week_start",
-            "term",
-            n_postings.alias("n_postings"),
-            (n_postings / F.element_at("counts", any_term)).alias("share"),
-        )
+        watch_terms.select("term", F.inline(totals.scalar()))
+        .join(weeks, ["week_start", "term"], "left")
+        .select("week_start", "term", n_postings.alias("n_postings"), (n_postings / F.col("total")).alias("share"))
         .withColumn("previous_share", F.max("share").over(week_before))
         .withColumn("demand_rank", F.rank().over(by_demand).cast("bigint"))
     )
 
 
-def skill_terms(watch_terms: DataFrame) -> list[str]:
-    """The watched terms that are skills, in code-point order."""
-    return term_list(watch_terms.where(F.col("topic").isin(*SKILL_TOPICS)))
+def skill_terms(watch_terms: DataFrame) -> DataFrame:
+    """The watched terms that are skills."""
+    return watch_terms.where(F.col("topic").isin(*SKILL_TOPICS))
 
 
 def skill_bundles(
@@ -80,23 +73,17 @@ def skill_bundles(
 
     `lift` says how much more often a set occurs than it would if its skills were independent.
     """
-    terms = skill_terms(watch_terms)
-    baskets = materialize(
-        latest_postings(records).select(term_numbers("descriptions", terms).alias("items"))
-    )
+    read = with_terms(latest_postings(records).select("descriptions"), "descriptions", skill_terms(watch_terms))
+    baskets = materialize(read.select(F.col("terms").alias("items")))
     n_postings = max(baskets.count(), 2)
     min_postings = max(2, math.ceil(min_support * n_postings))
     # FP-growth turns its share back into a count; half a posting less keeps that count exact.
     frequent = FPGrowth(minSupport=(min_postings - 0.5) / n_postings).fit(baskets).freqItemsets
     sets = materialize(frequent).withColumn("support", F.col("freq") / n_postings)
-    singles = (
-        sets.where(F.size("items") == 1)
-        .select(F.col("items")[0].alias("term_no"), F.col("support").alias("alone"))
-        .join(term_table(watch_terms, terms), "term_no")
-    )
-    members = sets.where(F.size("items") > 1).withColumn("term_no", F.explode("items"))
+    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("term"), F.col("support").alias("alone"))
+    members = sets.where(F.size("items") > 1).withColumn("term", F.explode("items"))
     return (
-        look_up(members, singles, ["term_no"])
+        look_up(members, singles, ["term"])
         .groupBy("items", "freq", "support")
         .agg(F.sort_array(F.collect_list("term")).alias("terms"), F.product("alone").alias("by_chance"))
         .select(

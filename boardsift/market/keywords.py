@@ -1,6 +1,6 @@
 """How well the search list works: what keywords share, add, match and miss."""
 
-from collections import Counter, defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boardsift.functions.text import word_pairs, words
 from boardsift.operators.history import identified, latest_postings
 from boardsift.operators.joins import look_up
-from boardsift.operators.ordering import top_rows
+from boardsift.operators.ordering import number_rows, running_total, top_rows
 from boardsift.session import materialize
 
 # Okapi BM25: how fast repeats of a word stop counting, and how much a text's length matters.
@@ -50,55 +50,25 @@ def keyword_overlap(records: DataFrame) -> DataFrame:
 def keyword_cover(records: DataFrame) -> DataFrame:
     """Order the keywords greedily, each time taking the one that adds the most postings.
 
-    Instead of one Spark job per step, each job checks a guess at the whole order. It counts what
-    every keyword would add at every step; the first wrong step is put right and the rest guessed
-    again. Only those counts, one per keyword and step, leave the cluster.
+    Gains only fall. So a keyword that leads in every uncovered set it belongs to will be taken with
+    just its present gain, whatever is taken before it. Each pass takes all such keywords, and sorting
+    them by gain gives the greedy order. Nothing leaves the cluster.
     """
-    sets = _keyword_sets(records)
-    members = sets.withColumn("keyword", F.explode("keywords"))
-    order: list[str] = []
-    while True:
-        guess = F.lit(order).cast("array<string>")
-        step_no = F.array_min(F.transform("keywords", lambda word: F.array_position(guess, word)))
-        counts = members.groupBy(step_no.alias("step_no"), "keyword").agg(F.sum("n_ids")).collect()
-        if (better := _improve_order(order, counts)) == order:
-            break
-        order = better
-
-    covered = F.sum("n_added").over(Window.orderBy("step_no"))
-    return (
-        sets.groupBy(step_no.cast("int").alias("step_no"))
-        .agg(F.sum("n_ids").alias("n_added"))
-        .select(
-            "step_no",
-            F.element_at(guess, F.col("step_no")).alias("keyword"),
-            "n_added",
-            covered.alias("n_covered"),
-            (covered / sets.agg(F.sum("n_ids")).scalar()).alias("coverage"),
-        )
-    )
-
-
-def _improve_order(order: list[str], counts: list[tuple[int, str, int]]) -> list[str]:
-    """`order` if it is greedy, else an order that is right for at least one step more.
-
-    `counts` says how many postings of each keyword are first covered at each step of `order`.
-    """
-    uncovered, covered_at = Counter(), defaultdict(Counter)
-    for step_no, keyword, n_ids in counts:
-        uncovered[keyword] += n_ids
-        covered_at[step_no][keyword] = n_ids
-    if not order:
-        return sorted(uncovered, key=lambda keyword: (-uncovered[keyword], keyword))
-
-    added = {keyword: covered_at[at + 1][keyword] for at, keyword in enumerate(order)}
-    for at, chosen in enumerate(order):
-        best = min(order[at:], key=lambda keyword: (-uncovered[keyword], keyword))
-        if best != chosen and uncovered[best]:
-            rest = sorted(set(order[at:]) - {best}, key=lambda keyword: (-added[keyword], keyword))
-            return [*order[:at], best, *rest]
-        uncovered.subtract(covered_at[at + 1])
-    return order
+    uncovered = sets = _keyword_sets(records)
+    taken = []
+    while not taken or not uncovered.isEmpty():
+        members = uncovered.withColumn("keyword", F.explode("keywords"))
+        gains = members.groupBy("keyword").agg((-F.sum("n_ids")).alias("rank"))
+        leader = F.min(F.struct("rank", "keyword")).alias("leader")
+        led = materialize(look_up(members, gains, ["keyword"]).groupBy("keywords", "n_ids").agg(leader))
+        leads = led.groupBy("leader").agg(F.sum("n_ids").alias("n_added"))
+        taken.append(leads.where(F.col("n_added") == -F.col("leader.rank")))
+        uncovered = look_up(led, taken[-1], ["leader"], "left_anti").drop("leader")
+
+    steps = reduce(DataFrame.union, taken).select("leader.keyword", "n_added")
+    covered = running_total(number_rows(steps, "step_no", [F.desc("n_added"), "keyword"]), "n_covered", F.col("n_added"), "step_no", [])
+    coverage = F.col("n_covered") / sets.agg(F.sum("n_ids")).scalar()
+    return covered.select(F.col("step_no").cast("int"), "keyword", "n_added", "n_covered", coverage.alias("coverage"))
 
 
 def best_matches(records: DataFrame, searches: DataFrame, count: int = 20) -> DataFrame:

@@ -3,7 +3,9 @@
 Postings with the same company and description are one *text*. MinHash bands put similar texts of a
 company into common buckets. Since one original is enough, the texts in a bucket are not paired up:
 each is compared with the bucket's few earliest, and only those that found nothing go on to the
-next few. Nothing is cut off, and every reported similarity is computed from the words themselves.
+next few. Texts made from one template crowd such buckets without being similar, so after the first pass
+buckets are drawn anew from the words that the company's template lacks. Nothing is cut off, and every reported similarity is computed from the
+words themselves.
 """
 
 from functools import reduce
@@ -23,8 +25,9 @@ MIN_SIMILARITY = 0.8
 # Texts of similarity 0.8 share a bucket 99.7% of the time, and texts of 0.3 do so 0.2% of the time.
 BANDS, BAND_ROWS = 32, 8
 # How many texts of a bucket are tried in each pass. The last number repeats until all are done.
-TRIES = (8, 16, 16, 64, 256)
-PASSES_BEFORE_SPLIT = 2
+TRIES = (1, 16, 16, 64, 256)
+# A pair that is just similar enough expects this many common bands of own words, so 99% of them have one.
+EXPECTED_BANDS = 4.6
 
 
 def reworded_reposts(records: DataFrame) -> DataFrame:
@@ -69,8 +72,8 @@ def _find_originals(texts: DataFrame) -> DataFrame:
 
     findings = []
     for pass_no, tries in enumerate(chain(TRIES, repeat(TRIES[-1]))):
-        if pass_no == PASSES_BEFORE_SPLIT:
-            seekers, offers = _split_by_rare_words(seekers, offers, texts)
+        if split := {1: _regroup_by_own_words, 2: _split_by_rare_words}.get(pass_no):
+            seekers, offers = split(seekers, offers, texts)
         facing = materialize(look_up(seekers, _fronts(offers, tries), ["bucket"]))
         findings.append(materialize(_compare(facing.withColumn("original", F.explode("front")), texts)))
 
@@ -97,14 +100,62 @@ def _fronts(offers: DataFrame, tries: int) -> DataFrame:
     )
 
 
+def _own_words(texts: DataFrame) -> DataFrame:
+    """Per text: the words that most of its company's `texts` lack, and how many others it has."""
+    uses = texts.select("company", "text", F.explode("words").alias("word"))
+    sizes = texts.groupBy("company").agg(F.count("*").alias("crowd"))
+    counts = look_up(uses.groupBy("company", "word").count(), sizes, ["company"])
+    is_own = 2 * F.col("count") <= F.col("crowd")
+    return (
+        look_up(uses, counts, ["company", "word"])
+        .groupBy("company", "text", "crowd")
+        .agg(F.collect_list(F.when(is_own, F.col("word"))).alias("own"), F.count_if(~is_own).alias("template"))
+        .withColumn("size_class", F.floor(F.log(1.25, F.size("own") + 1)))
+    )
+
+
+def _involved(texts: DataFrame, seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    return texts.join(seekers.select("text").union(offers.select("text")).distinct(), "text", "left_semi")
+
+
+def _regroup_by_own_words(seekers: DataFrame, offers: DataFrame, texts: DataFrame) -> list[DataFrame]:
+    """New buckets, from MinHash bands of the words that remain without the company's template.
+
+    Similar texts that share at most t template words, and have u other words between them, agree in at
+    least `MIN_SIMILARITY - (1 - MIN_SIMILARITY) * t / u` of those. The bands are fitted to that bound for
+    each two classes of size. A larger crowd gets more and longer bands, so few strangers meet in it.
+    """
+    own = materialize(_own_words(_involved(texts, seekers, offers)))
+    classes = own.groupBy("company", "crowd", "size_class").agg(
+        F.struct("size_class", F.min(F.size("own")).alias("own"), F.max("template").alias("template")).alias("class")
+    )
+    sides = [classes.select("company", "crowd", F.col("class").alias(role)) for role in ("seeker", "offer")]
+    slack = (1 - MIN_SIMILARITY) * F.least("seeker.template", "offer.template")
+    union = F.greatest("seeker.own", "offer.own", (F.col("seeker.own") + F.col("offer.own") + slack) / (1 + MIN_SIMILARITY))
+    bound, most_bands = F.greatest(MIN_SIMILARITY - slack / union, F.lit(1e-9)), 64 * F.cbrt("crowd")
+    plans = materialize(
+        sides[0].join(sides[1], ["company", "crowd"])
+        .withColumn("rows", F.floor(F.log(EXPECTED_BANDS / most_bands) / F.log(bound)))
+        .withColumn("bands", F.when(F.col("rows") > 0, F.ceil(EXPECTED_BANDS / F.pow(bound, "rows"))).otherwise(1))
+    )
+
+    def divided(members: DataFrame, role: str) -> DataFrame:
+        own_plans = plans.withColumn("size_class", F.col(role)["size_class"])
+        planned = members.drop("bucket").distinct().join(own, "text").join(own_plans, ["company", "size_class"])
+        banded = planned.withColumn("band", F.explode_outer(minhash_bands("own", F.col("bands"), F.col("rows"))))
+        return materialize(banded.withColumn("bucket", F.xxhash64("company", "seeker", "offer", "band")).select(members.columns))
+
+    return [divided(seekers, "seeker"), divided(offers, "offer")]
+
+
 def _split_by_rare_words(seekers: DataFrame, offers: DataFrame, texts: DataFrame) -> list[DataFrame]:
-    """Divide crowded buckets, which texts made from one template fill, without losing a match.
+    """Divide the buckets that are still crowded, as a very long template leaves them, without losing a match.
 
     With words ordered from the rarest, two similar texts share a word that is in about the first
     fifth of the longer and the first ninth of the shorter (prefix filtering, after Xiao et al.,
     "Efficient similarity joins for near duplicate detection", 2008).
     """
-    involved = texts.join(seekers.select("text").union(offers.select("text")), "text", "left_semi")
+    involved = _involved(texts, seekers, offers)
     uses = involved.select("text", "company", F.size("words").alias("size"), F.explode("words").alias("word"))
     n_rarer = F.row_number().over(Window.partitionBy("text").orderBy("count", "word")) - 1
     size, rest = F.col("size"), F.col("size") - F.col("n_rarer")

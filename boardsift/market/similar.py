@@ -1,11 +1,12 @@
 """For each posting, the postings of other companies that ask for nearly the same skills.
 
-Postings are never paired up. Among all postings that have some subset of a posting's skills, those
-with the fewest skills in all are the most similar to it. So every subset keeps a short list of its
-smallest holders, and the best partners of a posting are on the lists of its subsets.
+Postings are never paired up. Among all sets of skills that hold some subset of a posting's skills, the
+smallest are the most similar to it. So every subset keeps a short list of its smallest holders, and the
+best partners of a posting are on the lists of its subsets.
 
-That is exact for postings with up to `EXACT_SKILLS` skills. Larger ones have too many subsets, and
-use each single skill, their whole set, and MinHash samples, which similar sets tend to share.
+A set uses each single skill, and all subsets of a few sketches: its first `SKETCH_SIZE` skills in a
+random order that all sets share. Similar sets have similar sketches, and a small set is its own sketch.
+Only numbers of sets move until the candidates are known.
 """
 
 from collections.abc import Sequence
@@ -14,79 +15,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.functions.sets import jaccard
-from boardsift.functions.terms import term_numbers
+from boardsift.functions.terms import with_terms
 from boardsift.market.demand import skill_terms
 from boardsift.operators.history import latest_postings
 from boardsift.operators.joins import look_up
 from boardsift.operators.ordering import top_rows
 from boardsift.session import materialize
 
-EXACT_SKILLS = 8
-SAMPLE_ORDERS = 64
-SAMPLE_SIZES = (2, 3, 4, 6)
+SKETCH_SIZE, SKETCHES = 7, 3
 
 
 def similar_postings(records: DataFrame, watch_terms: DataFrame, count: int = 5) -> DataFrame:
     """The `count` most similar postings of other companies, by shared skills over skills in either."""
-    skills = term_numbers("descriptions", skill_terms(watch_terms))
-    postings = materialize(
-        latest_postings(records).dropna(subset="company").select("job_id", "company", skills.alias("skills"))
-    ).where(F.size("skills") > 0)
-
-    # Postings with equal skills stand for each other, so all further work is per distinct set.
-    others = postings.select("skills", F.struct("job_id", "company", "skills").alias("other"))
-    sets = materialize(_short_lists(others, "skills", [], count))
-    memberships = sets.withColumn("subset", F.explode(_subsets(F.col("skills"))))
-
-    holders = memberships.select("subset", F.explode("others").alias("other"))
-    smallest_holders = _short_lists(holders, "subset", [F.size("other.skills")], count)
-    candidates = (
-        look_up(memberships.drop("others"), smallest_holders, ["subset"])
-        .select("skills", F.explode("others").alias("other"))
-        .distinct()
+    read = with_terms(latest_postings(records).dropna(subset="company"), "descriptions", skill_terms(watch_terms))
+    skills = F.transform("terms", lambda term: F.xxhash64(term))
+    postings = materialize(read.select("job_id", "company", skills.alias("skills"))).where(F.size("skills") > 0)
+
+    # Postings with equal skills stand for each other. A set has an owner if one company has all of them.
+    members = postings.select("skills", F.col("company").alias("owner"), F.struct("job_id", "company").alias("other"))
+    companies = F.array_distinct("others.company")
+    owner = F.when(F.size(companies) == 1, F.xxhash64(companies)).otherwise(F.xxhash64("skills"))
+    sets = materialize(
+        _short_lists(members, "skills", ["other"], count).withColumns({"set_no": F.xxhash64("skills"), "owner": owner})
     )
-    similarity = jaccard("skills", "other.skills")
-    best = _short_lists(candidates, "skills", [similarity.desc()], count)
+
+    near_sets = _short_lists(_candidates(sets, count), "set_no", [F.desc("other.similarity"), "other"], count)
+    near_postings = (
+        near_sets.select("set_no", F.inline("others"))
+        .join(sets.select(F.col("set_no").alias("other_no"), "others"), "other_no")
+        .select("set_no", "similarity", F.inline("others"))
+        .select("set_no", F.col("company").alias("owner"), F.struct("job_id", "company", "similarity").alias("other"))
+    )
+    best = _short_lists(near_postings, "set_no", [F.desc("other.similarity"), "other"], count)
 
     partners = F.filter("others", lambda other: other["company"] != F.col("company"))
     return (
-        look_up(postings, best, ["skills"])
-        .select("job_id", "skills", F.posexplode(F.slice(partners, 1, count)).alias("at", "other"))
-        .select(
-            "job_id",
-            (F.col("at") + 1).alias("match_no"),
-            F.col("other.job_id").alias("other_id"),
-            similarity.alias("similarity"),
-        )
+        look_up(postings.withColumn("set_no", F.xxhash64("skills")), best, ["set_no"])
+        .select("job_id", F.posexplode(F.slice(partners, 1, count)).alias("at", "other"))
+        .select("job_id", (F.col("at") + 1).alias("match_no"), F.col("other.job_id").alias("other_id"), "other.similarity")
+    )
+
+
+def _candidates(sets: DataFrame, count: int) -> DataFrame:
+    """For each set, the sets on the lists of its subsets, each with its owner and their similarity."""
+    holders = sets.select(
+        F.explode(_subset_keys(F.col("skills"))).alias("subset"), F.col("set_no").alias("other"), "owner", F.size("skills").alias("size")
     )
+    smallest = _short_lists(holders, "subset", ["size", "other"], count).where(F.size("others") > 1)
+    listed = look_up(holders, smallest, ["subset"]).select(F.col("other").alias("set_no"), F.explode("others").alias("other_no"))
+    own, others = sets.select("set_no", "skills"), sets.select("set_no", "skills", "owner").toDF("other_no", "other_skills", "owner")
+    pairs = listed.union(sets.select("set_no", "set_no")).distinct().join(own, "set_no").join(others, "other_no")
+    return pairs.select("set_no", "owner", F.struct("other_no", jaccard("skills", "other_skills").alias("similarity")).alias("other"))
 
 
-def _short_lists(rows: DataFrame, key: str, order: Sequence[Column], count: int) -> DataFrame:
-    """Per `key`, the best `others` in order: enough to leave `count` whichever company is barred.
+def _short_lists(rows: DataFrame, key: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """Per `key`, the best `others` in order: enough to leave `count` whichever `owner` is barred.
 
-    That takes twice `count`, of which no company has more than `count`.
+    That takes twice `count`, of which no owner has more than `count`.
     """
-    order = [*order, "other.job_id"]
-    varied = top_rows(rows, [key, "other.company"], order, count, "place")
+    varied = top_rows(rows, [key, "owner"], order, count, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "other")))["other"]
     return top_rows(varied, [key], order, 2 * count, "place").groupBy(key).agg(in_order.alias("others"))
 
 
-def _subsets(skills: Column) -> Column:
-    n_subsets = F.pow(2, F.size(skills)).cast("int") - 1
-    every_subset = F.transform(
-        F.sequence(F.lit(1), n_subsets),
-        lambda members: F.filter(skills, lambda _, at: F.getbit(members, at) == 1),
-    )
+def _subset_keys(skills: Column) -> Column:
+    """A subset's key is the exclusive or of its hashed skills, so each further skill just doubles the list."""
 
-    def shuffled(seed: Column) -> Column:
-        drawn = F.transform(skills, lambda skill: F.struct(F.xxhash64(seed, skill), skill.alias("skill")))
-        return F.sort_array(drawn)["skill"]
+    def sketch(seed: int) -> Column:
+        drawn = F.transform(skills, lambda skill: F.struct(F.xxhash64(F.lit(seed), skill), skill.alias("skill")))
+        return F.slice(F.sort_array(drawn)["skill"], 1, SKETCH_SIZE)
 
-    def samples(order: Column) -> Column:
-        return F.array(*(F.sort_array(F.slice(order, 1, size)) for size in SAMPLE_SIZES))
+    def doubled(keys: Column, skill: Column) -> Column:
+        return F.concat(keys, F.transform(keys, lambda key: key.bitwiseXOR(skill)))
 
-    orders = F.transform(F.sequence(F.lit(1), F.lit(SAMPLE_ORDERS)), shuffled)
-    singles = F.transform(skills, lambda skill: F.array(skill))
-    some_subsets = F.concat(singles, F.array(skills), F.flatten(F.transform(orders, samples)))
-    return F.when(F.size(skills) <= EXACT_SKILLS, every_subset).otherwise(F.array_distinct(some_subsets))
+    empty_set = F.lit(0).cast("bigint")
+    subsets = (F.aggregate(sketch(seed), F.array(empty_set), doubled) for seed in range(SKETCHES))
+    return F.array_remove(F.array_distinct(F.concat(skills, *subsets)), empty_set)

@@ -8,8 +8,10 @@ from collections import defaultdict
 import regex
 
 from boardsift.catalog import QUERIES
+from boardsift.functions.terms import with_terms
+from boardsift.market import reworded
 from boardsift.statements import sql_statements
-from tests.support import duck, record, rows, write_tables
+from tests.support import duck, record, rows, table, values, write_tables
 
 STATEMENTS = sql_statements()
 
@@ -122,6 +124,29 @@ def test_reworded_reposts_at_the_threshold_and_in_crowded_buckets(spark, tmp_pat
     check_reworded(spark, write_tables(tmp_path, past_postings=records))
 
 
+def test_comparisons_among_texts_of_one_template_grow_about_linearly(spark, tmp_path, monkeypatch):
+    chance, compare, comparisons = random.Random(0), reworded._compare, defaultdict(int)
+
+    def counted(candidates, texts):
+        comparisons[size] += candidates.where("original < before").select("text", "original").distinct().count()
+        return compare(candidates, texts)
+
+    monkeypatch.setattr(reworded, "_compare", counted)
+    template, pool = [f"t{n}" for n in range(60)], [f"p{n}" for n in range(140)]
+    for size in (400, 1600):
+        picks = [chance.sample(pool, 20) for _ in range(size - 60)]
+        picks += [own[:12] + chance.sample(sorted(set(pool) - set(own)), 8) for own in picks[-60:]]
+        records = [record(f"{n:04d}", descriptions=" ".join(template + own)) for n, own in enumerate(picks)]
+        check_reworded(spark, write_tables(tmp_path / str(size), past_postings=records))
+    assert comparisons[400] < 50 * 400 and comparisons[1600] < 6 * comparisons[400], comparisons
+
+
+def test_a_long_watch_list_is_matched_in_passes(spark):
+    watched = table(spark, "watch_terms", [{"term": f"<{n}>"} for n in range(30)])
+    texts = table(spark, "past_postings", [record("1", descriptions="<3><17><29><30><3>"), record("2", descriptions=None)])
+    assert values(with_terms(texts, "descriptions", watched, terms_per_pass=8), "terms") == [[], ["<17>", "<29>", "<3>"]]
+
+
 def similarity_reached(spark, folder: str) -> float:
     """Check the rows of `similar_postings`, and return their share of the best possible sum."""
     terms = duck(folder).sql("SELECT term FROM watch_terms WHERE topic IN ('skill', 'tool')").fetchall()
