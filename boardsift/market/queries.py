@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardsift.learning.demands import train_demand_models
+from boardsift.learning.titles import train_role_model
 from boardsift.market import (
     demand,
     distinct_counts,
@@ -122,7 +124,9 @@ def degree_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def structured_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's separate demands, with skill, years, field of study and optionality."""
-    return requirement_items.structured_requirements(Tables(spark, data_dir).past_postings)
+    tables = Tables(spark, data_dir)
+    models = train_demand_models(tables.labelled_descriptions)
+    return requirement_items.structured_requirements(tables.past_postings, models)
 
 
 def frequent_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,8 @@ def frequent_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard role name for each free-form job title."""
-    return titles.standard_job_titles(Tables(spark, data_dir).past_postings)
+    tables = Tables(spark, data_dir)
+    return titles.standard_job_titles(tables.past_postings, train_role_model(tables.labelled_titles))
 
 
 def reworded_reposts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Job titles: the ones that fill the results, and the standard role behind each."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardsift.functions.arrays import let
 from boardsift.functions.text import lower, squeeze
 from boardsift.functions.titles import main_part, role_of, seniority_of
+from boardsift.learning.titles import NO_ROLE, predict_roles
 from boardsift.operators.joins import look_up
 from boardsift.operators.ordering import keep_first
 from boardsift.session import materialize
@@ -13,9 +16,6 @@ from boardsift.session import materialize
 TRACKED_TITLES = 12_000
 SUMMARIES = 256
 
-# A role with more words than this is found only as a whole title.
-MAX_ROLE_WORDS = 4
-
 
 def frequent_job_titles(records: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The titles, ignoring case and spacing, in at least about `min_share` of all rows.
@@ -39,24 +39,32 @@ def frequent_job_titles(records: DataFrame, min_share: float = 0.005) -> DataFra
     )
 
 
-def _phrases(role: Column) -> Column:
-    """The role itself, and each stretch of two to `MAX_ROLE_WORDS` words in it."""
-    stretches = (
-        F.regexp_extract_all(role, F.lit(rf"(?<![^ ])(?=([^ ]+(?: [^ ]+){{{more}}}))"), 1)
-        for more in range(1, MAX_ROLE_WORDS)
-    )
-    return F.array_distinct(F.concat(F.array(role), *stretches))
+def _phrases(role: Column, lengths: Column) -> Column:
+    """The role itself, and each stretch in it that has one of the `lengths`, in words."""
+
+    def stretches(words: Column) -> Column:
+        def of_length(length: Column) -> Column:
+            return F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, length), " "))
+
+        return F.filter(F.flatten(F.transform(lengths, of_length)), lambda phrase: phrase.contains(" "))
+
+    return F.array_distinct(F.concat(F.array(role), let(F.split(role, " "), stretches)))
 
 
 def standard_job_titles(
-    records: DataFrame, min_companies: int = 2, min_share: float = 0.0005
+    records: DataFrame,
+    model: PipelineModel | None = None,
+    min_confidence: float = 0.5,
+    min_companies: int = 2,
+    min_share: float = 0.0005,
 ) -> DataFrame:
     """One row per distinct job title, with its standard role, its seniority and its postings.
 
-    The standard roles are learned: they are the titles, stripped of grade, team and place, that
-    at least `min_companies` use for at least `min_share` of the postings, each in its commonest
-    spelling. Any other title takes the longest standard role that it contains (`matched_by` is
-    "phrase" instead of "role"), or else none.
+    A `model` trained on labelled titles decides where it has `min_confidence` (`matched_by` is
+    "examples"). Roles that it does not know are learned from the records: they are the titles, stripped
+    of grade, team and place, that at least `min_companies` use for at least `min_share` of the postings,
+    each in its commonest spelling ("role"). Any other title takes the longest of those that it contains
+    ("phrase"), or else none.
     """
     usages = materialize(
         records.dropna(subset="job_title")
@@ -69,7 +77,7 @@ def standard_job_titles(
     postings = F.sum("n_postings").alias("n_postings")
     spellings = usages.groupBy("role", F.col("spelling").alias("standard_title")).agg(postings)
     names = keep_first(spellings, ["role"], [F.desc("n_postings"), "standard_title"])
-    standards = (
+    standards = materialize(
         usages.groupBy("role")
         .agg(F.count_distinct("company").alias("n_companies"), F.sum("n_postings").alias("weight"))
         .where(F.col("n_companies") >= min_companies)
@@ -78,17 +86,18 @@ def standard_job_titles(
         .select(F.col("role").alias("phrase"), "standard_title", "weight")
     )
 
-    titles = usages.groupBy("job_title", "role", "seniority").agg(postings)
-    options = look_up(
-        titles.withColumn("phrase", F.explode_outer(_phrases(F.col("role")))), standards, ["phrase"], "left"
-    )
+    lengths = standards.agg(F.collect_set(F.size(F.split("phrase", " ")))).scalar()
+    titles = predict_roles(usages.groupBy("job_title", "role", "seniority").agg(postings), model).withColumn("lengths", lengths)
+    phrases = titles.withColumn("phrase", F.explode_outer(_phrases(F.col("role"), F.col("lengths"))))
+    options = look_up(phrases, standards, ["phrase"], "left")
+    is_known, known = F.col("confidence") >= min_confidence, F.nullif(F.col("predicted"), F.lit(NO_ROLE))
     is_match = F.col("standard_title").isNotNull()
     longest_first = [is_match.desc(), F.size(F.split("phrase", " ")).desc(), F.desc("weight"), "phrase"]
     matched_by = F.when(F.col("phrase") == F.col("role"), "role").otherwise("phrase")
     return keep_first(options, ["job_title"], longest_first).select(
         "job_title",
-        "standard_title",
+        F.when(is_known, known).otherwise(F.col("standard_title")).alias("standard_title"),
         "seniority",
-        F.when(is_match, matched_by).alias("matched_by"),
+        F.when(is_known, "examples").when(is_match, matched_by).alias("matched_by"),
         "n_postings",
     )

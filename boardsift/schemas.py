@@ -49,4 +49,9 @@ TABLES = {
     "run_files": "upload_id BIGINT, object_key STRING, uploaded_at TIMESTAMP_NTZ, body STRING",
     "sheet_rows": f"sheet_id BIGINT, sheet_date DATE, row_no INT, {_typed(REPORT_FIELDS)}",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "labelled_titles": "title_id BIGINT, held_out BOOLEAN, job_title STRING, role STRING",
+    "labelled_descriptions": (
+        "example_id BIGINT, held_out BOOLEAN, descriptions STRING, "
+        "demands ARRAY<STRUCT<start:INT,kind:STRING,subject:STRING,min_years:INT,is_optional:BOOLEAN>>"
+    ),
 }

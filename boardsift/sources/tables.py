@@ -102,6 +102,16 @@ class Tables:
         """Web pages of other sites."""
         return spread(self._read("pages"), "page_id")
 
+    @cached_property
+    def labelled_titles(self) -> DataFrame:
+        """Job titles with the role that a person chose for each."""
+        return self._read("labelled_titles")
+
+    @cached_property
+    def labelled_descriptions(self) -> DataFrame:
+        """Descriptions with the demands that a person marked in each."""
+        return self._read("labelled_descriptions")
+
 
 def on_dates(rows: DataFrame, run_dates: Sequence[date] | None) -> DataFrame:
     """The rows of the given run dates, or all of them for None. The filter prunes partitions."""

@@ -1,9 +1,12 @@
 """Reading requirements and job titles, on labelled examples that are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from boardsift.catalog import QUERIES
-from boardsift.market.requirement_items import structured_requirements
+from boardsift.learning.demands import train_demand_models
+from boardsift.learning.titles import NO_ROLE, train_role_model
+from boardsift.market.requirement_items import read_demands, structured_requirements
 from boardsift.market.titles import standard_job_titles
 from boardsift.sources.tables import Tables
 from tests.support import record, rows, table, values
@@ -11,11 +14,22 @@ from tests.support import record, rows, table, values
 READING = ("kind", "skill", "min_years", "max_years", "degree", "field_of_study", "is_optional")
 
 
-def demands(spark, *records):
-    return structured_requirements(table(spark, "past_postings", list(records)))
+@pytest.fixture(scope="module")
+def tables(spark, data_root) -> Tables:
+    return Tables(spark, str(data_root / "sf0.01"))
 
 
-def test_items_that_run_together_are_split_and_read(spark):
+@pytest.fixture(scope="module")
+def models(tables):
+    return train_demand_models(tables.labelled_descriptions)
+
+
+@pytest.fixture
+def demands(spark, models):
+    return lambda *records: structured_requirements(table(spark, "past_postings", list(records)), models)
+
+
+def test_items_that_run_together_are_split_and_read(demands):
     text = (
         "Acme brings 30 years of experience to soup.\nWhat you bring\n"
         "•3-5 years of hands-on experience in NoSQLPhD or master's degree in Computer Science"
@@ -23,7 +37,7 @@ def test_items_that_run_together_are_split_and_read(spark):
         "Experience with A/B testing (2 years)10+ years of experience in PyTorch\n"
         "Interviews take a day.\nWhat we offer\n•Experience with tea\n"
     )
-    assert [row[1:] for row in rows(demands(spark, record("1", descriptions=text)), "demand_no", *READING)] == [
+    assert [row[1:] for row in rows(demands(record("1", descriptions=text)), "demand_no", *READING)] == [
         ("experience", "NoSQL", 3, 5, None, None, False),
         ("education", None, None, None, "master", "Computer Science", False),
         ("skill", "C++", None, None, None, None, False),
@@ -35,11 +49,10 @@ def test_items_that_run_together_are_split_and_read(spark):
     ]
 
 
-def test_sections_alternatives_and_texts_without_headings(spark):
+def test_sections_alternatives_and_texts_without_headings(demands):
     sections = "Requirements:\n- Knowledge of tax or audit\nNice to have\n- Familiar with knives and pans\n"
     prose = "Needs 4 years of experience with ovens.\n"
     found = demands(
-        spark,
         record("1", descriptions=sections),
         record("2", descriptions=prose, experience=f"•{prose}"),
         record("3", descriptions="\n"),
@@ -50,10 +63,45 @@ def test_sections_alternatives_and_texts_without_headings(spark):
     ]
 
 
-def test_skills_read_from_the_tables_agree_with_the_watch_list(spark, data_root):
+def test_ordinary_phrasings_in_a_list_in_prose_and_under_an_unknown_heading(demands):
+    items = [
+        "BSc in Computer Science", "Experience with PostgreSQL and HubSpot tools", "Strong SQL and Python skills",
+        "3+ years Python", "Bachelor's degree in computer science or statistics",
+    ]
+    listed = "".join(f"- {item}\n" for item in items)
+    texts = [f"Requirements\n{listed}", f"We make soup.\nThe person we seek\n{listed}", f"We make soup.\n{'. '.join(items)}.\n"]
+    found = demands(*(record(str(number), descriptions=text) for number, text in enumerate(texts)))
+    assert [row[2:] for row in rows(found, "job_id", "demand_no", "skill", "min_years", "degree", "field_of_study")] == 3 * [
+        (None, None, "bachelor", "Computer Science"),
+        *((skill, None, None, None) for skill in ("PostgreSQL", "HubSpot", "SQL", "Python")),
+        ("Python", 3, None, None),
+        (None, None, "bachelor", "computer science"),
+        (None, None, "bachelor", "statistics"),
+    ]
+
+
+def test_demands_of_held_out_descriptions_are_found(tables, models):
+    """These examples have phrasings, headings, skills and fields that the training examples lack."""
+    held_out = tables.labelled_descriptions.where("held_out").dropna().withColumnRenamed("example_id", "text_id")
+    read = read_demands(held_out, models).withColumn("subject", F.coalesce("skill", "field_of_study"))
+    found, marked = (
+        {tuple(row[:3]): row[3:] for row in rows(own.where("kind != 'other'"), "text_id", "start", "subject", "min_years", "is_optional")}
+        for own in (read, held_out.select("text_id", F.inline("demands")))
+    )
+    both = found.keys() & marked.keys()
+    assert len(both) >= 0.85 * max(len(found), len(marked))
+    assert sum(found[demand] == marked[demand] for demand in both) >= 0.9 * len(both)
+
+
+def test_without_examples_no_demand_is_found(spark):
+    untrained = train_demand_models(table(spark, "labelled_descriptions", []))
+    assert rows(structured_requirements(table(spark, "past_postings", [record("1")]), untrained)) == []
+
+
+def test_skills_read_from_the_tables_agree_with_the_watch_list(spark, data_root, tables, models):
     """The reader never sees the watch list, so that list is an independent check."""
     folder = str(data_root / "sf0.01")
-    found = set(rows(QUERIES["structured_requirements"](spark, folder).dropna(subset="skill"), "job_id", "skill"))
+    found = set(rows(structured_requirements(tables.past_postings, models).dropna(subset="skill"), "job_id", "skill"))
     watched = set(values(Tables(spark, folder).watch_terms, "term"))
     tools = set(rows(QUERIES["term_snippets"](spark, folder).where(F.col("topic") == "tool"), "job_id", "term"))
     assert sum(skill in watched for _, skill in found) >= 0.98 * len(found)
@@ -73,6 +121,9 @@ def test_titles_lose_grade_team_and_place(spark):
         "Junior UI/UX Designer / Staff Nurse": ("UI/UX Designer", "junior"),
         "Staff Nurse": ("Staff Nurse", None),
         "Staff Nurse / Data Analyst Director": ("Staff Nurse", "director"),
+        "Health Safety And Environment Officer": ("Health Safety And Environment Officer", None),
+        "Health Safety And Environment Officer (Ports)": ("Health Safety And Environment Officer", None),
+        "Regional Health Safety And Environment Officer": ("Health Safety And Environment Officer", None),
         "Lion Tamer": (None, None),
         "": (None, None),
     }
@@ -82,6 +133,14 @@ def test_titles_lose_grade_team_and_place(spark):
     assert {title: tuple(reading) for title, *reading in found} == expected
 
 
+def test_held_out_titles_get_the_role_that_a_person_chose(tables):
+    held_out = tables.labelled_titles.where("held_out").dropna()
+    records = held_out.select("job_title", *(F.lit("x").alias(name) for name in ("company", "job_id", "link")))
+    found = dict(rows(standard_job_titles(records, train_role_model(tables.labelled_titles)), "job_title", "standard_title"))
+    verdicts = [(found[title] or NO_ROLE) == role for title, role in rows(held_out, "job_title", "role")]
+    assert sum(verdicts) >= 0.93 * len(verdicts)
+
+
 def test_a_short_list_of_roles_covers_the_tables(spark, data_root):
     found = rows(QUERIES["standard_job_titles"](spark, str(data_root / "sf0.1")), "standard_title", "n_postings")
     assert len({role for role, _ in found}) < len(found) / 40
