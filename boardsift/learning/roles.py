@@ -24,7 +24,8 @@ def role_clusters(records: DataFrame, output: str, n_clusters: int = 16, seed: i
     and most telling words.
     """
     spark = records.sparkSession
-    postings = materialize(_with_words(latest_postings(records)).select("job_id", "industry1", "industry2", "role", "words"))
+    worded = _with_words(latest_postings(records))
+    postings = materialize(worded.select("job_id", "industry1", "industry2", "role", "words"))
     store, n_postings = ModelStore(spark, output, "roles"), postings.count()
     model = store.train(_stages(n_clusters, seed), postings) if n_postings else None
 
@@ -40,7 +41,8 @@ def assign_roles(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def _with_words(postings: DataFrame) -> DataFrame:
-    return postings.withColumns({"role": distinct_words(role_of(main_part(F.col("job_title")))), "words": posting_tokens()})
+    role = role_of(main_part(F.col("job_title")))
+    return postings.withColumns({"role": distinct_words(role), "words": posting_tokens()})
 
 
 def _assign(postings: DataFrame, model: PipelineModel | None) -> DataFrame:

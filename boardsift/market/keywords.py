@@ -66,7 +66,8 @@ def keyword_cover(records: DataFrame) -> DataFrame:
         uncovered = look_up(led, taken[-1], ["leader"], "left_anti").drop("leader")
 
     steps = reduce(DataFrame.union, taken).select("leader.keyword", "n_added")
-    covered = running_total(number_rows(steps, "step_no", [F.desc("n_added"), "keyword"]), "n_covered", F.col("n_added"), "step_no", [])
+    numbered = number_rows(steps, "step_no", [F.desc("n_added"), "keyword"])
+    covered = running_total(numbered, "n_covered", F.col("n_added"), "step_no", [])
     coverage = F.col("n_covered") / sets.agg(F.sum("n_ids")).scalar()
     return covered.select(F.col("step_no").cast("int"), "keyword", "n_added", "n_covered", coverage.alias("coverage"))
 

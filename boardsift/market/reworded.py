@@ -4,8 +4,8 @@ Postings with the same company and description are one *text*. MinHash bands put
 company into common buckets. Since one original is enough, the texts in a bucket are not paired up:
 each is compared with the bucket's few earliest, and only those that found nothing go on to the
 next few. Texts made from one template crowd such buckets without being similar, so after the first pass
-buckets are drawn anew from the words that the company's template lacks. Nothing is cut off, and every reported similarity is computed from the
-words themselves.
+buckets are drawn anew from the words that the company's template lacks. Nothing is cut off, and every
+reported similarity is computed from the words themselves.
 """
 
 from functools import reduce
@@ -131,7 +131,8 @@ def _regroup_by_own_words(seekers: DataFrame, offers: DataFrame, texts: DataFram
     )
     sides = [classes.select("company", "crowd", F.col("class").alias(role)) for role in ("seeker", "offer")]
     slack = (1 - MIN_SIMILARITY) * F.least("seeker.template", "offer.template")
-    union = F.greatest("seeker.own", "offer.own", (F.col("seeker.own") + F.col("offer.own") + slack) / (1 + MIN_SIMILARITY))
+    mine, theirs = F.col("seeker.own"), F.col("offer.own")
+    union = F.greatest(mine, theirs, (mine + theirs + slack) / (1 + MIN_SIMILARITY))
     bound, most_bands = F.greatest(MIN_SIMILARITY - slack / union, F.lit(1e-9)), 64 * F.cbrt("crowd")
     plans = materialize(
         sides[0].join(sides[1], ["company", "crowd"])
@@ -143,7 +144,8 @@ def _regroup_by_own_words(seekers: DataFrame, offers: DataFrame, texts: DataFram
         own_plans = plans.withColumn("size_class", F.col(role)["size_class"])
         planned = members.drop("bucket").distinct().join(own, "text").join(own_plans, ["company", "size_class"])
         banded = planned.withColumn("band", F.explode_outer(minhash_bands("own", F.col("bands"), F.col("rows"))))
-        return materialize(banded.withColumn("bucket", F.xxhash64("company", "seeker", "offer", "band")).select(members.columns))
+        bucket = F.xxhash64("company", "seeker", "offer", "band")
+        return materialize(banded.withColumn("bucket", bucket).select(members.columns))
 
     return [divided(seekers, "seeker"), divided(offers, "offer")]
 

@@ -52,20 +52,26 @@ def similar_postings(records: DataFrame, watch_terms: DataFrame, count: int = 5)
     return (
         look_up(postings.withColumn("set_no", F.xxhash64("skills")), best, ["set_no"])
         .select("job_id", F.posexplode(F.slice(partners, 1, count)).alias("at", "other"))
-        .select("job_id", (F.col("at") + 1).alias("match_no"), F.col("other.job_id").alias("other_id"), "other.similarity")
+        .withColumns({"match_no": F.col("at") + 1, "other_id": F.col("other.job_id")})
+        .select("job_id", "match_no", "other_id", "other.similarity")
     )
 
 
 def _candidates(sets: DataFrame, count: int) -> DataFrame:
     """For each set, the sets on the lists of its subsets, each with its owner and their similarity."""
     holders = sets.select(
-        F.explode(_subset_keys(F.col("skills"))).alias("subset"), F.col("set_no").alias("other"), "owner", F.size("skills").alias("size")
+        F.explode(_subset_keys(F.col("skills"))).alias("subset"),
+        F.col("set_no").alias("other"),
+        "owner",
+        F.size("skills").alias("size"),
     )
     smallest = _short_lists(holders, "subset", ["size", "other"], count).where(F.size("others") > 1)
-    listed = look_up(holders, smallest, ["subset"]).select(F.col("other").alias("set_no"), F.explode("others").alias("other_no"))
-    own, others = sets.select("set_no", "skills"), sets.select("set_no", "skills", "owner").toDF("other_no", "other_skills", "owner")
+    listed = look_up(holders, smallest, ["subset"]).select("other", F.explode("others")).toDF("set_no", "other_no")
+    own = sets.select("set_no", "skills")
+    others = sets.select(F.col("set_no").alias("other_no"), F.col("skills").alias("other_skills"), "owner")
     pairs = listed.union(sets.select("set_no", "set_no")).distinct().join(own, "set_no").join(others, "other_no")
-    return pairs.select("set_no", "owner", F.struct("other_no", jaccard("skills", "other_skills").alias("similarity")).alias("other"))
+    similarity = jaccard("skills", "other_skills").alias("similarity")
+    return pairs.select("set_no", "owner", F.struct("other_no", similarity).alias("other"))
 
 
 def _short_lists(rows: DataFrame, key: str, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -87,7 +87,8 @@ def standard_job_titles(
     )
 
     lengths = standards.agg(F.collect_set(F.size(F.split("phrase", " ")))).scalar()
-    titles = predict_roles(usages.groupBy("job_title", "role", "seniority").agg(postings), model).withColumn("lengths", lengths)
+    distinct = usages.groupBy("job_title", "role", "seniority").agg(postings)
+    titles = predict_roles(distinct, model).withColumn("lengths", lengths)
     phrases = titles.withColumn("phrase", F.explode_outer(_phrases(F.col("role"), F.col("lengths"))))
     options = look_up(phrases, standards, ["phrase"], "left")
     is_known, known = F.col("confidence") >= min_confidence, F.nullif(F.col("predicted"), F.lit(NO_ROLE))

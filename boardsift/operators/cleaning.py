@@ -135,7 +135,8 @@ def clean_entries(entries: Column, remove_nulls: bool = True, remove_duplicates:
     def sortable(entry: Column) -> Column:
         record = entry["value"]
         order = (part for name in SORT_FIELDS for part in (record[name].isNull(), record[name]))
-        return F.struct(F.struct(*order).alias("order"), entry["key"].cast("bigint").alias("idx"), record.alias("record"))
+        idx = entry["key"].cast("bigint")
+        return F.struct(F.struct(*order).alias("order"), idx.alias("idx"), record.alias("record"))
 
     def is_wanted(row: Column) -> Column:
         return F.coalesce(*(row["record"][name] for name in ESSENTIAL_FIELDS)).isNotNull() | F.lit(not remove_nulls)

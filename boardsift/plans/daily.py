@@ -78,7 +78,8 @@ def publish_documents(collection: Collection, run_log: DataFrame, output: str) -
     - `messages`: a summary of each finished date over the selected keywords, written last.
     """
     loads, _ = side_by_side(
-        partial(stage, collection.loads(), partition_by="kind"), partial(set_aside_captures, collection.captures, output)
+        partial(stage, collection.loads(), partition_by="kind"),
+        partial(set_aside_captures, collection.captures, output),
     )
     links = number_links(collect_links(loads))
     pages = extract_postings(join_details(links, usable_details(loads)))

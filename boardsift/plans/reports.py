@@ -41,7 +41,8 @@ def report_documents(
     documents = set_aside_uploads(cleaned, output).dropna(subset=list(DOCUMENT))
     report = (
         documents.select(*DOCUMENT, F.posexplode("entries.report"))
-        .select(*DOCUMENT, (F.col("pos") + 1).cast("bigint").alias("row_no"), "col.idx", *record_fields(F.col("col.record")))
+        .withColumn("row_no", (F.col("pos") + 1).cast("bigint"))
+        .select(*DOCUMENT, "row_no", "col.idx", *record_fields(F.col("col.record")))
         .select(*DOCUMENT, "row_no", "idx", *REPORT_FIELDS)
     )
     counts = documents.where(F.col("status") == "ok").select(*DOCUMENT, "entries.counts.*")

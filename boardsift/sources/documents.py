@@ -48,6 +48,8 @@ def scan_uploads(spark: SparkSession, folder: str, escaped: bool = False, instal
     )
 
 
-def read_run_documents(spark: SparkSession, folder: str, escaped: bool = False, installation: str | None = None) -> DataFrame:
+def read_run_documents(
+    spark: SparkSession, folder: str, escaped: bool = False, installation: str | None = None
+) -> DataFrame:
     """One row per record of the sound documents that `scan_uploads` finds."""
     return document_records(decode_uploads(scan_uploads(spark, folder, escaped, installation)))

@@ -101,7 +101,8 @@ class SharedPath:
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(self._files.getUri(), self._settings).rename(self._path, target._path, options)
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+        context.rename(self._path, target._path, options)
 
 
 class TemporaryFolder:

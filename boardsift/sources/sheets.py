@@ -49,14 +49,16 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
     def field(at: int, name: str) -> Column:
         quoted = F.col("row")[at]
-        value = F.nullif(F.replace(F.substr(quoted, F.lit(2), F.length(quoted) - 2), F.lit('""'), F.lit('"')), F.lit(""))
+        inside = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
+        value = F.nullif(F.replace(inside, F.lit('""'), F.lit('"')), F.lit(""))
         return (value.cast("date") if name == "date_logged" else value).alias(name)
 
     sheets = read_whole_files(spark, f"{folder}/{max(complete).removesuffix(_COMPLETE)}").select(
         F.regexp_extract("name", "[0-9]+", 0).cast("bigint").alias("sheet_no"),
         F.regexp_extract_all(F.col("content").cast("string"), F.lit(_CELL), 1).alias("cells"),
     )
-    rows = F.transform(F.sequence(F.lit(1), F.size("cells"), F.lit(width)), lambda first: F.slice("cells", first, width))
+    firsts = F.sequence(F.lit(1), F.size("cells"), F.lit(width))
+    rows = F.transform(firsts, lambda first: F.slice("cells", first, width))
     return (
         sheets.select("sheet_no", F.posexplode(rows).alias("row_no", "row"))
         .where(F.col("row_no") > 0)

@@ -123,13 +123,17 @@ class StoredTable:
             if (number, part) not in used
         ]
 
-    def _write(self, rows: DataFrame, change: int, batch: str, cleared: DataFrame | None = None, anew: bool = False) -> int:
+    def _write(
+        self, rows: DataFrame, change: int, batch: str, cleared: DataFrame | None = None, anew: bool = False
+    ) -> int:
         if number := self._number_of(batch):
             return number
         if anew or not self.exists():
             cores = self.spark.sparkContext.defaultParallelism
             state = {"layout": self._layout(), "schema": rows.schema.jsonValue(), "buckets": cores, "parts": {}}
-        elif (held := StructType.fromJson((state := self._state())["schema"]).simpleString()) != rows.schema.simpleString():
+        else:
+            state = self._state()
+        if (held := StructType.fromJson(state["schema"]).simpleString()) != rows.schema.simpleString():
             raise ValueError(f"The table at {self.path} holds {held}.")
 
         changes, parts = rows.withColumn("_change", F.lit(change)), state["parts"]
@@ -193,7 +197,8 @@ class StoredTable:
     def _scan(self, state: dict, parts: Layers) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).add("_change", "integer").add("commit", "integer")
         folders = [self._folder(number, part) for part, layers in parts.items() for number, _ in layers]
-        return self.spark.read.load(folders, self.file_format, schema, basePath=f"{self.path}/rows").select(schema.names)
+        rows = self.spark.read.load(folders, self.file_format, schema, basePath=f"{self.path}/rows")
+        return rows.select(schema.names)
 
     def _placed(self, rows: DataFrame, state: dict) -> DataFrame:
         if not self.spread_by:
@@ -218,7 +223,8 @@ class StoredTable:
     def _parts_of(self, number: int) -> list[str]:
         commit, parts = SharedPath(self.spark, self._folder(number)), [""]
         for level in self._levels:
-            parts = [f"{part}/{name}" for part in parts for name in (commit / part).names() if name.startswith(f"{level}=")]
+            below = ((part, name) for part in parts for name in (commit / part).names())
+            parts = [f"{part}/{name}" for part, name in below if name.startswith(f"{level}=")]
         return [part.lstrip("/") for part in parts]
 
     def _numbers_taken(self) -> list[int]:
@@ -232,7 +238,8 @@ class StoredTable:
         return next((int(number) for number, _, name in entries if unquote(name) == batch), None)
 
     def _layout(self) -> dict:
-        return json.loads(json.dumps({name: value for name, value in vars(self).items() if name not in ("spark", "path")}))
+        layout = {name: value for name, value in vars(self).items() if name not in ("spark", "path")}
+        return json.loads(json.dumps(layout))
 
     def _state(self, any_layout: bool = False) -> dict:
         if not (log := self._log()):

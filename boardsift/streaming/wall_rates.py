@@ -30,7 +30,8 @@ def stream_wall_rates(
     is_late = delay > F.make_dt_interval(hours=F.lit(late_hours))
 
     def added_up(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("window_start", "kind").agg(*(F.sum(name).alias(name) for name in ("n_loads", "n_walls")))
+        sums = (F.sum(name).alias(name) for name in ("n_loads", "n_walls"))
+        totals = counts.groupBy("window_start", "kind").agg(*sums)
         return totals.withColumn("wall_rate", F.col("n_walls") / F.col("n_loads"))
 
     def update(loads: DataFrame, batch: str) -> None:
@@ -42,7 +43,8 @@ def stream_wall_rates(
         )
         wall_rates(feed.spark, output).merge(added_up(counts), added_up, batch)
 
-    loads = read_titles(captures.where(~is_late), board).select("capture_id", "run_date", "captured_at", "kind", "blocked")
+    titled = read_titles(captures.where(~is_late), board)
+    loads = titled.select("capture_id", "run_date", "captured_at", "kind", "blocked")
     return [
         feed.for_each_batch(loads, "wall_rates", update),
         feed.append_to(captures.where(is_late), output, "late_captures"),

@@ -25,7 +25,15 @@ _TYPES = {
     "BIGINT": pa.int64(),
     "BOOLEAN": pa.bool_(),
     TABLES["labelled_descriptions"].split()[-1]: pa.list_(
-        pa.struct({"start": pa.int32(), "kind": pa.string(), "subject": pa.string(), "min_years": pa.int32(), "is_optional": pa.bool_()})
+        pa.struct(
+            {
+                "start": pa.int32(),
+                "kind": pa.string(),
+                "subject": pa.string(),
+                "min_years": pa.int32(),
+                "is_optional": pa.bool_(),
+            }
+        )
     ),
     "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),

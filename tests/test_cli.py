@@ -14,10 +14,12 @@ from tests.support import DAY, detail, posting_html, search, values, write_table
 # Everything that a command hands its work to.
 WORKERS = """
     Tables StoredTable read_stored scan_captures on_dates current_records backfill daily ingest main_table
-    posting_index reports retirement uploads versions distinct_counts walls alerts link_loads postings sessions wall_rates
-    stream_main_table
+    posting_index reports retirement uploads versions distinct_counts walls alerts link_loads postings sessions
+    wall_rates stream_main_table
 """.split()
-NEEDED = {option: f"{option} x" for option in ("--output", "--source", "--table", "--checkpoint", "--store", "--history")}
+NEEDED = {
+    option: f"{option} x" for option in ("--output", "--source", "--table", "--checkpoint", "--store", "--history")
+}
 
 
 @pytest.mark.parametrize("command", [name for name in _COMMANDS if name != "query"])

@@ -74,9 +74,14 @@ def test_record_values_are_decoded_leniently(spark):
 def test_numbers_keep_their_text(spark):
     numbers = ["12345678.5", "3900000001.0", "1.10", "-0.0", "1e3", "2.50E-07", "123456789012345678901234567890"]
     entries = (f'"{at}": {{"job_id": {number} , "company": "5, \\\\\\": 1.0}}"}}' for at, number in enumerate(numbers))
-    unsound = [upload(body, f"{at}/{NAME}") for at, body in enumerate(['{0: {}}', '{"0": {"link": 01}}', '{"0": {"link": 1.}}'])]
+    unsound = [
+        upload(body, f"{at}/{NAME}")
+        for at, body in enumerate(['{0: {}}', '{"0": {"link": 01}}', '{"0": {"link": 1.}}'])
+    ]
     records = current_records(table(spark, "run_files", [upload(f"{{{', '.join(entries)}}}"), *unsound]))
-    assert rows(records, "idx", "job_id", "company") == [(at, number, '5, \\": 1.0}') for at, number in enumerate(numbers)]
+    assert rows(records, "idx", "job_id", "company") == [
+        (at, number, '5, \\": 1.0}') for at, number in enumerate(numbers)
+    ]
 
 
 def test_document_is_plain_json_in_order(spark, output):
@@ -153,10 +158,16 @@ def test_a_tree_of_plain_files_loads_whole_and_only_once(spark, tmp_path, store,
 
 def test_documents_are_cleaned_inside_their_rows(spark, output, monkeypatch):
     plans, replace = [], StoredTable.replace
-    monkeypatch.setattr(StoredTable, "replace", lambda own, new, *rest: plans.append(final_plan(new)) or replace(own, new, *rest))
-    entries = {"10": {"company": "B"}, "2": {"company": "B"}, "3": {"link": "x"}, "4": {"level": ""}, "11": {"company": "A"}}
+    monkeypatch.setattr(
+        StoredTable, "replace", lambda own, new, *rest: plans.append(final_plan(new)) or replace(own, new, *rest)
+    )
+    entries = {
+        "10": {"company": "B"}, "2": {"company": "B"}, "3": {"link": "x"}, "4": {"level": ""}, "11": {"company": "A"}
+    }
     uploads = table(spark, "run_files", [upload(json.dumps(entries))])
-    for switches, order, counts in (((True, True), [11, 2, 4], (1, 1, 3)), ((False, False), [11, 2, 10, 4, 3], (0, 0, 5))):
+    for switches, order, counts in (
+        ((True, True), [11, 2, 4], (1, 1, 3)), ((False, False), [11, 2, 10, 4, 3], (0, 0, 5))
+    ):
         stored = report_documents(uploads, output, *switches)
         assert rows(stored.read(), "row_no", "idx") == list(enumerate(order, 1))
         assert rows(read_stored(spark, f"{stored.path}_counts"), "n_empty", "n_reposts", "n_left") == [counts]
@@ -165,7 +176,9 @@ def test_documents_are_cleaned_inside_their_rows(spark, output, monkeypatch):
 
 def test_uploads_reach_a_store_byte_for_byte_even_after_a_stop(spark, tmp_path, store, output, monkeypatch):
     bodies = {f"a/job-run-20240310-{word}.json": '{"0": {"link": "é"}}' for word in [*ODD_KEYWORDS, "c#/.net", "x//y"]}
-    old = [*(upload(body, key) for key, body in bodies.items()), upload("{}", f"b/{NAME}"), upload("null\r\n", f"c/{NAME}")]
+    old = [
+        *(upload(body, key) for key, body in bodies.items()), upload("{}", f"b/{NAME}"), upload("null\r\n", f"c/{NAME}")
+    ]
     new = [upload(" null ", f"b/{NAME}", at=1), upload("{", f"c/{NAME}", at=1), upload("{}", "notes.txt")]
     put_documents(table(spark, "run_files", old), store, "p/q", output)
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):

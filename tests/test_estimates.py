@@ -143,8 +143,12 @@ def test_comparisons_among_texts_of_one_template_grow_about_linearly(spark, tmp_
 
 def test_a_long_watch_list_is_matched_in_passes(spark):
     watched = table(spark, "watch_terms", [{"term": f"<{n}>"} for n in range(30)])
-    texts = table(spark, "past_postings", [record("1", descriptions="<3><17><29><30><3>"), record("2", descriptions=None)])
-    assert values(with_terms(texts, "descriptions", watched, terms_per_pass=8), "terms") == [[], ["<17>", "<29>", "<3>"]]
+    texts = table(
+        spark, "past_postings", [record("1", descriptions="<3><17><29><30><3>"), record("2", descriptions=None)]
+    )
+    assert values(
+        with_terms(texts, "descriptions", watched, terms_per_pass=8), "terms"
+    ) == [[], ["<17>", "<29>", "<3>"]]
 
 
 def similarity_reached(spark, folder: str) -> float:

@@ -69,9 +69,15 @@ def test_ordinary_phrasings_in_a_list_in_prose_and_under_an_unknown_heading(dema
         "3+ years Python", "Bachelor's degree in computer science or statistics",
     ]
     listed = "".join(f"- {item}\n" for item in items)
-    texts = [f"Requirements\n{listed}", f"We make soup.\nThe person we seek\n{listed}", f"We make soup.\n{'. '.join(items)}.\n"]
+    texts = [
+        f"Requirements\n{listed}",
+        f"We make soup.\nThe person we seek\n{listed}",
+        f"We make soup.\n{'. '.join(items)}.\n",
+    ]
     found = demands(*(record(str(number), descriptions=text) for number, text in enumerate(texts)))
-    assert [row[2:] for row in rows(found, "job_id", "demand_no", "skill", "min_years", "degree", "field_of_study")] == 3 * [
+    assert [
+        row[2:] for row in rows(found, "job_id", "demand_no", "skill", "min_years", "degree", "field_of_study")
+    ] == 3 * [
         (None, None, "bachelor", "Computer Science"),
         *((skill, None, None, None) for skill in ("PostgreSQL", "HubSpot", "SQL", "Python")),
         ("Python", 3, None, None),
@@ -85,7 +91,10 @@ def test_demands_of_held_out_descriptions_are_found(tables, models):
     held_out = tables.labelled_descriptions.where("held_out").dropna().withColumnRenamed("example_id", "text_id")
     read = read_demands(held_out, models).withColumn("subject", F.coalesce("skill", "field_of_study"))
     found, marked = (
-        {tuple(row[:3]): row[3:] for row in rows(own.where("kind != 'other'"), "text_id", "start", "subject", "min_years", "is_optional")}
+        {
+            tuple(row[:3]): row[3:]
+            for row in rows(own.where("kind != 'other'"), "text_id", "start", "subject", "min_years", "is_optional")
+        }
         for own in (read, held_out.select("text_id", F.inline("demands")))
     )
     both = found.keys() & marked.keys()
@@ -136,7 +145,9 @@ def test_titles_lose_grade_team_and_place(spark):
 def test_held_out_titles_get_the_role_that_a_person_chose(tables):
     held_out = tables.labelled_titles.where("held_out").dropna()
     records = held_out.select("job_title", *(F.lit("x").alias(name) for name in ("company", "job_id", "link")))
-    found = dict(rows(standard_job_titles(records, train_role_model(tables.labelled_titles)), "job_title", "standard_title"))
+    found = dict(
+        rows(standard_job_titles(records, train_role_model(tables.labelled_titles)), "job_title", "standard_title")
+    )
     verdicts = [(found[title] or NO_ROLE) == role for title, role in rows(held_out, "job_title", "role")]
     assert sum(verdicts) >= 0.93 * len(verdicts)
 

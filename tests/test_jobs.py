@@ -81,16 +81,26 @@ def test_daily_run_writes_everything_and_a_rerun_replaces_only_its_own(spark, ou
 def test_daily_documents_on_a_store_can_be_cleaned_where_they_lie(spark, store):
     keywords = ["cook/1", "cook%2F1"]
     links = {keyword: f"/{keyword.lower()}" for keyword in keywords}
-    captures = [page for word, link in links.items() for page in (search(link, keyword=word), detail(link, keyword=word))]
+    captures = [
+        page for word, link in links.items() for page in (search(link, keyword=word), detail(link, keyword=word))
+    ]
     daily.publish_documents(collection(spark, captures, listed=keywords), table(spark, "run_log", []), store)
     reports = report_folder(spark, f"{store}/documents", "home", store).read()
-    assert rows(reports, "folder", "keyword", "row_no", "link") == sorted(("home", word, 1, link) for word, link in links.items())
+    assert rows(reports, "folder", "keyword", "row_no", "link") == sorted(
+        ("home", word, 1, link) for word, link in links.items()
+    )
 
 
 def test_retiring_moves_old_runs_once_even_after_a_stop(spark, output, monkeypatch):
     old = [*run("A", "B"), detail("/cook-invalid", None)]
     pages, history = capture_table(spark, output), table_by_run(spark, f"{output}/history")
-    pages.append(table(spark, "captures", [*old, *run("C", keyword="unlisted"), *run("D", run_date=day(1)), search(run_date=day(4))]))
+    pages.append(
+        table(
+            spark,
+            "captures",
+            [*old, *run("C", keyword="unlisted"), *run("D", run_date=day(1)), search(run_date=day(4))],
+        )
+    )
     history.append(table(spark, "past_postings", [record("10000001", company="Held")]))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(StoredTable, "replace", lambda *_, **__: 1 / 0)
@@ -98,7 +108,9 @@ def test_retiring_moves_old_runs_once_even_after_a_stop(spark, output, monkeypat
     assert pages.read().count() == 9
 
     freed = sum(len(capture["html"] or "") for capture in old)
-    assert [values(retire_captures(pages, history, searches(spark, "cook")), "freed_bytes") for _ in range(2)] == [[freed], []]
+    assert [
+        values(retire_captures(pages, history, searches(spark, "cook")), "freed_bytes") for _ in range(2)
+    ] == [[freed], []]
     assert values(history.read(), "company") == ["B", "Held"]
     assert set(rows(pages.read(), "run_date", "keyword")) == {(DAY, "unlisted"), (day(1), "cook"), (day(4), "cook")}
     assert any("commit=1/run_date=2024-03-10/part=cook" in folder for folder in pages.unused_folders())
@@ -106,7 +118,9 @@ def test_retiring_moves_old_runs_once_even_after_a_stop(spark, output, monkeypat
 
 def test_sheets_keep_every_sign_and_a_new_export_replaces_the_old(spark, output):
     texts = ['"a", b\r\nc\rd\n', " 007 \\", "é 🚀\x00", '""']
-    folder = export_sheets(table(spark, "past_postings", [record(text, level="") for text in texts]), output, rows_per_sheet=3)
+    folder = export_sheets(
+        table(spark, "past_postings", [record(text, level="") for text in texts]), output, rows_per_sheet=3
+    )
     assert rows(read_sheets(spark, output), "sheet_no", "row_no", "job_id", "level", "date_logged") == [
         (at // 3 + 1, at % 3 + 1, text, None, DAY) for at, text in enumerate(texts)
     ]

@@ -62,11 +62,19 @@ def test_text_model_with_one_class_or_none(spark, output):
 
 def test_the_rarest_of_many_classes_can_be_predicted(spark, output):
     known = [
-        record(f"{number} {copy}", job_title=f"{number}", descriptions=f"{number}", industry1=f"Field {number}", industry2="x")
+        record(
+            f"{number} {copy}",
+            job_title=f"{number}",
+            descriptions=f"{number}",
+            industry1=f"Field {number}",
+            industry2="x",
+        )
         for number in range(101)
         for copy in range(2 if number == 100 else 3)
     ]
-    answers = predict_job_function(table(spark, "past_postings", [*known, record("new", 20, job_title="100", descriptions="100")]), output)
+    answers = predict_job_function(
+        table(spark, "past_postings", [*known, record("new", 20, job_title="100", descriptions="100")]), output
+    )
     assert dict(rows(answers, "job_id", "predicted"))["new"] == "Field 100"
 
 
@@ -93,7 +101,9 @@ def test_role_clusters_follow_job_functions(spark, tables, output):
     records = tables.past_postings.union(wordless)
     clusters = role_clusters(records, output)
     members, complete = defaultdict(Counter), latest_postings(records).dropna(subset="industry2")
-    for cluster_id, function in rows(clusters.dropna().join(complete, "job_id", "left_semi"), "cluster_id", "industry1"):
+    for cluster_id, function in rows(
+        clusters.dropna().join(complete, "job_id", "left_semi"), "cluster_id", "industry1"
+    ):
         members[cluster_id][function] += 1
     overall = sum(members.values(), Counter())
     assert set(members) <= set(range(16))

@@ -38,14 +38,22 @@ def test_postings_are_online_on_gap_days_under_their_last_known_industry(answer)
 
 
 def test_survival_counts_censored_postings_as_at_risk(answer):
-    records = [*seen("unknown start", 0, 10), *seen("a", 1), *seen("just closed", 6, 7), *seen("censored", 7, 8), *seen("d", 1, 3)]
+    records = [
+        *seen("unknown start", 0, 10),
+        *seen("a", 1),
+        *seen("just closed", 6, 7),
+        *seen("censored", 7, 8),
+        *seen("d", 1, 3),
+    ]
     assert answer("posting_survival", past_postings=records) == [
         (None, 1, 4, 1, 0.75), (None, 2, 3, 1, pytest.approx(0.5)), (None, 3, 1, 1, 0.0),
     ]
 
 
 def test_top_companies_count_reposts_once_and_break_ties_by_name(answer):
-    records = [record(name, 1, company=name) for name in "abcdefghijZ"] + [record("repost", 7, company="a"), record(None, 2, company="j", level="")]
+    records = [record(name, 1, company=name) for name in "abcdefghijZ"] + [
+        record("repost", 7, company="a"), record(None, 2, company="j", level="")
+    ]
     found = answer("top_hiring_companies", past_postings=records)
     assert "".join(row[3] for row in found) == "jZabcdefgh"
     assert (found[0], found[2]) == ((day(1), "cook", 1, "j", 2, 1, 2 / 12), (day(1), "cook", 3, "a", 1, 2, 1 / 12))
@@ -53,23 +61,40 @@ def test_top_companies_count_reposts_once_and_break_ties_by_name(answer):
 
 def test_repost_gaps_have_an_exact_median(answer):
     records = [*seen("1", 0, 9), *seen("2", 0), *seen("3", 5), *seen("3", 6, level=""), *seen("4", 0, company="Calm")]
-    assert answer("company_repost_rates", past_postings=records) == [("Acme", 2, 2, 0.5, 2.5), ("Calm", 1, 0, 0.0, None)]
+    assert answer("company_repost_rates", past_postings=records) == [
+        ("Acme", 2, 2, 0.5, 2.5), ("Calm", 1, 0, 0.0, None)
+    ]
 
 
 def test_a_chain_runs_through_an_edit(answer):
-    records = [*seen("9", 0), *seen("10", 0), *seen("10", 1, level="x"), *seen("3", 4, level="x"), *seen("4", 2, level=""), *seen("3", 8, descriptions=None)]
+    records = [
+        *seen("9", 0),
+        *seen("10", 0),
+        *seen("10", 1, level="x"),
+        *seen("3", 4, level="x"),
+        *seen("4", 2, level=""),
+        *seen("3", 8, descriptions=None),
+    ]
     chain = ("10", 3, day(0), day(4))
-    assert answer("repost_chains", past_postings=records) == [("10", *chain), ("3", *chain), ("4", "4", 1, day(2), day(2)), ("9", *chain)]
+    assert answer("repost_chains", past_postings=records) == [
+        ("10", *chain), ("3", *chain), ("4", "4", 1, day(2), day(2)), ("9", *chain)
+    ]
 
 
 def test_aliases_join_by_spelling_and_by_shared_ids(answer):
     names = [("1", "Acme"), (None, " ACME\n"), ("1", "Newco"), ("2", "Other"), ("2", " \t")]
     assert answer("company_aliases", past_postings=[record(job_id, company=name) for job_id, name in names]) == [
-        (" ACME\n", 0, "Acme", 3, 1), ("Acme", 1, "Acme", 3, 1), ("Newco", 1, "Acme", 3, 1), ("Other", 1, "Other", 1, 1),
+        (" ACME\n", 0, "Acme", 3, 1), ("Acme", 1, "Acme", 3, 1), ("Newco", 1, "Acme", 3, 1), (
+            "Other", 1, "Other", 1, 1
+        ),
     ]
 
 
-FINDS = [record(job_id, keyword=word) for word, ids in {"a": "1234", "b": "345", "B": "56", "c": "12", "d": "78"}.items() for job_id in ids]
+FINDS = [
+    record(job_id, keyword=word)
+    for word, ids in {"a": "1234", "b": "345", "B": "56", "c": "12", "d": "78"}.items()
+    for job_id in ids
+]
 
 
 def test_overlap_lists_only_keywords_that_share_a_posting(answer):
@@ -79,7 +104,9 @@ def test_overlap_lists_only_keywords_that_share_a_posting(answer):
 
 
 def test_cover_takes_what_adds_most_and_skips_what_adds_nothing(answer):
-    assert answer("keyword_cover", past_postings=FINDS) == [(1, "a", 4, 4, 0.5), (2, "B", 2, 6, 0.75), (3, "d", 2, 8, 1.0)]
+    assert answer("keyword_cover", past_postings=FINDS) == [
+        (1, "a", 4, 4, 0.5), (2, "B", 2, 6, 0.75), (3, "d", 2, 8, 1.0)
+    ]
     assert answer("keyword_cover") == []
 
 
@@ -91,7 +118,14 @@ def test_best_matches_are_scored_by_bm25_with_ties_by_id(answer):
 
 
 def test_suggestions_leave_out_what_is_searched_already(answer):
-    titles = [("A", "Senior C++ Dev"), ("B", "senior c++"), ("A", "C++ dev, C++ dev"), (None, "Head Cook"), ("A", "Line Cook"), ("A", None)]
+    titles = [
+        ("A", "Senior C++ Dev"),
+        ("B", "senior c++"),
+        ("A", "C++ dev, C++ dev"),
+        (None, "Head Cook"),
+        ("A", "Line Cook"),
+        ("A", None),
+    ]
     records = [record(str(at), company=company, job_title=title) for at, (company, title) in enumerate(titles)]
     assert answer("suggest_keywords", past_postings=records, searches=[{"keyword": "fast LINE  cook", "pages": 1}]) == [
         (1, "senior c++", 2, 2), (2, "c++ dev", 1, 2), (3, "dev c++", 1, 1), (4, "head cook", 0, 1),
@@ -99,7 +133,9 @@ def test_suggestions_leave_out_what_is_searched_already(answer):
 
 
 def test_the_cube_tells_totals_from_real_nulls(answer):
-    found = answer("demand_cube", past_postings=[record("1"), record("1", level="x", company=None), record("2", descriptions=None)])
+    found = answer(
+        "demand_cube", past_postings=[record("1"), record("1", level="x", company=None), record("2", descriptions=None)]
+    )
     assert len(found) == 8 * 2 + 8
     assert [row for row in found if row[0] in (11, 15)] == [
         (11, None, None, None, None, 1, 1), (11, None, "x", None, None, 1, 0), (15, None, None, None, None, 1, 1),
@@ -118,7 +154,9 @@ def test_weekly_demand_has_no_previous_share_after_a_gap_week(answer):
 def test_a_bundle_needs_exactly_half_a_percent_of_the_postings(answer):
     texts = ["A B tea"] * 3 + ["A C"] * 2 + ["none"] * 595
     records = [record(str(at), descriptions=text) for at, text in enumerate(texts)]
-    found = answer("skill_bundles", past_postings=records, watch_terms=terms("A", "B", "C") + terms("tea", topic="benefit"))
+    found = answer(
+        "skill_bundles", past_postings=records, watch_terms=terms("A", "B", "C") + terms("tea", topic="benefit")
+    )
     assert found == [("A | B", 2, 3, 0.005, pytest.approx(120))]
 
 

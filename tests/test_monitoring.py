@@ -16,16 +16,26 @@ def test_link_counts_fall_filter_by_filter(answer):
 
 def test_every_load_and_link_of_a_run_is_accounted_for(answer):
     captures = [
-        search("/cook-1", "/cook-repost", "/cook-blank", "/cook-walled", "/cook-never"), detail("/cook-1"), detail("/cook-repost"),
-        detail("/cook-blank", ""), detail("/cook-walled", WALL, attempt=3), detail("/unlinked"), detail("/cook-1", None),
+        search(
+            "/cook-1", "/cook-repost", "/cook-blank", "/cook-walled", "/cook-never"
+        ), detail("/cook-1"), detail("/cook-repost"),
+        detail("/cook-blank", ""), detail(
+            "/cook-walled", WALL, attempt=3
+        ), detail("/unlinked"), detail("/cook-1", None),
         detail("/cook-1", keyword="Cook"),
     ]
-    assert answer("run_reconciliation", captures=captures * 2, searches=COOK) == [(DAY, "cook", 7, 1, 1, 5, 2, 1, 3, 1, 1, 1)]
+    assert answer("run_reconciliation", captures=captures * 2, searches=COOK) == [
+        (DAY, "cook", 7, 1, 1, 5, 2, 1, 3, 1, 1, 1)
+    ]
 
 
 def test_missed_links_have_the_first_reason_that_applies(answer):
-    hrefs = ["/Cook-login-11111111", "/Cook-22222222", "/Cook-22222222?x", "/baker-33333333", "/cook-44444444", "/about"]
-    assert [row[2:] for row in answer("missed_posting_links", captures=[search(*hrefs), search(hrefs[3], keyword="baker")])] == [
+    hrefs = [
+        "/Cook-login-11111111", "/Cook-22222222", "/Cook-22222222?x", "/baker-33333333", "/cook-44444444", "/about"
+    ]
+    assert [
+        row[2:] for row in answer("missed_posting_links", captures=[search(*hrefs), search(hrefs[3], keyword="baker")])
+    ] == [
         ("/Cook-22222222", "22222222", "case", 2, False),
         ("/Cook-login-11111111", "11111111", "login", 1, False),
         ("/baker-33333333", "33333333", "other_search", 1, True),
@@ -45,7 +55,9 @@ def test_pages_are_numbered_without_gaps_and_links_count_on_their_first(answer):
 def test_gaps_reach_to_both_ends_of_the_period(answer):
     records = [record("1", 0, keyword="Cook"), record("1", 1), record(None, 4), record("1", 5, keyword="unlisted")]
     assert answer("missing_runs", past_postings=records, searches=[*COOK, {"keyword": "never", "pages": 1}]) == [
-        ("cook", day(0), day(0), 1), ("cook", day(2), day(3), 2), ("cook", day(5), day(5), 1), ("never", day(0), day(5), 6),
+        ("cook", day(0), day(0), 1), ("cook", day(2), day(3), 2), ("cook", day(5), day(5), 1), (
+            "never", day(0), day(5), 6
+        ),
     ]
 
 
@@ -55,12 +67,20 @@ def test_a_document_is_stale_with_less_than_half_of_its_own_links(answer):
         upload(json.dumps({at: {"link": link} for at, link in enumerate(own)}), f"site/job-run-20240310-{word}.json")
         for word, own in links.items()
     ]
-    assert answer("stale_run_files", run_files=uploads) == [("site", DAY, "cc", 3, 1, "aa", 1), ("site", DAY, "dd", 1, 0, None, 0)]
+    assert answer("stale_run_files", run_files=uploads) == [
+        ("site", DAY, "cc", 3, 1, "aa", 1), ("site", DAY, "dd", 1, 0, None, 0)
+    ]
 
 
 def test_an_address_is_blocked_only_after_all_three_attempts(answer):
-    walls = [detail(url, WALL, attempt=attempt) for url, tries in {"won": [0], "blocked": [0, 1, 2], "open": [0, 2, 2]}.items() for attempt in tries]
-    captures = [*walls, *walls, detail("won", attempt=1), detail("won", attempt=2), detail("blocked", attempt=3), detail("easy")]
+    walls = [
+        detail(url, WALL, attempt=attempt)
+        for url, tries in {"won": [0], "blocked": [0, 1, 2], "open": [0, 2, 2]}.items()
+        for attempt in tries
+    ]
+    captures = [
+        *walls, *walls, detail("won", attempt=1), detail("won", attempt=2), detail("blocked", attempt=3), detail("easy")
+    ]
     assert [row[2:] for row in answer("retry_yield", captures=captures)] == [
         ("attempt_0", 1, 1, 0.25), ("attempt_1", 1, 3, 0.25), ("blocked", 1, 3, 0.25), ("unfinished", 1, 3, 0.25),
     ]
@@ -73,20 +93,33 @@ def test_a_storm_runs_past_midnight_and_ends_at_a_calm_minute(answer):
         for at, (walls, pages) in loads.items()
         for html in [WALL] * walls + [""] * pages
     ]
-    assert answer("wall_storms", captures=captures * 2) == [(minute(239), minute(241), 7, 5, 2), (minute(242), minute(243), 3, 2, 1)]
+    assert answer("wall_storms", captures=captures * 2) == [
+        (minute(239), minute(241), 7, 5, 2), (minute(242), minute(243), 3, 2, 1)
+    ]
 
 
 def test_a_load_is_redundant_if_its_content_equals_the_one_just_before(answer):
     restyled = f"{posting_html()}<i>é</i>"
     pages = [posting_html(), restyled, posting_html("New"), posting_html()]
-    assert [row[2:] for row in answer("redundant_loads", captures=[detail("x", html, run_date=day(at)) for at, html in enumerate(pages)])] == [
+    assert [
+        row[2:]
+        for row in answer(
+            "redundant_loads", captures=[detail("x", html, run_date=day(at)) for at, html in enumerate(pages)]
+        )
+    ] == [
         (1, 1, 0, 0, 0), (1, 0, 1, 0, len(restyled) + 1), (1, 0, 0, 1, 0), (1, 0, 0, 1, 0),
     ]
 
 
 def test_changed_class_lists_are_counted_once_per_page(answer):
     drifted = f'<p class="dark\t{DESCRIPTION}"></p>' * 2 + f'<b class="{CRITERION}"></b>'
-    captures = [detail("a", posting_html(criteria="xy")), detail("b", drifted), detail("c", ""), detail("d", ""), detail("e", WALL)]
+    captures = [
+        detail("a", posting_html(criteria="xy")),
+        detail("b", drifted),
+        detail("c", ""),
+        detail("d", ""),
+        detail("e", WALL),
+    ]
     assert [row[1:] for row in answer("markup_drift", captures=captures)] == [
         ("criterion", CRITERION, 1, 0.25, True),
         ("description", f"dark {DESCRIPTION}", 1, 0.25, False),
@@ -96,25 +129,39 @@ def test_changed_class_lists_are_counted_once_per_page(answer):
 
 def test_exactly_four_fifths_of_the_baseline_raises_no_alert(answer):
     filled = {0: 5, 7: 4, 8: 3, 16: 0}
-    records = [record("1", on_day, level=" " if at < count else "") for on_day, count in filled.items() for at in range(5)]
+    records = [
+        record("1", on_day, level=" " if at < count else "") for on_day, count in filled.items() for at in range(5)
+    ]
     assert [row[2:] for row in answer("field_fill_drift", past_postings=records * 2) if row[1] == "level"] == [
         (5, 5, 1.0, None, False), (5, 4, 0.8, 1.0, False), (5, 3, 0.6, 0.8, True), (5, 0, 0.0, None, False),
     ]
 
 
 def test_requirements_in_another_case_are_counted_as_missed(answer):
-    records = [record("1", experience="•x"), record(None, descriptions="EXPERIENCE", experience=""), record("3"), record("4", descriptions=None)]
-    assert answer("missed_requirements", past_postings=records * 2) == [("cook", "degree", 3, 0, 0, None), ("cook", "experience", 3, 1, 1, 0.5)]
+    records = [
+        record("1", experience="•x"),
+        record(None, descriptions="EXPERIENCE", experience=""),
+        record("3"),
+        record("4", descriptions=None),
+    ]
+    assert answer("missed_requirements", past_postings=records * 2) == [
+        ("cook", "degree", 3, 0, 0, None), ("cook", "experience", 3, 1, 1, 0.5)
+    ]
 
 
 def test_rebuilding_prefers_the_earliest_date_and_then_the_oldest_origin(answer):
     advertised = {"company": "Acme", "job_title": "Cook", "descriptions": "Soup\n"}
     found = answer(
         "rebuild_main_table",
-        sheet_rows=[{"sheet_id": 1, "sheet_date": day(2), "row_no": 1, **advertised}, {"sheet_id": 1, "sheet_date": day(2), "row_no": 2}],
+        sheet_rows=[
+            {"sheet_id": 1, "sheet_date": day(2), "row_no": 1, **advertised},
+            {"sheet_id": 1, "sheet_date": day(2), "row_no": 2},
+        ],
         past_postings=[record("past")] * 2 + [record("later", 1, company="B")],
         run_files=[upload(json.dumps({"0": advertised}))],
         captures=[search("/cook-a", "/cook-b"), detail("/cook-a"), detail("/cook-b", posting_html("B"))],
         searches=COOK,
     )
-    assert [(*row[:4], row[-1]) for row in found] == [("capture", DAY, day(1), 2, "/cook-b"), ("past", DAY, day(2), 4, "/cook-past")]
+    assert [(*row[:4], row[-1]) for row in found] == [
+        ("capture", DAY, day(1), 2, "/cook-b"), ("past", DAY, day(2), 4, "/cook-past")
+    ]

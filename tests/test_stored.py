@@ -88,13 +88,21 @@ def test_a_late_small_merge_reads_no_more_than_an_early_one(spark, output):
 
 def test_merging_layers_keeps_what_was_added_replaced_and_cleared(spark, output):
     stored = StoredTable(spark, output, key=["key"])
-    stored.replace(spark.range(1, 5000).select(F.col("id").cast("int").alias("key"), F.md5(F.col("id").cast("string")).alias("value")))
+    stored.replace(
+        spark.range(1, 5000).select(
+            F.col("id").cast("int").alias("key"), F.md5(F.col("id").cast("string")).alias("value")
+        )
+    )
     expected = rows(stored.read().where("key = 3"))
     stored.replace(pairs(spark, (1, "new")), cleared=pairs(spark, (2, "")))
     for number in range(MAX_LAYERS):
         stored.append(pairs(spark, (3, f"more {number}")))
-    assert rows(stored.read().where("key <= 3")) == [(1, "new"), *expected, *((3, f"more {n}") for n in range(MAX_LAYERS))]
-    assert f"{output}/rows/commit=2" in stored.unused_folders() and f"{output}/rows/commit=1" not in stored.unused_folders()
+    assert rows(stored.read().where("key <= 3")) == [
+        (1, "new"), *expected, *((3, f"more {n}") for n in range(MAX_LAYERS))
+    ]
+    assert f"{output}/rows/commit=2" in stored.unused_folders(
+        
+    ) and f"{output}/rows/commit=1" not in stored.unused_folders()
 
 
 def test_a_table_whose_partitions_are_its_keys_is_read_without_a_join(spark, output):

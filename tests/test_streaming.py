@@ -134,7 +134,9 @@ def test_a_late_record_is_counted_or_set_aside(spark, deliver, output):
     assert values(read_stored(spark, f"{output}/late_records"), "job_id") == ["3 days late", "4 days late"]
 
 
-@pytest.mark.parametrize("job, result, per_load", [(stream_load_sessions, load_sessions, 1), (stream_wall_rates, wall_rates, 3)])
+@pytest.mark.parametrize(
+    "job, result, per_load", [(stream_load_sessions, load_sessions, 1), (stream_wall_rates, wall_rates, 3)]
+)
 def test_a_wrong_clock_and_an_old_backlog_lose_no_capture(spark, deliver, output, job, result, per_load):
     now, year_ahead = detail("now"), detail("ahead", captured_at=minute(600_000))
     backlog = detail("old", run_date=day(-60), captured_at=minute(-60 * 1440))
