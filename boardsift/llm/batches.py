@@ -4,7 +4,7 @@ Many short sequences are held as one flat array plus `offsets`: sequence i is
 `values[offsets[i]:offsets[i + 1]]`.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -104,25 +104,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch.slice(last_group))
     if held:
         yield pa.concat_batches(held)
-
-
-class TokenCache:
-    """Remembers the token ids of words, so that each distinct word is encoded about once per worker.
-
-    `encode` maps words to their packed ids. Beyond `max_bytes` the newer half is forgotten, since
-    the words met first tend to be the frequent ones. Results never depend on what is remembered.
-    """
-
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
-        self._encode, self._max_bytes = encode, max_bytes
-        self._known = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def encode_texts(self, words: pa.Array, offsets: np.ndarray) -> pa.Array:
-        """The packed ids of each sequence of words."""
-        known, known_ids = self._known
-        numbered = pa.concat_arrays([known, words.cast(pa.string())]).dictionary_encode()
-        distinct = numbered.dictionary
-        ids = pa.concat_arrays([known_ids, self._encode(distinct.slice(len(known)))])
-        kept = len(ids) if distinct.nbytes + ids.nbytes <= self._max_bytes else len(ids) // 2
-        self._known = distinct.slice(0, kept), ids.slice(0, kept)
-        return join_runs(ids.take(numbered.indices.slice(len(known))), offsets)

@@ -10,10 +10,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardsift.llm.batches import TOKEN_ID, TokenCache, as_list, offsets_of, text_chunks
+from boardsift.llm.batches import TOKEN_ID, as_list, offsets_of, text_chunks
 from boardsift.llm.byte_pairs import Vocabulary
 from boardsift.llm.frames import whole_text
 from boardsift.llm.shipping import Shipped
+from boardsift.llm.token_cache import TokenCache
 
 # The pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -12,25 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from boardsift.llm.batches import (
-    TOKEN_ID,
-    TokenCache,
-    as_list,
-    binary_array,
-    bytes_of,
-    offsets_of,
-    ranges,
-    split_words,
-    text_chunks,
-)
+from boardsift.llm.batches import TOKEN_ID, as_list, binary_array, bytes_of, offsets_of, ranges, split_words, text_chunks
 from boardsift.llm.best_fit import plan_best_fit
 from boardsift.llm.frames import unused_name, whole_text
 from boardsift.llm.shipping import Shipped
+from boardsift.llm.token_cache import TokenCache
 from boardsift.operators.joins import broadcast_if_small
 from boardsift.operators.ordering import number_rows
 from boardsift.session import stage
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 _WORDS_AT_ONCE = 512
 
 

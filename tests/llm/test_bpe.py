@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from boardsift.llm.batches import TokenCache
 from boardsift.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts
 from boardsift.llm.byte_pairs import RankQueue, Vocabulary
 from boardsift.llm.inputs import BYTE_VOCABULARY, tokenizer_file
 from boardsift.llm.queries import byte_pair_tokens
+from boardsift.llm.token_cache import TokenCache
 from tests.llm.support import ODD_TEXTS, assert_clashes_untouched, corpus, prose, with_clashes
 from tests.support import rows
 
