@@ -12,35 +12,41 @@ from pyspark.sql import functions as F
 
 from boardsift.llm.batches import TOKEN_ID, as_list, offsets_of, text_chunks
 from boardsift.llm.byte_pairs import Vocabulary
-from boardsift.llm.frames import whole_text
+from boardsift.llm.frames import unused_name, whole_text
 from boardsift.llm.shipping import Shipped
 from boardsift.llm.token_cache import TokenCache
 
 # The pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CHUNK_BYTES = 8 << 20
-_CACHE_BYTES = 16 << 20
+_CHUNK_BYTES = 3 << 20
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
     """Add `ids` and `n_tokens`: the whole `text`, each match of `pattern` encoded by itself.
 
     The ids are those of tiktoken's `encode_ordinary`, so the name of a special token is ordinary text.
+    With `decode`, the same worker also adds what `decode_ids` would, for checking the round trip.
+
     A null or empty text has no ids. Each row is encoded by itself, whatever its id. Other columns pass
-    through, but those with these two names are replaced.
+    through, but those with the names of the added ones are replaced.
     """
     splitter = regex.compile(pattern)
     if splitter.groups:
         raise ValueError("The split pattern must not have capturing groups.")
-    cache = Shipped(docs.sparkSession, TokenCache(vocabulary.encode, _CACHE_BYTES))
+    shipped = Shipped(docs.sparkSession, (vocabulary, TokenCache(vocabulary.encode)))
+    names = ["ids", "decoded"] if decode else ["ids"]
 
-    @F.arrow_udf("BINARY")
+    @F.arrow_udf(", ".join(f"{name} BINARY" for name in names))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own_vocabulary, cache = shipped.value
         for texts in text_chunks(batches, _CHUNK_BYTES):
             matches = [pa.array(splitter.findall(text), pa.string()) for text in as_list(texts)]
-            yield cache.value.encode_texts(pa.concat_arrays(matches), offsets_of([len(own) for own in matches]))
+            ids = cache.encode_texts(pa.concat_arrays(matches), offsets_of([len(own) for own in matches]))
+            yield pa.StructArray.from_arrays([ids, own_vocabulary.decode(ids)] if decode else [ids], names)
 
-    encoded = docs.withColumn("ids", encode.asNondeterministic()(whole_text()))
+    found = unused_name(docs, "encoded")
+    encoded = docs.withColumn(found, encode.asNondeterministic()(whole_text()))
+    encoded = encoded.withColumns({name: F.col(found)[name] for name in names}).drop(found)
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long"))
 
 

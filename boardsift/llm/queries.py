@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardsift.llm.bpe import decode_ids, encode_texts
+from boardsift.llm.bpe import encode_texts
 from boardsift.llm.byte_pairs import Vocabulary
 from boardsift.llm.embedding_dedup import group_near_vectors
 from boardsift.llm.inputs import BYTE_VOCABULARY, PACKING_TOKENIZER, read_table, tokenizer_file
@@ -88,7 +88,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_file(tokenizer_file(BYTE_VOCABULARY))
-    return decode_ids(encode_texts(_documents(spark, folder), vocabulary), vocabulary).select(
+    return encode_texts(_documents(spark, folder), vocabulary, decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
