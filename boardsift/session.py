@@ -66,7 +66,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="boardsift-")
+        folder = f"{tempfile.mkdtemp(prefix='boardsift-')}/shared"
+        SharedPath(spark, folder).make_temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
