@@ -12,6 +12,7 @@ within k edits only if deleting at most k characters from each makes them equal.
 
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -69,14 +70,14 @@ def _repeated_places(texts: DataFrame, max_edits: int, min_chars: int) -> DataFr
     stretches = F.when(F.col("chars") >= min_chars, _stretches(F.col("line"), F.col("chars"), max_edits))
     lines = stage(measured.select("place", fingerprint(F.col("line")).alias("print"), stretches.alias("stretches")))
 
-    copied = lines.groupBy("print").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    copies = look_up(lines, copied.where(F.col("copies") > 1), ["print"]).where(F.col("place") != F.col("first"))
-    exact = materialize(copies.select("place"))
+    firsts = F.min("place").alias("first"), F.count("*").alias("copies"), F.first("stretches").alias("stretches")
+    distinct = stage(lines.groupBy("print").agg(*firsts))
+    copies = lines.join(distinct.where(F.col("copies") > 1).select("print", "first"), "print")
+    exact = copies.where(F.col("place") != F.col("first")).select("place")
     if not max_edits:
         return exact
 
-    firsts = lines.join(broadcast_if_small(exact), "place", "left_anti")
-    holders = firsts.select("place", F.explode("stretches").alias("stretch"))
+    holders = distinct.select(F.col("first").alias("place"), F.explode("stretches").alias("stretch"))
     shared = holders.groupBy("stretch").count().where(F.col("count") > 1).select("stretch")
     suspects = materialize(having_keys(holders, shared).select("place").distinct())
     suspect_lines = having_keys(_lines(having_keys(texts, suspects.select("place.key"))), suspects)
@@ -122,7 +123,21 @@ def _near_places(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     earlier_lines = lines.select(F.col("number").alias("earlier"), F.col("line").alias("earlier_line"))
     pairs = matches.join(lines, "number").join(earlier_lines, "earlier")
-    return pairs.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place").distinct()
+
+    @F.arrow_udf("BOOLEAN")
+    def is_near(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([within_edits(one, other, max_edits) for one, other in zip(as_list(ones), as_list(others))])
+
+    return pairs.where(is_near("line", "earlier_line")).select("place").distinct()
+
+
+def within_edits(one: str, other: str, edits: int) -> bool:
+    """Whether the edit distance is at most `edits`. Spark's `levenshtein` takes quadratic time on long lines."""
+    if abs(len(one) - len(other)) > edits:
+        return False
+    same = len(commonprefix([one, other]))
+    rests = ((one[same + mine :], other[same + theirs :]) for mine, theirs in ((1, 1), (1, 0), (0, 1)))
+    return same == min(len(one), len(other)) or any(within_edits(*rest, edits - 1) for rest in rests)
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:

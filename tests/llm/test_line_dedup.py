@@ -10,10 +10,12 @@ from tests.support import rows
 def within(one: str, other: str, edits: int) -> bool:
     if abs(len(one) - len(other)) > edits:
         return False
-    same = next((at for at, (a, b) in enumerate(zip(one, other)) if a != b), None)
-    if same is None:
-        return True
-    return any(within(one[same + a :], other[same + b :], edits - 1) for a, b in ((1, 1), (0, 1), (1, 0)))
+    distances = list(range(len(other) + 1))
+    for row, mine in enumerate(one, 1):
+        above, distances = distances, [row]
+        for at, theirs in enumerate(other):
+            distances.append(min(above[at] + (mine != theirs), above[at + 1] + 1, distances[at] + 1))
+    return distances[-1] <= edits
 
 
 def brute_force(texts: list, max_edits: int, min_chars: int) -> list[tuple]:
