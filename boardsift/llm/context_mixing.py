@@ -54,28 +54,33 @@ class Segments:
         """
         values, slot_mask = np.arange(256), (1 << slot_bits) - 1 << 4
         high_cells, low_cells = values >> 4, mix(1 + (values >> 4)).view(np.int64) & slot_mask | values & 15
-        multipliers = (mix(np.arange(1, PREDICTORS + 1)) | 1)[:, None]
-        tables = (np.arange(PREDICTORS) << slot_bits + 4)[:, None]
+        multipliers = mix(np.arange(1, PREDICTORS + 1)) | 1
+        in_word = (values != _SPACE) & (values != _END)
+        next_word_length = np.outer(in_word, np.minimum(np.arange(1, 17), _HISTORY_BYTES)).ravel()
 
         history, word_length = np.zeros(len(self._starts), np.uint64), np.zeros(len(self._starts), np.intp)
         unfinished = np.searchsorted(-self._lengths, -np.arange(-_HISTORY_BYTES, self._lengths[0]))
-        for place, count in enumerate(unfinished.tolist(), -_HISTORY_BYTES):
+        firsts = self._starts - _HISTORY_BYTES
+        for place, count in enumerate(unfinished.tolist()):
             history, word_length = history[:count], word_length[:count]
-            byte = self._stream.take(self._starts[:count] + place).astype(np.intp)
-            if place >= 0:
+            byte = self._stream[place:].take(firsts[:count]).astype(np.intp)
+            if place >= _HISTORY_BYTES:
                 contexts = np.empty((PREDICTORS, count), np.uint64)
-                np.bitwise_and(history, _MASKS[ORDERS, None], out=contexts[:-1])
-                np.bitwise_and(history, _MASKS.take(word_length), out=contexts[-1])
-                contexts *= multipliers
+                masks = [*(_MASKS[order] for order in ORDERS), _MASKS.take(word_length)]
+                for context, mask, multiplier in zip(contexts, masks, multipliers):
+                    np.multiply(history & mask, multiplier, out=context)
                 contexts >>= 64 - slot_bits
-                slots = contexts.view(np.int64) << 4
-                slots += tables
+                contexts <<= 4
+                slots = contexts.view(np.int64)
+                for predictor in range(1, PREDICTORS):
+                    slots[predictor] += predictor << slot_bits + 4
                 cells = np.empty((PREDICTORS, count, 2), np.int64)
                 np.bitwise_xor(slots, high_cells.take(byte), out=cells[:, :, 0])
                 np.bitwise_xor(slots, low_cells.take(byte), out=cells[:, :, 1])
                 yield cells, _GATE_BY_WORD_LENGTH.take(word_length)
-            history = history << 8 | byte.view(np.uint64)
-            word_length = np.minimum(word_length + 1, _HISTORY_BYTES) * ((byte != _SPACE) & (byte != _END))
+            history <<= 8
+            history |= byte.view(np.uint64)
+            word_length = next_word_length.take(byte << 4 | word_length)
 
 
 def empty_counts(slot_bits: int) -> np.ndarray:
@@ -121,15 +126,18 @@ def code_lengths(segments: Segments, table: np.ndarray, slot_bits: int) -> np.nd
         inputs = table.take(cells).view(np.int8).astype(np.float32)
         chosen = first_sets[:, :count] + gates * lanes
         gated = weight_sets.take(chosen).view(np.float32).reshape(inputs.shape)
-        mixed = np.einsum("plb,plb->lb", gated, inputs).clip(-16, 16)
+        mixed = np.einsum("plb,plb->lb", gated, inputs)
+        mixed.clip(np.float32(-16), np.float32(16), out=mixed)
 
-        levels = first_gains[:count] + np.minimum(np.abs(mixed), CONFIDENCE_LEVELS - 1).astype(np.int32)
+        levels = np.abs(mixed).clip(np.float32(0), np.float32(CONFIDENCE_LEVELS - 1)).astype(np.int32).astype(np.intp)
+        levels += first_gains[:count]
         gain = gains.take(levels)
-        odds_against = np.exp(-gain * mixed)
-        inverse_chance = odds_against + 1
+        inverse_chance = np.exp(-gain * mixed)
+        inverse_chance += 1
         nats[:count] += np.log(inverse_chance)
 
-        gains[levels] = gain + MAP_RATE * mixed * odds_against / inverse_chance
+        gain += (MAP_RATE - MAP_RATE / inverse_chance) * mixed
+        gains[levels] = gain
         inputs *= MIXER_RATE / LOGIT_SCALE**2 / (1 + np.exp(mixed))
         gated += inputs
         weight_sets.put(chosen, gated.view("V32"))

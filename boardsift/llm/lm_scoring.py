@@ -21,7 +21,7 @@ from boardsift.session import stage
 
 SMOOTHING = 0.1
 _CHUNK_BYTES = 8 << 20
-_MIXING_BYTES = 1 << 20
+_MIXING_BYTES = 2 << 20
 _BLOCK_CELLS = 1 << 14
 _MAX_COMMON_WORD_BYTES = 32
 
@@ -75,7 +75,7 @@ def _context_table(texts: DataFrame, slot_bits: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, counted = context_mixing.empty_counts(slot_bits), 0
-        for chunk in text_chunks((batch["text"] for batch in batches), 2 * _MIXING_BYTES):
+        for chunk in text_chunks((batch["text"] for batch in batches), _MIXING_BYTES):
             if counted + chunk.nbytes > 1 << 30:
                 # The counters have 32 bits.
                 yield from blocks(counts)
@@ -153,6 +153,8 @@ def _measure(text: Column, model: CorpusModel, common_words: int) -> Column:
     @F.arrow_udf("n_tokens BIGINT, known BIGINT, gain DOUBLE, rare_words ARRAY<STRING>, bits DOUBLE, bytes BIGINT")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known_words, word_gains, table = shipped.value
+        # NumPy puts its own large arrays on huge pages, which makes random lookups quicker.
+        table = table.copy()
         for texts in text_chunks(batches, _CHUNK_BYTES):
             words, offsets = split_words(pc.ascii_lower(texts))
             found = pc.index_in(words, known_words.cast(words.type)).fill_null(-1).to_numpy()
