@@ -40,15 +40,17 @@ def search_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    stored = materialize(_usable(candidates))
-    asked = materialize(keep_first(_usable(queries), ["vec_id"], ["terms", "weights"]))
+    # Rows are dealt by a number of their own, since one id might be on a great many.
+    row = F.monotonically_increasing_id()
+    stored = materialize(_usable(candidates).withColumn("row", row))
+    asked = materialize(keep_first(_usable(queries), ["vec_id"], ["terms", "weights"]).withColumn("row", row))
     shards = max(1, math.ceil(stored.count() / shard_rows))
     cores = stored.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(asked.count() / block_rows), math.ceil(cores / shards))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1)))
-        return rows.select("*", block_of("vec_id", own_count).alias(own), copies.alias(other), F.lit(own).alias("side"))
+        return rows.select("*", block_of("row", own_count).alias(own), copies.alias(other), F.lit(own).alias("side"))
 
     def search(tile: pa.Table) -> pa.Table:
         is_query = pc.equal(tile["side"], "block")
