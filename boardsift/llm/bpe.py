@@ -25,6 +25,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_P
     """Add `ids` and `n_tokens`: the whole `text`, each match of `pattern` encoded by itself.
 
     The ids are those of tiktoken's `encode_ordinary`, so the name of a special token is ordinary text.
+    Only letters and digits that are newer than tiktoken's Unicode tables may be split differently.
     With `decode`, the same worker also adds what `decode_ids` would, for checking the round trip.
 
     A null or empty text has no ids. Each row is encoded by itself, whatever its id. Other columns pass

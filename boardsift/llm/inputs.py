@@ -1,11 +1,15 @@
 """Where the ready-made corpus queries find their tables and vocabularies."""
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardsift.sources.paths import SharedPath
+
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+_BYTES_PER_CORE = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str, row_id: str) -> DataFrame:
@@ -15,8 +19,9 @@ def read_table(spark: SparkSession, folder: str, name: str, row_id: str) -> Data
 
 def for_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
     """Deal out a scan of a few small files, which might be a single task. Larger scans stay put."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = 2 * len(scan.inputFiles()) <= cores and scan.rdd.getNumPartitions() <= cores
+    files, cores = scan.inputFiles(), scan.sparkSession.sparkContext.defaultParallelism
+    sizes = (SharedPath(scan.sparkSession, unquote(file)).size() for file in files)
+    is_small = 0 < 2 * len(files) <= cores and sum(sizes) <= cores * _BYTES_PER_CORE
     return scan.repartition(cores, row_id) if is_small else scan
 
 
