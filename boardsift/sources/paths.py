@@ -3,6 +3,7 @@
 import copy
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -31,6 +32,11 @@ class SharedPath:
         """The absolute, percent-encoded address."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def plain_path(self) -> str:
+        """The absolute path, without scheme or host."""
+        return unquote(urlsplit(self.uri).path).rstrip("/")
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)

@@ -20,6 +20,7 @@ from boardsift.plans.uploads import (
     read_run_results,
 )
 from boardsift.schemas import POSTING_FIELDS, RUN
+from boardsift.session import configured
 from boardsift.sources.documents import read_run_documents, read_written_documents, write_run_documents
 from boardsift.sources.paths import SharedPath
 from boardsift.sources.stored import StoredTable, read_stored
@@ -84,10 +85,13 @@ def test_numbers_keep_their_text(spark):
     ]
 
 
-def test_document_is_plain_json_in_order(spark, output):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_document_is_plain_json_in_order(spark, store, output, is_mounted):
     records = table(spark, "past_postings", [record(str(n), level="", company=None) for n in range(25)])
-    assert write_run_documents(index_records(records), output) == 1
-    assert [file.name for file in Path(output).iterdir()] == [NAME]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        folder = output if is_mounted else f"{store}/{Path(output).name}"
+        assert write_run_documents(index_records(records), folder) == 1
+    assert SharedPath(spark, folder).names() == [NAME]
     document = json.loads(Path(output, NAME).read_text())
     assert [(idx, entry["job_id"]) for idx, entry in document.items()] == [(str(n), str(n)) for n in range(25)]
     assert list(document["0"].items()) == [

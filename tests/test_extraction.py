@@ -234,6 +234,7 @@ def test_summary_uses_the_last_start_without_shifting_it(spark):
     postings = table(spark, "past_postings", [record("1"), record("1", keyword="other")])
     days = table(spark, "past_postings", [record("1", n) for n in range(3)])
     message = "Completed run with total of 2 jobs retrieved\nStart time: 2024-03-10:0230\nEnd time: 2024-03-11:1305"
+    message += "\n\nExampleJobs Summary"
     assert rows(run_summary(postings, days, table(spark, "run_log", log))) == [
         (day(0), 2, "2024-03-10:0230", "2024-03-11:1305", message),
         (day(1), 0, "2024-03-11:2000", None, None),
