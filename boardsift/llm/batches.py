@@ -4,7 +4,11 @@ Many short sequences are held as one flat array plus `offsets`: sequence i is
 `values[offsets[i]:offsets[i + 1]]`.
 """
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,14 +78,29 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def text_chunks(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
-    """The same texts in chunks of at most `max_bytes`. A longer text is a chunk by itself."""
-    for texts in batches:
-        ends, start = bytes_of(texts)[1], 0
-        while start < len(texts):
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
-            yield texts.slice(start, stop - start)
-            start = stop
+def text_runs(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of even runs of about `chunk_bytes`. No text is divided."""
+    ends = bytes_of(texts)[1]
+    cuts = ends.searchsorted(np.linspace(0, ends[-1], max(1, round(ends[-1] / chunk_bytes)), endpoint=False))
+    return pairwise(np.unique([*cuts, len(texts)]).tolist())
+
+
+def text_chunks(batches: Iterable[pa.Array], chunk_bytes: int) -> Iterator[pa.Array]:
+    """The same texts in chunks of about `chunk_bytes`."""
+    return (texts[start:stop] for texts in batches for start, stop in text_runs(texts, chunk_bytes))
+
+
+def gives_memory_back(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Have a task return its freed memory to the system. Workers outlive their tasks, and would hold on to it."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+            c_library.malloc_trim(0)
+
+    return run
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

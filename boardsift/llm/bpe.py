@@ -10,9 +10,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardsift.llm.batches import TOKEN_ID, as_list, offsets_of, text_chunks
+from boardsift.llm.batches import TOKEN_ID, as_list, gives_memory_back, offsets_of, text_chunks
 from boardsift.llm.byte_pairs import Vocabulary
-from boardsift.llm.frames import unused_name, whole_text
+from boardsift.llm.frames import text_for_tasks, unused_name
 from boardsift.llm.shipping import Shipped
 from boardsift.llm.token_cache import TokenCache
 
@@ -38,6 +38,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_P
     names = ["ids", "decoded"] if decode else ["ids"]
 
     @F.arrow_udf(", ".join(f"{name} BINARY" for name in names))
+    @gives_memory_back
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own_vocabulary, cache = shipped.value
         for texts in text_chunks(batches, _CHUNK_BYTES):
@@ -46,7 +47,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_P
             yield pa.StructArray.from_arrays([ids, own_vocabulary.decode(ids)] if decode else [ids], names)
 
     found = unused_name(docs, "encoded")
-    encoded = docs.withColumn(found, encode.asNondeterministic()(whole_text()))
+    encoded = docs.withColumn(found, encode.asNondeterministic()(text_for_tasks(docs)))
     encoded = encoded.withColumns({name: F.col(found)[name] for name in names}).drop(found)
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long"))
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from boardsift.operators.joins import broadcast_if_small
 from boardsift.operators.ordering import number_rows
 
+BATCH_BYTES = 8 << 20
+
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A name like `wanted` that no column of `rows` has."""
@@ -20,6 +22,17 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def text_for_tasks(docs: DataFrame) -> Column:
+    """`whole_text`, to be sent to Python. Unless the session has chosen an Arrow batch size, it gets `BATCH_BYTES`.
+
+    A batch is held several times over outside the JVM's heap, where executors have little room.
+    """
+    settings, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(name, None) is None:
+        settings.set(name, BATCH_BYTES)
+    return whole_text()
+
+
 def fingerprint(value: Column) -> Column:
     """A 128-bit hash. With 64 bits, some of 10^11 different values would be taken for equal."""
     return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))

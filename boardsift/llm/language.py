@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardsift.llm.batches import as_list, code_points, offsets_of, text_chunks
-from boardsift.llm.frames import unused_name, whole_text
+from boardsift.llm.batches import as_list, code_points, gives_memory_back, offsets_of, text_chunks
+from boardsift.llm.frames import text_for_tasks, unused_name
 from boardsift.llm.shipping import Shipped
 
 UNDETERMINED = "und"
@@ -74,6 +74,7 @@ def train_language_model(docs: DataFrame, max_order: int = 4, bits: int = 18, sm
         raise ValueError(f"The column lang has {len(languages)} values or more, so it does not name languages.")
     buckets = 1 << min(bits, (MAX_CELLS // max(len(languages), 1)).bit_length() - 1)
 
+    @gives_memory_back
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), buckets + 1), np.int64)
         documents = np.zeros(len(languages), np.int64)
@@ -91,7 +92,8 @@ def train_language_model(docs: DataFrame, max_order: int = 4, bits: int = 18, sm
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 
-    partial = labelled.select("lang", whole_text().alias("text")).mapInArrow(count_grams, "cell BIGINT, count BIGINT")
+    texts = labelled.select("lang", text_for_tasks(docs).alias("text"))
+    partial = texts.mapInArrow(count_grams, "cell BIGINT, count BIGINT")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages), buckets + 1))
     counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
@@ -138,6 +140,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = Shipped(docs.sparkSession, model)
 
     @F.arrow_udf("lang STRING, score DOUBLE")
+    @gives_memory_back
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         likelihoods = shared.value.log_likelihoods
         gains = np.pad(likelihoods + np.float32(np.log(len(likelihoods))), [(0, 1), (0, 0)])
@@ -145,5 +148,5 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield _predict(texts, shared.value, gains)
 
     found = unused_name(docs, "prediction")
-    predicted = docs.withColumn(found, predict.asNondeterministic()(whole_text()))
+    predicted = docs.withColumn(found, predict.asNondeterministic()(text_for_tasks(docs)))
     return predicted.withColumns({"lang_pred": F.col(found)["lang"], "score": F.col(found)["score"]}).drop(found)

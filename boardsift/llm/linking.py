@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardsift.llm.batches import whole_groups
+from boardsift.llm.batches import gives_memory_back, whole_groups
 from boardsift.llm.components import EDGES, UnionFind, connected_components, relabel
 from boardsift.llm.frames import block_of
 from boardsift.operators.joins import look_up
@@ -81,6 +81,7 @@ def _stray_tiles() -> Column:
 def _link_tiles(members: DataFrame, tiles: Column, evidence: DataFrame, judge: Judge) -> DataFrame:
     """How the members' components merge when all pairs within each of their `tiles` are tested."""
 
+    @gives_memory_back
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):
             yield _spanning_forest(rows, judge)

@@ -14,8 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.llm import context_mixing
-from boardsift.llm.batches import binary_array, bytes_of, offsets_of, owners_of, split_words, text_chunks
-from boardsift.llm.frames import whole_text
+from boardsift.llm.batches import (
+    binary_array,
+    bytes_of,
+    gives_memory_back,
+    offsets_of,
+    owners_of,
+    split_words,
+    text_chunks,
+    text_runs,
+)
+from boardsift.llm.frames import text_for_tasks
 from boardsift.llm.shipping import Shipped
 from boardsift.session import stage
 
@@ -47,7 +56,7 @@ def train_corpus_model(docs: DataFrame, slot_bits: int = 17) -> CorpusModel:
 
     The context table takes `2 ** slot_bits` times 256 bytes on each worker: 32 MB by default.
     """
-    texts = docs.select(whole_text().alias("text"))
+    texts = docs.select(text_for_tasks(docs).alias("text"))
     partial = texts.mapInArrow(_count_words, "word STRING, count BIGINT")
     word_counts = stage(partial.groupBy("word").agg(F.sum("count").alias("count")))
     types, words = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
@@ -55,8 +64,9 @@ def train_corpus_model(docs: DataFrame, slot_bits: int = 17) -> CorpusModel:
     return CorpusModel(word_counts, ends, words + ends, types + (ends > 0), _context_table(texts, slot_bits), slot_bits)
 
 
+@gives_memory_back
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in text_chunks((batch["text"] for batch in batches), 2 * _CHUNK_BYTES):
+    for texts in text_chunks((batch["text"] for batch in batches), _CHUNK_BYTES):
         counted = pc.value_counts(split_words(pc.ascii_lower(texts))[0])
         yield pa.record_batch({"word": counted.field("values"), "count": counted.field("counts")})
 
@@ -73,6 +83,7 @@ def _context_table(texts: DataFrame, slot_bits: int) -> np.ndarray:
             places = binary_array((cells % _BLOCK_CELLS).astype(np.uint16), offsets)
             yield pa.record_batch({"block": used, "cells": places, "counts": binary_array(part[cells], offsets)})
 
+    @gives_memory_back
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, counted = context_mixing.empty_counts(slot_bits), 0
         for chunk in text_chunks((batch["text"] for batch in batches), _MIXING_BYTES):
@@ -112,7 +123,7 @@ def score_documents(docs: DataFrame, model: CorpusModel, common_words: int = 1 <
     counts are exact and no hot word is shuffled. A null or empty text is its end alone. Each row is scored
     by itself, whatever its id, and other columns are ignored. An empty model gives 8 bits per byte.
     """
-    measured = docs.select("doc_id", _measure(whole_text(), model, common_words).alias("measures"))
+    measured = docs.select("doc_id", _measure(text_for_tasks(docs), model, common_words).alias("measures"))
     rows = stage(measured.select("doc_id", "measures.*", F.monotonically_increasing_id().alias("row")))
     rare = (
         rows.select("row", F.explode("rare_words").alias("word"))
@@ -151,6 +162,7 @@ def _measure(text: Column, model: CorpusModel, common_words: int) -> Column:
     ends, slot_bits = model.n_documents, model.slot_bits
 
     @F.arrow_udf("n_tokens BIGINT, known BIGINT, gain DOUBLE, rare_words ARRAY<STRING>, bits DOUBLE, bytes BIGINT")
+    @gives_memory_back
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known_words, word_gains, table = shipped.value
         # NumPy puts its own large arrays on huge pages, which makes random lookups quicker.
@@ -160,7 +172,7 @@ def _measure(text: Column, model: CorpusModel, common_words: int) -> Column:
             found = pc.index_in(words, known_words.cast(words.type)).fill_null(-1).to_numpy()
             rare_offsets = offsets_of(found < 0)[offsets]
             bits, sizes = [], []
-            for first, stop in _text_runs(texts):
+            for first, stop in text_runs(texts, _MIXING_BYTES):
                 own = offsets[first : stop + 1]
                 segments = context_mixing.Segments(words.slice(own[0], own[-1] - own[0]), own - own[0])
                 bits.append(context_mixing.code_lengths(segments, table, slot_bits))
@@ -176,9 +188,3 @@ def _measure(text: Column, model: CorpusModel, common_words: int) -> Column:
             yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     return measure(text)
-
-
-def _text_runs(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Runs of texts that are short enough for the mixer's state to stay in the processor's cache."""
-    edges = offsets_of([len(run) for run in text_chunks([texts], _MIXING_BYTES)]).tolist()
-    return zip(edges[:-1], edges[1:])

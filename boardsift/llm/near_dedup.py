@@ -17,9 +17,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardsift.llm.batches import binary_array, bytes_of, text_chunks
+from boardsift.llm.batches import binary_array, bytes_of, gives_memory_back, text_chunks
 from boardsift.llm.components import relabel
-from boardsift.llm.frames import unused_name, whole_text, with_row_key
+from boardsift.llm.frames import text_for_tasks, unused_name, with_row_key
 from boardsift.llm.linking import link_members
 from boardsift.llm.superminhash import shingle_sets, signatures
 from boardsift.operators.joins import broadcast_if_small, having_keys, look_up
@@ -110,6 +110,7 @@ def drop_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> Da
 
 def _sketch(text: Column, rule: NearCopyRule) -> Column:
     @F.arrow_udf("n_shingles BIGINT, digest BINARY, signature BINARY")
+    @gives_memory_back
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_chunks(batches, _CHUNK_BYTES):
             shingles, offsets = shingle_sets(texts, rule.shingle_words)
@@ -123,7 +124,7 @@ def _sketch(text: Column, rule: NearCopyRule) -> Column:
 
 
 def _verdicts(keyed: DataFrame, rule: NearCopyRule) -> DataFrame:
-    texts = keyed.select("key", whole_text().alias("text"))
+    texts = keyed.select("key", text_for_tasks(keyed).alias("text"))
     sketched = texts.select("key", F.octet_length("text").alias("bytes"), _sketch(F.col("text"), rule).alias("sketch"))
     sketches = stage(sketched.select("key", "bytes", "sketch.*", F.monotonically_increasing_id().alias("node")))
 

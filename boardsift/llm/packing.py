@@ -12,9 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from boardsift.llm.batches import TOKEN_ID, as_list, binary_array, bytes_of, offsets_of, ranges, split_words, text_chunks
+from boardsift.llm.batches import (
+    TOKEN_ID,
+    as_list,
+    binary_array,
+    bytes_of,
+    gives_memory_back,
+    offsets_of,
+    ranges,
+    split_words,
+    text_chunks,
+)
 from boardsift.llm.best_fit import plan_best_fit
-from boardsift.llm.frames import unused_name, whole_text
+from boardsift.llm.frames import text_for_tasks, unused_name
 from boardsift.llm.shipping import Shipped
 from boardsift.llm.token_cache import TokenCache
 from boardsift.operators.joins import broadcast_if_small
@@ -77,11 +87,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
         encoder = Shipped(docs.sparkSession, partial(_encode_texts, tokenizer))
 
     @F.arrow_udf("ARRAY<BINARY>")
+    @gives_memory_back
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_chunks(batches, _CHUNK_BYTES):
             yield _cut(encoder.value(texts), capacity, end_id)
 
-    cut = docs.select("doc_id", F.posexplode_outer(pieces(whole_text())).alias("piece", "ids"))
+    cut = docs.select("doc_id", F.posexplode_outer(pieces(text_for_tasks(docs))).alias("piece", "ids"))
     start, length = F.col("piece").cast("long") * capacity, (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long")
     return cut.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
 
