@@ -21,7 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CHUNK_BYTES = 3 << 20
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, decode: bool = False
+) -> DataFrame:
     """Add `ids` and `n_tokens`: the whole `text`, each match of `pattern` encoded by itself.
 
     The ids are those of tiktoken's `encode_ordinary`, so the name of a special token is ordinary text.

@@ -43,7 +43,9 @@ class IndexSettings:
     seed: int = 0
 
 
-def group_near_vectors(vectors: DataFrame, min_cosine: float = 0.9, settings: IndexSettings = IndexSettings()) -> DataFrame:
+def group_near_vectors(
+    vectors: DataFrame, min_cosine: float = 0.9, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
     """For each row of `vectors` (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
 
     Rows are linked if the index brings them together and their cosine, in double precision, is at least
@@ -65,7 +67,8 @@ def group_near_vectors(vectors: DataFrame, min_cosine: float = 0.9, settings: In
     )
     found = _search(nodes, min_cosine, settings)
 
-    labelled = relabel(nodes.drop("embedding").withColumn("component", F.col("node")), connected_components(found.select("node", "root")))
+    components = connected_components(found.select("node", "root"))
+    labelled = relabel(nodes.drop("embedding").withColumn("component", F.col("node")), components)
     labelled = materialize(labelled.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"))
     named = look_up(labelled, labelled.groupBy("component").agg(F.min("first_id").alias("least")), ["component"])
     component_id = F.coalesce("least", "vec_id")
@@ -89,7 +92,9 @@ def _matrix(embeddings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, n
     return exact, norms, (exact / norms[:, None]).astype(np.float32)
 
 
-def _fit(nodes: DataFrame, count: int, width: int, min_cosine: float, settings: IndexSettings) -> tuple[ProductQuantiser, int]:
+def _fit(
+    nodes: DataFrame, count: int, width: int, min_cosine: float, settings: IndexSettings
+) -> tuple[ProductQuantiser, int]:
     lists = settings.lists or min(math.ceil(math.sqrt(count) / 4), max(1, settings.max_sample_rows // 16))
     wanted = min(max(32 * lists, 8192), settings.max_sample_rows)
     drawn = nodes.where(block_of("print", count, settings.seed) < 1.1 * wanted).orderBy("print").limit(wanted)
@@ -112,8 +117,9 @@ def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> Dat
         units, rows = _matrix(embeddings, width)[2], np.arange(len(embeddings) + 1)
         lists = nearest(units, shipped.value.centres, probes).astype(np.int32)
         codes, errors = shipped.value.encode(units, lists[:, 0])
-        columns = [pa.ListArray.from_arrays(rows * probes, lists.ravel()), binary_array(codes.ravel(), rows * codes.shape[1])]
-        return pa.StructArray.from_arrays([*columns, pa.array(errors)], ["probes", "codes", "error"])
+        listed = pa.ListArray.from_arrays(rows * probes, lists.ravel())
+        packed = binary_array(codes.ravel(), rows * codes.shape[1])
+        return pa.StructArray.from_arrays([listed, packed, pa.array(errors)], ["probes", "codes", "error"])
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile.combine_chunks().to_batches()[0], shipped.value, width, min_cosine)

@@ -52,7 +52,9 @@ def _unsettled_members(crowded: DataFrame) -> DataFrame | None:
     parts = crowded.groupBy("group", "component").agg(F.sum("load").alias("load"))
     groups = materialize(
         parts.groupBy("group")
-        .agg(F.count("*").alias("parts"), F.sum("load").alias("all"), F.max(F.struct("load", "component")).alias("core"))
+        .agg(
+            F.count("*").alias("parts"), F.sum("load").alias("all"), F.max(F.struct("load", "component")).alias("core")
+        )
         .where(F.col("parts") > 1)
         .select(
             "group",

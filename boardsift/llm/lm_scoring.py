@@ -91,7 +91,8 @@ def _context_table(texts: DataFrame, slot_bits: int) -> np.ndarray:
                 # The counters have 32 bits.
                 yield from blocks(counts)
                 counts, counted = context_mixing.empty_counts(slot_bits), 0
-            context_mixing.count_contexts(context_mixing.Segments(*split_words(pc.ascii_lower(chunk))), counts, slot_bits)
+            segments = context_mixing.Segments(*split_words(pc.ascii_lower(chunk)))
+            context_mixing.count_contexts(segments, counts, slot_bits)
             counted += chunk.nbytes
         if counted:
             yield from blocks(counts)

@@ -78,7 +78,9 @@ class Shard:
         self.postings_read += len(candidates)
         return values[found] * (rows[found] == candidates)
 
-    def _threshold(self, reached: np.ndarray, partial: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> int:
+    def _threshold(
+        self, reached: np.ndarray, partial: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> int:
         """A score that k rows are sure to reach: the least full score among those that lead so far."""
         if len(reached) < k:
             return _UNBOUNDED

@@ -56,7 +56,8 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     packed = pack_documents(_documents(spark, folder), tokenizer_file(PACKING_TOKENIZER))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def structure_cutoffs(docs: DataFrame, min_length: int = 20, rate: float = 0.05)
     if min_length < 2:
         raise ValueError("A token needs at least two symbols to be tested.")
     tokens = docs.select(F.inline_outer(let(whole_text(), lambda text: _tested_tokens(text, min_length))))
-    distinct = tokens.where(F.col("stratum").isNotNull()).select("stratum", "length_class", "surprise", "print").distinct()
+    distinct = tokens.dropna(subset="stratum").select("stratum", "length_class", "surprise", "print").distinct()
     histogram = distinct.groupBy("stratum", "length_class", "surprise").count()
 
     stratum = Window.partitionBy("stratum")
@@ -87,7 +87,8 @@ def structure_cutoffs(docs: DataFrame, min_length: int = 20, rate: float = 0.05)
 
 
 def _span(start: Column, kind: str, end: Column) -> Column:
-    return F.struct(start.cast("int").alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.cast("int").alias("end"))
+    number = F.lit(KINDS.index(kind))
+    return F.struct(start.cast("int").alias("start"), number.alias("kind"), end.cast("int").alias("end"))
 
 
 def _known_spans(text: Column, kind: str) -> Column:

@@ -20,7 +20,8 @@ def integer_terms(embedding: Column, scale: int = 1024) -> Column:
 
     Null if the vector is null or has a null or non-finite component.
     """
-    entries = F.transform(embedding, lambda value, term: F.struct(term.cast("long"), F.floor(value.cast("double") * scale)))
+    weights = F.transform(embedding, lambda value: F.floor(value.cast("double") * scale))
+    entries = F.transform(weights, lambda weight, term: F.struct(term.cast("long"), weight))
     return F.when(is_finite_vector(embedding), F.map_from_entries(entries))
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for themselves, in other case too, and one that needs quoting.
-CLASHING = ("key", "KEY_", "row", "node", "line", "gone", "place", "position", "prediction", "component", "count", "a.b")
+CLASHING = (
+    "key", "KEY_", "row", "node", "line", "gone", "place", "position", "prediction", "component", "count", "a.b"
+)
 ODD_TEXTS = [None, "", " \t\r\n", "\x00", "ß İ ΣΑΣ 😀 é     日本語", "<|endoftext|> it's"]
 
 

@@ -51,7 +51,9 @@ def test_equals_tiktoken_on_odd_texts_and_very_long_pre_tokens(spark, tmp_path):
     chance = random.Random(0)
     signs = [*"aeé'st  \n\t\r7٣.-😀日\x1c\x1f\x85 ᠎​　﻿́", "'ll", "'S"]
     texts = ["".join(chance.choices(signs, k=60)) for _ in range(300)]
-    texts += [*ODD_TEXTS, prose(chance, 20_000), prose(chance, 8_000).replace(" ", ""), "a" * 50_001, "=" * 9_999, " " * 999]
+    texts += [
+        *ODD_TEXTS, prose(chance, 20_000), prose(chance, 8_000).replace(" ", ""), "a" * 50_001, "=" * 9_999, " " * 999
+    ]
     corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
 
     lines = map(bytes.split, Path(tokenizer_file(BYTE_VOCABULARY)).read_bytes().splitlines())

@@ -87,7 +87,9 @@ def test_held_out_prose_scores_far_better_than_noise(spark, tmp_path):
     texts = [prose(chance, 200) for _ in range(200)]
     texts[held_out[0]] = "".join(chance.sample(texts[0], len(texts[0])))
     corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
-    noise, *others = rows(language_model_scores(spark, str(tmp_path)).where("held_out"), "doc_id", "train_tokens", "bits_per_byte")
+    noise, *others = rows(
+        language_model_scores(spark, str(tmp_path)).where("held_out"), "doc_id", "train_tokens", "bits_per_byte"
+    )
     assert [row[:2] for row in (noise, *others)] == [(doc_id, 201 * (200 - len(held_out))) for doc_id in held_out]
     assert noise[2] > 2 * max(row[2] for row in others)
 

@@ -57,13 +57,17 @@ def test_known_shapes_equal_a_plain_regex_scan(spark, tmp_path):
 def test_the_smallest_encoding_is_inferred(spark):
     tokens = ["09af", "09AF", "AZ27", "az89", "aZ09", "aZ+/", "aZ-_", "a+_"]
     found = corpus(spark, tokens).select("doc_id", infer_encoding(F.col("text"))["name"])
-    assert [name for _, name in rows(found)] == ["hex", "hex_upper", "base32", "base36", "base62", "base64", "base64_url", None]
+    assert [name for _, name in rows(found)] == [
+        "hex", "hex_upper", "base32", "base36", "base62", "base64", "base64_url", None
+    ]
 
 
 def test_random_tokens_fail_the_battery_about_as_often_as_its_level_says(spark):
     chance = random.Random(1)
     tokens = [generated(chance, name, length) for name in ENCODINGS for length in (20, 40, 200) for _ in range(60)]
-    found = values(corpus(spark, tokens).select(randomness(F.col("text"), infer_encoding(F.col("text"))).alias("p")), "p")
+    found = values(
+        corpus(spark, tokens).select(randomness(F.col("text"), infer_encoding(F.col("text"))).alias("p")), "p"
+    )
     assert 0.02 < sum(p < 0.05 for p in found) / len(found) < 0.08
 
 
@@ -74,14 +78,18 @@ def test_keys_of_no_known_shape_are_found_and_words_are_left_alone(spark):
     texts = [f"see 😀 {token}." for token in [*STRUCTURED, *keys]]
     found = [secrets for _, secrets in rows(scan_secrets(corpus(spark, texts)), "doc_id", "secrets")]
     assert found[: len(STRUCTURED)] == [[]] * len(STRUCTURED)
-    hits = [{"kind": "random", "start": 6, "end": 6 + len(key)} in own for key, own in zip(keys, found[len(STRUCTURED) :])]
+    hits = [
+        {"kind": "random", "start": 6, "end": 6 + len(key)} in own for key, own in zip(keys, found[len(STRUCTURED) :])
+    ]
     assert sum(hits) >= 0.97 * len(keys) and hits[-1]
 
 
 def test_copies_of_a_token_do_not_move_the_cutoffs(spark):
     chance = random.Random(3)
     texts = [*STRUCTURED, *(generated(chance, "base62", 33) for _ in range(100))]
-    assert structure_cutoffs(corpus(spark, texts + [STRUCTURED[2]] * 500)) == structure_cutoffs(corpus(spark, texts)) != {}
+    assert structure_cutoffs(
+        corpus(spark, texts + [STRUCTURED[2]] * 500)
+    ) == structure_cutoffs(corpus(spark, texts)) != {}
 
 
 def test_overlapping_secrets_get_one_mask_and_other_columns_stay(spark):

@@ -48,7 +48,9 @@ def test_query_reports_sizes_and_checksums_of_odd_and_long_texts(spark, tmp_path
     texts = [*ODD_TEXTS, "é" * 1_000_000]
     corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     encoded = [(text or "").encode() for text in texts]
-    assert rows(shuffled_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32", "law", "slot", "grown_shard") == [
+    assert rows(
+        shuffled_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32", "law", "slot", "grown_shard"
+    ) == [
         (doc_id, len(data) + 8, zlib.crc32(data), "rows", 0, None) for doc_id, data in enumerate(encoded)
     ]
 

@@ -28,7 +28,9 @@ def turned(random: np.random.Generator, originals: np.ndarray, cosines: np.ndarr
     units = originals / np.linalg.norm(originals, axis=1, keepdims=True)
     turns = random.standard_normal(units.shape)
     turns -= units * (turns * units).sum(axis=1, keepdims=True)
-    return cosines[:, None] * units + np.sqrt(1 - cosines**2)[:, None] * turns / np.linalg.norm(turns, axis=1, keepdims=True)
+    return cosines[:, None] * units + np.sqrt(1 - cosines**2)[:, None] * turns / np.linalg.norm(
+        turns, axis=1, keepdims=True
+    )
 
 
 def true_links(matrix: np.ndarray) -> np.ndarray:
@@ -52,7 +54,9 @@ def test_crowds_and_copies_in_small_blocks_equal_brute_force(spark):
     matrix = random.permutation(np.vstack([spread, crowd, crowd[[3] * 60], spread[[7] * 5] * 4])).astype(np.float32)
     links = true_links(matrix)
     groups = smallest_reachable(range(len(matrix)), np.argwhere(links).tolist())
-    found = group_near_vectors(vectors(spark, matrix.tolist()), settings=IndexSettings(recall=1.0, lists=3, block_rows=30))
+    found = group_near_vectors(
+        vectors(spark, matrix.tolist()), settings=IndexSettings(recall=1.0, lists=3, block_rows=30)
+    )
     assert rows(found) == [(at, links[at].sum(), groups[at], groups[at] == at) for at in range(len(matrix))]
 
 
@@ -83,8 +87,14 @@ SPARSE = st.dictionaries(st.integers(0, 7), st.integers(-3, 3))
 
 @given(st.lists(SPARSE, max_size=30), SPARSE, st.integers(1, 6))
 def test_a_shard_equals_brute_force_with_signs_gaps_and_ties(stored, query, k):
-    scores = {row: sum(weight * own.get(term, 0) for term, weight in query.items()) for row, own in enumerate(stored) if row != 2}
-    found = shard_of(stored).search(np.array(list(query), np.int64), np.array(list(query.values()), np.int64), k, slice(2, 3))
+    scores = {
+        row: sum(weight * own.get(term, 0) for term, weight in query.items())
+        for row, own in enumerate(stored)
+        if row != 2
+    }
+    found = shard_of(stored).search(
+        np.array(list(query), np.int64), np.array(list(query.values()), np.int64), k, slice(2, 3)
+    )
     assert list(zip(*found)) == sorted(scores.items(), key=lambda entry: -entry[1])[:k]
 
 
