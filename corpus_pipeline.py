@@ -25,7 +25,8 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """The id and text, with the whole row set aside where no operator's result can replace a column."""
-    return for_all_cores(docs, "doc_id").select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    rest = F.struct("*").withField("text", F.lit(""))
+    return for_all_cores(docs, "doc_id").select("doc_id", "text", rest.alias("row"))
 
 
 def _unboxed(boxed: DataFrame) -> DataFrame:
