@@ -58,11 +58,12 @@ def with_row_key(docs: DataFrame, name: str) -> DataFrame:
     """
     boxed_id = F.struct("doc_id")
     counts = docs.groupBy(boxed_id.alias(name)).agg(F.count("*").alias("rows"))
-    shared = broadcast_if_small(counts.where(F.col("rows") > 1).select(name))
+    shared = counts.where(F.col("rows") > 1).select(name)
     first = F.struct("doc_id", F.lit(0).cast("long").alias("twin"))
     if shared.isEmpty():
         return docs.withColumn(name, first)
 
+    shared = broadcast_if_small(shared)
     twins = docs.join(shared, boxed_id == F.col(name), "left_semi")
     content = F.xxhash64(F.to_json(F.struct("*")))
     boxed = twins.select("doc_id", content.alias("content"), F.struct("*").alias("row"))

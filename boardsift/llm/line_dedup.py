@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardsift.functions.arrays import let
 from boardsift.llm.batches import GOLDEN, as_list, code_points, mix
 from boardsift.llm.frames import fingerprint, unused_name, whole_text, with_row_key
 from boardsift.operators.joins import broadcast_if_small, having_keys, look_up
@@ -51,7 +52,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 16
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    shortened = F.transform(F.array(F.split("text", "\n")), without_gone)[0]
+    shortened = let(F.split("text", "\n"), without_gone)
     changes = {
         "text": F.when(F.col(gone).isNull(), F.col("text")).otherwise(shortened),
         "n_lines_dropped": F.coalesce(F.array_size(gone), F.lit(0)),
@@ -79,9 +80,21 @@ def _repeated_places(texts: DataFrame, max_edits: int, min_chars: int) -> DataFr
 
     holders = distinct.select(F.col("first").alias("place"), F.explode("stretches").alias("stretch"))
     shared = holders.groupBy("stretch").count().where(F.col("count") > 1).select("stretch")
-    suspects = materialize(having_keys(holders, shared).select("place").distinct())
-    suspect_lines = having_keys(_lines(having_keys(texts, suspects.select("place.key"))), suspects)
-    return exact.union(_near_places(number_rows(materialize(suspect_lines), "number", ["place"]), max_edits))
+    suspects = materialize(_lines_at(having_keys(holders, shared), texts))
+    return exact.union(_near_places(number_rows(suspects, "number", ["place"]), max_edits))
+
+
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `line` at each distinct `place`."""
+
+    def picked(lines: Column) -> Column:
+        def one(line_no: Column) -> Column:
+            return F.struct(F.struct("key", line_no.alias("line_no")).alias("place"), lines[line_no].alias("line"))
+
+        return F.transform("wanted", one)
+
+    wanted = places.groupBy("place.key").agg(F.collect_set("place.line_no").alias("wanted"))
+    return texts.join(broadcast_if_small(wanted), "key").select(F.inline(let(F.split(whole_text(), "\n"), picked)))
 
 
 def _stretches(line: Column, chars: Column, max_edits: int) -> Column:
@@ -106,16 +119,26 @@ def _near_places(lines: DataFrame, max_edits: int) -> DataFrame:
     """The places of those distinct, numbered `lines` that are within `max_edits` of an earlier one.
 
     A variant records the gaps where it lost characters. Two lines that meet in it are apart by one edit
-    per gap, and a gap that both have is a single replacement. So of all lines with equal variant and
-    gaps, only the earliest has to be joined, and a crowded variant is never expanded into pairs.
+    per gap, and a gap that both have is a single replacement. So lines are joined on a variant and a
+    choice of common gaps, and of those that have equally many gaps only the earliest is needed. A crowded
+    variant is thus never expanded into pairs.
     """
     variants = stage(_variants(lines, max_edits))
     spans = variants.groupBy("variant").agg((F.min("number") < F.max("number")).alias("is_shared"))
     met = materialize(having_keys(variants, spans.where("is_shared").select("variant")))
-    earliest = met.groupBy("variant", F.col("gaps").alias("earlier_gaps")).agg(F.min("number").alias("earlier"))
+
+    def with_and_without(keys: Column, gap: Column) -> Column:
+        return F.concat(keys, F.transform(keys, lambda common: F.array_append(common, gap)))
+
+    choices = F.aggregate("gaps", F.array(F.array().cast("ARRAY<BIGINT>")), with_and_without)
+    keyed = met.select("number", "variant", F.size("gaps").alias("n_gaps"), F.explode(choices).alias("common"))
+    earliest = keyed.groupBy("variant", "common", F.col("n_gaps").alias("its_gaps")).agg(
+        F.min("number").alias("earlier")
+    )
+    edits = F.col("n_gaps") + F.col("its_gaps") - F.size("common")
     matches = (
-        look_up(met, earliest, ["variant"])
-        .where((F.col("earlier") < F.col("number")) & (F.size(F.array_union("gaps", "earlier_gaps")) <= max_edits))
+        look_up(keyed, earliest, ["variant", "common"])
+        .where((F.col("earlier") < F.col("number")) & (edits <= max_edits))
         .groupBy("number", "variant")
         .agg(F.min("earlier").alias("earlier"))
         .select("number", "earlier")

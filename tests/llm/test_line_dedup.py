@@ -49,9 +49,9 @@ def test_equals_brute_force_on_lines_with_many_close_neighbours(spark, max_edits
 
 def test_very_long_lines_and_documents(spark):
     line = prose(random.Random(3), 12_000)
-    texts = [line, f"{line[:-5]}#{line[-4:]}", f"##{line}", "the same again\n" * 20_000]
+    texts = [line, f"{line[:-5]}#{line[-4:]}", f"##{line}", "the same again\n" * 20_000, "=" * 200_000, "=" * 200_001]
     assert rows(drop_repeated_lines(corpus(spark, texts)), "doc_id", "text", "n_lines_dropped") == [
-        (0, line, 0), (1, "", 1), (2, f"##{line}", 0), (3, "the same again\n", 19_999),
+        (0, line, 0), (1, "", 1), (2, f"##{line}", 0), (3, "the same again\n", 19_999), (4, texts[4], 0), (5, "", 1),
     ]
 
 
