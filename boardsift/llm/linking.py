@@ -50,7 +50,7 @@ def link_members(members: DataFrame, evidence: DataFrame, judge: Judge) -> DataF
 def _unsettled_members(crowded: DataFrame) -> DataFrame | None:
     """The members of groups that still hold several components, in blocks: strays first, then the core."""
     parts = crowded.groupBy("group", "component").agg(F.sum("load").alias("load"))
-    groups = materialize(
+    groups = (
         parts.groupBy("group")
         .agg(
             F.count("*").alias("parts"), F.sum("load").alias("all"), F.max(F.struct("load", "component")).alias("core")

@@ -128,11 +128,11 @@ def _verdicts(keyed: DataFrame, rule: NearCopyRule) -> DataFrame:
     sketched = texts.select("key", F.octet_length("text").alias("bytes"), _sketch(F.col("text"), rule).alias("sketch"))
     sketches = stage(sketched.select("key", "bytes", "sketch.*", F.monotonically_increasing_id().alias("node")))
 
-    filled = sketches.where(F.col("n_shingles") > 0)
-    sets = materialize(filled.groupBy("digest").agg(F.min("node").alias("first_node")))
-    nodes = having_keys(filled, sets.select(F.col("first_node").alias("node")))
+    one_copy = F.min(F.struct("node", "key", "bytes", "signature")).alias("copy")
+    nodes = stage(sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(one_copy).select("digest", "copy.*"))
     labels = _confirmed(_neighbourhoods(nodes, rule), nodes, texts, rule)
 
+    sets = nodes.select("digest", F.col("node").alias("first_node"))
     own_set = F.coalesce("first_node", "node").alias("component")
     rows = materialize(relabel(sketches.join(sets, "digest", "left").select("key", "n_shingles", own_set), labels))
     first = F.min(F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key"))["key"]
