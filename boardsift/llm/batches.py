@@ -114,10 +114,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by the integer `key` anew, so that no group spans two of them."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in filter(len, batches):
         keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        if last_group:
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (held and held[0][key][0].as_py() != keys[0]):
             yield pa.concat_batches([*held, batch.slice(0, last_group)])
             held = []
         held.append(batch.slice(last_group))

@@ -67,7 +67,7 @@ def _unsettled_members(crowded: DataFrame) -> DataFrame | None:
         return None
     core_block = F.col("stray_blocks") + block_of("node", F.col("core_blocks"))
     block = F.when(F.col("component") == F.col("core"), core_block).otherwise(block_of("node", F.col("stray_blocks")))
-    return crowded.join(groups, "group").withColumn("block", block)
+    return look_up(crowded, groups, ["group"]).withColumn("block", block)
 
 
 def _stray_tiles() -> Column:

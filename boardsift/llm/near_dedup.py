@@ -80,10 +80,10 @@ class NearCopyRule:
             return 100 * shared >= self.min_percent * (len(both) - shared)
 
         def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            verdicts = plausible(left, right)
-            for pair in np.flatnonzero(verdicts):
-                verdicts[pair] = similar(sets[left[pair]], sets[right[pair]])
-            return verdicts
+            is_linked = plausible(left, right)
+            for pair in np.flatnonzero(is_linked):
+                is_linked[pair] = similar(sets[left[pair]], sets[right[pair]])
+            return is_linked
 
         return linked
 
@@ -96,15 +96,15 @@ def group_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> D
     Rows that share an id are separate documents, of which a group keeps only one. Rows without an id
     come last, and a group of only such rows has a null `component_id`. Other columns are ignored.
     """
-    return _verdicts(with_row_key(docs.select("doc_id", "text"), "key"), rule).drop("key")
+    return _grouped(with_row_key(docs.select("doc_id", "text"), "key"), rule).drop("key")
 
 
 def drop_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
     """The rows of `docs` that `group_near_copies` keeps, with all their columns."""
     key = unused_name(docs, "key")
     keyed = with_row_key(docs, key)
-    verdicts = _verdicts(keyed.select(F.col(key).alias("key"), "text"), rule)
-    copies = verdicts.where(~F.col("kept")).select(F.col("key").alias(key))
+    grouped = _grouped(keyed.select(F.col(key).alias("key"), "text"), rule)
+    copies = grouped.where(~F.col("kept")).select(F.col("key").alias(key))
     return keyed.join(broadcast_if_small(copies), key, "left_anti").drop(key)
 
 
@@ -123,7 +123,7 @@ def _sketch(text: Column, rule: NearCopyRule) -> Column:
     return sketch(text)
 
 
-def _verdicts(keyed: DataFrame, rule: NearCopyRule) -> DataFrame:
+def _grouped(keyed: DataFrame, rule: NearCopyRule) -> DataFrame:
     texts = keyed.select("key", text_for_tasks(keyed).alias("text"))
     sketched = texts.select("key", F.octet_length("text").alias("bytes"), _sketch(F.col("text"), rule).alias("sketch"))
     sketches = stage(sketched.select("key", "bytes", "sketch.*", F.monotonically_increasing_id().alias("node")))

@@ -2,9 +2,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from boardsift.llm.batches import GOLDEN, mix, offsets_of
+from boardsift.llm.batches import GOLDEN, mix, offsets_of, whole_groups
 from boardsift.llm.components import connected_components
 from boardsift.llm.near_dedup import NearCopyRule, drop_near_copies, group_near_copies
 from boardsift.llm.superminhash import signatures
@@ -102,6 +103,11 @@ def test_empty_table(spark):
     assert rows(group_near_copies(corpus(spark, []))) == []
 
 
+def test_a_task_holds_a_group_only_until_it_ends():
+    batches = (pa.record_batch({"tile": pa.array(own, pa.int64())}) for own in ([1], [1], [2], [], [2, 3, 4], [4], [5]))
+    assert [batch["tile"].to_pylist() for batch in whole_groups(batches, "tile")] == [[1, 1], [2, 2, 3], [4, 4], [5]]
+
+
 def test_components_join_up_across_tasks(spark):
     links = [(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(1001, 1100)] + [(5000, 5000)]
     labels = rows(connected_components(spark.createDataFrame(links, "node BIGINT, root BIGINT"), edges_per_task=50))
