@@ -9,7 +9,7 @@ cuts, and the mixer and the map start afresh in each segment, so a score never d
 The eight bits of a byte have separate weights, which lets a step do them at once and in effect in order.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ GATES, CONFIDENCE_LEVELS = 4, 4
 
 _HISTORY_BYTES = 8
 _END, _SPACE = ord("\n"), ord(" ")
-_MASKS = np.array([(1 << 8 * length) - 1 for length in range(_HISTORY_BYTES + 1)], np.uint64)
+_STEPS_AT_ONCE, _BYTES_AT_ONCE = 128, 1 << 14
 _GATE_BY_WORD_LENGTH = np.array([0, 1, 1, 2, 2, 2, 3, 3, 3])
 
 
@@ -37,50 +37,72 @@ class Segments:
     def __init__(self, words: pa.Array, offsets: np.ndarray):
         data, ends = bytes_of(pc.binary_join(pa.ListArray.from_arrays(offsets, words), pa.scalar(" ", words.type)))
         # End marks around each text are its own end and the history of the next one.
-        self._stream = np.insert(data, np.repeat(ends, _HISTORY_BYTES), _END)
+        stream = np.insert(data, np.repeat(ends, _HISTORY_BYTES), _END)
+        self._bytes = stream[_HISTORY_BYTES:]
+        self._histories = np.ndarray(len(self._bytes), "<u8", stream, strides=1)
+        self._word_lengths = _word_lengths(stream)
         self.text_bytes = np.diff(ends) + 1
         counts = -(-self.text_bytes // SEGMENT_BYTES)
         owners, skipped = owners_of(offsets_of(counts)), ranges(np.zeros_like(counts), counts) * SEGMENT_BYTES
         lengths = np.minimum(self.text_bytes[owners] - skipped, SEGMENT_BYTES)
         longest_first = np.argsort(-lengths, kind="stable")
         self.owners, self._lengths = owners[longest_first], lengths[longest_first]
-        self._starts = (ends[owners] + (owners + 1) * _HISTORY_BYTES + skipped)[longest_first]
+        self._starts = (ends[owners] + owners * _HISTORY_BYTES + skipped)[longest_first]
 
-    def steps(self, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For the next byte of each unfinished segment: its cells (predictor, segment, half byte), and its gate.
+    def steps(self, table: np.ndarray, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the next byte of each unfinished segment: its entries (predictor, segment, half byte) and its gate.
+
+        Many steps are looked up together, which keeps the frequent slots of `table` in the processor's cache.
+        """
+        unfinished, cells_at = np.searchsorted(-self._lengths, -np.arange(self._lengths[0])), self._hasher(slot_bits)
+        for first in range(0, len(unfinished), _STEPS_AT_ONCE):
+            counts = unfinished[first : first + _STEPS_AT_ONCE].tolist()
+            places = np.add.outer(first + np.arange(len(counts)), self._starts[: counts[0]])
+            np.minimum(places, len(self._bytes) - 1, out=places)
+            entries, gates = table.take(cells_at(places)), _GATE_BY_WORD_LENGTH.take(self._word_lengths.take(places))
+            for step, count in enumerate(counts):
+                yield entries[:, step, :count], gates[step, :count]
+
+    def all_cells(self, slot_bits: int) -> Iterator[np.ndarray]:
+        """The cells of all bytes, in no particular order."""
+        places = ranges(self._starts, self._lengths)
+        return map(self._hasher(slot_bits), np.array_split(places, len(places) // _BYTES_AT_ONCE + 1))
+
+    def _hasher(self, slot_bits: int) -> Callable[[np.ndarray], np.ndarray]:
+        """The function from places of bytes to their cells.
 
         A context hashes to a slot of 16 cells, one per value of the high half of the byte. Together with
-        that half it picks another slot for the low half.
+        that half it picks another slot for the low half. Both cells are computed in one 64-bit number.
         """
-        values, slot_mask = np.arange(256), (1 << slot_bits) - 1 << 4
-        high_cells, low_cells = values >> 4, mix(1 + (values >> 4)).view(np.int64) & slot_mask | values & 15
+        values, twice = np.arange(256, dtype=np.uint64), 1 << 32 | 1
+        halves = (mix(1 + (values >> 4)) & (1 << slot_bits) - 1 << 4 | values & 15) << 32 | values >> 4
         multipliers = mix(np.arange(1, PREDICTORS + 1)) | 1
-        in_word = (values != _SPACE) & (values != _END)
-        next_word_length = np.outer(in_word, np.minimum(np.arange(1, 17), _HISTORY_BYTES)).ravel()
-
-        history, word_length = np.zeros(len(self._starts), np.uint64), np.zeros(len(self._starts), np.intp)
-        unfinished = np.searchsorted(-self._lengths, -np.arange(-_HISTORY_BYTES, self._lengths[0]))
-        firsts = self._starts - _HISTORY_BYTES
-        for place, count in enumerate(unfinished.tolist()):
-            history, word_length = history[:count], word_length[:count]
-            byte = self._stream[place:].take(firsts[:count]).astype(np.intp)
-            if place >= _HISTORY_BYTES:
-                contexts = np.empty((PREDICTORS, count), np.uint64)
-                masks = [*(_MASKS[order] for order in ORDERS), _MASKS.take(word_length)]
-                for context, mask, multiplier in zip(contexts, masks, multipliers):
-                    np.multiply(history & mask, multiplier, out=context)
-                contexts >>= 64 - slot_bits
-                contexts <<= 4
-                slots = contexts.view(np.int64)
-                for predictor in range(1, PREDICTORS):
-                    slots[predictor] += predictor << slot_bits + 4
-                cells = np.empty((PREDICTORS, count, 2), np.int64)
-                np.bitwise_xor(slots, high_cells.take(byte), out=cells[:, :, 0])
-                np.bitwise_xor(slots, low_cells.take(byte), out=cells[:, :, 1])
-                yield cells, _GATE_BY_WORD_LENGTH.take(word_length)
-            history <<= 8
-            history |= byte.view(np.uint64)
-            word_length = next_word_length.take(byte << 4 | word_length)
+
+        def cells_at(places: np.ndarray) -> np.ndarray:
+            history, own_halves = self._histories[places], halves.take(self._bytes.take(places))
+            beyond_word = (64 - 8 * self._word_lengths.take(places)).astype(np.uint64)
+            cells = np.empty((PREDICTORS, *places.shape), "<u8")
+            for predictor, unseen_bits in enumerate([*(64 - 8 * order for order in ORDERS), beyond_word]):
+                own = np.right_shift(history, unseen_bits, out=cells[predictor])
+                own *= multipliers[predictor]
+                own >>= 64 - slot_bits
+                own += predictor << slot_bits
+                own *= 16 * twice
+                own ^= own_halves
+            return cells[..., None].view("<u4")
+
+        return cells_at
+
+
+def _word_lengths(stream: np.ndarray) -> np.ndarray:
+    """For each byte that has a whole history, how much of that belongs to its word."""
+    in_word = (stream != _SPACE) & (stream != _END)
+    unbroken = np.ones(len(stream) - _HISTORY_BYTES, bool)
+    lengths = np.zeros(len(unbroken), np.uint8)
+    for back in range(1, _HISTORY_BYTES + 1):
+        unbroken &= in_word[_HISTORY_BYTES - back : -back]
+        lengths += unbroken.view(np.uint8)
+    return lengths
 
 
 def empty_counts(slot_bits: int) -> np.ndarray:
@@ -90,8 +112,8 @@ def empty_counts(slot_bits: int) -> np.ndarray:
 
 def count_contexts(segments: Segments, counts: np.ndarray, slot_bits: int) -> None:
     """Count each half byte of the texts in its cell of every predictor."""
-    for cells, _ in segments.steps(slot_bits):
-        np.add.at(counts, cells.ravel(), counts.dtype.type(1))
+    for cells in segments.all_cells(slot_bits):
+        np.add.at(counts, cells.ravel().astype(np.intp), counts.dtype.type(1))
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -121,9 +143,9 @@ def code_lengths(segments: Segments, table: np.ndarray, slot_bits: int) -> np.nd
     first_gains = np.arange(lanes * 8).reshape(lanes, 8) * CONFIDENCE_LEVELS
     nats = np.zeros((lanes, 8), np.float32)
 
-    for cells, gates in segments.steps(slot_bits):
+    for entries, gates in segments.steps(table, slot_bits):
         count = len(gates)
-        inputs = table.take(cells).view(np.int8).astype(np.float32)
+        inputs = entries.view(np.int8).astype(np.float32)
         chosen = first_sets[:, :count] + gates * lanes
         gated = weight_sets.take(chosen).view(np.float32).reshape(inputs.shape)
         mixed = np.einsum("plb,plb->lb", gated, inputs)

@@ -31,7 +31,8 @@ def bit_by_bit(text: str, table: np.ndarray) -> float:
     """The usual coder: it predicts that a bit is 1, and only then looks at the bit and learns."""
     weights = defaultdict(lambda: np.full(mixing.PREDICTORS, 1 / mixing.PREDICTORS))
     gains, odds, total = defaultdict(lambda: 1.0), table.view(np.int8).reshape(-1, 4), 0.0
-    for byte, (cells, gates) in zip(f"{text}\n".encode(), segments(text).steps(SLOT_BITS), strict=True):
+    steps = segments(text).steps(np.arange(len(table)), SLOT_BITS)
+    for byte, (cells, gates) in zip(f"{text}\n".encode(), steps, strict=True):
         for place in range(8):
             unseen = 3 - place % 4
             if_one = (cells[:, 0, place // 4] >> unseen | 1) << unseen
@@ -54,6 +55,16 @@ def test_code_lengths_equal_those_of_a_coder_that_reads_one_bit_at_a_time():
     assert mixing.code_lengths(segments(*texts), table, SLOT_BITS) == pytest.approx(expected, rel=1e-3)
 
 
+def test_the_chances_of_all_next_bytes_add_up_to_one_and_depend_only_on_what_came_before():
+    def next_cells(text: str) -> np.ndarray:
+        return list(segments(text).steps(np.arange(len(table)), SLOT_BITS))[9][0][:, 0]
+
+    table = learned_table([prose(random.Random(4), 500)])
+    assert np.array_equal(next_cells("there are") >> 4, next_cells("there are\x01 more") >> 4)
+    chances = (1 / (1 + np.exp(-table.view(np.int8).reshape(-1, 16, 4) / mixing.LOGIT_SCALE))).prod(axis=2)
+    assert np.allclose(chances.sum(axis=1), 1)
+
+
 def test_learning_while_reading_pays(monkeypatch):
     chance = random.Random(1)
     table, unseen = learned_table([prose(chance, 3000)]), segments(prose(chance, 1000))
