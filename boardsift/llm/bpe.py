@@ -6,18 +6,16 @@ Token ids are held as binary values of little-endian unsigned 32-bit integers, a
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardsift.llm.batches import TOKEN_ID, as_list, gives_memory_back, offsets_of, text_chunks
+from boardsift.llm.batches import TOKEN_ID, gives_memory_back, text_chunks
 from boardsift.llm.byte_pairs import Vocabulary
 from boardsift.llm.frames import text_for_tasks, unused_name
+from boardsift.llm.pre_tokens import SPLIT_PATTERN, splitter
 from boardsift.llm.shipping import Shipped
 from boardsift.llm.token_cache import TokenCache
 
-# The pre-tokens of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CHUNK_BYTES = 3 << 20
 
 
@@ -27,15 +25,12 @@ def encode_texts(
     """Add `ids` and `n_tokens`: the whole `text`, each match of `pattern` encoded by itself.
 
     The ids are those of tiktoken's `encode_ordinary`, so the name of a special token is ordinary text.
-    Only letters and digits that are newer than tiktoken's Unicode tables may be split differently.
     With `decode`, the same worker also adds what `decode_ids` would, for checking the round trip.
 
     A null or empty text has no ids. Each row is encoded by itself, whatever its id. Other columns pass
     through, but those with the names of the added ones are replaced.
     """
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("The split pattern must not have capturing groups.")
+    split = splitter(pattern)
     shipped = Shipped(docs.sparkSession, (vocabulary, TokenCache(vocabulary.encode)))
     names = ["ids", "decoded"] if decode else ["ids"]
 
@@ -44,8 +39,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own_vocabulary, cache = shipped.value
         for texts in text_chunks(batches, _CHUNK_BYTES):
-            matches = [pa.array(splitter.findall(text), pa.string()) for text in as_list(texts)]
-            ids = cache.encode_texts(pa.concat_arrays(matches), offsets_of([len(own) for own in matches]))
+            ids = cache.encode_texts(*split(texts))
             yield pa.StructArray.from_arrays([ids, own_vocabulary.decode(ids)] if decode else [ids], names)
 
     found = unused_name(docs, "encoded")

@@ -1,22 +1,28 @@
 import base64
 import hashlib
 import random
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from boardsift.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts
+from boardsift.llm.bpe import decode_ids, encode_texts
 from boardsift.llm.byte_pairs import RankQueue, Vocabulary
 from boardsift.llm.inputs import BYTE_VOCABULARY, tokenizer_file
+from boardsift.llm.pre_tokens import SPLIT_PATTERN, splitter
 from boardsift.llm.queries import byte_pair_tokens
 from boardsift.llm.token_cache import TokenCache
 from tests.llm.support import ODD_TEXTS, assert_clashes_untouched, corpus, prose, with_clashes
 from tests.support import rows
 
+TRICKY_TEXTS = st.lists(st.sampled_from([*"''strevmldS   \n\xa0\x1c7½.é😀", "'re", "'ll"])).map("".join)
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -66,6 +72,33 @@ def test_equals_tiktoken_on_odd_texts_and_very_long_pre_tokens(spark, tmp_path):
     assert rows(byte_pair_tokens(spark, str(tmp_path))) == expected
 
 
+def pre_tokens(texts: list[str], pattern: str = SPLIT_PATTERN) -> list[list[str]]:
+    found, offsets = splitter(pattern)(pa.array(texts, pa.string()))
+    return [found[start:stop].cast(pa.string()).to_pylist() for start, stop in pairwise(offsets)]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(TRICKY_TEXTS, min_size=1))
+def test_a_batch_is_split_as_the_pattern_splits_each_text(texts):
+    assert pre_tokens(texts) == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+@pytest.mark.parametrize("before", "a1.")
+def test_every_code_point_is_split_off_where_tiktoken_does_it(before):
+    # The only merges are those of `before` with any next byte, so the ids show each cut behind it.
+    tokens = [first + bytes([byte]) for first in (b"", before.encode()) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    text = "".join(f"{before}{chr(code)}\n" for code in (*range(0xD800), *range(0xE000, 0x110000)))
+    (ids,) = TokenCache(Vocabulary(ranks).encode).encode_texts(*splitter(SPLIT_PATTERN)(pa.array([text]))).to_pylist()
+    assert np.array_equal(np.frombuffer(ids, "<u4"), library_encoding(ranks).encode_ordinary(text))
+
+
+def test_other_split_patterns():
+    assert pre_tokens(["12345 ab", ""], r"\p{N}{1,3}|\P{N}+") == [["123", "45", " ab"], []]
+    with pytest.raises(ValueError):
+        splitter("(a)|b")
+
+
 def test_a_full_cache_changes_no_result(vocabulary):
     chance, cache = random.Random(1), TokenCache(vocabulary.encode, max_bytes=500)
     for _ in range(10):
