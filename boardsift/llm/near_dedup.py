@@ -4,6 +4,8 @@
 2. Equal sets collapse into one node, however many copies there are.
 3. Nodes that share a band and agree in enough of the signature form neighbourhoods. Only signatures move.
 4. Only the texts in a neighbourhood are fetched. Links are confirmed on their full sets and grouped.
+
+Crowded buckets and neighbourhoods first lose the texts that only a template brought there (see `crowds`).
 """
 
 import math
@@ -17,8 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardsift.llm.batches import binary_array, bytes_of, gives_memory_back, text_chunks
+from boardsift.llm.batches import binary_array, bytes_of, gives_memory_back, text_chunks, text_runs
 from boardsift.llm.components import relabel
+from boardsift.llm.crowds import regroup_crowds
 from boardsift.llm.frames import text_for_tasks, unused_name, with_row_key
 from boardsift.llm.linking import link_members
 from boardsift.llm.superminhash import shingle_sets, signatures
@@ -128,9 +131,9 @@ def _grouped(keyed: DataFrame, rule: NearCopyRule) -> DataFrame:
     sketched = texts.select("key", F.octet_length("text").alias("bytes"), _sketch(F.col("text"), rule).alias("sketch"))
     sketches = stage(sketched.select("key", "bytes", "sketch.*", F.monotonically_increasing_id().alias("node")))
 
-    one_copy = F.min(F.struct("node", "key", "bytes", "signature")).alias("copy")
+    one_copy = F.min(F.struct("node", "key", "bytes", "n_shingles", "signature")).alias("copy")
     nodes = stage(sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(one_copy).select("digest", "copy.*"))
-    labels = _confirmed(_neighbourhoods(nodes, rule), nodes, texts, rule)
+    labels = _confirmed(_neighbourhoods(nodes, texts, rule), nodes, texts, rule)
 
     sets = nodes.select("digest", F.col("node").alias("first_node"))
     own_set = F.coalesce("first_node", "node").alias("component")
@@ -145,10 +148,34 @@ def _grouped(keyed: DataFrame, rule: NearCopyRule) -> DataFrame:
     )
 
 
-def _neighbourhoods(nodes: DataFrame, rule: NearCopyRule) -> DataFrame:
+def _shingles(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """One row per `node` and shingle of its `text`, as `element`."""
+
+    @gives_memory_back
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_runs(batch["text"], _CHUNK_BYTES):
+                shingles, offsets = shingle_sets(batch["text"][start:stop], rule.shingle_words)
+                owners = np.repeat(batch["node"][start:stop].to_numpy(), np.diff(offsets))
+                yield pa.record_batch({"node": owners, "element": shingles.view(np.int64)})
+
+    return texts.select("node", "text").mapInArrow(emit, "node BIGINT, element BIGINT")
+
+
+def _sizes(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.col("n_shingles").alias("n_elements"))
+
+
+def _neighbourhoods(nodes: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+    def shingles_of(some: DataFrame) -> DataFrame:
+        keys = nodes.join(some, "node", "left_semi").select("node", "key")
+        return _shingles(texts.join(broadcast_if_small(keys), "key"), rule)
+
     bands = nodes.select("node", "signature", F.explode(F.lit(list(range(rule.bands)))).alias("band"))
     values = F.substring("signature", F.col("band") * rule.band_rows + 1, F.lit(rule.band_rows))
-    members = bands.select(F.xxhash64("band", values).alias("group"), "node", F.lit(1 / rule.block_rows).alias("load"))
+    buckets = bands.select(F.xxhash64("band", values).alias("group"), "node")
+    members = regroup_crowds(buckets, _sizes(nodes), shingles_of, rule.min_percent, rule.block_rows)
+    members = members.withColumn("load", F.lit(1 / rule.block_rows))
     return link_members(members, nodes.select("node", "signature"), rule.by_signature)
 
 
@@ -156,6 +183,11 @@ def _confirmed(neighbourhoods: DataFrame, nodes: DataFrame, texts: DataFrame, ru
     suspects = materialize(nodes.join(neighbourhoods, "node").select("node", "component", "key", "bytes", "signature"))
     wanted = having_keys(texts, suspects.select("key"))
     evidence = materialize(wanted.join(suspects, "key").select("node", "signature", "text"))
+
+    def shingles_of(some: DataFrame) -> DataFrame:
+        return _shingles(having_keys(evidence, some), rule)
+
+    neighbours = suspects.select(F.col("component").alias("group"), "node")
+    members = regroup_crowds(neighbours, _sizes(nodes), shingles_of, rule.min_percent, rule.block_rows)
     load = F.least(F.lit(1.0), F.greatest(F.lit(1 / rule.block_rows), F.col("bytes") / rule.block_bytes))
-    members = suspects.select(F.col("component").alias("group"), "node", load.alias("load"))
-    return link_members(members, evidence, rule.by_full_sets)
+    return link_members(members.join(suspects.select("node", load.alias("load")), "node"), evidence, rule.by_full_sets)
