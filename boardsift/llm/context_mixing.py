@@ -1,21 +1,25 @@
 """A bitwise text model by online logistic context mixing (Mahoney, 2005), for a batch of texts at a time.
 
-Predictors count which bits followed each hashed context in the training corpus. While a text is read,
+Predictors count which bits followed each context in the training corpus. While a text is read,
 a mixer adds up their log odds with weights that are gated by the bit's place in its byte and the byte's
 place in its word, and an adaptive map refines the confidence of the sum. Both learn from every bit.
 
 Texts are cut into segments that advance side by side, one byte per step. Contexts run on across the
 cuts, and the mixer and the map start afresh in each segment, so a score never depends on other texts.
 The eight bits of a byte have separate weights, which lets a step do them at once and in effect in order.
+
+A *key* is a context in its upper 56 bits and the byte that followed in its lower 8. The context of an order
+is spelled out beside that order. That of a word is too long, and is a 55-bit hash under a set top bit.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boardsift.llm.batches import bytes_of, mix, offsets_of, owners_of, ranges
+from boardsift.llm.batches import GOLDEN, bytes_of, mix, offsets_of, owners_of, ranges
 
 # Each order is a predictor that sees that many bytes. One more sees the word so far.
 ORDERS = (2, 4, 6)
@@ -27,8 +31,119 @@ GATES, CONFIDENCE_LEVELS = 4, 4
 
 _HISTORY_BYTES = 8
 _END, _SPACE = ord("\n"), ord(" ")
-_STEPS_AT_ONCE, _BYTES_AT_ONCE = 128, 1 << 14
+_BYTES_AT_ONCE = 1 << 15
 _GATE_BY_WORD_LENGTH = np.array([0, 1, 1, 2, 2, 2, 3, 3, 3])
+_SALT_BY_WORD_LENGTH = mix(np.arange(_HISTORY_BYTES + 1))
+_WORD_MARK = np.uint64(1 << 63)
+
+
+class Counts:
+    """Distinct `keys` in ascending order, and the `counts` of their occurrences."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, self.counts = keys, counts
+
+    @classmethod
+    def total(cls, parts: list["Counts"]) -> "Counts":
+        """The sum of parts, whose keys may repeat and be in any order. The list is emptied to free their memory."""
+        keys, counts = np.concatenate([part.keys for part in parts]), np.concatenate([part.counts for part in parts])
+        parts.clear()
+        order = np.argsort(keys, kind="stable")
+        keys = keys.take(order)
+        counts = counts.take(order)
+        del order
+        lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+        keys = keys.take(lasts)
+        counts = counts.cumsum(out=counts).take(lasts)
+        counts[1:] -= counts[:-1]
+        return cls(keys, counts)
+
+    def log_odds(self, wanted: np.ndarray) -> np.ndarray:
+        """For each wanted key, eight signed bytes: the log odds of each bit of its byte, given those before it.
+
+        Counts get a small allowance, so a context that was never seen gives 0 and sways no mixer.
+        """
+        if not len(self.keys):
+            return np.zeros(len(wanted), np.uint64)
+        places = self.keys[:-1].searchsorted(wanted)
+        odds, unseen = self._own_odds.take(places), self.keys.take(places) != wanted
+        odds[unseen] = self._work_out(wanted[unseen])
+        return odds
+
+    @cached_property
+    def _own_odds(self) -> np.ndarray:
+        parts = np.array_split(self.keys, len(self.keys) // _BYTES_AT_ONCE + 1)
+        return np.concatenate([self._work_out(part) for part in parts])
+
+    @cached_property
+    def _counts_below(self) -> np.ndarray:
+        return offsets_of(self.counts)
+
+    def _work_out(self, wanted: np.ndarray) -> np.ndarray:
+        """The keys of a context are neighbours, and each bit halves their range."""
+        below, odds = self._counts_below, np.empty((len(wanted), 8), np.int8)
+        low = below[self.keys.searchsorted(wanted >> 8 << 8)]
+        high = below[self.keys.searchsorted(wanted | 255, "right")]
+        for place, later in enumerate(reversed(range(8))):
+            middle, is_one = below[self.keys.searchsorted((wanted >> later | 1) << later)], wanted >> later & 1 == 1
+            for_one = np.rint(np.log((high - middle + 0.4) / (middle - low + 0.4)) * LOGIT_SCALE).clip(-127, 127)
+            odds[:, place] = np.where(is_one, for_one, -for_one)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return odds.view(np.uint64).ravel()
+
+
+class _Lookup:
+    """A hash table of distinct keys that is asked only for keys it holds. Any other raises an `IndexError`."""
+
+    def __init__(self, pieces: list[tuple[np.ndarray, np.ndarray]]):
+        keys, values = map(np.concatenate, zip(*pieces))
+        pieces.clear()
+        bits = len(keys).bit_length() + 1
+        self._shift = 64 - bits
+        order = np.argsort(keys * GOLDEN)
+        self.keys, self.values = keys.take(order), values.take(order)
+        del keys, values, order
+        buckets = self._buckets(self.keys)
+        firsts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+        self._starts = np.full(1 << bits, len(buckets), np.uint32)
+        self._starts[buckets[firsts]] = firsts
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * GOLDEN >> self._shift).view(np.int64)
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        keys = wanted.ravel()
+        places = self._starts.take(self._buckets(keys)).astype(np.intp)
+        searching = np.flatnonzero(self.keys.take(places) != keys)
+        while len(searching):
+            places[searching] = further = places.take(searching) + 1
+            searching = searching[self.keys.take(further) != keys.take(searching)]
+        return self.values.take(places.reshape(wanted.shape), axis=0)
+
+
+class OddsTable:
+    """The log odds of all keys in some texts, given as pieces of ascending keys with their odds."""
+
+    def __init__(self, pieces: Iterable[tuple[np.ndarray, np.ndarray]]):
+        kinds, first_keys = ([], [], []), np.array([ORDERS[-1] << 56, _WORD_MARK], np.uint64)
+        for keys, odds in pieces:
+            cuts = keys.searchsorted(first_keys)
+            for own, piece in zip(kinds, zip(np.split(keys, cuts), np.split(odds, cuts))):
+                own.append(piece)
+        shorter, self._longest, self._words = map(_Lookup, kinds)
+        # The longest context holds the shorter ones, so one search serves all orders.
+        by_order = np.repeat(self._longest.values[:, None], len(ORDERS), axis=1)
+        for first in range(0, len(by_order), _BYTES_AT_ONCE):
+            some = slice(first, first + _BYTES_AT_ONCE)
+            for predictor, order in enumerate(ORDERS[:-1]):
+                by_order[some, predictor] = shorter[_shortened(self._longest.keys[some], order)]
+        self._longest.values = by_order
+
+    def entries(self, longest_keys: np.ndarray, word_keys: np.ndarray) -> np.ndarray:
+        """The log odds of every predictor, along a new first axis."""
+        entries = np.empty((PREDICTORS, *word_keys.shape), np.uint64)
+        entries[:-1], entries[-1] = np.moveaxis(self._longest[longest_keys], -1, 0), self._words[word_keys]
+        return entries
 
 
 class Segments:
@@ -49,49 +164,44 @@ class Segments:
         self.owners, self._lengths = owners[longest_first], lengths[longest_first]
         self._starts = (ends[owners] + owners * _HISTORY_BYTES + skipped)[longest_first]
 
-    def steps(self, table: np.ndarray, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For the next byte of each unfinished segment: its entries (predictor, segment, half byte) and its gate.
+    def steps(self, table: OddsTable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the next byte of each unfinished segment: its entries (predictor, segment) and its gate.
 
-        Many steps are looked up together, which keeps the frequent slots of `table` in the processor's cache.
+        Many steps are looked up together, which keeps the frequent keys of `table` in the processor's cache.
         """
-        unfinished, cells_at = np.searchsorted(-self._lengths, -np.arange(self._lengths[0])), self._hasher(slot_bits)
-        for first in range(0, len(unfinished), _STEPS_AT_ONCE):
-            counts = unfinished[first : first + _STEPS_AT_ONCE].tolist()
-            places = np.add.outer(first + np.arange(len(counts)), self._starts[: counts[0]])
-            np.minimum(places, len(self._bytes) - 1, out=places)
-            entries, gates = table.take(cells_at(places)), _GATE_BY_WORD_LENGTH.take(self._word_lengths.take(places))
-            for step, count in enumerate(counts):
+        first, negated = 0, -self._lengths
+        while lanes := negated.searchsorted(-first):
+            numbers = np.arange(first, min(first + _BYTES_AT_ONCE // lanes + 1, self._lengths[0]))
+            places = self._starts[:lanes] + np.minimum.outer(numbers, self._lengths[:lanes] - 1)
+            entries = table.entries(*self._keys_at(places))
+            gates = _GATE_BY_WORD_LENGTH.take(self._word_lengths.take(places))
+            for step, count in enumerate(negated.searchsorted(-numbers).tolist()):
                 yield entries[:, step, :count], gates[step, :count]
+            first += len(numbers)
 
-    def all_cells(self, slot_bits: int) -> Iterator[np.ndarray]:
-        """The cells of all bytes, in no particular order."""
+    def count_contexts(self) -> Counts:
+        """Count each byte of the texts under its key for every predictor."""
         places = ranges(self._starts, self._lengths)
-        return map(self._hasher(slot_bits), np.array_split(places, len(places) // _BYTES_AT_ONCE + 1))
+        keys = np.empty((2, len(places)), np.uint64)
+        for first in range(0, len(places), _BYTES_AT_ONCE):
+            some = slice(first, first + _BYTES_AT_ONCE)
+            keys[0, some], keys[1, some] = self._keys_at(places[some])
+        parts = [Counts(*np.unique(own, return_counts=True)) for own in keys]
+        for order in reversed(ORDERS[:-1]):
+            parts.insert(0, Counts.total([Counts(_shortened(parts[0].keys, order), parts[0].counts)]))
+        return Counts(np.concatenate([part.keys for part in parts]), np.concatenate([part.counts for part in parts]))
 
-    def _hasher(self, slot_bits: int) -> Callable[[np.ndarray], np.ndarray]:
-        """The function from places of bytes to their cells.
+    def _keys_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of these bytes for the longest order, and for the word."""
+        history, own, lengths = self._histories[places], self._bytes.take(places), self._word_lengths.take(places)
+        word = (history >> 64 - 8 * lengths ^ _SALT_BY_WORD_LENGTH.take(lengths)) * GOLDEN
+        return history >> 64 - 8 * ORDERS[-1] << 8 | ORDERS[-1] << 56 | own, word >> 9 << 8 | _WORD_MARK | own
 
-        A context hashes to a slot of 16 cells, one per value of the high half of the byte. Together with
-        that half it picks another slot for the low half. Both cells are computed in one 64-bit number.
-        """
-        values, twice = np.arange(256, dtype=np.uint64), 1 << 32 | 1
-        halves = (mix(1 + (values >> 4)) & (1 << slot_bits) - 1 << 4 | values & 15) << 32 | values >> 4
-        multipliers = mix(np.arange(1, PREDICTORS + 1)) | 1
-
-        def cells_at(places: np.ndarray) -> np.ndarray:
-            history, own_halves = self._histories[places], halves.take(self._bytes.take(places))
-            beyond_word = (64 - 8 * self._word_lengths.take(places)).astype(np.uint64)
-            cells = np.empty((PREDICTORS, *places.shape), "<u8")
-            for predictor, unseen_bits in enumerate([*(64 - 8 * order for order in ORDERS), beyond_word]):
-                own = np.right_shift(history, unseen_bits, out=cells[predictor])
-                own *= multipliers[predictor]
-                own >>= 64 - slot_bits
-                own += predictor << slot_bits
-                own *= 16 * twice
-                own ^= own_halves
-            return cells[..., None].view("<u4")
-
-        return cells_at
+
+def _shortened(keys: np.ndarray, order: int) -> np.ndarray:
+    """Keys of a higher order as keys of `order`: without the earliest bytes of their contexts."""
+    contexts = keys << 8 >> 16 >> 8 * ((keys >> 56) - order)
+    return contexts << 8 | order << 56 | keys & 255
 
 
 def _word_lengths(stream: np.ndarray) -> np.ndarray:
@@ -105,32 +215,8 @@ def _word_lengths(stream: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def empty_counts(slot_bits: int) -> np.ndarray:
-    """One counter for each cell of each predictor."""
-    return np.zeros(PREDICTORS << slot_bits + 4, np.uint32)
-
-
-def count_contexts(segments: Segments, counts: np.ndarray, slot_bits: int) -> None:
-    """Count each half byte of the texts in its cell of every predictor."""
-    for cells in segments.all_cells(slot_bits):
-        np.add.at(counts, cells.ravel().astype(np.intp), counts.dtype.type(1))
-
-
-def log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, four signed bytes: the log odds of each of its bits, given those before it.
-
-    Counts get a small allowance, so a context that was never seen gives 0 and sways no mixer.
-    """
-    slots = counts.reshape(-1, 16).astype(np.float64)
-    odds = np.empty((len(slots), 16, 4))
-    for bit in range(4):
-        branches = slots.reshape(len(slots), 1 << bit, 2, -1).sum(axis=3) + 0.4
-        odds[:, :, bit] = np.repeat((branches / branches[:, :, ::-1]).reshape(len(slots), -1), 8 >> bit, axis=1)
-    return np.clip(np.rint(np.log(odds) * LOGIT_SCALE), -127, 127).astype(np.int8).view(np.uint32).ravel()
-
-
-def code_lengths(segments: Segments, table: np.ndarray, slot_bits: int) -> np.ndarray:
-    """The bits that each text costs, given the `log_odds` of all cells.
+def code_lengths(segments: Segments, table: OddsTable) -> np.ndarray:
+    """The bits that each text costs, given the log odds of all its keys.
 
     All log odds are those of the bit that did occur. Nothing adds a bias, so the other bit would have
     had the opposite log odds, and the two probabilities add up to one.
@@ -143,9 +229,9 @@ def code_lengths(segments: Segments, table: np.ndarray, slot_bits: int) -> np.nd
     first_gains = np.arange(lanes * 8).reshape(lanes, 8) * CONFIDENCE_LEVELS
     nats = np.zeros((lanes, 8), np.float32)
 
-    for entries, gates in segments.steps(table, slot_bits):
+    for entries, gates in segments.steps(table):
         count = len(gates)
-        inputs = entries.view(np.int8).astype(np.float32)
+        inputs = entries[..., None].view(np.int8).astype(np.float32)
         chosen = first_sets[:, :count] + gates * lanes
         gated = weight_sets.take(chosen).view(np.float32).reshape(inputs.shape)
         mixed = np.einsum("plb,plb->lb", gated, inputs)

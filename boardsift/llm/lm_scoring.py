@@ -4,64 +4,66 @@ The model is a byte-level context mixer (see `context_mixing`). A word unigram m
 is scored beside it, as a baseline. Both read a text as its words, with A to Z in lower case, and an end.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boardsift.llm import context_mixing
-from boardsift.llm.batches import (
-    binary_array,
-    bytes_of,
-    gives_memory_back,
-    offsets_of,
-    owners_of,
-    split_words,
-    text_chunks,
-    text_runs,
-)
-from boardsift.llm.frames import text_for_tasks
+from boardsift.llm.batches import gives_memory_back, offsets_of, owners_of, split_words, text_chunks
+from boardsift.llm.context_counts import count_contexts, odds_by_block, read_odds
+from boardsift.llm.frames import block_of, text_for_tasks
 from boardsift.llm.shipping import Shipped
-from boardsift.session import stage
+from boardsift.session import materialize, stage
 
 SMOOTHING = 0.1
+SHARD_BYTES, BLOCK_BYTES = 16 << 20, 24 << 20
 _CHUNK_BYTES = 8 << 20
-_MIXING_BYTES = 1 << 20
-_BLOCK_CELLS = 1 << 14
+_TEXTS_AT_ONCE = 1024
+_ROW_BYTES = 32
 _MAX_COMMON_WORD_BYTES = 32
+_MEASURES = "n_tokens BIGINT, known BIGINT, gain DOUBLE, rare_words ARRAY<STRING>, bits DOUBLE, bytes BIGINT"
 
 
 @dataclass(frozen=True)
 class CorpusModel:
     """What was learned from the training texts.
 
-    `word_counts` is a table of every `word` with its `count`, and grows with the corpus. `n_tokens` and
-    `n_types` include the ends of the `n_documents`. `context_table` has `2 ** slot_bits` slots per predictor.
+    `word_counts` is a table of every `word` with its `count`, and `context_counts` one of every context, in
+    `shards`. Both grow with the corpus. `n_tokens` and `n_types` include the ends of the `n_documents`.
     """
 
     word_counts: DataFrame
     n_documents: int
     n_tokens: int
     n_types: int
-    context_table: np.ndarray
-    slot_bits: int
+    context_counts: DataFrame
+    shards: int
 
 
-def train_corpus_model(docs: DataFrame, slot_bits: int = 17) -> CorpusModel:
+def train_corpus_model(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> CorpusModel:
     """Count words and contexts in the whole `text` of all rows. Null is empty, and a repeated row counts again.
 
-    The context table takes `2 ** slot_bits` times 256 bytes on each worker: 32 MB by default.
+    The contexts get a shard for every `shard_bytes` of text. That sets what a task holds, and changes no count.
     """
     texts = docs.select(text_for_tasks(docs).alias("text"))
     partial = texts.mapInArrow(_count_words, "word STRING, count BIGINT")
     word_counts = stage(partial.groupBy("word").agg(F.sum("count").alias("count")))
     types, words = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    ends = texts.count()
-    return CorpusModel(word_counts, ends, words + ends, types + (ends > 0), _context_table(texts, slot_bits), slot_bits)
+    ends, shards = _rows_and_parts(texts, shard_bytes)
+    context_counts = materialize(count_contexts(texts, shards))
+    return CorpusModel(word_counts, ends, words + ends, types + (ends > 0), context_counts, shards)
+
+
+def _rows_and_parts(texts: DataFrame, part_bytes: int) -> tuple[int, int]:
+    """The number of texts, and of the parts of `part_bytes` that they fill, which is at least one per core."""
+    rows, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return rows, max(-(-(size + rows * _ROW_BYTES) // part_bytes), texts.sparkSession.sparkContext.defaultParallelism)
 
 
 @gives_memory_back
@@ -71,48 +73,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": counted.field("values"), "count": counted.field("counts")})
 
 
-def _context_table(texts: DataFrame, slot_bits: int) -> np.ndarray:
-    """Tasks count into their own tables. These are added up block by block, and turned into log odds."""
-
-    def blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for first in range(0, len(counts), 64 * _BLOCK_CELLS):
-            part = counts[first : first + 64 * _BLOCK_CELLS]
-            cells = np.flatnonzero(part)
-            used, starts = np.unique((first + cells) // _BLOCK_CELLS, return_index=True)
-            offsets = np.append(starts, len(cells))
-            places = binary_array((cells % _BLOCK_CELLS).astype(np.uint16), offsets)
-            yield pa.record_batch({"block": used, "cells": places, "counts": binary_array(part[cells], offsets)})
-
-    @gives_memory_back
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted = context_mixing.empty_counts(slot_bits), 0
-        for chunk in text_chunks((batch["text"] for batch in batches), _MIXING_BYTES):
-            if counted + chunk.nbytes > 1 << 30:
-                # The counters have 32 bits.
-                yield from blocks(counts)
-                counts, counted = context_mixing.empty_counts(slot_bits), 0
-            segments = context_mixing.Segments(*split_words(pc.ascii_lower(chunk)))
-            context_mixing.count_contexts(segments, counts, slot_bits)
-            counted += chunk.nbytes
-        if counted:
-            yield from blocks(counts)
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_BLOCK_CELLS)
-        for batch in batches:
-            cells, counts = bytes_of(batch["cells"])[0].view(np.uint16), bytes_of(batch["counts"])[0].view(np.uint32)
-            totals += np.bincount(cells, counts, _BLOCK_CELLS)
-        yield pa.record_batch({"block": [key[0].as_py()], "odds": [context_mixing.log_odds(totals).tobytes()]})
-
-    partial = texts.mapInArrow(count, "block BIGINT, cells BINARY, counts BINARY")
-    table = context_mixing.empty_counts(slot_bits)
-    for block, odds in partial.groupBy("block").applyInArrow(add_up, "block BIGINT, odds BINARY").collect():
-        own = table[block * _BLOCK_CELLS : (block + 1) * _BLOCK_CELLS]
-        own[:] = np.frombuffer(odds, np.uint32, len(own))
-    return table
-
-
-def score_documents(docs: DataFrame, model: CorpusModel, common_words: int = 1 << 19) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: CorpusModel, common_words: int = 1 << 19, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """One row per row of `docs`, with its `doc_id` and the scores of its whole `text`.
 
     - `score`: the log10 probability under the context mixer, and `bits_per_byte` the same per byte.
@@ -123,9 +86,21 @@ def score_documents(docs: DataFrame, model: CorpusModel, common_words: int = 1 <
     Up to `common_words` frequent, short words are looked up in the tasks and all others by a join, so
     counts are exact and no hot word is shuffled. A null or empty text is its end alone. Each row is scored
     by itself, whatever its id, and other columns are ignored. An empty model gives 8 bits per byte.
+
+    A task scores about `block_bytes` of text at a time, and holds the contexts of that text alone. Smaller
+    blocks take less memory and give the same scores.
     """
-    measured = docs.select("doc_id", _measure(text_for_tasks(docs), model, common_words).alias("measures"))
-    rows = stage(measured.select("doc_id", "measures.*", F.monotonically_increasing_id().alias("row")))
+    texts = docs.select("doc_id", text_for_tasks(docs).alias("text"))
+    _, blocks = _rows_and_parts(texts, block_bytes)
+    # With spare partitions, few blocks have to share a task.
+    dealt = texts.withColumn("block", block_of(F.struct("doc_id", "text"), blocks)).repartition(4 * blocks, "block")
+    odds = odds_by_block(dealt, model.context_counts, model.shards)
+    # The copies of a row all land in one block, so they are scored as one.
+    distinct = dealt.groupBy("block", "doc_id", "text").agg(F.count("*").alias("copies"))
+    schema = StructType([*distinct.select("doc_id", "copies").schema, *StructType.fromDDL(_MEASURES)])
+    paired = distinct.groupBy("block").cogroup(odds.groupBy("block"))
+    measured = paired.applyInArrow(_measure(model, common_words), schema)
+    rows = stage(measured.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         rows.select("row", F.explode("rare_words").alias("word"))
         .join(model.word_counts, "word")
@@ -133,7 +108,8 @@ def score_documents(docs: DataFrame, model: CorpusModel, common_words: int = 1 <
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"))
     )
     unknown_score = float(np.log10(SMOOTHING / (model.n_tokens + SMOOTHING * (model.n_types + 1))))
-    return rows.join(rare, "row", "left").select(
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return rows.join(rare, "row", "left").withColumn("copy", each_copy).select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
@@ -155,37 +131,45 @@ def _common_words(word_counts: DataFrame, limit: int) -> pa.Table:
     return short.where(level >= lowest).toArrow().combine_chunks()
 
 
-def _measure(text: Column, model: CorpusModel, common_words: int) -> Column:
+def _measure(model: CorpusModel, common_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """All that a task can tell about a text. `gain` is how much its known tokens score above unknown ones."""
     common = _common_words(model.word_counts, common_words)
     gains = np.append(np.log10(common["count"].to_numpy() / SMOOTHING + 1), 0.0)
-    shipped = Shipped(model.word_counts.sparkSession, (common["word"].combine_chunks(), gains, model.context_table))
-    ends, slot_bits = model.n_documents, model.slot_bits
-
-    @F.arrow_udf("n_tokens BIGINT, known BIGINT, gain DOUBLE, rare_words ARRAY<STRING>, bits DOUBLE, bytes BIGINT")
-    @gives_memory_back
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known_words, word_gains, table = shipped.value
-        # NumPy puts its own large arrays on huge pages, which makes random lookups quicker.
-        table = table.copy()
-        for texts in text_chunks(batches, _CHUNK_BYTES):
-            words, offsets = split_words(pc.ascii_lower(texts))
-            found = pc.index_in(words, known_words.cast(words.type)).fill_null(-1).to_numpy()
-            rare_offsets = offsets_of(found < 0)[offsets]
-            bits, sizes = [], []
-            for first, stop in text_runs(texts, _MIXING_BYTES):
-                own = offsets[first : stop + 1]
-                segments = context_mixing.Segments(words.slice(own[0], own[-1] - own[0]), own - own[0])
-                bits.append(context_mixing.code_lengths(segments, table, slot_bits))
-                sizes.append(segments.text_bytes)
-            columns = {
-                "n_tokens": np.diff(offsets) + 1,
-                "known": np.diff(offsets) - np.diff(rare_offsets) + (ends > 0),
-                "gain": np.bincount(owners_of(offsets), word_gains[found], len(texts)) + np.log10(ends / SMOOTHING + 1),
-                "rare_words": pa.ListArray.from_arrays(rare_offsets, words.filter(pa.array(found < 0))),
-                "bits": np.concatenate(bits),
-                "bytes": np.concatenate(sizes),
-            }
-            yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-    return measure(text)
+    shipped = Shipped(model.word_counts.sparkSession, (common["word"].combine_chunks(), gains))
+    ends = model.n_documents
+
+    def measure(docs: pa.Table, table: context_mixing.OddsTable) -> pa.Table:
+        known_words, word_gains = shipped.value
+        words, offsets = split_words(pc.ascii_lower(docs["text"].combine_chunks()))
+        found = pc.index_in(words, known_words.cast(words.type)).fill_null(-1).to_numpy()
+        rare_offsets = offsets_of(found < 0)[offsets]
+        bits, sizes = [], []
+        for first in range(0, len(docs), _TEXTS_AT_ONCE):
+            own = offsets[first : first + _TEXTS_AT_ONCE + 1]
+            segments = context_mixing.Segments(words.slice(own[0], own[-1] - own[0]), own - own[0])
+            bits.append(context_mixing.code_lengths(segments, table))
+            sizes.append(segments.text_bytes)
+        return pa.table({
+            "doc_id": docs["doc_id"],
+            "copies": docs["copies"],
+            "n_tokens": np.diff(offsets) + 1,
+            "known": np.diff(offsets) - np.diff(rare_offsets) + (ends > 0),
+            "gain": np.bincount(owners_of(offsets), word_gains[found], len(docs)) + np.log10(ends / SMOOTHING + 1),
+            "rare_words": pa.ListArray.from_arrays(rare_offsets, words.filter(pa.array(found < 0))),
+            "bits": np.concatenate(bits),
+            "bytes": np.concatenate(sizes),
+        })
+
+    def measure_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        @gives_memory_back
+        def measure_runs(runs: Iterator[np.ndarray]) -> Iterator[pa.Table]:
+            table = read_odds(answers)
+            yield from (measure(docs.take(run), table) for run in runs)
+
+        # Texts of like length keep each other company to their ends.
+        sizes = pc.binary_length(docs["text"]).to_numpy()
+        order = np.argsort(-sizes)
+        cuts = np.flatnonzero(np.diff(offsets_of(sizes[order])[:-1] // _CHUNK_BYTES)) + 1
+        return pa.concat_tables(measure_runs(iter(np.split(order, cuts))))
+
+    return measure_block

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from boardsift.llm import context_counts
 from boardsift.llm import context_mixing as mixing
 from boardsift.llm.batches import split_words
 from boardsift.llm.lm_scoring import score_documents, train_corpus_model
@@ -14,29 +16,46 @@ from boardsift.llm.queries import language_model_scores
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes, words_of
 from tests.support import rows
 
-SLOT_BITS = 12
-
 
 def segments(*texts: str) -> mixing.Segments:
     return mixing.Segments(*split_words(pa.array(texts)))
 
 
-def learned_table(texts: list[str]) -> np.ndarray:
-    counts = mixing.empty_counts(SLOT_BITS)
-    mixing.count_contexts(segments(*texts), counts, SLOT_BITS)
-    return mixing.log_odds(counts)
+def learned_table(training: list[str], *texts: str) -> mixing.OddsTable:
+    keys = segments(*texts).count_contexts().keys
+    return mixing.OddsTable([(keys, segments(*training).count_contexts().log_odds(keys))])
+
+
+def with_contexts(text: str) -> list[tuple[int, list[bytes]]]:
+    """Each byte of a text, with what each predictor sees before it."""
+    data = b"\n" * 8 + f"{text}\n".encode()
+    histories = ((data[at], data[at - 8 : at]) for at in range(8, len(data)))
+    return [(byte, [*(own[-n:] for n in mixing.ORDERS), re.split(b"[ \n]", own)[-1]]) for byte, own in histories]
+
+
+def bit_counts(training: list[str]) -> Counter:
+    return Counter(
+        (predictor, context, place, byte >> 7 - place)
+        for text in training
+        for byte, contexts in with_contexts(text)
+        for predictor, context in enumerate(contexts)
+        for place in range(8)
+    )
 
 
-def bit_by_bit(text: str, table: np.ndarray) -> float:
+def bit_by_bit(text: str, counts: Counter) -> float:
     """The usual coder: it predicts that a bit is 1, and only then looks at the bit and learns."""
     weights = defaultdict(lambda: np.full(mixing.PREDICTORS, 1 / mixing.PREDICTORS))
-    gains, odds, total = defaultdict(lambda: 1.0), table.view(np.int8).reshape(-1, 4), 0.0
-    steps = segments(text).steps(np.arange(len(table)), SLOT_BITS)
-    for byte, (cells, gates) in zip(f"{text}\n".encode(), steps, strict=True):
+    gains, total = defaultdict(lambda: 1.0), 0.0
+    for byte, contexts in with_contexts(text):
+        gate = sum(len(contexts[-1]) >= least for least in (1, 3, 6))
         for place in range(8):
-            unseen = 3 - place % 4
-            if_one = (cells[:, 0, place // 4] >> unseen | 1) << unseen
-            inputs, own = odds[if_one, place % 4] / mixing.LOGIT_SCALE, weights[gates[0], place]
+            zeros, ones = (
+                np.array([counts[*seen, place, byte >> 8 - place << 1 | bit] for seen in enumerate(contexts)]) + 0.4
+                for bit in (0, 1)
+            )
+            odds = np.rint(np.log(ones / zeros) * mixing.LOGIT_SCALE).clip(-127, 127)
+            inputs, own = odds / mixing.LOGIT_SCALE, weights[gate, place]
             mixed = float(np.clip(own @ inputs, -16, 16))
             level = place, min(int(abs(mixed)), mixing.CONFIDENCE_LEVELS - 1)
             chance = 1 / (1 + math.exp(-gains[level] * mixed))
@@ -49,29 +68,44 @@ def bit_by_bit(text: str, table: np.ndarray) -> float:
 
 def test_code_lengths_equal_those_of_a_coder_that_reads_one_bit_at_a_time():
     chance = random.Random(0)
-    table = learned_table([prose(chance, 300) for _ in range(10)])
-    texts = [prose(chance, 120), "", "é 😀 \x00 odd", prose(chance, 5)]
-    expected = [bit_by_bit(text, table) for text in texts]
-    assert mixing.code_lengths(segments(*texts), table, SLOT_BITS) == pytest.approx(expected, rel=1e-3)
+    training = [prose(chance, 300) for _ in range(10)]
+    texts, counts = [prose(chance, 120), "", "é 😀 \x00 odd", prose(chance, 5)], bit_counts(training)
+    expected = [bit_by_bit(text, counts) for text in texts]
+    assert mixing.code_lengths(segments(*texts), learned_table(training, *texts)) == pytest.approx(expected, rel=1e-3)
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one_and_depend_only_on_what_came_before():
-    def next_cells(text: str) -> np.ndarray:
-        return list(segments(text).steps(np.arange(len(table)), SLOT_BITS))[9][0][:, 0]
-
-    table = learned_table([prose(random.Random(4), 500)])
-    assert np.array_equal(next_cells("there are") >> 4, next_cells("there are\x01 more") >> 4)
-    chances = (1 / (1 + np.exp(-table.view(np.int8).reshape(-1, 16, 4) / mixing.LOGIT_SCALE))).prod(axis=2)
+    def next_contexts(text: str) -> np.ndarray:
+        keys = segments(text).count_contexts().keys
+        return list(segments(text).steps(mixing.OddsTable([(keys, keys)])))[9][0][:, 0] >> 8
+
+    counted = segments(prose(random.Random(4), 500)).count_contexts()
+    assert np.array_equal(next_contexts("there are"), next_contexts("there are\x01 more"))
+    contexts = np.union1d(counted.keys >> 8, next_contexts("there are"))
+    odds = counted.log_odds((contexts[:, None] << 8 | np.arange(256, dtype=np.uint64)).ravel())
+    chances = (1 / (1 + np.exp(-odds.view(np.int8).reshape(-1, 256, 8) / mixing.LOGIT_SCALE))).prod(axis=2)
     assert np.allclose(chances.sum(axis=1), 1)
 
 
 def test_learning_while_reading_pays(monkeypatch):
     chance = random.Random(1)
-    table, unseen = learned_table([prose(chance, 3000)]), segments(prose(chance, 1000))
-    adaptive = mixing.code_lengths(unseen, table, SLOT_BITS)
+    training, text = prose(chance, 3000), prose(chance, 1000)
+    table, unseen = learned_table([training], text), segments(text)
+    adaptive = mixing.code_lengths(unseen, table)
     monkeypatch.setattr(mixing, "MIXER_RATE", 0.0)
     monkeypatch.setattr(mixing, "MAP_RATE", 0.0)
-    assert adaptive < 0.97 * mixing.code_lengths(unseen, table, SLOT_BITS)
+    assert adaptive < 0.97 * mixing.code_lengths(unseen, table)
+
+
+def test_a_million_unrelated_contexts_do_not_change_a_score(spark):
+    # The noise is made up for the test. Beyond its first byte it shares no context with the scored texts.
+    noise = "".join(random.Random(5).choices("0123456789!#$%&()*+,-./:;<=>?@", k=1_000_000))
+    texts = ["a rare phrase seen once", "wholly unknown wording"]
+    few, many = (
+        rows(score_documents(corpus(spark, texts), train_corpus_model(corpus(spark, [texts[0], other]))), "score")
+        for other in (noise[:20], noise)
+    )
+    assert many == few
 
 
 @pytest.mark.parametrize("common_words", [0, 20, 10**6])
@@ -79,11 +113,14 @@ def test_scores_equal_one_machine_whichever_words_are_joined(spark, common_words
     chance = random.Random(2)
     training = [prose(chance, chance.randint(1, 200)).title() for _ in range(40)] + ODD_TEXTS + ["x" * 99]
     texts = [*training[-12:], prose(chance, 40_000), "never seen"]
-    model = train_corpus_model(corpus(spark, training).repartition(3), SLOT_BITS)
-    assert np.array_equal(model.context_table, learned_table([" ".join(words_of(text)) for text in training]))
+    model = train_corpus_model(corpus(spark, training).repartition(3), shard_bytes=2000)
+    read_training, read_texts = ([" ".join(words_of(text)) for text in own] for own in (training, texts))
+    stored = mixing.Counts.total([context_counts._read_counts(row) for row in model.context_counts.collect()])
+    expected = segments(*read_training).count_contexts()
+    assert np.array_equal(stored.keys, expected.keys) and np.array_equal(stored.counts, expected.counts)
 
     counts = Counter(token for text in training for token in [*words_of(text), None])
-    bits = mixing.code_lengths(segments(*(" ".join(words_of(text)) for text in texts)), model.context_table, SLOT_BITS)
+    bits = mixing.code_lengths(segments(*read_texts), learned_table(read_training, *read_texts))
     total, found = counts.total(), rows(score_documents(corpus(spark, texts), model, common_words))
     for text, own_bits, row in zip(texts, bits, found, strict=True):
         tokens = [*words_of(text), None]
@@ -106,7 +143,7 @@ def test_held_out_prose_scores_far_better_than_noise(spark, tmp_path):
 
 
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
-    model = train_corpus_model(corpus(spark, []), SLOT_BITS)
+    model = train_corpus_model(corpus(spark, []))
     assert rows(score_documents(corpus(spark, []), model)) == []
     found = score_documents(with_clashes(corpus(spark, ["a b", "a b", None], [1, 1, None])), model)
     assert rows(found, "doc_id", "n_tokens", "n_known", "base_score", "bits_per_byte") == [
