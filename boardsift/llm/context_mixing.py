@@ -4,8 +4,8 @@ Predictors count which bits followed each context in the training corpus. While
 a mixer adds up their log odds with weights that are gated by the bit's place in its byte and the byte's
 place in its word, and an adaptive map refines the confidence of the sum. Both learn from every bit.
 
-Texts are cut into segments that advance side by side, one byte per step. Contexts run on across the
-cuts, and the mixer and the map start afresh in each segment, so a score never depends on other texts.
+Each text is one segment of a stream of bytes, and the segments advance side by side, one byte per step.
+A text has its own mixer and map from its first byte to its last, so a score never depends on other texts.
 The eight bits of a byte have separate weights, which lets a step do them at once and in effect in order.
 
 A *key* is a context in its upper 56 bits and the byte that followed in its lower 8. The context of an order
@@ -19,12 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boardsift.llm.batches import GOLDEN, bytes_of, mix, offsets_of, owners_of, ranges
+from boardsift.llm.batches import GOLDEN, bytes_of, mix, offsets_of, ranges
 
 # Each order is a predictor that sees that many bytes. One more sees the word so far.
 ORDERS = (2, 4, 6)
 PREDICTORS = len(ORDERS) + 1
-SEGMENT_BYTES = 1024
 MIXER_RATE, MAP_RATE = 0.02, 0.01
 LOGIT_SCALE = 12
 GATES, CONFIDENCE_LEVELS = 4, 4
@@ -157,12 +156,9 @@ class Segments:
         self._histories = np.ndarray(len(self._bytes), "<u8", stream, strides=1)
         self._word_lengths = _word_lengths(stream)
         self.text_bytes = np.diff(ends) + 1
-        counts = -(-self.text_bytes // SEGMENT_BYTES)
-        owners, skipped = owners_of(offsets_of(counts)), ranges(np.zeros_like(counts), counts) * SEGMENT_BYTES
-        lengths = np.minimum(self.text_bytes[owners] - skipped, SEGMENT_BYTES)
-        longest_first = np.argsort(-lengths, kind="stable")
-        self.owners, self._lengths = owners[longest_first], lengths[longest_first]
-        self._starts = (ends[owners] + owners * _HISTORY_BYTES + skipped)[longest_first]
+        self.owners = np.argsort(-self.text_bytes, kind="stable")
+        self._lengths = self.text_bytes[self.owners]
+        self._starts = ends[self.owners] + self.owners * _HISTORY_BYTES
 
     def steps(self, table: OddsTable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For the next byte of each unfinished segment: its entries (predictor, segment) and its gate.
@@ -227,7 +223,7 @@ def code_lengths(segments: Segments, table: OddsTable) -> np.ndarray:
     first_sets = np.arange(PREDICTORS)[:, None] * GATES * lanes + np.arange(lanes)
     gains = np.ones(lanes * 8 * CONFIDENCE_LEVELS, np.float32)
     first_gains = np.arange(lanes * 8).reshape(lanes, 8) * CONFIDENCE_LEVELS
-    nats = np.zeros((lanes, 8), np.float32)
+    nats = np.zeros((lanes, 8))
 
     for entries, gates in segments.steps(table):
         count = len(gates)
@@ -235,9 +231,9 @@ def code_lengths(segments: Segments, table: OddsTable) -> np.ndarray:
         chosen = first_sets[:, :count] + gates * lanes
         gated = weight_sets.take(chosen).view(np.float32).reshape(inputs.shape)
         mixed = np.einsum("plb,plb->lb", gated, inputs)
-        mixed.clip(np.float32(-16), np.float32(16), out=mixed)
+        np.maximum(np.minimum(mixed, 16, out=mixed), -16, out=mixed)
 
-        levels = np.abs(mixed).clip(np.float32(0), np.float32(CONFIDENCE_LEVELS - 1)).astype(np.int32).astype(np.intp)
+        levels = np.minimum(np.abs(mixed), CONFIDENCE_LEVELS - 1).astype(np.int32).astype(np.intp)
         levels += first_gains[:count]
         gain = gains.take(levels)
         inverse_chance = np.exp(-gain * mixed)
@@ -249,4 +245,4 @@ def code_lengths(segments: Segments, table: OddsTable) -> np.ndarray:
         inputs *= MIXER_RATE / LOGIT_SCALE**2 / (1 + np.exp(mixed))
         gated += inputs
         weight_sets.put(chosen, gated.view("V32"))
-    return np.bincount(segments.owners, nats.sum(axis=1, dtype=np.float64)) / np.log(2)
+    return np.bincount(segments.owners, nats.sum(axis=1)) / np.log(2)

@@ -74,6 +74,13 @@ def test_code_lengths_equal_those_of_a_coder_that_reads_one_bit_at_a_time():
     assert mixing.code_lengths(segments(*texts), learned_table(training, *texts)) == pytest.approx(expected, rel=1e-3)
 
 
+def test_a_long_text_keeps_what_its_mixer_and_map_have_learned():
+    chance = random.Random(6)
+    training, texts = [prose(chance, 1000)], [prose(chance, 1500), prose(chance, 400)]
+    expected = [bit_by_bit(text, bit_counts(training)) for text in texts]
+    assert mixing.code_lengths(segments(*texts), learned_table(training, *texts)) == pytest.approx(expected, rel=1e-3)
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one_and_depend_only_on_what_came_before():
     def next_contexts(text: str) -> np.ndarray:
         keys = segments(text).count_contexts().keys
