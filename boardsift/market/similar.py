@@ -1,12 +1,14 @@
 """For each posting, the postings of other companies that ask for nearly the same skills.
 
-Postings are never paired up. Among all sets of skills that hold some subset of a posting's skills, the
-smallest are the most similar to it. So every subset keeps a short list of its smallest holders, and the
-best partners of a posting are on the lists of its subsets.
+Among all sets of skills that hold some subset of a posting's skills, the smallest are the most similar to it.
+So every subset keeps a short list of its smallest holders, and the best partners of a posting are on the
+lists of its subsets.
 
 A set uses each single skill, and all subsets of a few sketches: its first `SKETCH_SIZE` skills in a
 random order that all sets share. Similar sets have similar sketches, and a small set is its own sketch.
-Only numbers of sets move until the candidates are known.
+
+That settles all pairs of small sets. For pairs with a larger set, the partners found so far give a similarity
+to beat, and a join with lossless filters finds every set that beats it. So the result is exact at any size.
 """
 
 from collections.abc import Sequence
@@ -23,10 +25,14 @@ from boardsift.operators.ordering import top_rows
 from boardsift.session import materialize
 
 SKETCH_SIZE, SKETCHES = 7, 3
+_TILE_SETS, _BITMAP_WORDS = 256, 4
 
 
 def similar_postings(records: DataFrame, watch_terms: DataFrame, count: int = 5) -> DataFrame:
-    """The `count` most similar postings of other companies, by shared skills over skills in either."""
+    """The `count` most similar postings of other companies, by shared skills over skills in either.
+
+    Where more postings tie for the last places than fit, the choice among them is arbitrary but repeatable.
+    """
     read = with_terms(latest_postings(records).dropna(subset="company"), "descriptions", skill_terms(watch_terms))
     skills = F.transform("terms", lambda term: F.xxhash64(term))
     postings = materialize(read.select("job_id", "company", skills.alias("skills"))).where(F.size("skills") > 0)
@@ -39,7 +45,21 @@ def similar_postings(records: DataFrame, watch_terms: DataFrame, count: int = 5)
         _short_lists(members, "skills", ["other"], count).withColumns({"set_no": F.xxhash64("skills"), "owner": owner})
     )
 
-    near_sets = _short_lists(_candidates(sets, count), "set_no", [F.desc("other.similarity"), "other"], count)
+    listed = materialize(_candidates(sets, count))
+    last = F.coalesce(F.get("partners", count - 1)["similarity"], F.lit(0.0))
+    bounds = _with_partners(postings, sets, listed, count).groupBy("set_no").agg(F.min(last).alias("bound"))
+    candidates = listed.union(_better_candidates(sets, bounds)).distinct()
+    return (
+        _with_partners(postings, sets, candidates, count)
+        .select("job_id", F.posexplode("partners").alias("at", "other"))
+        .withColumns({"match_no": F.col("at") + 1, "other_id": F.col("other.job_id")})
+        .select("job_id", "match_no", "other_id", "other.similarity")
+    )
+
+
+def _with_partners(postings: DataFrame, sets: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Add each posting's best `partners` among the postings of its set's candidates."""
+    near_sets = _short_lists(candidates, "set_no", [F.desc("other.similarity"), "other"], count)
     near_postings = (
         near_sets.select("set_no", F.inline("others"))
         .join(sets.select(F.col("set_no").alias("other_no"), "others"), "other_no")
@@ -49,12 +69,8 @@ def similar_postings(records: DataFrame, watch_terms: DataFrame, count: int = 5)
     best = _short_lists(near_postings, "set_no", [F.desc("other.similarity"), "other"], count)
 
     partners = F.filter("others", lambda other: other["company"] != F.col("company"))
-    return (
-        look_up(postings.withColumn("set_no", F.xxhash64("skills")), best, ["set_no"])
-        .select("job_id", F.posexplode(F.slice(partners, 1, count)).alias("at", "other"))
-        .withColumns({"match_no": F.col("at") + 1, "other_id": F.col("other.job_id")})
-        .select("job_id", "match_no", "other_id", "other.similarity")
-    )
+    found = look_up(postings.withColumn("set_no", F.xxhash64("skills")), best, ["set_no"])
+    return found.withColumn("partners", F.slice(partners, 1, count))
 
 
 def _candidates(sets: DataFrame, count: int) -> DataFrame:
@@ -74,6 +90,54 @@ def _candidates(sets: DataFrame, count: int) -> DataFrame:
     return pairs.select("set_no", "owner", F.struct("other_no", similarity).alias("other"))
 
 
+def _better_candidates(sets: DataFrame, bounds: DataFrame) -> DataFrame:
+    """For each set, all sets that are more similar than its `bound`, unless both are their own sketches.
+
+    Two sets share at most the skills that each has left from their first shared one on. So a set looks
+    only among the holders of its rarest skills. A skill's holders are cut into tiles, to spread the work.
+    """
+    entries = materialize(_rarest_first(sets))
+    tiles = entries.groupBy("skill", "large").agg(F.ceil(F.count("*") / _TILE_SETS).alias("tiles"))
+    holders = look_up(entries, tiles, ["skill", "large"]).select(
+        "skill", "large", F.pmod("set_no", "tiles").alias("tile"), F.struct(*entries.columns).alias("held")
+    )
+    prefixes = entries.join(bounds, "set_no").where(F.col("left") / F.col("size") > F.col("bound"))
+    seekers = (
+        look_up(prefixes.withColumnRenamed("large", "seeks_all"), tiles, ["skill"])
+        .where(F.col("seeks_all") | F.col("large"))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    )
+
+    # The inputs are small beside the work, so adaptive execution must not merge these partitions.
+    keys, tasks = ["skill", "large", "tile"], int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = seekers.repartition(tasks, *keys).join(holders.repartition(tasks, *keys), keys)
+    sizes = F.col("size") + F.col("held.size")
+    differing = sum(F.bit_count(F.col(f"bits{n}").bitwiseXOR(F.col(f"held.bits{n}"))) for n in range(_BITMAP_WORDS))
+    most_shared = F.least("left", "held.left", F.shiftright(sizes - differing, 1))
+    similarity = jaccard("skills", "held.skills")
+    better = F.when(most_shared / (sizes - most_shared) > F.col("bound"), similarity > F.col("bound"))
+    other = F.struct(F.col("held.set_no").alias("other_no"), similarity.alias("similarity"))
+    return pairs.where(better).select("set_no", "held.owner", other.alias("other"))
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """A row per `skill` of each set, with how many are `left` from that one on, and the set as a bitmap.
+
+    Skills may share a bit, so two bitmaps differ in at most as many bits as their sets do in skills.
+    """
+    held = sets.select("set_no", "owner", F.explode("skills").alias("skill"))
+    counted = look_up(held, held.groupBy("skill").count(), ["skill"])
+    word = F.pmod(F.shiftright("skill", 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("skill", 64).cast("int"))
+    ordered = counted.groupBy("set_no", "owner").agg(
+        F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"].alias("skills"),
+        F.count("*").alias("size"),
+        *(F.bit_or(F.when(word == n, bit).otherwise(0)).alias(f"bits{n}") for n in range(_BITMAP_WORDS)),
+    )
+    entries = ordered.select("*", F.posexplode("skills").alias("at", "skill"))
+    return entries.withColumns({"left": F.col("size") - F.col("at"), "large": F.col("size") > SKETCH_SIZE}).drop("at")
+
+
 def _short_lists(rows: DataFrame, key: str, order: Sequence[Column | str], count: int) -> DataFrame:
     """Per `key`, the best `others` in order: enough to leave `count` whichever `owner` is barred.
 

@@ -192,4 +192,16 @@ def test_similar_postings_with_many_skills_and_one_dominant_company(spark, tmp_p
         for n in range(400)
     ]
     watched = [{"term": term, "topic": "tool"} for term in terms]
-    assert similarity_reached(spark, write_tables(tmp_path, past_postings=records, watch_terms=watched)) >= 0.9
+    assert similarity_reached(spark, write_tables(tmp_path, past_postings=records, watch_terms=watched)) == 1
+
+
+def test_similar_postings_are_the_best_possible_among_thousands_from_one_pool_of_skills(spark, tmp_path):
+    chance, terms = random.Random(1), [f"<{n}>" for n in range(40)]
+    picks = [chance.sample(terms, chance.choice([4, 7, 8, 9, 12, 20])) for _ in range(2000)]
+    picks += [own[1:] + [chance.choice(terms)] for own in picks[:200]]
+    records = [
+        record(str(n), company=chance.choice(["Giant", f"Firm {n % 50}"]), descriptions="".join(own))
+        for n, own in enumerate(picks)
+    ]
+    watched = [{"term": term, "topic": "tool"} for term in terms]
+    assert similarity_reached(spark, write_tables(tmp_path, past_postings=records, watch_terms=watched)) == 1
