@@ -5,6 +5,7 @@ of its encoding. Keys and passwords made by a generator pass; words, names and p
 """
 
 import math
+from statistics import fmean, pstdev
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -24,21 +25,31 @@ ENCODINGS = {
     "base64": (ascii_lowercase, ascii_uppercase, digits, "+/"),
     "base64_url": (ascii_lowercase, ascii_uppercase, digits, "-_"),
 }
+# A key that happens to hold one class of symbols only is uniform within that class.
+PLAIN_ENCODINGS = {"letters": ("bcdfghjklmnpqrstvwxyz", "aeiou"), "digits": ("01234", "56789")}
+# Roughly how many of a thousand letters in English are a, b, c and so on.
+_LETTER_SHARES = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
 
 
-def infer_encoding(token: Column) -> Column:
+def infer_encoding(token: Column, encodings: dict[str, tuple[str, ...]] = ENCODINGS) -> Column:
     """The `name`, `alphabet` and `classes` of the smallest encoding that can spell the token; else null."""
     known = F.array(*(
         F.struct(F.lit(name).alias("name"), F.lit("".join(own)).alias("alphabet"), F.lit(list(own)).alias("classes"))
-        for name, own in ENCODINGS.items()
+        for name, own in encodings.items()
     ))
     return F.get(F.filter(known, lambda encoding: F.btrim(token, encoding["alphabet"]) == ""), 0)
 
 
 def randomness(token: Column, encoding: Column) -> Column:
     """The p-value of the whole battery, by Simes's rule, which allows for the tests being related."""
+
+    def p_values(bound: Column) -> Column:
+        plain = F.when(bound["name"] == "letters", _common_letters(token))
+        plain = plain.when(bound["name"] == "digits", _step_uniformity(token))
+        return F.concat(_battery(token, bound["alphabet"], bound["classes"]), F.array_compact(F.array(plain)))
+
     return let(
-        F.array_sort(let(encoding, lambda bound: _battery(token, bound["alphabet"], bound["classes"]))),
+        F.array_sort(let(encoding, p_values)),
         lambda found: F.array_min(F.transform(found, lambda p, rank: p * F.size(found) / (rank + 1))),
     )
 
@@ -122,3 +133,16 @@ def _serial_correlation(values: Column, size: Column) -> Column:
         return 2 * _normal_tail(F.abs(products) / variance / F.sqrt(F.size(values) - 1))
 
     return let(size, test)
+
+
+def _common_letters(token: Column) -> Column:
+    """Test that lower-case letters do not lean towards those that words are mostly made of."""
+    weights = [math.sqrt(share) for share in _LETTER_SHARES]
+    total = _total(F.transform(F.split(token, ""), lambda letter: F.lit(weights)[F.ascii(letter) - ord("a")]))
+    return _normal_tail((total - fmean(weights) * F.length(token)) / pstdev(weights) / F.sqrt(F.length(token)))
+
+
+def _step_uniformity(token: Column) -> Column:
+    """Test that all steps from one digit to the next are equally frequent, which they are not in counting."""
+    steps = _with_next(F.split(token, ""), lambda one, other: F.pmod(F.ascii(other) - F.ascii(one), 10).cast("string"))
+    return let(F.array_join(steps, ""), lambda bound: _symbol_uniformity(bound, F.lit(digits)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boardsift.functions.arrays import let
 from boardsift.llm.frames import unused_name, whole_text
-from boardsift.llm.randomness import infer_encoding, randomness
+from boardsift.llm.randomness import PLAIN_ENCODINGS, infer_encoding, randomness
 from boardsift.llm.spans import find_spans, mask_spans
 
 # The known shapes: a pattern, the group that is the secret, and the least length of that group.
@@ -109,16 +109,22 @@ def _tested_tokens(text: Column, min_length: int) -> Column:
     """The tokens that could be encoded bytes, each with its stratum and `surprise`, a binned -log10 p.
 
     A run with signs is tested whole, as base 64, and so is each long run of letters and digits in it.
+    Runs shaped like a word or a number have strata of their own, so that words do not move the other cutoffs.
     """
     with_signs, plain = (f"[{symbols}]{{{min_length},}}" for symbols in ("A-Za-z0-9+/_-", "A-Za-z0-9"))
     runs = F.concat(
         F.filter(find_spans(text, with_signs), lambda run: run["value"].rlike("[+/_-]")),
-        F.filter(find_spans(text, plain), lambda run: ~run["value"].rlike(_WORD_OR_NUMBER)),
+        find_spans(text, plain),
     )
 
+    def encoding_of(value: Column) -> Column:
+        one_class = F.when(value.rlike(_WORD_OR_NUMBER), infer_encoding(F.lower(value), PLAIN_ENCODINGS))
+        return one_class.otherwise(infer_encoding(value))
+
     def tested(run: Column, encoding: Column) -> Column:
         length_class = F.length(F.bin(run["end"] - run["start"])) - 1
-        p_value = F.greatest(randomness(run["value"], encoding), F.lit(_LEAST_P))
+        symbols = F.when(encoding["name"] == "letters", F.lower(run["value"])).otherwise(run["value"])
+        p_value = F.greatest(let(symbols, lambda bound: randomness(bound, encoding)), F.lit(_LEAST_P))
         token = F.struct(
             run["start"].alias("start"),
             run["end"].alias("end"),
@@ -129,5 +135,5 @@ def _tested_tokens(text: Column, min_length: int) -> Column:
         )
         return F.when(encoding.isNotNull(), token)
 
-    tokens = F.transform(runs, lambda run: let(infer_encoding(run["value"]), lambda encoding: tested(run, encoding)))
+    tokens = F.transform(runs, lambda run: let(encoding_of(run["value"]), lambda encoding: tested(run, encoding)))
     return F.when(text.rlike(with_signs), F.array_compact(tokens)).otherwise(F.array())

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import functions as F
 
@@ -84,6 +85,15 @@ def test_keys_of_no_known_shape_are_found_and_words_are_left_alone(spark):
     assert sum(hits) >= 0.97 * len(keys) and hits[-1]
 
 
+def test_keys_of_only_letters_or_only_digits_are_found(spark):
+    chance, alphabets = random.Random(4), (ascii_lowercase, ascii_uppercase, digits)
+    keys = ["".join(chance.choices(own, k=length)) for own in alphabets for length in (20, 26) for _ in range(20)]
+    found = [secrets for _, secrets in rows(scan_secrets(corpus(spark, keys)), "doc_id", "secrets")]
+    kinds = ["hex" if key.isdigit() and len(key) >= 24 else "random" for key in keys]
+    hits = [own == [{"kind": kind, "start": 0, "end": len(key)}] for key, kind, own in zip(keys, kinds, found)]
+    assert sum(hits) >= 0.97 * len(keys)
+
+
 def test_copies_of_a_token_do_not_move_the_cutoffs(spark):
     chance = random.Random(3)
     texts = [*STRUCTURED, *(generated(chance, "base62", 33) for _ in range(100))]
