@@ -26,7 +26,7 @@ from boardsift.llm.frames import text_for_tasks, unused_name, with_row_key
 from boardsift.llm.linking import link_members
 from boardsift.llm.superminhash import shingle_sets, signatures
 from boardsift.operators.joins import broadcast_if_small, having_keys, look_up
-from boardsift.session import materialize, stage
+from boardsift.session import materialize, measured_broadcasts, stage
 
 _CHUNK_BYTES = 1 << 20
 
@@ -133,11 +133,12 @@ def _grouped(keyed: DataFrame, rule: NearCopyRule) -> DataFrame:
 
     one_copy = F.min(F.struct("node", "key", "bytes", "n_shingles", "signature")).alias("copy")
     nodes = stage(sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(one_copy).select("digest", "copy.*"))
-    labels = _confirmed(_neighbourhoods(nodes, texts, rule), nodes, texts, rule)
-
     sets = nodes.select("digest", F.col("node").alias("first_node"))
     own_set = F.coalesce("first_node", "node").alias("component")
-    rows = materialize(relabel(sketches.join(sets, "digest", "left").select("key", "n_shingles", own_set), labels))
+    with measured_broadcasts(keyed.sparkSession):
+        labels = _confirmed(_neighbourhoods(nodes, texts, rule), nodes, texts, rule)
+        rows = materialize(relabel(sketches.join(sets, "digest", "left").select("key", "n_shingles", own_set), labels))
+
     first = F.min(F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key"))["key"]
     return look_up(rows, rows.groupBy("component").agg(first.alias("first")), ["component"]).select(
         "key",

@@ -5,10 +5,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from boardsift.llm import crowds, linking
 from boardsift.llm.batches import GOLDEN, mix, offsets_of, whole_groups
 from boardsift.llm.components import connected_components
 from boardsift.llm.near_dedup import NearCopyRule, drop_near_copies, group_near_copies
 from boardsift.llm.superminhash import signatures
+from boardsift.operators.joins import look_up
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_untouched,
@@ -99,6 +101,23 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     assert_clashes_untouched(kept)
 
 
+def test_bands_are_not_broadcast_on_an_estimate(spark, monkeypatch):
+    plans, setting = [], "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+
+    def noted(*arguments):
+        joined = look_up(*arguments)
+        plans.append(joined._jdf.queryExecution().sparkPlan().toString())
+        return joined
+
+    for module in (crowds, linking):
+        monkeypatch.setattr(module, "look_up", noted)
+    text = prose(random.Random(0), 100)
+    assert rows(drop_near_copies(corpus(spark, [text, f"{text} again", "other"])), "doc_id") == [(0,), (2,)]
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.get(setting) == before
+
+
 def test_empty_table(spark):
     assert rows(group_near_copies(corpus(spark, []))) == []
 
