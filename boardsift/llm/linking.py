@@ -16,21 +16,50 @@ from boardsift.llm.batches import gives_memory_back, whole_groups
 from boardsift.llm.components import EDGES, UnionFind, connected_components, relabel
 from boardsift.llm.frames import block_of
 from boardsift.operators.joins import look_up
-from boardsift.session import materialize
+from boardsift.session import materialize, stage
 
 # Takes rows with their evidence, and returns a test of which pairs of row positions are linked.
 Judge = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Takes rows with a `node`, and adds the columns that a judge needs.
+Evidence = Callable[[DataFrame], DataFrame]
 
 
-def link_members(members: DataFrame, evidence: DataFrame, judge: Judge) -> DataFrame:
+def link_to_leaders(members: DataFrame, evidence: Evidence, judge: Judge) -> tuple[DataFrame, DataFrame]:
+    """The components that testing each `node` against the least of its `group` gives, and the groups left divided.
+
+    A family of copies fills many groups that have the same few leaders, so its evidence moves only a few times.
+    """
+    leaders = members.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
+    led = stage(look_up(members, leaders.where(F.col("size") > 1).drop("size"), ["group"]))
+    pairs = led.where(F.col("node") != F.col("leader")).select(F.col("node").alias("follower"), "leader").distinct()
+    ends = pairs.withColumn("node", F.explode(F.array("follower", "leader"))).withColumn("component", F.col("node"))
+    labels = materialize(_link_tiles(ends, F.array(F.xxhash64("follower", "leader")), evidence, judge))
+
+    def component_of(end: str, rows: DataFrame) -> DataFrame:
+        return relabel(rows.withColumn("component", F.col(end)), labels).withColumnRenamed("component", f"of_{end}")
+
+    apart = component_of("leader", component_of("follower", pairs)).where(F.col("of_leader") != F.col("of_follower"))
+    divided = look_up(led, apart.withColumnRenamed("follower", "node"), ["node", "leader"], "left_semi")
+    return labels, stage(look_up(led, divided.select("group").distinct(), ["group"], "left_semi").drop("leader"))
+
+
+def merge_components(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The components that the links behind two tables of `node` and `component` make together."""
+    return connected_components(one.unionByName(other).withColumnRenamed("component", "root"))
+
+
+def link_members(
+    members: DataFrame, evidence: Evidence, judge: Judge, regroup: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """`node` and `component` for every node that `judge` links to a fellow member of some group.
 
     `members` has `group`, `node` and `load`, the share of a block that the node's evidence fills.
-    `evidence` has one row per `node`. Both are read more than once.
+    It is read more than once.
 
     The result is that of testing all pairs of every group. First each member of a crowded group is
     tested within two random blocks, which overlap enough to connect a family of copies in linear
     work. Then only the members left outside the group's largest component meet all the others.
+    If they fill more than a block, `regroup` may first name smaller groups that part no linked pair.
     """
     groups = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
     placed = materialize(look_up(members, groups.where(F.col("size") > 1).drop("size"), ["group"]))
@@ -43,6 +72,9 @@ def link_members(members: DataFrame, evidence: DataFrame, judge: Judge) -> DataF
     unsettled = _unsettled_members(relabel(placed.where(F.col("blocks") > 1), labels))
     if unsettled is None:
         return labels
+    if regroup and not unsettled.where(F.col("stray_blocks") > 1).isEmpty():
+        regrouped = regroup(materialize(unsettled.select("group", "node")))
+        return merge_components(labels, link_members(regrouped, evidence, judge))
     merges = materialize(_link_tiles(unsettled, _stray_tiles(), evidence, judge))
     return materialize(relabel(labels, merges).union(merges).distinct())
 
@@ -80,7 +112,7 @@ def _stray_tiles() -> Column:
     )
 
 
-def _link_tiles(members: DataFrame, tiles: Column, evidence: DataFrame, judge: Judge) -> DataFrame:
+def _link_tiles(members: DataFrame, tiles: Column, evidence: Evidence, judge: Judge) -> DataFrame:
     """How the members' components merge when all pairs within each of their `tiles` are tested."""
 
     @gives_memory_back
@@ -88,7 +120,7 @@ def _link_tiles(members: DataFrame, tiles: Column, evidence: DataFrame, judge: J
         for rows in whole_groups(batches, "tile"):
             yield _spanning_forest(rows, judge)
 
-    rows = members.select("node", "component", F.explode(tiles).alias("tile")).join(evidence, "node")
+    rows = evidence(members.select("node", "component", F.explode(tiles).alias("tile")))
     return connected_components(rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, EDGES))
 
 

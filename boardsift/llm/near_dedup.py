@@ -5,7 +5,8 @@
 3. Nodes that share a band and agree in enough of the signature form neighbourhoods. Only signatures move.
 4. Only the texts in a neighbourhood are fetched. Links are confirmed on their full sets and grouped.
 
-Crowded buckets and neighbourhoods first lose the texts that only a template brought there (see `crowds`).
+Crowded buckets and neighbourhoods that do not turn out to be one family lose the texts that only a template
+brought there (see `crowds`).
 """
 
 import math
@@ -23,9 +24,9 @@ from boardsift.llm.batches import binary_array, bytes_of, gives_memory_back, tex
 from boardsift.llm.components import relabel
 from boardsift.llm.crowds import regroup_crowds
 from boardsift.llm.frames import text_for_tasks, unused_name, with_row_key
-from boardsift.llm.linking import link_members
+from boardsift.llm.linking import link_members, link_to_leaders, merge_components
 from boardsift.llm.superminhash import shingle_sets, signatures
-from boardsift.operators.joins import broadcast_if_small, having_keys, look_up
+from boardsift.operators.joins import broadcast_if_small, look_up
 from boardsift.session import materialize, measured_broadcasts, stage
 
 _CHUNK_BYTES = 1 << 20
@@ -163,32 +164,42 @@ def _shingles(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
     return texts.select("node", "text").mapInArrow(emit, "node BIGINT, element BIGINT")
 
 
-def _sizes(nodes: DataFrame) -> DataFrame:
-    return nodes.select("node", F.col("n_shingles").alias("n_elements"))
-
-
-def _neighbourhoods(nodes: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+def _without_crowds(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
     def shingles_of(some: DataFrame) -> DataFrame:
         keys = nodes.join(some, "node", "left_semi").select("node", "key")
         return _shingles(texts.join(broadcast_if_small(keys), "key"), rule)
 
+    sizes = nodes.select("node", F.col("n_shingles").alias("n_elements"))
+    return regroup_crowds(members, sizes, shingles_of, rule.min_percent, rule.block_rows)
+
+
+def _neighbourhoods(nodes: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+    def with_signatures(rows: DataFrame) -> DataFrame:
+        return look_up(rows, nodes.select("node", "signature"), ["node"])
+
     bands = nodes.select("node", "signature", F.explode(F.lit(list(range(rule.bands)))).alias("band"))
     values = F.substring("signature", F.col("band") * rule.band_rows + 1, F.lit(rule.band_rows))
     buckets = bands.select(F.xxhash64("band", values).alias("group"), "node")
-    members = regroup_crowds(buckets, _sizes(nodes), shingles_of, rule.min_percent, rule.block_rows)
-    members = members.withColumn("load", F.lit(1 / rule.block_rows))
-    return link_members(members, nodes.select("node", "signature"), rule.by_signature)
+    families, divided = link_to_leaders(buckets, with_signatures, rule.by_signature)
+    if divided.isEmpty():
+        return families
+    members = _without_crowds(divided, nodes, texts, rule).withColumn("load", F.lit(1 / rule.block_rows))
+    return merge_components(families, link_members(members, with_signatures, rule.by_signature))
 
 
 def _confirmed(neighbourhoods: DataFrame, nodes: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
-    suspects = materialize(nodes.join(neighbourhoods, "node").select("node", "component", "key", "bytes", "signature"))
-    wanted = having_keys(texts, suspects.select("key"))
-    evidence = materialize(wanted.join(suspects, "key").select("node", "signature", "text"))
+    suspects = stage(nodes.join(neighbourhoods, "node").select("node", "component", "key", "bytes", "signature"))
+    load = F.least(F.lit(1.0), F.greatest(F.lit(1 / rule.block_rows), F.col("bytes") / rule.block_bytes))
 
-    def shingles_of(some: DataFrame) -> DataFrame:
-        return _shingles(having_keys(evidence, some), rule)
+    def with_texts(rows: DataFrame) -> DataFrame:
+        keyed = rows.join(suspects.select("node", "key", "signature"), "node")
+        wanted = texts.join(broadcast_if_small(keyed.select("key").distinct()), "key", "left_semi")
+        return keyed.join(wanted, "key").drop("key")
 
-    neighbours = suspects.select(F.col("component").alias("group"), "node")
-    members = regroup_crowds(neighbours, _sizes(nodes), shingles_of, rule.min_percent, rule.block_rows)
-    load = F.least(F.lit(1.0), F.greatest(F.lit(1 / rule.block_rows), F.col("bytes") / rule.block_bytes))
-    return link_members(members.join(suspects.select("node", load.alias("load")), "node"), evidence, rule.by_full_sets)
+    def with_loads(members: DataFrame) -> DataFrame:
+        return members.join(suspects.select("node", load.alias("load")), "node")
+
+    neighbours = suspects.select(F.col("component").alias("group"), "node", load.alias("load"))
+    return link_members(
+        neighbours, with_texts, rule.by_full_sets, lambda some: with_loads(_without_crowds(some, nodes, texts, rule))
+    )

@@ -66,3 +66,18 @@ def test_texts_on_one_template_are_not_all_compared(spark, own_words):
     assert found == [(doc_id, doc_id % 2500) for doc_id in range(3000)]
     # What is left are chance meetings in small buckets. All pairs would be 1,500 for each text.
     assert compared.value < 2 * rule.bands * len(texts)
+
+
+def test_a_large_family_of_copies_moves_few_signatures_and_no_shingles(spark, monkeypatch):
+    moved = spark.sparkContext.accumulator(0)
+
+    class CountingRule(NearCopyRule):
+        def by_signature(self, batch):
+            moved.add(len(batch))
+            return super().by_signature(batch)
+
+    monkeypatch.setattr("boardsift.llm.near_dedup._shingles", lambda *_: pytest.fail("Shingles became rows."))
+    text = prose(random.Random(0), 400)
+    found = group_near_copies(corpus(spark, [f"{text} {number}" for number in range(300)]), CountingRule())
+    assert rows(found, "doc_id", "component_id") == [(doc_id, 0) for doc_id in range(300)]
+    assert moved.value < 12 * 300
