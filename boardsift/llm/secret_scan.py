@@ -26,12 +26,13 @@ _WORD_OR_NUMBER = r"^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"
 _BINS_PER_DECADE, _LEAST_P = 20, 1e-20
 
 
-def scan_secrets(docs: DataFrame, min_length: int = 20, rate: float = 0.05) -> DataFrame:
+def scan_secrets(docs: DataFrame, min_length: int = 20, rate: float = 0.05, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each secret in the whole `text`, by start and kind.
 
     Places count code points from 0, and ends are exclusive. Each of `PATTERNS` is matched by itself, so
     spans of different kinds may overlap. The kind `random` adds the tokens of `min_length` or more
     symbols that pass the battery (see `structure_cutoffs` for `rate`), unless a pattern has that very span.
+    The span of an assignment is its value or, with `whole_matches`, all from its name to the end of its value.
 
     A null or empty text has no secrets. Each row is scanned by itself, whatever its id. Other columns
     pass through, but one named `secrets` is replaced.
@@ -43,7 +44,7 @@ def scan_secrets(docs: DataFrame, min_length: int = 20, rate: float = 0.05) -> D
         return F.coalesce(token["surprise"] < F.try_element_at(cutoff_of, token["stratum"]), F.lit(True))
 
     def all_spans(text: Column) -> Column:
-        known = F.concat(*(_known_spans(text, kind) for kind in PATTERNS))
+        known = F.concat(*(_known_spans(text, kind, whole_matches) for kind in PATTERNS))
         passed = F.filter(_tested_tokens(text, min_length), looks_random)
         return let(known, lambda bound: F.concat(bound, _new_spans(passed, bound)))
 
@@ -91,9 +92,9 @@ def _span(start: Column, kind: str, end: Column) -> Column:
     return F.struct(start.cast("int").alias("start"), number.alias("kind"), end.cast("int").alias("end"))
 
 
-def _known_spans(text: Column, kind: str) -> Column:
+def _known_spans(text: Column, kind: str, whole: bool) -> Column:
     pattern, group, least = PATTERNS[kind]
-    found = F.filter(find_spans(text, pattern, group), lambda span: span["end"] - span["start"] >= least)
+    found = F.filter(find_spans(text, pattern, group, whole), lambda span: F.length(span["value"]) >= least)
     return F.transform(found, lambda span: _span(span["start"], kind, span["end"]))
 
 

@@ -24,10 +24,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
-def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
+def find_spans(text: Column, pattern: str, group: int = 0, whole: bool = False) -> Column:
     """`start`, `end` (exclusive) and `value` of `group` in each leftmost, non-overlapping match.
 
-    The group must end where the match ends, and no match may be empty.
+    The group must end where the match ends, and no match may be empty. With `whole`, `start` is that of the match.
     """
     matches, values = (F.regexp_extract_all(text, F.lit(pattern), part) for part in (0, group))
     advances = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
@@ -36,6 +36,8 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
         values,
         lambda end, value: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")),
     )
+    if whole:
+        spans = F.zip_with(spans, matches, lambda span, match: span.withField("start", span["end"] - F.length(match)))
     return F.when(text.rlike(pattern), spans).otherwise(F.array())
 
 

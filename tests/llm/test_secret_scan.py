@@ -44,7 +44,7 @@ def test_known_shapes_equal_a_plain_regex_scan(spark, tmp_path):
 
     for text, (_, *counts, digest, spans, _) in zip(texts, rows(found), strict=True):
         expected = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(SHAPES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -55,6 +55,14 @@ def test_known_shapes_equal_a_plain_regex_scan(spark, tmp_path):
         assert [span for span in spans.split(",") if span and not span.startswith("random")] == listed
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    texts = [f"😀 Token = '{'0' * 24}'", "password = abcde", "api_key:abcdef"]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(secret_spans(spark, str(tmp_path)), "doc_id", "n_assign", "spans") == [
+        (0, 1, "assign:2:35,hex:11:35"), (1, 0, ""), (2, 1, "assign:0:14"),
+    ]
+
+
 def test_the_smallest_encoding_is_inferred(spark):
     tokens = ["09af", "09AF", "AZ27", "az89", "aZ09", "aZ+/", "aZ-_", "a+_"]
     found = corpus(spark, tokens).select("doc_id", infer_encoding(F.col("text"))["name"])
