@@ -8,9 +8,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from boardsift.functions.arrays import let
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SKETCH_PARTS = [f"bits_{number}" for number in range(8)]
+
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """Shared members divided by members of either, for sets that are not both empty."""
@@ -18,6 +22,31 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
+def parity_sketch(members: Column | str) -> Column:
+    """A set's `size`, and 512 bits of which each member flips one."""
+
+    def part(hashes: Column, number: int) -> Column:
+        own = F.filter(hashes, lambda one: F.pmod(F.shiftright(one, 6), len(_SKETCH_PARTS)) == number)
+        bits = F.transform(own, lambda one: F.call_function("shiftleft", F.lit(1).cast("long"), (one % 64).cast("int")))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseXOR(bit))
+
+    def sketch(hashes: Column) -> Column:
+        parts = (part(hashes, number).alias(name) for number, name in enumerate(_SKETCH_PARTS))
+        return F.struct(F.size(hashes).alias("size"), *parts)
+
+    return let(F.transform(members, lambda member: F.xxhash64(member)), sketch)
+
+
+def jaccard_ceiling(left: Column, right: Column) -> Column:
+    """What `jaccard` is at most for sets with these `parity_sketch`es (Sandes, Teodoro and Melo, 2020).
+
+    Each bit in which the sketches differ takes a member that only one of the sets has.
+    """
+    differing = sum(F.bit_count(left[name].bitwiseXOR(right[name])) for name in _SKETCH_PARTS)
+    sizes = left["size"] + right["size"]
+    return (sizes - differing) / (sizes + differing)
+
+
 def minhash_bands(members: Column | str, bands: Column | int, rows: Column | int) -> Column:
     """One key per band for a set. Two non-empty sets share a band's key with chance jaccard ** `rows`."""
 

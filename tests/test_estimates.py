@@ -141,6 +141,32 @@ def test_comparisons_among_texts_of_one_template_grow_about_linearly(spark, tmp_
     assert comparisons[400] < 50 * 400 and comparisons[1600] < 6 * comparisons[400], comparisons
 
 
+def template_records(size: int) -> list[dict]:
+    """Texts of one template, of which the last 60 are just similar enough to an earlier one."""
+    chance, template, pool = random.Random(0), [f"t{n}" for n in range(60)], [f"p{n}" for n in range(140)]
+    picks = [chance.sample(pool, 20) for _ in range(size - 60)]
+    picks += [own[:12] + chance.sample(sorted(set(pool) - set(own)), 8) for own in picks[-60:]]
+    return [record(f"{n:04d}", descriptions=" ".join(template + own)) for n, own in enumerate(picks)]
+
+
+def test_strangers_in_a_bucket_are_ruled_out_before_their_words_move(spark, tmp_path, monkeypatch):
+    compare, pairs = reworded._compare, []
+
+    def counted(candidates, texts):
+        pairs.append(candidates.select("text", "original").distinct().count())
+        return compare(candidates, texts)
+
+    monkeypatch.setattr(reworded, "_compare", counted)
+    check_reworded(spark, write_tables(tmp_path, past_postings=template_records(300)))
+    assert sum(pairs) < 300
+
+
+def test_reworded_reposts_are_found_when_crowded_buckets_are_divided(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reworded, "CROWD_ROWS", 4)
+    monkeypatch.setattr(reworded, "TRIES", (1, 1, 999))
+    check_reworded(spark, write_tables(tmp_path, past_postings=template_records(300)))
+
+
 def test_a_long_watch_list_is_matched_in_passes(spark):
     watched = table(spark, "watch_terms", [{"term": f"<{n}>"} for n in range(30)])
     texts = table(
