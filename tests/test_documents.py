@@ -22,6 +22,7 @@ from boardsift.plans.uploads import (
 from boardsift.schemas import POSTING_FIELDS, RUN
 from boardsift.session import configured
 from boardsift.sources.documents import read_run_documents, read_written_documents, write_run_documents
+from boardsift.sources.files import write_texts
 from boardsift.sources.paths import SharedPath
 from boardsift.sources.stored import StoredTable, read_stored
 from tests.support import DAY, final_plan, record, rows, table, upload, values
@@ -210,3 +211,22 @@ def test_sound_uploads_replace_their_run_and_old_batches_change_nothing(spark, o
         ("a", 5, "new"), ("c", 0, "old"), ("c", 1, "old"), ("d", 0, "old"), ("d", 1, "old"),
     ]
     assert values(upload_quarantine(spark, output).read(), "reason") == ["corrupt", "corrupt"]
+
+
+def test_many_objects_need_no_folder_and_no_look_each(spark, store, monkeypatch):
+    looked_at, walk, names = [], SharedPath.walk, SharedPath.names
+
+    def noted(found):
+        for entry in found:
+            looked_at.append(entry)
+            yield entry
+
+    monkeypatch.setattr(SharedPath, "walk", lambda *arguments: noted(walk(*arguments)))
+    monkeypatch.setattr(SharedPath, "names", lambda path: list(noted(names(path))))
+    texts = {f"site {number % 3}/{number}.json": f"{number}{'}l'[number % 2]}" for number in range(60)}
+    files = spark.createDataFrame(list(texts.items()), "file_name STRING, text STRING").repartition(3)
+    assert write_texts(files, f"{store}/p") == len(texts)
+    assert rows(list_objects(spark, store, "p"), "store_key", "sha256") == sorted(
+        (f"p/{name}", hashlib.sha256(text.encode()).hexdigest()) for name, text in texts.items()
+    )
+    assert len(looked_at) < 10
