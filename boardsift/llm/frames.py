@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardsift.functions.batches import limit_batches
 from boardsift.operators.joins import broadcast_if_small
 from boardsift.operators.ordering import number_rows
 
-BATCH_BYTES = 8 << 20
-
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A name like `wanted` that no column of `rows` has."""
@@ -23,13 +22,8 @@ def whole_text(column: str = "text") -> Column:
 
 
 def text_for_tasks(docs: DataFrame) -> Column:
-    """`whole_text`, to be sent to Python. Unless the session has chosen an Arrow batch size, it gets `BATCH_BYTES`.
-
-    A batch is held several times over outside the JVM's heap, where executors have little room.
-    """
-    settings, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
-    if settings.get(name, None) is None:
-        settings.set(name, BATCH_BYTES)
+    """`whole_text`, to be sent to Python in small batches (see `limit_batches`)."""
+    limit_batches(docs.sparkSession)
     return whole_text()
 
 

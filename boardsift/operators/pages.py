@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.board import DEFAULT_BOARD, Board
+from boardsift.functions.batches import limit_batches
 from boardsift.functions.markup import read_page
 from boardsift.operators.ordering import keep_first
 from boardsift.schemas import RUN
@@ -52,6 +53,7 @@ def invalid_captures(captures: DataFrame) -> DataFrame:
 
 
 def _replace_html(pages: DataFrame, parts: Column) -> DataFrame:
+    limit_batches(pages.sparkSession)
     # Behind a generator, a filter on a part cannot make Spark parse the page a second time,
     # while filters on the other columns still reach the scan.
     return pages.select(*(name for name in pages.columns if name != "html"), F.inline(F.array(parts)))
