@@ -8,6 +8,7 @@ from boardsift.learning.demands import train_demand_models
 from boardsift.learning.titles import NO_ROLE, train_role_model
 from boardsift.market.requirement_items import read_demands, structured_requirements
 from boardsift.market.titles import standard_job_titles
+from boardsift.operators import tokens
 from boardsift.sources.tables import Tables
 from tests.support import record, rows, table, values
 
@@ -102,6 +103,14 @@ def test_demands_of_held_out_descriptions_are_found(tables, models):
     assert sum(found[demand] == marked[demand] for demand in both) >= 0.9 * len(both)
 
 
+def test_more_text_makes_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "TEXT_BYTES_PER_TASK", 1000, raising=False)
+    count = 1000 * spark.sparkContext.defaultParallelism
+    texts = spark.range(count).select(F.col("id").alias("text_id"), F.lit("Good Excel").alias("descriptions"))
+    sizes = values(tokens.tokenise(texts).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 2 * count and max(sizes) < 400
+
+
 def test_without_examples_no_demand_is_found(spark):
     untrained = train_demand_models(table(spark, "labelled_descriptions", []))
     assert rows(structured_requirements(table(spark, "past_postings", [record("1")]), untrained)) == []
