@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from boardsift.functions.batches import BATCH_BYTES, SLICE_BYTES, in_slices
 from boardsift.operators.pages import parse_pages
+from boardsift.sources.files import write_texts
 from tests.support import values
 
 ROW_BYTES = 100_000
@@ -38,3 +39,10 @@ def test_slices_are_small_and_keep_every_value_in_order():
 def test_large_pages_are_parsed_in_small_batches(large_rows):
     assert values(parse_pages(large_rows), "title") == sorted(map(str, range(large_rows.count())))
     assert largest_batch(large_rows) < BATCH_BYTES + 2 * ROW_BYTES
+
+
+def test_large_texts_are_written_in_small_batches(large_rows, tmp_path):
+    files = large_rows.select(F.col("id").cast("string").alias("file_name"), F.col("html").alias("text"))
+    assert write_texts(files, str(tmp_path)) == large_rows.count()
+    assert {file.stat().st_size for file in tmp_path.iterdir()} == {ROW_BYTES}
+    assert largest_batch(large_rows) < BATCH_BYTES + 2 * ROW_BYTES
