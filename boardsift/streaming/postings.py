@@ -22,6 +22,9 @@ from boardsift.sources.runs import table_by_run
 from boardsift.sources.stored import StoredTable
 from boardsift.streaming.feed import Feed
 
+# About this many links fit into a broadcast.
+FEW_LINKS = 100_000
+
 
 def live_postings(spark: SparkSession, output: str) -> StoredTable:
     """The table that `stream_postings` maintains."""
@@ -41,19 +44,31 @@ def stream_postings(
     def update(captures: DataFrame, batch: str) -> None:
         set_aside_captures(captures, output)
         pages = table_by_run(feed.spark, f"{output}/parsed_pages", sort_by=["kind"])
-        arrived = materialize(read_loads(only_listed(captures, searches), board).where(got_through()))
-        pages.append(arrived, batch)
+        parsed = read_loads(only_listed(captures, searches), board).where(got_through())
+        arrived = pages.read_commit(pages.append(parsed, batch))
         known = pages.read_around(arrived)
 
         affected = materialize(_affected_links(arrived, known))
-        details = usable_details(having_keys(known, affected.withColumnRenamed("link", "url")))
-        postings = extract_postings(join_details(collect_links(known), details))
+        postings = extract_postings(_linked_pages(known, affected))
         table = live_postings(feed.spark, output)
         table.replace(postings.select(*SIGHTING, *POSTING_FIELDS), cleared=affected, batch=batch)
 
     return [feed.for_each_batch(feed.read("captures"), "postings", update)]
 
 
+def _linked_pages(known: DataFrame, affected: DataFrame) -> DataFrame:
+    """The usable detail pages of those `affected` links that a usable search page has.
+
+    Picking out the pages of many links would shuffle them a second time, so then the links are picked instead.
+    """
+    links, pages = collect_links(known), known
+    if affected.count() <= FEW_LINKS:
+        pages = having_keys(known, affected.withColumnRenamed("link", "url"))
+    else:
+        links = links.join(affected, list(RUN_LINK), "left_semi")
+    return join_details(links, usable_details(pages))
+
+
 def _affected_links(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The arrived detail pages, and the links on any version of an arrived search page.
 

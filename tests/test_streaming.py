@@ -192,3 +192,13 @@ def test_link_gets_its_first_load_within_ten_minutes(spark, deliver, output):
         ("/cook-edge", 600_000), ("/cook-now", 0), ("/cook-slow", None), ("/cook-twice", 60_000),
     ]
     assert dict(rows(found, "link", "detail_id"))["/cook-twice"] == sooner[1]["capture_id"]
+
+
+def test_a_delivery_of_many_links_rewrites_only_those(spark, deliver, output, monkeypatch):
+    monkeypatch.setattr("boardsift.streaming.postings.FEW_LINKS", 0)
+    listed, live = searches(spark, "cook"), live_postings(spark, output)
+    first = [search("/cook-kept", "/cook-edited"), detail("/cook-kept"), detail("/cook-edited", attempt=1)]
+    for delivery in (first, [detail("/cook-edited", posting_html("New"))], [detail("/cook-kept", WALL)]):
+        deliver(stream_postings, "captures", delivery, searches=listed)
+    assert rows(live.read(), "link", "company") == [("/cook-edited", "New"), ("/cook-kept", "Acme")]
+    assert values(live.read_commit(2), "link") == ["/cook-edited"]
