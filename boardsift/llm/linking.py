@@ -5,6 +5,7 @@ tile that it has not yet connected, and only a spanning forest leaves the task.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -22,35 +23,43 @@ from boardsift.session import materialize, stage
 Judge = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 # Takes rows with a `node`, and adds the columns that a judge needs.
 Evidence = Callable[[DataFrame], DataFrame]
+# Takes rows of `group` and `node`, and names smaller groups that part no linked pair, with each member's `load`.
+Regroup = Callable[[DataFrame], DataFrame]
+
+# Regrouping costs many rows for each member, and a block of strays about two. It gains least where a large
+# component stays together anyway.
+_DIRECT_STRAY_BLOCKS, _DIRECT_STRAY_BLOCKS_AT_LARGE_CORE = 4, 8
 
 
 def link_to_leaders(members: DataFrame, evidence: Evidence, judge: Judge) -> tuple[DataFrame, DataFrame]:
     """The components that testing each `node` against the least of its `group` gives, and the groups left divided.
 
     A family of copies fills many groups that have the same few leaders, so its evidence moves only a few times.
+    The divided groups are as `link_strays` takes them, but for their `load`.
     """
     leaders = members.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
     led = stage(look_up(members, leaders.where(F.col("size") > 1).drop("size"), ["group"]))
     pairs = led.where(F.col("node") != F.col("leader")).select(F.col("node").alias("follower"), "leader").distinct()
     ends = pairs.withColumn("node", F.explode(F.array("follower", "leader"))).withColumn("component", F.col("node"))
     labels = materialize(_link_tiles(ends, F.array(F.xxhash64("follower", "leader")), evidence, judge))
+    known = stage(relabel(led.select("group", "node", F.col("node").alias("component")), labels))
+    return labels, stage(_pooled(known))
 
-    def component_of(end: str, rows: DataFrame) -> DataFrame:
-        return relabel(rows.withColumn("component", F.col(end)), labels).withColumnRenamed("component", f"of_{end}")
 
-    apart = component_of("leader", component_of("follower", pairs)).where(F.col("of_leader") != F.col("of_follower"))
-    divided = look_up(led, apart.withColumnRenamed("follower", "node"), ["node", "leader"], "left_semi")
-    return labels, stage(look_up(led, divided.select("group").distinct(), ["group"], "left_semi").drop("leader"))
+def _pooled(members: DataFrame) -> DataFrame:
+    """The members of divided groups. Groups that are mostly of the same component become one, which has it once."""
+    divided = look_up(members, _cores(members.withColumn("load", F.lit(1))), ["group"])
+    pool = F.when(F.col("core_load") > F.col("stray_load"), F.xxhash64("core")).otherwise(F.col("group"))
+    pooled = divided.groupBy(pool.alias("pool"), "node", "component").agg(F.collect_list("group").alias("sources"))
+    return pooled.withColumnRenamed("pool", "group")
 
 
-def merge_components(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The components that the links behind two tables of `node` and `component` make together."""
-    return connected_components(one.unionByName(other).withColumnRenamed("component", "root"))
+def merge_components(*tables: DataFrame) -> DataFrame:
+    """The components that the links behind several tables of `node` and `component` make together."""
+    return connected_components(reduce(DataFrame.unionByName, tables).withColumnRenamed("component", "root"))
 
 
-def link_members(
-    members: DataFrame, evidence: Evidence, judge: Judge, regroup: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def link_members(members: DataFrame, evidence: Evidence, judge: Judge, regroup: Regroup | None = None) -> DataFrame:
     """`node` and `component` for every node that `judge` links to a fellow member of some group.
 
     `members` has `group`, `node` and `load`, the share of a block that the node's evidence fills.
@@ -58,8 +67,7 @@ def link_members(
 
     The result is that of testing all pairs of every group. First each member of a crowded group is
     tested within two random blocks, which overlap enough to connect a family of copies in linear
-    work. Then only the members left outside the group's largest component meet all the others.
-    If they fill more than a block, `regroup` may first name smaller groups that part no linked pair.
+    work. The rest is left to `link_strays`.
     """
     groups = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
     placed = materialize(look_up(members, groups.where(F.col("size") > 1).drop("size"), ["group"]))
@@ -68,21 +76,41 @@ def link_members(
     draws = [block_of(F.struct("group", "node"), F.col("blocks"), seed) for seed in (0, 1)]
     tiles = F.array_distinct(F.array(*(F.xxhash64("group", block) for block in draws)))
     labels = materialize(_link_tiles(placed, tiles, evidence, judge))
+    crowded = relabel(placed.where(F.col("blocks") > 1), labels).withColumn("sources", F.array("group"))
+    return link_strays(crowded, labels, evidence, judge, regroup)
 
-    unsettled = _unsettled_members(relabel(placed.where(F.col("blocks") > 1), labels))
-    if unsettled is None:
-        return labels
-    if regroup and not unsettled.where(F.col("stray_blocks") > 1).isEmpty():
-        regrouped = regroup(materialize(unsettled.select("group", "node")))
-        return merge_components(labels, link_members(regrouped, evidence, judge))
-    merges = materialize(_link_tiles(unsettled, _stray_tiles(), evidence, judge))
-    return materialize(relabel(labels, merges).union(merges).distinct())
 
+def link_strays(
+    members: DataFrame, labels: DataFrame, evidence: Evidence, judge: Judge, regroup: Regroup | None = None
+) -> DataFrame:
+    """`labels`, completed by testing the *strays*, the members outside a group's largest component, against all.
 
-def _unsettled_members(crowded: DataFrame) -> DataFrame | None:
-    """The members of groups that still hold several components, in blocks: strays first, then the core."""
-    parts = crowded.groupBy("group", "component").agg(F.sum("load").alias("load"))
-    groups = (
+    `members` has `group`, `node`, `load`, the `component` so far, and as `sources` the node's own groups that
+    this one stands for. Where a group has many strays, `regroup` first breaks up those sources.
+    """
+    blocks = (F.ceil(f"{part}_load").alias(f"{part}_blocks") for part in ("core", "stray"))
+    groups = materialize(_cores(members).select("group", "core", *blocks))
+    most = F.when(F.col("core_blocks") > 1, _DIRECT_STRAY_BLOCKS_AT_LARGE_CORE).otherwise(_DIRECT_STRAY_BLOCKS)
+    is_direct = F.col("stray_blocks") <= most if regroup else F.lit(True)
+    direct, crowds = groups.agg(F.count_if(is_direct), F.count_if(~is_direct)).first()
+    if not direct + crowds:
+        return labels
+
+    core_block = F.col("stray_blocks") + block_of("node", F.col("core_blocks"))
+    block = F.when(F.col("component") == F.col("core"), core_block).otherwise(block_of("node", F.col("stray_blocks")))
+    unsettled, found = stage(look_up(members, groups, ["group"]).withColumn("block", block)), [labels]
+    if direct:
+        found.append(_link_tiles(unsettled.where(is_direct), _stray_tiles(), evidence, judge))
+    if crowds:
+        regrouped = regroup(unsettled.where(~is_direct).select(F.explode("sources").alias("group"), "node"))
+        found.append(link_members(regrouped, evidence, judge))
+    return merge_components(*found)
+
+
+def _cores(members: DataFrame) -> DataFrame:
+    """Each `group` that holds several components, with the largest as `core`, and the load in and outside that."""
+    parts = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
+    return (
         parts.groupBy("group")
         .agg(
             F.count("*").alias("parts"), F.sum("load").alias("all"), F.max(F.struct("load", "component")).alias("core")
@@ -91,15 +119,10 @@ def _unsettled_members(crowded: DataFrame) -> DataFrame | None:
         .select(
             "group",
             F.col("core.component").alias("core"),
-            F.ceil("core.load").alias("core_blocks"),
-            F.ceil(F.col("all") - F.col("core.load")).alias("stray_blocks"),
+            F.col("core.load").alias("core_load"),
+            (F.col("all") - F.col("core.load")).alias("stray_load"),
         )
     )
-    if groups.isEmpty():
-        return None
-    core_block = F.col("stray_blocks") + block_of("node", F.col("core_blocks"))
-    block = F.when(F.col("component") == F.col("core"), core_block).otherwise(block_of("node", F.col("stray_blocks")))
-    return look_up(crowded, groups, ["group"]).withColumn("block", block)
 
 
 def _stray_tiles() -> Column:

@@ -24,7 +24,7 @@ from boardsift.llm.batches import binary_array, bytes_of, gives_memory_back, tex
 from boardsift.llm.components import relabel
 from boardsift.llm.crowds import regroup_crowds
 from boardsift.llm.frames import text_for_tasks, unused_name, with_row_key
-from boardsift.llm.linking import link_members, link_to_leaders, merge_components
+from boardsift.llm.linking import link_members, link_strays, link_to_leaders
 from boardsift.llm.superminhash import shingle_sets, signatures
 from boardsift.operators.joins import broadcast_if_small, look_up
 from boardsift.session import materialize, measured_broadcasts, stage
@@ -174,17 +174,19 @@ def _without_crowds(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule
 
 
 def _neighbourhoods(nodes: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+    load = F.lit(1 / rule.block_rows)
+
     def with_signatures(rows: DataFrame) -> DataFrame:
         return look_up(rows, nodes.select("node", "signature"), ["node"])
 
+    def regroup(members: DataFrame) -> DataFrame:
+        return _without_crowds(members, nodes, texts, rule).withColumn("load", load)
+
     bands = nodes.select("node", "signature", F.explode(F.lit(list(range(rule.bands)))).alias("band"))
     values = F.substring("signature", F.col("band") * rule.band_rows + 1, F.lit(rule.band_rows))
     buckets = bands.select(F.xxhash64("band", values).alias("group"), "node")
     families, divided = link_to_leaders(buckets, with_signatures, rule.by_signature)
-    if divided.isEmpty():
-        return families
-    members = _without_crowds(divided, nodes, texts, rule).withColumn("load", F.lit(1 / rule.block_rows))
-    return merge_components(families, link_members(members, with_signatures, rule.by_signature))
+    return link_strays(divided.withColumn("load", load), families, with_signatures, rule.by_signature, regroup)
 
 
 def _confirmed(neighbourhoods: DataFrame, nodes: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:

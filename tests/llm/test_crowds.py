@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardsift.llm.crowds import regroup_crowds
+from boardsift.llm.linking import link_strays, link_to_leaders
 from boardsift.llm.near_dedup import NearCopyRule, group_near_copies
-from tests.llm.support import corpus, prose
+from tests.llm.support import corpus, prose, reworded
 from tests.support import rows
 
 
@@ -81,3 +82,39 @@ def test_a_large_family_of_copies_moves_few_signatures_and_no_shingles(spark, mo
     found = group_near_copies(corpus(spark, [f"{text} {number}" for number in range(300)]), CountingRule())
     assert rows(found, "doc_id", "component_id") == [(doc_id, 0) for doc_id in range(300)]
     assert moved.value < 12 * 300
+
+
+def test_a_family_meets_the_strangers_in_its_buckets_once_for_all_bands(spark, monkeypatch):
+    moved = spark.sparkContext.accumulator(0)
+
+    class CountingRule(NearCopyRule):
+        def by_signature(self, batch):
+            moved.add(len(batch))
+            return super().by_signature(batch)
+
+    monkeypatch.setattr("boardsift.llm.near_dedup._shingles", lambda *_: pytest.fail("Shingles became rows."))
+    chance = random.Random(0)
+    text = prose(chance, 400)
+    texts = [f"{text} {number}" for number in range(600)] + [reworded(chance, text, 30) for _ in range(100)]
+    found = rows(group_near_copies(corpus(spark, texts), CountingRule()), "doc_id", "component_id")
+    assert found == [(doc_id, doc_id if doc_id >= 600 else 0) for doc_id in range(700)]
+    assert moved.value < 12 * len(texts)
+
+
+@pytest.mark.parametrize("load, regrouped", [(1 / 4, []), (1.0, [(0,), (1,)])])
+def test_strays_find_their_only_partner_whether_or_not_they_are_regrouped(spark, load, regrouped):
+    links, asked = {*((0, node) for node in range(20)), (19, 20), (21, 22), (7, 31)}, []
+
+    def judge(batch):
+        nodes = batch["node"].to_numpy()
+        return lambda left, right: [tuple(sorted(pair)) in links for pair in zip(nodes[left], nodes[right])]
+
+    def regroup(some):
+        asked.extend(rows(some.select("group").distinct()))
+        return some.withColumn("load", F.lit(1 / 32))
+
+    own = [(group, node) for group in (0, 1) for node in [*range(20), *range(20 + 6 * group, 26 + 6 * group)]]
+    labels, divided = link_to_leaders(spark.createDataFrame(own, "group BIGINT, node BIGINT"), lambda some: some, judge)
+    found = rows(link_strays(divided.withColumn("load", F.lit(load)), labels, lambda some: some, judge, regroup))
+    groups = {frozenset(node for node, component in found if component == label) for _, label in found}
+    assert groups == {frozenset([*range(21), 31]), frozenset([21, 22])} and asked == regrouped
