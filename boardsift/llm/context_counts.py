@@ -5,6 +5,8 @@ that occur in it, however often, and gets their log odds back. No process holds
 Keys, counts and log odds travel as packed arrays, since a row for each would cost more than its content.
 """
 
+import io
+import struct
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -21,6 +23,7 @@ from boardsift.llm.context_mixing import Counts
 _COUNTING_BYTES = 2 << 20
 _KEYS_AT_ONCE = 3 << 20
 _COUNTS = "shard BIGINT, keys BINARY, counts BINARY"
+_SIZES = "<II"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,7 +33,8 @@ def count_contexts(texts: DataFrame, shards: int) -> DataFrame:
 
     @gives_memory_back
     def count(batches: Batches) -> Batches:
-        for counted in _added_up(_chunk_counts(batches), _KEYS_AT_ONCE):
+        leading = (segments.count_leading() for segments in _chunks(batches))
+        for counted in map(Counts.completed, _added_up(leading, _KEYS_AT_ONCE)):
             for shard, own in _by_shard(counted.keys, shards):
                 yield _counts_row(shard, Counts(counted.keys[own], counted.counts[own]))
 
@@ -47,10 +51,9 @@ def odds_by_block(texts: DataFrame, context_counts: DataFrame, shards: int) -> D
     def ask(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @gives_memory_back
         def requests(batches: Batches) -> Batches:
-            for counted in _added_up(_chunk_counts(batches)):
-                for shard, own in _by_shard(counted.keys, shards):
-                    keys = _pack_keys(counted.keys[own])
-                    yield pa.record_batch({"block": [key[0].as_py()], "shard": [shard], "keys": [keys]})
+            keys = context_mixing.keys_in(_chunks(batches))
+            for shard, own in _by_shard(keys, shards):
+                yield pa.record_batch({"block": [key[0].as_py()], "shard": [shard], "keys": [_pack_keys(keys[own])]})
 
         yield from requests(batches)
 
@@ -63,7 +66,7 @@ def odds_by_block(texts: DataFrame, context_counts: DataFrame, shards: int) -> D
 def read_odds(answers: pa.Table) -> context_mixing.OddsTable:
     """The table for the mixer, from the rows that `odds_by_block` has for one block."""
     return context_mixing.OddsTable(
-        (_unpack(row["keys"]).cumsum(), _unpack(row["odds"])) for row in _rows(answers.to_batches())
+        (_unpack_keys(row["keys"]), _unpack_odds(row["odds"])) for row in _rows(answers.to_batches())
     )
 
 
@@ -75,13 +78,13 @@ def _answer(batches: Batches) -> Batches:
             if row["block"] is None:
                 counted = _read_counts(row)
             else:
-                odds = _pack(counted.log_odds(_unpack(row["keys"]).cumsum()))
+                odds = _pack_odds(counted.log_odds(_unpack_keys(row["keys"])))
                 yield pa.record_batch({"block": [row["block"]], "keys": [row["keys"]], "odds": [odds]})
 
 
-def _chunk_counts(batches: Batches) -> Iterator[Counts]:
+def _chunks(batches: Batches) -> Iterator[context_mixing.Segments]:
     for chunk in text_chunks((batch["text"] for batch in batches), _COUNTING_BYTES):
-        yield context_mixing.Segments(*split_words(pc.ascii_lower(chunk))).count_contexts()
+        yield context_mixing.Segments(*split_words(pc.ascii_lower(chunk)))
 
 
 def _added_up(parts: Iterable[Counts], full: float = np.inf) -> Iterator[Counts]:
@@ -110,23 +113,60 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _counts_row(shard: int, counted: Counts) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [shard], "keys": [_pack_keys(counted.keys)], "counts": [_pack(counted.counts)]})
+    counts = _pack(_planes(counted.counts))
+    return pa.record_batch({"shard": [shard], "keys": [_pack_keys(counted.keys)], "counts": [counts]})
 
 
 def _read_counts(row: dict) -> Counts:
-    return Counts(_unpack(row["keys"]).cumsum(), _unpack(row["counts"]).view(np.int64))
+    (planes,) = _unpack(row["counts"])
+    return Counts(_unpack_keys(row["keys"]), _numbers(planes.reshape(8, -1)).view(np.int64))
 
 
 def _pack_keys(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
+    """Ascending keys. A context is stored once for all its keys, as the distance from the one before."""
+    distances = np.diff(keys >> 8, prepend=np.uint64(0))
+    is_new = distances > 0
+    return _pack(keys.astype(np.uint8), np.packbits(is_new), *_planes(distances.compress(is_new)))
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """64-bit numbers, compressed with their first bytes together, then their second bytes, and so on."""
-    planes = values.view(np.uint8).reshape(-1, 8).T.copy()
-    return len(values).to_bytes(8) + pa.compress(planes.ravel(), "zstd", asbytes=True)
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    own, flags, *planes = _unpack(packed)
+    contexts = np.cumulative_sum(_numbers(planes), include_initial=True)
+    return contexts.take(np.unpackbits(flags, count=len(own)).cumsum(dtype=np.intp)) << 8 | own
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8]), "zstd"), np.uint8)
-    return np.stack(list(planes.reshape(8, -1)), axis=1).view(np.uint64).ravel()
+def _pack_odds(odds: np.ndarray) -> bytes:
+    """Most bits have the log odds of the bit before them, so only the changes are stored."""
+    by_bit = odds.view(np.uint8)
+    is_new = np.ones(len(by_bit), bool)
+    is_new[1:] = by_bit[1:] != by_bit[:-1]
+    return _pack(np.packbits(is_new), by_bit.compress(is_new))
+
+
+def _unpack_odds(packed: bytes) -> np.ndarray:
+    flags, values = _unpack(packed)
+    changes = np.unpackbits(flags)
+    changes[np.flatnonzero(changes.view(bool))] = np.diff(values, prepend=np.uint8(0))
+    return changes.cumsum(dtype=np.uint8).view(np.uint64)
+
+
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The first bytes of 64-bit numbers, then their second bytes, and so on, which compress better."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.copy()
+
+
+def _numbers(planes: Iterable[np.ndarray]) -> np.ndarray:
+    return np.stack(list(planes), axis=1).view(np.uint64).ravel()
+
+
+def _pack(*parts: np.ndarray) -> bytes:
+    """Arrays of bytes, each compressed by itself behind its sizes before and after."""
+    bodies = (pa.compress(part.ravel(), "zstd", asbytes=True) for part in parts)
+    return b"".join(struct.pack(_SIZES, part.size, len(body)) + body for part, body in zip(parts, bodies))
+
+
+def _unpack(packed: bytes) -> Iterator[np.ndarray]:
+    stream = io.BytesIO(packed)
+    while header := stream.read(struct.calcsize(_SIZES)):
+        size, stored = struct.unpack(_SIZES, header)
+        yield np.frombuffer(pa.decompress(stream.read(stored), size, "zstd"), np.uint8)

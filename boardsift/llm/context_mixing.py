@@ -7,19 +7,22 @@ place in its word, and an adaptive map refines the confidence of the sum. Both l
 Each text is one segment of a stream of bytes, and the segments advance side by side, one byte per step.
 A text has its own mixer and map from its first byte to its last, so a score never depends on other texts.
 The eight bits of a byte have separate weights, which lets a step do them at once and in effect in order.
+So have the gates, and the mixer does not depend on the map: it goes first, with a text's gates side by side too.
 
 A *key* is a context in its upper 56 bits and the byte that followed in its lower 8. The context of an order
 is spelled out beside that order. That of a word is too long, and is a 55-bit hash under a set top bit.
+The keys of the longest order, and of words too long to lie within it, are *leading*: all others follow from them.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boardsift.llm.batches import GOLDEN, bytes_of, mix, offsets_of, ranges
+from boardsift.llm.batches import GOLDEN, bytes_of, mix, offsets_of, owners_of, ranges
 
 # Each order is a predictor that sees that many bytes. One more sees the word so far.
 ORDERS = (2, 4, 6)
@@ -30,7 +33,7 @@ GATES, CONFIDENCE_LEVELS = 4, 4
 
 _HISTORY_BYTES = 8
 _END, _SPACE = ord("\n"), ord(" ")
-_BYTES_AT_ONCE = 1 << 15
+_BYTES_AT_ONCE, _WINDOW_BYTES = 1 << 15, 1 << 16
 _GATE_BY_WORD_LENGTH = np.array([0, 1, 1, 2, 2, 2, 3, 3, 3])
 _SALT_BY_WORD_LENGTH = mix(np.arange(_HISTORY_BYTES + 1))
 _WORD_MARK = np.uint64(1 << 63)
@@ -57,6 +60,20 @@ class Counts:
         counts[1:] -= counts[:-1]
         return cls(keys, counts)
 
+    def completed(self) -> "Counts":
+        """The counts of all predictors, given those of the leading keys."""
+        words = self.keys.searchsorted(_WORD_MARK)
+        parts = [Counts(self.keys[:words], self.counts[:words])]
+        word_parts = [Counts(self.keys[words:], self.counts[words:])]
+        for first in range(0, words, _BYTES_AT_ONCE):
+            short, keys = _short_words(parts[0].keys[first : first + _BYTES_AT_ONCE])
+            order = np.argsort(keys)
+            word_parts.append(Counts(keys.take(order), self.counts.take(first + short.take(order))))
+        parts.append(Counts.total(word_parts))
+        for order in reversed(ORDERS[:-1]):
+            parts.insert(0, Counts.total([Counts(_shortened(parts[0].keys, order), parts[0].counts)]))
+        return Counts(np.concatenate([part.keys for part in parts]), np.concatenate([part.counts for part in parts]))
+
     def log_odds(self, wanted: np.ndarray) -> np.ndarray:
         """For each wanted key, eight signed bytes: the log odds of each bit of its byte, given those before it.
 
@@ -130,18 +147,20 @@ class OddsTable:
             for own, piece in zip(kinds, zip(np.split(keys, cuts), np.split(odds, cuts))):
                 own.append(piece)
         shorter, self._longest, self._words = map(_Lookup, kinds)
-        # The longest context holds the shorter ones, so one search serves all orders.
-        by_order = np.repeat(self._longest.values[:, None], len(ORDERS), axis=1)
-        for first in range(0, len(by_order), _BYTES_AT_ONCE):
-            some = slice(first, first + _BYTES_AT_ONCE)
+        # The longest context holds the shorter ones and most words, so one search serves all predictors.
+        entries = np.repeat(self._longest.values[:, None], PREDICTORS, axis=1)
+        for first in range(0, len(entries), _BYTES_AT_ONCE):
+            keys, own = (whole[first : first + _BYTES_AT_ONCE] for whole in (self._longest.keys, entries))
             for predictor, order in enumerate(ORDERS[:-1]):
-                by_order[some, predictor] = shorter[_shortened(self._longest.keys[some], order)]
-        self._longest.values = by_order
-
-    def entries(self, longest_keys: np.ndarray, word_keys: np.ndarray) -> np.ndarray:
-        """The log odds of every predictor, along a new first axis."""
-        entries = np.empty((PREDICTORS, *word_keys.shape), np.uint64)
-        entries[:-1], entries[-1] = np.moveaxis(self._longest[longest_keys], -1, 0), self._words[word_keys]
+                own[:, predictor] = shorter[_shortened(keys, order)]
+            in_short_words, word_keys = _short_words(keys)
+            own[in_short_words, -1] = self._words[word_keys]
+        self._longest.values = entries
+
+    def entries(self, longest_keys: np.ndarray, in_long_words: np.ndarray, word_keys: np.ndarray) -> np.ndarray:
+        """The log odds (predictor, byte) for the leading keys of some bytes."""
+        entries = self._longest[longest_keys].T.copy()
+        entries[-1][in_long_words] = self._words[word_keys]
         return entries
 
 
@@ -160,38 +179,95 @@ class Segments:
         self._lengths = self.text_bytes[self.owners]
         self._starts = ends[self.owners] + self.owners * _HISTORY_BYTES
 
-    def steps(self, table: OddsTable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For the next byte of each unfinished segment: its entries (predictor, segment) and its gate.
-
-        Many steps are looked up together, which keeps the frequent keys of `table` in the processor's cache.
-        """
+    def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Many steps at a time, as `_side_by_side` gives them. Work that needs no learning is done once for all."""
         first, negated = 0, -self._lengths
         while lanes := negated.searchsorted(-first):
-            numbers = np.arange(first, min(first + _BYTES_AT_ONCE // lanes + 1, self._lengths[0]))
-            places = self._starts[:lanes] + np.minimum.outer(numbers, self._lengths[:lanes] - 1)
-            entries = table.entries(*self._keys_at(places))
-            gates = _GATE_BY_WORD_LENGTH.take(self._word_lengths.take(places))
-            for step, count in enumerate(negated.searchsorted(-numbers).tolist()):
-                yield entries[:, step, :count], gates[step, :count]
-            first += len(numbers)
+            steps = _WINDOW_BYTES // lanes + 1
+            yield _side_by_side(self._starts[:lanes] + first, np.minimum(self._lengths[:lanes] - first, steps))
+            first += steps
+
+    def steps(self, table: OddsTable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the next byte of each unfinished segment: its entries (predictor, segment) and its gate."""
+        for places, _, offsets in self.windows():
+            yield from ((self.entries_at(own, table), self.gates_at(own)) for own in np.split(places, offsets[1:-1]))
+
+    def entries_at(self, places: np.ndarray, table: OddsTable) -> np.ndarray:
+        """The log odds (predictor, byte) of the bytes at these places."""
+        return table.entries(*self._leading_keys_at(places))
+
+    def gates_at(self, places: np.ndarray) -> np.ndarray:
+        """The gates of the bytes at these places."""
+        return _GATE_BY_WORD_LENGTH.take(self._word_lengths.take(places))
+
+    def count_leading(self) -> Counts:
+        """Count each byte of the texts under its leading keys."""
+        places, found = ranges(self._starts, self._lengths), []
+        for first in range(0, len(places), _BYTES_AT_ONCE):
+            longest_keys, _, word_keys = self._leading_keys_at(places[first : first + _BYTES_AT_ONCE])
+            found += [longest_keys, word_keys]
+        keys, firsts = _sorted_runs(found)
+        return Counts(keys.take(firsts), np.diff(firsts, append=len(keys)))
 
     def count_contexts(self) -> Counts:
         """Count each byte of the texts under its key for every predictor."""
-        places = ranges(self._starts, self._lengths)
-        keys = np.empty((2, len(places)), np.uint64)
-        for first in range(0, len(places), _BYTES_AT_ONCE):
-            some = slice(first, first + _BYTES_AT_ONCE)
-            keys[0, some], keys[1, some] = self._keys_at(places[some])
-        parts = [Counts(*np.unique(own, return_counts=True)) for own in keys]
-        for order in reversed(ORDERS[:-1]):
-            parts.insert(0, Counts.total([Counts(_shortened(parts[0].keys, order), parts[0].counts)]))
-        return Counts(np.concatenate([part.keys for part in parts]), np.concatenate([part.counts for part in parts]))
+        return self.count_leading().completed()
 
-    def _keys_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of these bytes for the longest order, and for the word."""
+    def _leading_keys_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of these bytes for the longest order, which of them are in long words, and the keys of those."""
         history, own, lengths = self._histories[places], self._bytes.take(places), self._word_lengths.take(places)
-        word = (history >> 64 - 8 * lengths ^ _SALT_BY_WORD_LENGTH.take(lengths)) * GOLDEN
-        return history >> 64 - 8 * ORDERS[-1] << 8 | ORDERS[-1] << 56 | own, word >> 9 << 8 | _WORD_MARK | own
+        long = np.flatnonzero(lengths >= ORDERS[-1])
+        return _longest_keys(history, own), long, _word_keys(history.take(long), own.take(long), lengths.take(long))
+
+
+def keys_in(parts: Iterable[Segments]) -> np.ndarray:
+    """The distinct keys of all predictors in these texts, in ascending order. This is quicker than counting them."""
+    held = [np.empty(0, np.uint64)]
+    for part in parts:
+        held.append(part.count_leading().keys)
+        if sum(map(len, held)) >= 2 * len(held[0]):
+            held = [_distinct(held)]
+    held = [_distinct(held)]
+    keys = held[0][: held[0].searchsorted(_WORD_MARK)]
+    held += [_short_words(some)[1] for some in np.array_split(keys, len(keys) // _BYTES_AT_ONCE + 1)]
+    for order in reversed(ORDERS[:-1]):
+        held.append(keys := _distinct([_shortened(keys, order)]))
+    return _distinct(held)
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    return np.take(*_sorted_runs(parts))
+
+
+def _sorted_runs(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the parts in order, and where each distinct one begins. The list is emptied to free their memory."""
+    keys = np.concatenate(parts)
+    parts.clear()
+    keys.sort()
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = keys[1:] != keys[:-1]
+    return keys, np.flatnonzero(is_new)
+
+
+def _longest_keys(history: np.ndarray, own: np.ndarray) -> np.ndarray:
+    return history >> 64 - 8 * ORDERS[-1] << 8 | ORDERS[-1] << 56 | own
+
+
+def _word_keys(history: np.ndarray, own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    word = (history >> 64 - 8 * lengths ^ _SALT_BY_WORD_LENGTH.take(lengths)) * GOLDEN
+    return word >> 9 << 8 | _WORD_MARK | own
+
+
+def _short_words(longest_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys of the longest order show where their word began, and the keys of those for the word."""
+    unbroken, lengths = np.ones(len(longest_keys), bool), np.zeros(len(longest_keys), np.uint8)
+    for place in range(ORDERS[-1], 0, -1):
+        earlier = (longest_keys >> 8 * place).astype(np.uint8)
+        unbroken &= (earlier != _SPACE) & (earlier != _END)
+        lengths += unbroken.view(np.uint8)
+    short = np.flatnonzero(~unbroken)
+    keys = longest_keys.take(short)
+    return short, _word_keys(keys << 56 - 8 * ORDERS[-1], keys & 255, lengths.take(short))
 
 
 def _shortened(keys: np.ndarray, order: int) -> np.ndarray:
@@ -211,38 +287,74 @@ def _word_lengths(stream: np.ndarray) -> np.ndarray:
     return lengths
 
 
+def _side_by_side(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first places of ranges, then their second, and so on; the range of each; and the offsets of these steps.
+
+    The ranges come longest first, so every step has a prefix of them.
+    """
+    counts = (-lengths).searchsorted(-np.arange(lengths[0]))
+    lanes, offsets = ranges(np.zeros_like(counts), counts), offsets_of(counts)
+    return starts.take(lanes) + owners_of(offsets), lanes, offsets
+
+
 def code_lengths(segments: Segments, table: OddsTable) -> np.ndarray:
     """The bits that each text costs, given the log odds of all its keys.
 
     All log odds are those of the bit that did occur. Nothing adds a bias, so the other bit would have
     had the opposite log odds, and the two probabilities add up to one.
     """
-    lanes = len(segments.owners)
-    weights = np.full((PREDICTORS, GATES * lanes, 8), 1 / PREDICTORS / LOGIT_SCALE, np.float32)
-    weight_sets = weights.view("V32").ravel()
-    first_sets = np.arange(PREDICTORS)[:, None] * GATES * lanes + np.arange(lanes)
-    gains = np.ones(lanes * 8 * CONFIDENCE_LEVELS, np.float32)
-    first_gains = np.arange(lanes * 8).reshape(lanes, 8) * CONFIDENCE_LEVELS
-    nats = np.zeros((lanes, 8))
-
-    for entries, gates in segments.steps(table):
-        count = len(gates)
-        inputs = entries[..., None].view(np.int8).astype(np.float32)
-        chosen = first_sets[:, :count] + gates * lanes
-        gated = weight_sets.take(chosen).view(np.float32).reshape(inputs.shape)
-        mixed = np.einsum("plb,plb->lb", gated, inputs)
-        np.maximum(np.minimum(mixed, 16, out=mixed), -16, out=mixed)
-
-        levels = np.minimum(np.abs(mixed), CONFIDENCE_LEVELS - 1).astype(np.int32).astype(np.intp)
-        levels += first_gains[:count]
-        gain = gains.take(levels)
-        inverse_chance = np.exp(-gain * mixed)
-        inverse_chance += 1
-        nats[:count] += np.log(inverse_chance)
-
-        gain += (MAP_RATE - MAP_RATE / inverse_chance) * mixed
-        gains[levels] = gain
-        inputs *= MIXER_RATE / LOGIT_SCALE**2 / (1 + np.exp(mixed))
-        gated += inputs
-        weight_sets.put(chosen, gated.view("V32"))
-    return np.bincount(segments.owners, nats.sum(axis=1)) / np.log(2)
+    texts = len(segments.owners)
+    weights = np.full((PREDICTORS, texts * GATES, 8), 1 / PREDICTORS / LOGIT_SCALE, np.float32)
+    gains = np.ones(texts * 8 * CONFIDENCE_LEVELS, np.float32)
+    first_gains = np.arange(texts * 8, dtype=np.int32).reshape(texts, 8) * CONFIDENCE_LEVELS
+    nats = np.zeros(texts)
+
+    for places, lanes, offsets in segments.windows():
+        used, order, turns = _by_weight_set(lanes * GATES + segments.gates_at(places))
+        gated, back = weights.take(used, axis=1), np.empty_like(order)
+        back[order] = np.arange(len(order))
+        mixed = _mix(segments.entries_at(places.take(order), table), turns, gated).take(back, axis=0)
+        weights[:, used] = gated
+
+        levels = np.abs(mixed).clip(0, CONFIDENCE_LEVELS - 1).astype(np.int32)
+        levels += first_gains.take(lanes, axis=0)
+        costs = _refine(mixed.ravel(), offsets, gains, levels.ravel().astype(np.intp))
+        nats += np.bincount(lanes, costs.astype(np.float64).dot(np.ones(8)), texts)
+    return np.bincount(segments.owners, nats) / np.log(2)
+
+
+def _by_weight_set(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weight sets that some bytes use, an order that has these side by side, and the offsets of its steps."""
+    sizes = np.bincount(sets)
+    used = np.argsort(-sizes)[: np.count_nonzero(sizes)]
+    ranks, _, offsets = _side_by_side(offsets_of(sizes)[used], sizes[used])
+    return used, np.argsort(sets.astype(np.min_scalar_type(len(sizes))), kind="stable").take(ranks), offsets
+
+
+def _mix(entries: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mixed log odds (byte, bit). The n-th byte of every step uses the n-th set of `weights`, and trains it."""
+    odds, weights = entries.view(np.int8), weights.reshape(PREDICTORS, -1)
+    low, high, one, rate = (np.array(value, np.float32) for value in (-16, 16, 1, MIXER_RATE / LOGIT_SCALE**2))
+    mixed = np.empty(odds.shape[1], np.float32)
+    for start, stop in pairwise((8 * offsets).tolist()):
+        inputs, own = odds[:, start:stop].astype(np.float32), weights[:, : stop - start]
+        errors = np.exp(np.einsum("pb,pb->b", own, inputs).clip(low, high, out=mixed[start:stop]))
+        errors += one
+        inputs *= np.divide(rate, errors, out=errors)
+        own += inputs
+    return mixed.reshape(-1, 8)
+
+
+def _refine(mixed: np.ndarray, offsets: np.ndarray, gains: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The nats (byte, bit) that are paid once each bit's log odds are scaled by the gain at its level, which learns."""
+    one, rate = (np.array(value, np.float32) for value in (1, MAP_RATE))
+    inverse_chances = -mixed
+    for start, stop in pairwise((8 * offsets).tolist()):
+        own, inverse = levels[start:stop], inverse_chances[start:stop]
+        gain = gains.take(own)
+        inverse *= gain
+        np.exp(inverse, out=inverse)
+        inverse += one
+        gain += (rate - rate / inverse) * mixed[start:stop]
+        gains[own] = gain
+    return np.log(inverse_chances, out=inverse_chances).reshape(-1, 8)

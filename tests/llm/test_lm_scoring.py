@@ -156,3 +156,36 @@ def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     assert rows(found, "doc_id", "n_tokens", "n_known", "base_score", "bits_per_byte") == [
         (None, 1, 0, 0.0, pytest.approx(8)), *[(1, 3, 0, 0.0, pytest.approx(8))] * 2,
     ]
+
+
+def test_the_keys_that_a_block_asks_for_are_those_that_are_counted():
+    chance = random.Random(7)
+    texts = [*(prose(chance, 50) for _ in range(9)), *(text or "" for text in ODD_TEXTS), "a bb abcde abcdef abcdefghi"]
+    counted = segments(*texts).count_contexts()
+    assert np.array_equal(mixing.keys_in(map(segments, texts)), counted.keys)
+    bytes_seen = (seen for text in texts for seen in with_contexts(" ".join(re.findall(r"[^ \t-\r]+", text))))
+    plain = Counter((byte, *context) for byte, contexts in bytes_seen for context in enumerate(contexts))
+    assert sorted(counted.counts.tolist()) == sorted(plain.values())
+
+
+def test_only_bytes_in_long_words_are_searched_for_twice(monkeypatch):
+    text, searched, search = "most words are short but not unquestionably", [], mixing._Lookup.__getitem__
+    table = learned_table([text], text)
+
+    def noted(lookup, keys):
+        searched.append(keys.size)
+        return search(lookup, keys)
+
+    monkeypatch.setattr(mixing._Lookup, "__getitem__", noted)
+    mixing.code_lengths(segments(text), table)
+    assert sum(searched) == len(f"{text}\n") + len("tionably\n")
+
+
+def test_keys_and_log_odds_travel_in_few_bytes_and_arrive_unchanged():
+    counted = segments(prose(random.Random(8), 50_000)).count_contexts()
+    for keys in (counted.keys[:0], np.array([0, 1, 256, 2**64 - 1], np.uint64), counted.keys):
+        odds = counted.log_odds(keys)
+        packed_keys, packed_odds = context_counts._pack_keys(keys), context_counts._pack_odds(odds)
+        assert np.array_equal(context_counts._unpack_keys(packed_keys), keys)
+        assert np.array_equal(context_counts._unpack_odds(packed_odds), odds)
+    assert len(packed_keys) + len(packed_odds) < 5 * len(keys)
