@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardsift.llm import context_mixing
-from boardsift.llm.batches import GOLDEN, gives_memory_back, offsets_of, split_words, text_chunks
+from boardsift.llm.batches import GOLDEN, gives_memory_back, offsets_of, text_chunks
 from boardsift.llm.context_mixing import Counts
 
 _COUNTING_BYTES = 2 << 20
@@ -84,7 +84,7 @@ def _answer(batches: Batches) -> Batches:
 
 def _chunks(batches: Batches) -> Iterator[context_mixing.Segments]:
     for chunk in text_chunks((batch["text"] for batch in batches), _COUNTING_BYTES):
-        yield context_mixing.Segments(*split_words(pc.ascii_lower(chunk)))
+        yield context_mixing.Segments.of_texts(pc.ascii_lower(chunk))
 
 
 def _added_up(parts: Iterable[Counts], full: float = np.inf) -> Iterator[Counts]:
@@ -98,7 +98,7 @@ def _added_up(parts: Iterable[Counts], full: float = np.inf) -> Iterator[Counts]
                 yield held.pop()
                 size = 0
     if held:
-        yield Counts.total(held)
+        yield Counts.total(held) if len(held) > 1 else held.pop()
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -21,8 +21,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from boardsift.llm.batches import GOLDEN, bytes_of, mix, offsets_of, owners_of, ranges
+from boardsift.llm.batches import GOLDEN, binary_array, bytes_of, mix, offsets_of
 
 # Each order is a predictor that sees that many bytes. One more sees the word so far.
 ORDERS = (2, 4, 6)
@@ -34,7 +35,10 @@ GATES, CONFIDENCE_LEVELS = 4, 4
 _HISTORY_BYTES = 8
 _END, _SPACE = ord("\n"), ord(" ")
 _BYTES_AT_ONCE, _WINDOW_BYTES = 1 << 15, 1 << 16
-_GATE_BY_WORD_LENGTH = np.array([0, 1, 1, 2, 2, 2, 3, 3, 3])
+# The numbers for all bits of so many bytes fit a core's cache.
+_STRETCH_BYTES = 1 << 12
+_RECENT_KEY_BITS = 19
+_LEAST_WORD_LENGTH_BY_GATE = np.array([0, 1, 3, 6], np.uint8)
 _SALT_BY_WORD_LENGTH = mix(np.arange(_HISTORY_BYTES + 1))
 _WORD_MARK = np.uint64(1 << 63)
 
@@ -88,8 +92,13 @@ class Counts:
 
     @cached_property
     def _own_odds(self) -> np.ndarray:
-        parts = np.array_split(self.keys, len(self.keys) // _BYTES_AT_ONCE + 1)
-        return np.concatenate([self._work_out(part) for part in parts])
+        """Most keys are alone in their context. All their bits have the same log odds, which need no search."""
+        odds = _scaled_log_odds(self.counts, 0).astype(np.int8).repeat(8).view(np.uint64)
+        follows = np.zeros(len(odds) + 1, bool)
+        follows[1:-1] = self.keys[1:] ^ self.keys[:-1] < 256
+        for places in _pieces(np.flatnonzero(follows[1:] | follows[:-1])):
+            odds[places] = self._work_out(self.keys.take(places))
+        return odds
 
     @cached_property
     def _counts_below(self) -> np.ndarray:
@@ -102,39 +111,71 @@ class Counts:
         high = below[self.keys.searchsorted(wanted | 255, "right")]
         for place, later in enumerate(reversed(range(8))):
             middle, is_one = below[self.keys.searchsorted((wanted >> later | 1) << later)], wanted >> later & 1 == 1
-            for_one = np.rint(np.log((high - middle + 0.4) / (middle - low + 0.4)) * LOGIT_SCALE).clip(-127, 127)
+            for_one = _scaled_log_odds(high - middle, middle - low)
             odds[:, place] = np.where(is_one, for_one, -for_one)
             low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
         return odds.view(np.uint64).ravel()
 
 
+def _scaled_log_odds(ones: np.ndarray, zeros: np.ndarray | int) -> np.ndarray:
+    return np.rint(np.log((ones + 0.4) / (zeros + 0.4)) * LOGIT_SCALE).clip(-127, 127)
+
+
 class _Lookup:
-    """A hash table of distinct keys that is asked only for keys it holds. Any other raises an `IndexError`."""
-
-    def __init__(self, pieces: list[tuple[np.ndarray, np.ndarray]]):
-        keys, values = map(np.concatenate, zip(*pieces))
-        pieces.clear()
-        bits = len(keys).bit_length() + 1
-        self._shift = 64 - bits
-        order = np.argsort(keys * GOLDEN)
-        self.keys, self.values = keys.take(order), values.take(order)
-        del keys, values, order
-        buckets = self._buckets(self.keys)
-        firsts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
-        self._starts = np.full(1 << bits, len(buckets), np.uint32)
-        self._starts[buckets[firsts]] = firsts
-
-    def _buckets(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * GOLDEN >> self._shift).view(np.int64)
+    """A hash table of distinct keys that is asked only for keys it holds. Any other raises an `IndexError`.
+
+    The hash is one to one. Its upper bits choose a slot, which holds the others beside the key's place, so one
+    read both checks a key and finds it. Keys that lose their slot to a later key are hashed into a further level.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._values, self._levels = values, []
+        while len(keys):
+            bits = len(keys).bit_length() + bool(self._levels)
+            table, lost = np.full(1 << bits, len(keys), np.uint64), []
+            for _, slots, marks in self._claims(keys, bits):
+                table[slots] = marks
+            for first, slots, marks in self._claims(keys, bits):
+                lost.append(first + np.flatnonzero(table.take(slots, mode="wrap") != marks))
+            self._levels.append((bits, table, lost := np.concatenate(lost)))
+            keys = keys.take(lost) * GOLDEN
+
+    @staticmethod
+    def _claims(keys: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For some keys at a time: the place of the first, their slots, and what they would store there."""
+        for first in range(0, len(keys), _BYTES_AT_ONCE):
+            hashes = keys[first : first + _BYTES_AT_ONCE] * GOLDEN
+            places = np.arange(first, first + len(hashes), dtype=np.uint64)
+            yield first, (hashes >> 64 - bits).view(np.int64), hashes << bits | places
+
+    def _places(self, keys: np.ndarray, level: int = 0) -> np.ndarray:
+        if not len(keys):
+            return keys.view(np.int64)
+        (bits, table, lost), hashes = self._levels[level], keys * GOLDEN
+        places = table.take((hashes >> 64 - bits).view(np.int64), mode="wrap")
+        places ^= hashes << bits
+        further, places = np.flatnonzero(places >= len(table)), places.view(np.int64)
+        places[further] = lost.take(self._places(hashes.take(further), level + 1))
+        return places
 
     def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
-        keys = wanted.ravel()
-        places = self._starts.take(self._buckets(keys)).astype(np.intp)
-        searching = np.flatnonzero(self.keys.take(places) != keys)
-        while len(searching):
-            places[searching] = further = places.take(searching) + 1
-            searching = searching[self.keys.take(further) != keys.take(searching)]
-        return self.values.take(places.reshape(wanted.shape), axis=0)
+        """The values (column, key) of the wanted keys."""
+        places, found = self._places(wanted), np.empty((self._values.shape[1], len(wanted)), np.uint64)
+        for first in range(0, len(wanted), _STRETCH_BYTES):
+            own = slice(first, first + _STRETCH_BYTES)
+            found[:, own] = self._values.take(places[own], axis=0).T
+        return found
+
+
+def _frequent_last(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the pieces, and their odds as a column. The list is emptied to free their memory.
+
+    Only a frequent key has high odds for its last bit. At the end, such keys keep their slots and share the cache.
+    """
+    keys, odds = map(np.concatenate, zip(*pieces))
+    pieces.clear()
+    order = np.argsort(odds.view(np.int8)[7::8], kind="stable")
+    return keys.take(order), odds.take(order)[:, None]
 
 
 class OddsTable:
@@ -146,111 +187,165 @@ class OddsTable:
             cuts = keys.searchsorted(first_keys)
             for own, piece in zip(kinds, zip(np.split(keys, cuts), np.split(odds, cuts))):
                 own.append(piece)
-        shorter, self._longest, self._words = map(_Lookup, kinds)
+        shorter, self._words = (_Lookup(*_frequent_last(own)) for own in kinds[::2])
+        longest_keys, entries = _frequent_last(kinds[1])
         # The longest context holds the shorter ones and most words, so one search serves all predictors.
-        entries = np.repeat(self._longest.values[:, None], PREDICTORS, axis=1)
-        for first in range(0, len(entries), _BYTES_AT_ONCE):
-            keys, own = (whole[first : first + _BYTES_AT_ONCE] for whole in (self._longest.keys, entries))
+        entries = entries.repeat(PREDICTORS, axis=1)
+        for keys, own in zip(_pieces(longest_keys), _pieces(entries)):
             for predictor, order in enumerate(ORDERS[:-1]):
-                own[:, predictor] = shorter[_shortened(keys, order)]
+                own[:, predictor] = shorter[_shortened(keys, order)][0]
             in_short_words, word_keys = _short_words(keys)
-            own[in_short_words, -1] = self._words[word_keys]
-        self._longest.values = entries
+            own[:, -1][in_short_words] = self._words[word_keys][0]
+        self._longest = _Lookup(longest_keys, entries)
 
     def entries(self, longest_keys: np.ndarray, in_long_words: np.ndarray, word_keys: np.ndarray) -> np.ndarray:
         """The log odds (predictor, byte) for the leading keys of some bytes."""
-        entries = self._longest[longest_keys].T.copy()
-        entries[-1][in_long_words] = self._words[word_keys]
+        entries = self._longest[longest_keys]
+        entries[-1][in_long_words] = self._words[word_keys][0]
         return entries
 
 
+class _Window:
+    """The next `steps` of the unfinished segments, copied into as many rows, or `lanes`, of equal width.
+
+    A *place* counts through these rows, and `in_text` tells which places hold a byte of their segment.
+    """
+
+    def __init__(self, stream: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        self.lanes, self.steps = len(starts), int(lengths[0])
+        width = self.steps + _HISTORY_BYTES
+        self.in_text = np.arange(width, dtype=np.int32) < lengths.astype(np.int32)[:, None]
+        self._stream = np.append(sliding_window_view(stream, width)[starts], stream[:_HISTORY_BYTES])
+        self._word_lengths = _word_lengths(self._stream) * self.in_text.ravel().view(np.uint8)
+
+    def gates(self) -> np.ndarray:
+        """Whether a gate has the byte at a place (gate, place)."""
+        gates = (self._word_lengths >= _LEAST_WORD_LENGTH_BY_GATE[:, None]) & self.in_text.ravel()
+        gates[:-1] &= ~gates[1:]
+        return gates
+
+    def entries_at(self, places: np.ndarray, table: OddsTable) -> tuple[np.ndarray, np.ndarray]:
+        """The log odds (predictor, byte) of all bytes, in the order of their `places`, and their ranks (step, lane)."""
+        ranks = np.zeros(self.in_text.size, np.intp)
+        ranks[places] = np.arange(len(places))
+        longest_keys, long, word_keys = _leading_keys(self._stream, self._word_lengths)
+        entries = table.entries(longest_keys.take(places, mode="wrap"), ranks.take(long), word_keys)
+        return entries, ranks.reshape(self.lanes, -1).T[: self.steps]
+
+
 class Segments:
     """Texts, given as their words, in the form that is modelled: one space between words, and an end mark."""
 
     def __init__(self, words: pa.Array, offsets: np.ndarray):
         data, ends = bytes_of(pc.binary_join(pa.ListArray.from_arrays(offsets, words), pa.scalar(" ", words.type)))
         # End marks around each text are its own end and the history of the next one.
-        stream = np.insert(data, np.repeat(ends, _HISTORY_BYTES), _END)
-        self._bytes = stream[_HISTORY_BYTES:]
-        self._histories = np.ndarray(len(self._bytes), "<u8", stream, strides=1)
-        self._word_lengths = _word_lengths(stream)
+        self._stream = np.insert(data, np.repeat(ends, _HISTORY_BYTES), _END)
         self.text_bytes = np.diff(ends) + 1
         self.owners = np.argsort(-self.text_bytes, kind="stable")
         self._lengths = self.text_bytes[self.owners]
         self._starts = ends[self.owners] + self.owners * _HISTORY_BYTES
 
-    def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Many steps at a time, as `_side_by_side` gives them. Work that needs no learning is done once for all."""
-        first, negated = 0, -self._lengths
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> "Segments":
+        """The segments of the words of these texts, without the cost of splitting them."""
+        data, ends = bytes_of(pc.ascii_trim_whitespace(texts))
+        is_space = (data == _SPACE) | (data >= ord("\t")) & (data <= ord("\r"))
+        spare = np.flatnonzero(is_space[1:] & is_space[:-1])
+        spaced = np.delete(np.maximum(data, is_space.view(np.uint8) * _SPACE), spare)
+        return cls(binary_array(spaced, ends - spare.searchsorted(ends)), np.arange(len(ends)))
+
+    def windows(self) -> Iterator[_Window]:
+        """Many steps at a time, in which few segments end. Work that needs no learning is done once for all."""
+        first, negated, stream = 0, -self._lengths, np.pad(self._stream, (0, _WINDOW_BYTES))
         while lanes := negated.searchsorted(-first):
-            steps = _WINDOW_BYTES // lanes + 1
-            yield _side_by_side(self._starts[:lanes] + first, np.minimum(self._lengths[:lanes] - first, steps))
+            steps = min(_WINDOW_BYTES // lanes + 1, self._lengths[lanes * 3 // 4] - first)
+            yield _Window(stream, self._starts[:lanes] + first, np.minimum(self._lengths[:lanes] - first, steps))
             first += steps
 
     def steps(self, table: OddsTable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For the next byte of each unfinished segment: its entries (predictor, segment) and its gate."""
-        for places, _, offsets in self.windows():
-            yield from ((self.entries_at(own, table), self.gates_at(own)) for own in np.split(places, offsets[1:-1]))
-
-    def entries_at(self, places: np.ndarray, table: OddsTable) -> np.ndarray:
-        """The log odds (predictor, byte) of the bytes at these places."""
-        return table.entries(*self._leading_keys_at(places))
-
-    def gates_at(self, places: np.ndarray) -> np.ndarray:
-        """The gates of the bytes at these places."""
-        return _GATE_BY_WORD_LENGTH.take(self._word_lengths.take(places))
+        for window in self.windows():
+            places = np.flatnonzero(window.in_text)
+            (entries, ranks), gates = window.entries_at(places, table), window.gates().argmax(axis=0).take(places)
+            yield from ((entries[:, own], gates[own]) for own in map(np.compress, window.in_text.T, ranks))
+
+    def leading_keys(self) -> Iterator[np.ndarray]:
+        """The leading keys of every byte of the texts, some at a time."""
+        in_text = np.ones(len(self._stream) - _HISTORY_BYTES, bool)
+        in_text[(self._starts + self._lengths)[:, None] + np.arange(_HISTORY_BYTES - 1)] = False
+        for first in range(0, len(in_text), _BYTES_AT_ONCE):
+            stream = self._stream[first : first + _BYTES_AT_ONCE + _HISTORY_BYTES]
+            longest_keys, _, word_keys = _leading_keys(stream, _word_lengths(stream))
+            yield from (longest_keys[in_text[first : first + _BYTES_AT_ONCE]], word_keys)
 
     def count_leading(self) -> Counts:
         """Count each byte of the texts under its leading keys."""
-        places, found = ranges(self._starts, self._lengths), []
-        for first in range(0, len(places), _BYTES_AT_ONCE):
-            longest_keys, _, word_keys = self._leading_keys_at(places[first : first + _BYTES_AT_ONCE])
-            found += [longest_keys, word_keys]
-        keys, firsts = _sorted_runs(found)
+        keys, firsts = _sorted_runs(list(self.leading_keys()))
         return Counts(keys.take(firsts), np.diff(firsts, append=len(keys)))
 
     def count_contexts(self) -> Counts:
         """Count each byte of the texts under its key for every predictor."""
         return self.count_leading().completed()
 
-    def _leading_keys_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The keys of these bytes for the longest order, which of them are in long words, and the keys of those."""
-        history, own, lengths = self._histories[places], self._bytes.take(places), self._word_lengths.take(places)
-        long = np.flatnonzero(lengths >= ORDERS[-1])
-        return _longest_keys(history, own), long, _word_keys(history.take(long), own.take(long), lengths.take(long))
-
 
 def keys_in(parts: Iterable[Segments]) -> np.ndarray:
     """The distinct keys of all predictors in these texts, in ascending order. This is quicker than counting them."""
-    held = [np.empty(0, np.uint64)]
+    held, recent = [np.empty(0, np.uint64)], np.zeros(1 << _RECENT_KEY_BITS, np.uint64)
     for part in parts:
-        held.append(part.count_leading().keys)
+        held.append(_not_recent(part.leading_keys(), recent))
         if sum(map(len, held)) >= 2 * len(held[0]):
-            held = [_distinct(held)]
-    held = [_distinct(held)]
+            held = [_merged(held)]
+    held = [_merged(held)]
     keys = held[0][: held[0].searchsorted(_WORD_MARK)]
-    held += [_short_words(some)[1] for some in np.array_split(keys, len(keys) // _BYTES_AT_ONCE + 1)]
+    held.append(_not_recent((_short_words(some)[1] for some in _pieces(keys)), recent))
     for order in reversed(ORDERS[:-1]):
-        held.append(keys := _distinct([_shortened(keys, order)]))
-    return _distinct(held)
+        held.append(keys := _not_recent((_shortened(some, order) for some in _pieces(keys)), recent))
+    return _merged(held)
+
 
+def _pieces(keys: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(keys, len(keys) // _BYTES_AT_ONCE + 1)
+
+
+def _not_recent(parts: Iterable[np.ndarray], recent: np.ndarray) -> np.ndarray:
+    """The distinct keys of the parts in order, less those that `recent` shows to have been given out before.
+
+    `recent` holds the last whole key for each hash, or 0, which is no key. So most repeats need no sorting,
+    and a key that has lost its place is only given out again.
+    """
+    found = [np.empty(0, np.uint64)]
+    for keys in parts:
+        slots = (keys * GOLDEN >> 64 - _RECENT_KEY_BITS).view(np.int64)
+        new = np.flatnonzero(recent.take(slots, mode="wrap") != keys)
+        found.append(keys.take(new))
+        recent[slots.take(new)] = found[-1]
+    return np.take(*_sorted_runs(found))
 
-def _distinct(parts: list[np.ndarray]) -> np.ndarray:
-    return np.take(*_sorted_runs(parts))
 
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    """The distinct keys of ascending parts. A stable sort has only to merge them."""
+    return np.take(*_sorted_runs(parts, "stable"))
 
-def _sorted_runs(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+
+def _sorted_runs(parts: list[np.ndarray], kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the parts in order, and where each distinct one begins. The list is emptied to free their memory."""
     keys = np.concatenate(parts)
     parts.clear()
-    keys.sort()
+    keys.sort(kind=kind)
     is_new = np.ones(len(keys), bool)
     is_new[1:] = keys[1:] != keys[:-1]
     return keys, np.flatnonzero(is_new)
 
 
-def _longest_keys(history: np.ndarray, own: np.ndarray) -> np.ndarray:
-    return history >> 64 - 8 * ORDERS[-1] << 8 | ORDERS[-1] << 56 | own
+def _leading_keys(stream: np.ndarray, word_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the bytes with a whole history: their keys of the longest order, those in long words, and their word keys."""
+    own, long = stream[_HISTORY_BYTES:], np.flatnonzero(word_lengths >= ORDERS[-1])
+    keys = np.ndarray(len(own), "<u8", stream, strides=1).copy()
+    word_keys = _word_keys(keys.take(long), own.take(long), word_lengths.take(long))
+    keys >>= 56 - 8 * ORDERS[-1]
+    keys |= ORDERS[-1] << 56
+    keys.view(np.uint8)[::8] = own
+    return keys, long, word_keys
 
 
 def _word_keys(history: np.ndarray, own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -287,16 +382,6 @@ def _word_lengths(stream: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def _side_by_side(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first places of ranges, then their second, and so on; the range of each; and the offsets of these steps.
-
-    The ranges come longest first, so every step has a prefix of them.
-    """
-    counts = (-lengths).searchsorted(-np.arange(lengths[0]))
-    lanes, offsets = ranges(np.zeros_like(counts), counts), offsets_of(counts)
-    return starts.take(lanes) + owners_of(offsets), lanes, offsets
-
-
 def code_lengths(segments: Segments, table: OddsTable) -> np.ndarray:
     """The bits that each text costs, given the log odds of all its keys.
 
@@ -305,30 +390,30 @@ def code_lengths(segments: Segments, table: OddsTable) -> np.ndarray:
     """
     texts = len(segments.owners)
     weights = np.full((PREDICTORS, texts * GATES, 8), 1 / PREDICTORS / LOGIT_SCALE, np.float32)
-    gains = np.ones(texts * 8 * CONFIDENCE_LEVELS, np.float32)
-    first_gains = np.arange(texts * 8, dtype=np.int32).reshape(texts, 8) * CONFIDENCE_LEVELS
-    nats = np.zeros(texts)
-
-    for places, lanes, offsets in segments.windows():
-        used, order, turns = _by_weight_set(lanes * GATES + segments.gates_at(places))
-        gated, back = weights.take(used, axis=1), np.empty_like(order)
-        back[order] = np.arange(len(order))
-        mixed = _mix(segments.entries_at(places.take(order), table), turns, gated).take(back, axis=0)
-        weights[:, used] = gated
-
-        levels = np.abs(mixed).clip(0, CONFIDENCE_LEVELS - 1).astype(np.int32)
-        levels += first_gains.take(lanes, axis=0)
-        costs = _refine(mixed.ravel(), offsets, gains, levels.ravel().astype(np.intp))
-        nats += np.bincount(lanes, costs.astype(np.float64).dot(np.ones(8)), texts)
+    negated_gains = np.full(texts * 8 * CONFIDENCE_LEVELS, -1, np.float32)
+    nats, weight_places = np.zeros(texts), np.arange(texts * GATES)
+
+    for window in segments.windows():
+        sets, places, turns = _by_weight_set(window)
+        weights = weights.take(weight_places.take(sets), axis=1)
+        weight_places[sets] = np.arange(len(sets))
+        entries, ranks = window.entries_at(places, table)
+        costs = _refine(_mix(entries, turns, weights), ranks, negated_gains)
+        nats[: window.lanes] += costs.sum(axis=0, where=window.in_text.T[: window.steps].copy())
     return np.bincount(segments.owners, nats) / np.log(2)
 
 
-def _by_weight_set(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The weight sets that some bytes use, an order that has these side by side, and the offsets of its steps."""
-    sizes = np.bincount(sets)
-    used = np.argsort(-sizes)[: np.count_nonzero(sizes)]
-    ranks, _, offsets = _side_by_side(offsets_of(sizes)[used], sizes[used])
-    return used, np.argsort(sets.astype(np.min_scalar_type(len(sizes))), kind="stable").take(ranks), offsets
+def _by_weight_set(window: _Window) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weight sets of a window, most used first; their places side by side; and the offsets of these steps."""
+    places = [np.flatnonzero(own) for own in window.gates()]
+    rows = np.arange(window.lanes + 1) * window.in_text.shape[1]
+    sizes = np.diff([own.searchsorted(rows) for own in places])
+    starts, sizes = offsets_of(sizes)[:-1].reshape(sizes.shape).T.ravel(), sizes.T.ravel()
+    sets = np.argsort(sizes.astype(np.min_scalar_type(window.steps)), kind="stable")[::-1]
+    starts, sizes = starts[sets].astype(np.int32), sizes[sets].astype(np.int32)
+    turns = np.arange(sizes[0], dtype=np.int32)[:, None]
+    side_by_side = np.concatenate(places).take((starts + turns)[turns < sizes], mode="wrap")
+    return sets, side_by_side, offsets_of((-sizes).searchsorted(-turns.ravel()))
 
 
 def _mix(entries: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -345,16 +430,28 @@ def _mix(entries: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.nd
     return mixed.reshape(-1, 8)
 
 
-def _refine(mixed: np.ndarray, offsets: np.ndarray, gains: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The nats (byte, bit) that are paid once each bit's log odds are scaled by the gain at its level, which learns."""
+def _refine(mixed: np.ndarray, ranks: np.ndarray, negated_gains: np.ndarray) -> np.ndarray:
+    """The nats (step, lane) that are paid once each bit's log odds are scaled by the gain at its level, which learns.
+
+    The `ranks` (step, lane) are rows of `mixed`. A lane that has ended may get any row, as its gains serve no other.
+    """
     one, rate = (np.array(value, np.float32) for value in (1, MAP_RATE))
-    inverse_chances = -mixed
-    for start, stop in pairwise((8 * offsets).tolist()):
-        own, inverse = levels[start:stop], inverse_chances[start:stop]
-        gain = gains.take(own)
-        inverse *= gain
-        np.exp(inverse, out=inverse)
-        inverse += one
-        gain += (rate - rate / inverse) * mixed[start:stop]
-        gains[own] = gain
-    return np.log(inverse_chances, out=inverse_chances).reshape(-1, 8)
+    at_once, bits = _STRETCH_BYTES // ranks.shape[1] + 1, 8 * ranks.shape[1]
+    lowest = np.tile(np.arange(bits, dtype=np.int32) * CONFIDENCE_LEVELS, (at_once, 1))
+    highest, costs, each_bit = lowest + (CONFIDENCE_LEVELS - 1), [], np.ones(8)
+    for first in range(0, len(ranks), at_once):
+        odds = mixed.take(ranks[first : first + at_once], axis=0, mode="wrap").reshape(-1, bits)
+        levels, inverse_chances = odds.astype(np.int32), np.empty_like(odds)
+        np.abs(levels, out=levels)
+        levels += lowest[: len(odds)]
+        np.minimum(levels, highest[: len(odds)], out=levels)
+        for own, own_odds, inverse in zip(levels.astype(np.intp), odds, inverse_chances):
+            change = negated_gains.take(own, mode="wrap")
+            change *= own_odds
+            np.add(np.exp(change, change), one, inverse)
+            np.divide(rate, inverse, change)
+            change -= rate
+            change *= own_odds
+            np.add.at(negated_gains, own, change)
+        costs.append(np.log(inverse_chances, out=inverse_chances).astype(np.float64).reshape(-1, 8).dot(each_bit))
+    return np.concatenate(costs).reshape(ranks.shape)

@@ -26,6 +26,8 @@ SHARD_BYTES, BLOCK_BYTES = 16 << 20, 24 << 20
 _CHUNK_BYTES = 8 << 20
 _TEXTS_AT_ONCE = 1024
 _ROW_BYTES = 32
+# Four for each doubling, up to the 2 GB that a text can have.
+_LENGTH_LEVELS = 73
 _MAX_COMMON_WORD_BYTES = 32
 _MEASURES = "n_tokens BIGINT, known BIGINT, gain DOUBLE, rare_words ARRAY<STRING>, bits DOUBLE, bytes BIGINT"
 
@@ -61,9 +63,30 @@ def train_corpus_model(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Corpu
 
 
 def _rows_and_parts(texts: DataFrame, part_bytes: int) -> tuple[int, int]:
-    """The number of texts, and of the parts of `part_bytes` that they fill, which is at least one per core."""
+    """The number of texts, and of the parts of `part_bytes` that they fill."""
     rows, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    return rows, max(-(-(size + rows * _ROW_BYTES) // part_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    return rows, _parts(texts, size + rows * _ROW_BYTES, part_bytes)
+
+
+def _parts(texts: DataFrame, size: int, part_bytes: int) -> int:
+    """How many parts of `part_bytes` are made of texts of this `size`: at least one per core."""
+    return max(-(-size // part_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _dealt_into_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """The texts with a `block`, and partitioned by it. The blocks are of about equal size.
+
+    A block takes a step for each byte of its longest text, so long texts go with others of their length.
+    The levels of length are laid end to end, and a hash puts each row somewhere in the bytes of its level.
+    """
+    size = F.octet_length("text").cast("long") + _ROW_BYTES
+    level = F.floor(4 * F.log2(F.greatest(size * _TEXTS_AT_ONCE / _CHUNK_BYTES, F.lit(1))))
+    by_level = dict(texts.groupBy(level).agg(F.sum(size)).collect())
+    sizes = [by_level.get(number, 1) for number in range(_LENGTH_LEVELS)]
+    blocks = _parts(texts, sum(sizes), block_bytes)
+    place = F.lit(offsets_of(sizes).tolist())[level] + block_of(F.struct("doc_id", "text"), F.lit(sizes)[level])
+    # With spare partitions, few blocks have to share a task.
+    return texts.withColumn("block", F.floor(place / sum(sizes) * blocks)).repartition(4 * blocks, "block")
 
 
 @gives_memory_back
@@ -91,9 +114,7 @@ def score_documents(
     blocks take less memory and give the same scores.
     """
     texts = docs.select("doc_id", text_for_tasks(docs).alias("text"))
-    _, blocks = _rows_and_parts(texts, block_bytes)
-    # With spare partitions, few blocks have to share a task.
-    dealt = texts.withColumn("block", block_of(F.struct("doc_id", "text"), blocks)).repartition(4 * blocks, "block")
+    dealt = _dealt_into_blocks(texts, block_bytes)
     odds = odds_by_block(dealt, model.context_counts, model.shards)
     # The copies of a row all land in one block, so they are scored as one.
     distinct = dealt.groupBy("block", "doc_id", "text").agg(F.count("*").alias("copies"))

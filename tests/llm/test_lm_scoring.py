@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from boardsift.llm import context_counts
+from boardsift.llm import context_counts, lm_scoring
 from boardsift.llm import context_mixing as mixing
 from boardsift.llm.batches import split_words
 from boardsift.llm.lm_scoring import score_documents, train_corpus_model
@@ -189,3 +189,65 @@ def test_keys_and_log_odds_travel_in_few_bytes_and_arrive_unchanged():
         assert np.array_equal(context_counts._unpack_keys(packed_keys), keys)
         assert np.array_equal(context_counts._unpack_odds(packed_odds), odds)
     assert len(packed_keys) + len(packed_odds) < 5 * len(keys)
+
+
+def test_repeated_keys_are_not_sorted_again_to_ask_for_them(monkeypatch):
+    text, sizes, sort = prose(random.Random(9), 2000), [], mixing._sorted_runs
+    expected = segments(text).count_contexts().keys
+
+    def noted(parts, *options):
+        sizes.extend(map(len, parts))
+        return sort(parts, *options)
+
+    monkeypatch.setattr(mixing, "_sorted_runs", noted)
+    assert np.array_equal(mixing.keys_in(segments(text) for _ in range(50)), expected)
+    assert sum(sizes) < 10 * len(text)
+
+
+def test_no_key_is_lost_when_few_recent_ones_are_remembered(monkeypatch):
+    chance = random.Random(10)
+    texts = [prose(chance, 300) for _ in range(5)] * 2
+    monkeypatch.setattr(mixing, "_RECENT_KEY_BITS", 3)
+    assert np.array_equal(mixing.keys_in(map(segments, texts)), segments(*texts).count_contexts().keys)
+
+
+def test_long_texts_share_blocks_that_stay_even(spark, monkeypatch):
+    dealt = []
+
+    def noted(texts, *model):
+        dealt.append(texts)
+        return context_counts.odds_by_block(texts, *model)
+
+    monkeypatch.setattr(lm_scoring, "odds_by_block", noted)
+    docs = corpus(spark, ["long " * 2000] * 100 + ["tiny " * 200] * 7000)
+    score_documents(docs, train_corpus_model(corpus(spark, ["long"])), block_bytes=1 << 20)
+    found = rows(dealt[0].selectExpr("block", "length(text)"))
+    sizes = np.bincount(*zip(*found))
+    assert len({block for block, size in found if size == 10_000}) <= len(sizes) / 4
+    assert sizes.sum() == 8_000_000 and sizes.max() < 1.25 * (1 << 20)
+
+
+def test_a_text_costs_the_same_alone_and_among_texts_of_all_lengths():
+    chance = random.Random(11)
+    texts = [prose(chance, int(chance.expovariate(0.01))) for _ in range(400)]
+    table = learned_table(texts[:200], *texts)
+    alone = [mixing.code_lengths(segments(text), table)[0] for text in texts[::10]]
+    assert mixing.code_lengths(segments(*texts), table)[::10] == pytest.approx(alone, rel=1e-9)
+    with pytest.raises(IndexError):
+        mixing.code_lengths(segments("0123456789"), table)
+
+
+def test_whole_texts_are_read_like_their_words():
+    # The jumbles are made up for the test.
+    chance = random.Random(12)
+    jumbles = ["".join(chance.choices("ab \t\n\v\f\r\x00\x08\x0e\x1f\x85\xa0", k=size % 12)) for size in range(500)]
+    for texts in ([""], [" ", "\n\n"], [text or "" for text in ODD_TEXTS], jumbles):
+        found, expected = mixing.Segments.of_texts(pa.array(texts)).count_contexts(), segments(*texts).count_contexts()
+        assert np.array_equal(found.keys, expected.keys) and np.array_equal(found.counts, expected.counts)
+
+
+def test_a_key_alone_in_its_context_has_the_log_odds_that_a_search_gives():
+    numbers = np.arange(1, 40_000, dtype=np.uint64)
+    alone = mixing.Counts(numbers << 8 | 0x5A, numbers.astype(np.int64))
+    for counted in (alone, segments(prose(random.Random(13), 3000)).count_contexts()):
+        assert np.array_equal(counted.log_odds(counted.keys), counted._work_out(counted.keys))
